@@ -1,0 +1,80 @@
+"""Small control files on any file system that Spark can write to."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote a note since this one read the last."""
+
+
+class Folder:
+    """A folder on the cluster's file system, reached with Spark's own Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path_class(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self._files.makeQualified(location).toString().rstrip("/")
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Write a new file, which appears whole or not at all."""
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft))
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise ConcurrentWriteError(f"{self.uri}/{new_name} could not be created")
+
+    def _child(self, name: str) -> Any:
+        return self._path_class(f"{self.uri}/{name}")
+
+
+class Notes:
+    """A value that outlives the job: numbered JSON files, of which the last one counts."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> tuple[int, Any]:
+        """The last note's number and value; (0, None) before the first."""
+        present, absent = 0, 1
+        while self._folder.has(self._name(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._folder.has(self._name(middle)):
+                present = middle
+            else:
+                absent = middle
+        return present, json.loads(self._folder.read(self._name(present))) if present else None
+
+    def write(self, after: int, value: Any) -> None:
+        """Add the note that follows number `after`; fail if someone else already has."""
+        self._folder.create(self._name(after + 1), json.dumps(value))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"
