@@ -1,0 +1,295 @@
+"""The command line: one command per job, for a scheduler or a person to call."""
+
+import argparse
+import importlib.util
+import inspect
+import logging
+import pkgutil
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mintmart.incremental.tables import TABLES, merge_events, merge_loaded
+from mintmart.ingest import upkeep
+from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week
+from mintmart.ingest.landing import DEFAULT_PREFIX
+from mintmart.ingest.live import ingest
+from mintmart.ingest.load import load_bronze
+from mintmart.ingest.raw_table import RAW_EVENTS, fill_gaps, read_events
+from mintmart.ingest.records import read_bronze
+from mintmart.models.graph import Models
+from mintmart.models.staging import STAGING_MODELS
+from mintmart.plans.build import publish_views, replay
+from mintmart.plans.end_to_end import sources_to_marts
+from mintmart.plans.transform import StepFailed, transform
+from mintmart.session import build_session
+from mintmart.sources.journal import read_journal
+from mintmart.sources.objects import list_objects
+from mintmart.sources.tables import read_input, stream_input
+from mintmart.sources.warehouse import Warehouse
+from mintmart.streaming import jobs
+from mintmart.thresholds import HealthThresholds
+
+Arguments = argparse.Namespace
+
+_DEFAULTS = HealthThresholds()
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+_OPTIONS = {
+    "deliveries": {"required": True, "help": "Parquet with the broker's deliveries"},
+    "journal": {"required": True, "help": "Parquet with the journal, or its jdbc: URL"},
+    "journal-table": {"default": "events", "help": "the journal's table, for a jdbc: URL"},
+    "bronze": {"required": True, "help": "the Bronze folder"},
+    "warehouse": {"required": True, "help": "the folder of the stored tables"},
+    "raw": {"help": "Parquet with raw events, instead of the warehouse's raw table"},
+    "prefix": {"default": DEFAULT_PREFIX, "help": "the path of the events within Bronze"},
+    "write": {"action": "store_true", "help": "write; without this it is a dry run"},
+    "name": {"required": True, "help": "names this run; a retry uses the same name"},
+    "watermark": {"required": True, "help": "the folder that keeps the watermark"},
+    "weekly": {"action": "store_true", "help": "store the watermark after every week"},
+    "target": {"required": True, "help": "the folder for the compacted files"},
+    "tables": {"nargs": "+", "required": True, "choices": TABLES, "metavar": "TABLE", "help": "%(choices)s"},
+    "inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "checkpoint": {"required": True, "help": "the folder that keeps the stream's progress"},
+    "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "now": {"type": _instant, "help": "the clock, in ISO 8601 (default: the current time)"},
+    "warn-after-hours": {"type": float, "default": _DEFAULTS.warn_after_hours},
+    "error-after-hours": {"type": float, "default": _DEFAULTS.error_after_hours},
+    "max-deviation": {"type": float, "default": _DEFAULTS.max_deviation},
+    "lookback-days": {"type": int, "default": _DEFAULTS.lookback_days},
+    "table": {"required": True, "help": "a table of the warehouse"},
+    "statement": {"required": True, "help": "Spark SQL"},
+    "query": {"required": True, "help": "a name from the command 'queries'"},
+    "inputs": {"required": True, "help": "a folder with the input tables as <table>.parquet"},
+    "output": {"help": "a new folder for the whole result, instead of printing its first rows"},
+}
+_STREAM = ("inbox", "checkpoint", "every")
+_THRESHOLDS = ("warn-after-hours", "error-after-hours", "max-deviation", "lookback-days")
+
+_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable:
+    def register(run: Callable) -> Callable:
+        _COMMANDS[name] = (run, options)
+        return run
+
+    return register
+
+
+@_command("ingest", "deliveries", "bronze", "prefix", "write")
+def _ingest(spark: SparkSession, args: Arguments) -> object:
+    """Land broker deliveries in Bronze."""
+    return ingest(_deliveries(spark, args), args.bronze, args.prefix, args.write)
+
+
+@_command("backfill", "journal", "journal-table", "bronze", "watermark", "prefix", "weekly")
+def _backfill(spark: SparkSession, args: Arguments) -> object:
+    """Land the journal's events from the stored watermark on in Bronze."""
+    run = backfill_by_week if args.weekly else backfill
+    return run(_journal(spark, args), Watermark(spark, args.watermark), args.bronze, args.prefix)
+
+
+@_command("load", "bronze", "warehouse")
+def _load(spark: SparkSession, args: Arguments) -> object:
+    """Load new Bronze files into the raw table."""
+    return load_bronze(args.bronze, Warehouse(spark, args.warehouse))
+
+
+@_command("fill-gaps", "journal", "journal-table", "warehouse")
+def _fill_gaps(spark: SparkSession, args: Arguments) -> object:
+    """Append the journal's events that the raw table lacks."""
+    return f"{fill_gaps(Warehouse(spark, args.warehouse), _journal(spark, args)).count()} added"
+
+
+@_command("transform", "warehouse", "raw", "now", *_THRESHOLDS)
+def _transform(spark: SparkSession, args: Arguments) -> object:
+    """Check freshness, build the marts, test and check them; exit with 1 if a step fails."""
+    warehouse = Warehouse(spark, args.warehouse)
+    thresholds = HealthThresholds(
+        args.warn_after_hours, args.error_after_hours, args.max_deviation, args.lookback_days
+    )
+    return transform(_raw(warehouse, args), warehouse, args.now, thresholds)
+
+
+@_command("replay", "warehouse", "raw")
+def _replay(spark: SparkSession, args: Arguments) -> object:
+    """Rebuild the marts from the raw table, and show what changed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return replay(_raw(warehouse, args), warehouse)
+
+
+@_command("run", "deliveries", "journal", "journal-table", "bronze", "warehouse", "name")
+def _run(spark: SparkSession, args: Arguments) -> object:
+    """Ingest, backfill, load and build, in one go."""
+    deliveries, journal = _deliveries(spark, args), _journal(spark, args)
+    warehouse = Warehouse(spark, args.warehouse)
+    return sources_to_marts(deliveries, journal, args.bronze, warehouse, args.name)
+
+
+@_command("merge", "warehouse", "tables", "raw")
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Bring incremental tables up to date with the new raw rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.raw:
+        merge_events(_raw(warehouse, args), warehouse, args.tables)
+    else:
+        merge_loaded(warehouse, args.tables)
+
+
+@_command("stream-ingest", "bronze", "prefix", *_STREAM)
+def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Land broker deliveries in Bronze as they arrive."""
+    stream = stream_input(spark, "broker_batches", args.inbox)
+    jobs.ingest_stream(stream, args.bronze, args.checkpoint, args.prefix, args.every).awaitTermination()
+
+
+@_command("stream-load", "warehouse", *_STREAM)
+def _stream_load(spark: SparkSession, args: Arguments) -> None:
+    """Load Bronze files into the raw table as they are announced."""
+    stream, warehouse = stream_input(spark, "bronze_files", args.inbox), Warehouse(spark, args.warehouse)
+    jobs.load_stream(stream, warehouse, args.checkpoint, args.every).awaitTermination()
+
+
+@_command("stream-merge", "warehouse", "tables", *_STREAM)
+def _stream_merge(spark: SparkSession, args: Arguments) -> None:
+    """Keep incremental tables current as raw events arrive."""
+    stream, warehouse = stream_input(spark, RAW_EVENTS, args.inbox), Warehouse(spark, args.warehouse)
+    jobs.merge_stream(stream, warehouse, args.tables, args.checkpoint, args.every).awaitTermination()
+
+
+@_command("stream-alarms", "warehouse", *_STREAM)
+def _stream_alarms(spark: SparkSession, args: Arguments) -> None:
+    """Keep the alarm states current, in the warehouses <warehouse>/counts and /durations."""
+    stream = stream_input(spark, "consumer_metrics", args.inbox)
+    started = [
+        job(stream, Warehouse(spark, f"{args.warehouse}/{part}"), f"{args.checkpoint}/{part}", every=args.every)
+        for part, job in (("counts", jobs.count_alarm_stream), ("durations", jobs.duration_alarm_stream))
+    ]
+    while any(query.isActive for query in started):
+        for query in started:
+            query.awaitTermination(1)
+    for query in started:
+        query.awaitTermination()
+
+
+@_command("audit-bronze", "bronze", "prefix", "output")
+def _audit_bronze(spark: SparkSession, args: Arguments) -> object:
+    """List the Bronze files whose path is at odds with their records."""
+    return upkeep.audit_layout(read_bronze(spark, args.bronze), args.prefix)
+
+
+@_command("compact-bronze", "bronze", "target", "output")
+def _compact_bronze(spark: SparkSession, args: Arguments) -> object:
+    """Copy Bronze into few large files in another folder."""
+    return upkeep.compact(read_bronze(spark, args.bronze), args.target)
+
+
+@_command("plan-retention", "bronze", "warehouse", "now")
+def _plan_retention(spark: SparkSession, args: Arguments) -> object:
+    """Store a storage tier for each Bronze directory."""
+    plan = upkeep.retention_plan(list_objects(spark, args.bronze), args.now or datetime.now(UTC))
+    return Warehouse(spark, args.warehouse).replace(upkeep.BRONZE_TIERS, plan)
+
+
+@_command("compact-table", "warehouse", "table")
+def _compact_table(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table that has seen many appends or merges as one version."""
+    with Warehouse(spark, args.warehouse).update() as update:
+        update.compact(args.table)
+
+
+@_command("sql", "warehouse", "statement", "output")
+def _sql(spark: SparkSession, args: Arguments) -> object:
+    """Run SQL over the warehouse's tables and, if it has a raw table, the silver_ views."""
+    tables = Warehouse(spark, args.warehouse).snapshot()
+    for name in tables:
+        tables.read(name).createOrReplaceTempView(name)
+    if RAW_EVENTS in tables:
+        publish_views(Models(read_events(tables)), STAGING_MODELS)
+    return spark.sql(args.statement)
+
+
+@_command("query", "query", "inputs", "output")
+def _query(spark: SparkSession, args: Arguments) -> object:
+    """Run one of the ready-made queries on a folder of input tables."""
+    known = ready_made_queries()
+    if args.query not in known:
+        raise SystemExit(f"there is no query '{args.query}'; see the command 'queries'")
+    return known[args.query](spark, args.inputs)
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of (spark, folder) in each package's module `queries`, by name."""
+    root = Path(__file__).parent
+    found = {}
+    for package in pkgutil.iter_modules([str(root)]):
+        name = f"{__package__}.{package.name}.queries"
+        if package.ispkg and importlib.util.find_spec(name):
+            for key, value in vars(importlib.import_module(name)).items():
+                if inspect.isfunction(value) and value.__module__ == name and key[0] != "_":
+                    found[key] = value
+    return found
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command; return the exit status."""
+    args = _parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in ready_made_queries().items():
+            print(f"{name:34}{query.__doc__}")
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    try:
+        result = _COMMANDS[args.command][0](spark, args)
+    except StepFailed as failure:
+        failure.steps.show(truncate=False)
+        print(failure, file=sys.stderr)
+        return 1
+    if isinstance(result, DataFrame) and getattr(args, "output", None):
+        result.write.parquet(args.output)
+    elif isinstance(result, DataFrame):
+        result.show(30, truncate=60)
+    elif result is not None:
+        print(result)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="mintmart", description="From events to tested marts.")
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries.")
+    return parser
+
+
+def _deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_input(spark, "broker_batches", args.deliveries)
+
+
+def _journal(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.journal.startswith("jdbc:"):
+        return read_journal(spark, args.journal, args.journal_table)
+    return read_input(spark, "event_journal", args.journal)
+
+
+def _raw(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    if args.raw:
+        return read_input(warehouse.spark, RAW_EVENTS, args.raw)
+    return read_events(warehouse.snapshot())

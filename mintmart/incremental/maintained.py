@@ -4,7 +4,7 @@ Each `refresh` returns those rows, the replaced ones as well as the new ones, or
 changed. That tells the tables downstream which of their groups to work out again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,16 +17,14 @@ from mintmart.operators.lookup import Dimension
 from mintmart.session import checkpointed
 from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Update
 
-Changes = Mapping[str, DataFrame | None]
-
 
 class Maintained(Protocol):
-    """A table, the tables that it is made from, and how it follows them."""
+    """A table that follows the changes of each of its `sources`, or raw events if it has none."""
 
     name: str
     sources: tuple[str, ...]
 
-    def refresh(self, update: Update, events: DataFrame, changes: Changes) -> DataFrame | None: ...
+    def refresh(self, update: Update, *inputs: DataFrame | None) -> DataFrame | None: ...
 
 
 @dataclass(frozen=True)
@@ -39,7 +37,7 @@ class Upserted:
     recency: Recency
     sources: tuple[str, ...] = ()
 
-    def refresh(self, update: Update, events: DataFrame, changes: Changes) -> DataFrame | None:
+    def refresh(self, update: Update, events: DataFrame) -> DataFrame | None:
         candidates = self.winners(events)
         if self.name not in update:
             return update.replace(self.name, candidates)
@@ -77,14 +75,14 @@ class Derived:
     def sources(self) -> tuple[str, ...]:
         return (self.source,)
 
-    def refresh(self, update: Update, events: DataFrame, changes: Changes) -> DataFrame | None:
+    def refresh(self, update: Update, changes: DataFrame | None) -> DataFrame | None:
         source = self.prepare(update.read(self.source))
         if self.name not in update:
             return update.replace(self.name, self.build(source))
-        if changes[self.source] is None:
+        if changes is None:
             return None
 
-        groups = self.prepare(changes[self.source]).select(*self.scope).distinct()
+        groups = self.prepare(changes).select(*self.scope).distinct()
         touched = Dimension(groups, self.scope, match_nulls=True)
         old, new = touched.matching(update.read(self.name)), self.build(touched.matching(source))
         return replace_rows(update, self.name, old, new, self.keys)

@@ -4,14 +4,15 @@ After any series of runs each table equals one build over all rows fed so far, h
 were split, ordered or repeated. A run reads its new rows and the stored tables, never older raw rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import measures
-from mintmart.incremental.maintained import Changes, Derived, Maintained, Upserted, replace_rows
+from mintmart.incremental.maintained import Derived, Maintained, Upserted, replace_rows
+from mintmart.ingest.raw_table import RAW_EVENTS
 from mintmart.models import history, marts
 from mintmart.models.staging import BATCHES, CATALOG, COPY_ORDER, ORDERS, latest_events
 from mintmart.operators.compare import stacked
@@ -102,7 +103,9 @@ class _OrdersWithCards:
     name: str = "live_orders_with_cards"
     sources: tuple[str, ...] = (FCT_ORDERS.name, DIM_CARD.name)
 
-    def refresh(self, update: Update, events: DataFrame, changes: Changes) -> DataFrame | None:
+    def refresh(
+        self, update: Update, changed_orders: DataFrame | None, changed_cards: DataFrame | None
+    ) -> DataFrame | None:
         attributes = ("sport", "player_name", "team_name")
         orders = update.read(FCT_ORDERS.name).select("event_id", "order_id", "sku", "order_total")
         cards = update.read(DIM_CARD.name).select("sku", F.lit(True).alias("has_card"), *attributes)
@@ -113,11 +116,11 @@ class _OrdersWithCards:
         if self.name not in update:
             return update.replace(self.name, enriched(orders))
         affected = []
-        if changes[FCT_ORDERS.name] is not None:
-            affected.append(changes[FCT_ORDERS.name].select("event_id"))
-        if changes[DIM_CARD.name] is not None:
+        if changed_orders is not None:
+            affected.append(changed_orders.select("event_id"))
+        if changed_cards is not None:
             # A replaced row and its successor cancel out if they agree in what orders take from them.
-            versions = changes[DIM_CARD.name].groupBy("sku", *attributes).count()
+            versions = changed_cards.groupBy("sku", *attributes).count()
             skus = versions.where(F.col("count") == 1).select("sku").distinct()
             affected.append(Dimension(skus, ["sku"]).matching(orders.select("event_id", "sku")).drop("sku"))
         if not affected:
@@ -154,11 +157,22 @@ def merge_events(events: DataFrame, warehouse: Warehouse, tables: Iterable[str])
     repeated run changes nothing, and one that was stopped can simply be run again.
     """
     with warehouse.update() as update:
-        wanted = {TABLES[name].name for name in tables} | set(update)
-        for table in reversed(TABLES.values()):
-            if table.name in wanted:
-                wanted.update(table.sources)
-        changes = {}
-        for table in TABLES.values():
-            if table.name in wanted:
-                changes[table.name] = table.refresh(update, events, changes)
+        _refresh(update, tables, lambda _: events)
+
+
+def merge_loaded(warehouse: Warehouse, tables: Iterable[str]) -> None:
+    """Like `merge_events`, for the rows that the warehouse's raw table has gained since last time."""
+    with warehouse.update() as update:
+        _refresh(update, tables, lambda name: update.take_new(RAW_EVENTS, reader=name))
+
+
+def _refresh(update: Update, tables: Iterable[str], events_for: Callable[[str], DataFrame]) -> None:
+    wanted = {TABLES[name].name for name in tables} | set(update)
+    for table in reversed(TABLES.values()):
+        if table.name in wanted:
+            wanted.update(table.sources)
+    changes = {}
+    for table in TABLES.values():
+        if table.name in wanted:
+            inputs = [changes[source] for source in table.sources] or [events_for(table.name)]
+            changes[table.name] = table.refresh(update, *inputs)

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmart.functions.periods import week_start
-from mintmart.functions.text import directory_of
 from mintmart.ingest import messages, raw_table, upkeep
 from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week
-from mintmart.ingest.landing import DEFAULT_PREFIX
 from mintmart.ingest.live import ingest
 from mintmart.ingest.load import load_bronze
 from mintmart.ingest.raw_table import EVENT_COLUMNS, RAW_EVENTS
-from mintmart.ingest.records import parse_records, read_bronze
+from mintmart.ingest.records import landed_records
 from mintmart.rehearsal import new_warehouse, utc
 from mintmart.session import scratch_folder
 from mintmart.sources.objects import write_objects
@@ -115,14 +113,7 @@ def bronze_retention_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the tier of each Bronze directory as of 2024-07-03."""
     listing = read_table(spark, folder, "bronze_files").withColumn("bytes", F.octet_length("content"))
     plan = upkeep.retention_plan(listing, utc("2024-07-03"))
-    return new_warehouse(spark).replace("bronze_tiers", plan)
-
-
-def landed_records(spark: SparkSession, bronze: str) -> DataFrame:
-    """Every line of a Bronze folder, with its `directory` below the prefix."""
-    directory = F.regexp_replace(directory_of(F.col("object_key")), f"^{DEFAULT_PREFIX}/", "")
-    records = parse_records(read_bronze(spark, bronze))
-    return records.where(F.col("record").isNotNull()).withColumn("directory", directory)
+    return new_warehouse(spark).replace(upkeep.BRONZE_TIERS, plan)
 
 
 class _StoppingWatermark(Watermark):

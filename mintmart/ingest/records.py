@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmart.functions.json_values import last_named, value_text, with_computed, with_parsed
+from mintmart.functions.text import directory_of
 from mintmart.functions.typed import instant
+from mintmart.ingest.landing import DEFAULT_PREFIX
 from mintmart.sources.objects import list_objects, read_objects
 
 
@@ -13,6 +15,13 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_objects(list_objects(spark, folder), folder)
 
 
+def landed_records(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Every record in a Bronze folder, good or bad, with its `directory` below the prefix."""
+    directory = F.regexp_replace(directory_of(F.col("object_key")), rf"^\Q{prefix}\E/", "")
+    records = parse_records(read_bronze(spark, folder))
+    return records.where(F.col("record").isNotNull()).withColumn("directory", directory)
+
+
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record of (object_key, content) files; one with a null `record` if it has none.
 

@@ -11,6 +11,8 @@ from mintmart.ingest.records import is_good, parse_records, read_bronze
 from mintmart.operators.compare import stacked
 from mintmart.session import checkpointed
 
+BRONZE_TIERS = "bronze_tiers"
+
 _LAYOUT = r"source=([^/]*)/type=([^/]*)/dt=(\d{4}-\d\d-\d\d/hour=\d\d)/[^/]+\z"
 
 

@@ -1,5 +1,7 @@
 """Build the Silver views and the Gold tables from the raw table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from mintmart.models.marts import MARTS
 from mintmart.models.staging import STAGING_MODELS
 from mintmart.operators.compare import SURPLUS, row_differences, stacked
 from mintmart.session import side_by_side
-from mintmart.sources.warehouse import Snapshot, Warehouse
+from mintmart.sources.warehouse import Warehouse
 
 
 def build_marts(raw: DataFrame, warehouse: Warehouse) -> Models:
@@ -17,21 +19,21 @@ def build_marts(raw: DataFrame, warehouse: Warehouse) -> Models:
     Readers see the old marts until all new ones are complete. The staging rows are computed once
     and kept in scratch tables, so tests on the returned models don't parse the payloads again.
     """
-    staged = Models(raw).with_written()
+    views = Models(raw)
+    staged = views.with_written()
     plans = {name: staged[name] for name in MARTS}
     with warehouse.update() as update:
         marts = side_by_side(warehouse.spark, lambda name: update.replace(name, plans[name]), plans)
-    publish_views(raw, warehouse.snapshot())
-    return staged.with_stored(dict(zip(plans, marts)))
+    built = staged.with_stored(dict(zip(plans, marts)))
+    publish_views(views, STAGING_MODELS)
+    publish_views(built, MARTS)
+    return built
 
 
-def publish_views(raw: DataFrame, tables: Snapshot) -> None:
+def publish_views(models: Models, names: Iterable[str] = (*STAGING_MODELS, *MARTS)) -> None:
     """Give SQL in this session the views `silver_<staging model>` and `gold_<mart>`."""
-    for name, model in STAGING_MODELS.items():
-        model.build(raw).createOrReplaceTempView(f"silver_{name}")
-    for name in MARTS:
-        if name in tables:
-            tables.read(name).createOrReplaceTempView(f"gold_{name}")
+    for name in names:
+        models[name].createOrReplaceTempView(f"{'gold' if name in MARTS else 'silver'}_{name}")
 
 
 def row_accounts(models: Models) -> DataFrame:

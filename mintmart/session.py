@@ -37,7 +37,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("mintmart")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python line behind every column makes plans several times slower to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return configure(builder.config(map=defaults | (settings or {})).getOrCreate())
 
 

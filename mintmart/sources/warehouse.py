@@ -33,6 +33,7 @@ class _Table:
     partition_by: list[str]
     keys: list[str] = field(default_factory=list)
     versions: dict[str, list[str]] = field(default_factory=lambda: {ADD: [], REMOVE: []})
+    taken_up_to: dict[str, str] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -130,6 +131,17 @@ class Update(Snapshot):
                 stored = rows if stored is None else stored.unionByName(rows)
         return stored
 
+    def take_new(self, name: str, reader: str) -> DataFrame:
+        """The rows appended since `reader` last took any, in an update that was published.
+
+        After the table is replaced or compacted, all of its rows are new again.
+        """
+        table = self._tables[name]
+        new = [version for version in table.versions[ADD] if version > table.taken_up_to.get(reader, "")]
+        if new:
+            table.taken_up_to[reader] = new[-1]
+        return self._scan(name, ADD, new).drop(_VERSION, _FILE)
+
     def compact(self, name: str) -> None:
         """Rewrite a table as one version, so that reads no longer apply its removals."""
         partition_by = self._tables[name].partition_by

@@ -7,7 +7,7 @@ from mintmart.functions.json_values import with_fields
 from mintmart.incremental import tables
 from mintmart.incremental.maintained import Maintained
 from mintmart.ingest.load import LOAD_HISTORY
-from mintmart.ingest.queries import landed_records
+from mintmart.ingest.records import landed_records
 from mintmart.models.graph import RAW
 from mintmart.rehearsal import new_warehouse, stream_with_restart
 from mintmart.session import scratch_folder
