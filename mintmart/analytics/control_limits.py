@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import has_valid_rate, with_card
-from mintmart.operators.compare import stacked
 from mintmart.operators.lookup import Dimension
 from mintmart.session import checkpointed
 
@@ -19,44 +18,37 @@ def control_limits(batches: DataFrame, cards: DataFrame, deviations: float = 3)
     that remain. The batches are counted by rate once, and every pass reads only those counts: what
     remains of a group is always one interval of rates.
     """
-    rated = batches.where(has_valid_rate()).select("sku", F.col("defect_rate_estimate").alias("rate"))
-    counts = checkpointed(with_card(rated, cards, "parallel").groupBy("parallel", "rate").count())
-    inside = counts.withColumns({"center": F.lit(0.0), "rounds": F.lit(-1), "batches": F.lit(None).cast("bigint")})
+    if deviations < 1:
+        raise ValueError("limits within one deviation could remove every batch")
+    rate = F.col("defect_rate_estimate").alias("rate")
+    rated = with_card(batches.where(has_valid_rate()).select("sku", rate), cards, "parallel")
+    counts = checkpointed(rated.groupBy("parallel", "rate").count())
 
-    spread = deviations * F.col("deviation")
-    low = F.col("mean_rate") - spread * (1 + _ROUNDING_ALLOWANCE)
-    high = F.col("mean_rate") + spread * (1 + _ROUNDING_ALLOWANCE)
-    lowest, highest = F.col("lowest"), F.col("highest")
-    settled = (lowest == highest) | ((lowest >= low) & (highest <= high))
+    mean, spread = F.col("mean_rate"), deviations * F.col("deviation")
+    lowest, highest, low, high = map(F.col, ("lowest", "highest", "low", "high"))
+    next_interval = {
+        "low": F.greatest(lowest, mean - spread * (1 + _ROUNDING_ALLOWANCE)),
+        "high": F.least(highest, mean + spread * (1 + _ROUNDING_ALLOWANCE)),
+    }
+    removes_some = (low > lowest) | (high < highest)
 
-    passes = []
+    inside = counts.withColumns(dict.fromkeys(("mean_rate", "rounds", "batches"), F.lit(0)))
     while True:
-        groups = checkpointed(_moments(inside))
-        passes.append(groups.where(settled))
-        unsettled = Dimension(
-            groups.where(~settled).select(
-                "parallel",
-                "batches",
-                "rounds",
-                F.col("mean_rate").alias("center"),
-                F.greatest(low, lowest).alias("low"),
-                F.least(high, highest).alias("high"),
-            ),
-            ["parallel"],
-            match_nulls=True,
-        )
-        if unsettled.is_empty:
+        measured = _moments(inside).withColumns(next_interval)
+        measured = measured.withColumn("rounds", F.col("rounds") + removes_some.cast("int"))
+        groups = Dimension(measured, ["parallel"], match_nulls=True)
+        if groups.rows.where(removes_some).isEmpty():
             break
-        inside = unsettled.enrich(counts).where(F.col("rate").between(F.col("low"), F.col("high")))
+        inside = groups.enrich(counts).where(F.col("rate").between(low, high))
 
-    return stacked(passes).select(
+    return groups.rows.select(
         "parallel",
         "batches",
         "kept",
         "rounds",
-        "mean_rate",
-        F.greatest(F.col("mean_rate") - spread, F.lit(0.0)).alias("lower_limit"),
-        F.least(F.col("mean_rate") + spread, F.lit(1.0)).alias("upper_limit"),
+        mean,
+        F.greatest(mean - spread, F.lit(0.0)).alias("lower_limit"),
+        F.least(mean + spread, F.lit(1.0)).alias("upper_limit"),
     )
 
 
@@ -66,13 +58,13 @@ def _moments(inside: DataFrame) -> DataFrame:
     def mean_of(value: Column) -> Column:
         return F.sum(value * F.col("count")) / F.sum("count")
 
-    offset = F.col("rate") - F.col("center")
+    offset = F.col("rate") - F.col("mean_rate")
     variance = F.greatest(mean_of(offset * offset) - mean_of(offset) ** 2, F.lit(0.0))
     all_equal = F.min("rate") == F.max("rate")
     return inside.groupBy("parallel").agg(
-        F.coalesce(F.max("batches"), F.sum("count")).alias("batches"),
+        F.greatest(F.max("batches"), F.sum("count")).alias("batches"),
         F.sum("count").alias("kept"),
-        (F.max("rounds") + 1).alias("rounds"),
+        F.max("rounds").alias("rounds"),
         F.min("rate").alias("lowest"),
         F.max("rate").alias("highest"),
         F.when(all_equal, F.min("rate")).otherwise(mean_of(F.col("rate"))).alias("mean_rate"),

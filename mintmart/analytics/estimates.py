@@ -20,7 +20,8 @@ def distinct_buyers(orders: DataFrame, cards: DataFrame) -> DataFrame:
     dated = orders.dropna(subset=["customer_id", "order_ts"]).select(
         "sku", week_start("order_ts").alias("week_start"), F.xxhash64("customer_id").alias("buyer")
     )
-    so_far = Window.partitionBy("sport").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    weeks = Window.partitionBy("sport").orderBy("week_start")
+    so_far = weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         with_card(dated, cards, "sport")
         .groupBy("sport", "week_start")
@@ -41,8 +42,9 @@ def order_value_percentiles(orders: DataFrame, cards: DataFrame) -> DataFrame:
         "sku", month_start("order_ts").alias("month_start"), "order_total"
     )
     values = F.percentile_approx("order_total", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    percentiles = [values[index].alias(name) for index, name in enumerate(_PERCENTILES)]
     return (
         with_card(dated, cards, "sport")
         .groupBy("sport", "month_start")
-        .agg(*measures("orders"), *(values[index].alias(name) for index, name in enumerate(_PERCENTILES)))
+        .agg(*measures("orders"), *percentiles)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import has_valid_rate, measures, with_card
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 
 
 def defect_summary_by_sku(batches: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def supply_and_demand(orders: DataFrame, batches: DataFrame, cards: DataFrame) -
 
     The three marts are stacked and summed in one shuffle; nothing is joined.
     """
-    rows = stacked(
+    rows = union_all(
         [
             cards.select("sku", F.lit(True).alias("card"), "print_run"),
             orders.select("sku", "quantity"),

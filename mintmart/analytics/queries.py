@@ -11,79 +11,84 @@ ORDERS, BATCHES, CARDS = "fct_orders", "fct_batch_performance", "dim_card"
 
 def top_skus_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten skus with the highest revenue."""
-    return sales.top_skus_by_revenue(*_marts(spark, folder, ORDERS))
+    return sales.top_skus_by_revenue(*_models(spark, folder, ORDERS))
 
 
 def catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The current card catalog in sku order."""
-    return sales.catalog_listing(*_marts(spark, folder, CARDS))
+    return sales.catalog_listing(*_models(spark, folder, CARDS))
 
 
 def weekly_demand_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Each sku's demand, week by week."""
-    return sales.weekly_demand_by_sku(*_marts(spark, folder, ORDERS))
+    return sales.weekly_demand_by_sku(*_models(spark, folder, ORDERS))
 
 
 def demand_by_player(spark: SparkSession, folder: str) -> DataFrame:
     """Demand and revenue for each player."""
-    return sales.demand_by_player(*_marts(spark, folder, ORDERS, CARDS))
+    return sales.demand_by_player(*_models(spark, folder, ORDERS, CARDS))
 
 
 def demand_by_team(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's monthly demand and share of revenue."""
-    return sales.demand_by_team(*_marts(spark, folder, ORDERS, CARDS))
+    return sales.demand_by_team(*_models(spark, folder, ORDERS, CARDS))
 
 
 def daily_revenue_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per day and status."""
-    return sales.daily_revenue_by_status(*_marts(spark, folder, ORDERS))
+    return sales.daily_revenue_by_status(*_models(spark, folder, ORDERS))
+
+
+def monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact revenue per month, before and after corrections and cancellations."""
+    return sales.monthly_net_revenue(*_models(spark, folder, "stg_order_created"))
 
 
 def customer_purchasing(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's purchasing profile."""
-    return customers.purchasing(*_marts(spark, folder, ORDERS))
+    return customers.purchasing(*_models(spark, folder, ORDERS))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers buy again, and for how much."""
-    return customers.cohort_retention(*_marts(spark, folder, ORDERS))
+    return customers.cohort_retention(*_models(spark, folder, ORDERS))
 
 
 def defect_summary_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Each sku's mean defect rate and production, worst first."""
-    return production.defect_summary_by_sku(*_marts(spark, folder, BATCHES))
+    return production.defect_summary_by_sku(*_models(spark, folder, BATCHES))
 
 
 def batch_efficiency_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Throughput, defects and efficiency per production day."""
-    return production.daily_efficiency(*_marts(spark, folder, BATCHES))
+    return production.daily_efficiency(*_models(spark, folder, BATCHES))
 
 
 def defects_by_card_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Defect rates per sport and print variant."""
-    return production.defects_by_card_attributes(*_marts(spark, folder, BATCHES, CARDS))
+    return production.defects_by_card_attributes(*_models(spark, folder, BATCHES, CARDS))
 
 
 def supply_and_demand_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Each sku's ordered units against its good production and its print run."""
-    return production.supply_and_demand(*_marts(spark, folder, ORDERS, BATCHES, CARDS))
+    return production.supply_and_demand(*_models(spark, folder, ORDERS, BATCHES, CARDS))
 
 
 def defect_rate_control_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Three-sigma limits for the defect rate of each print variant."""
-    return control_limits(*_marts(spark, folder, BATCHES, CARDS))
+    return control_limits(*_models(spark, folder, BATCHES, CARDS))
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated weekly and cumulative buyers per sport."""
-    return estimates.distinct_buyers(*_marts(spark, folder, ORDERS, CARDS))
+    return estimates.distinct_buyers(*_models(spark, folder, ORDERS, CARDS))
 
 
 def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of order value per sport and month."""
-    return estimates.order_value_percentiles(*_marts(spark, folder, ORDERS, CARDS))
+    return estimates.order_value_percentiles(*_models(spark, folder, ORDERS, CARDS))
 
 
-def _marts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def _models(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     models = Models.from_folder(spark, folder)
     return [models[name] for name in names]

@@ -1,11 +1,14 @@
 """Demand and revenue by sku, player, team and day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import measures, with_card
 from mintmart.functions.periods import month_start, week_start
-from mintmart.models.marts import CARD_ATTRIBUTES
+from mintmart.models.marts import CARD_ATTRIBUTES, EVENT_ORDER
+from mintmart.models.orders import exact_amounts
+from mintmart.operators.latest import latest_per_key
+from mintmart.session import checkpointed
 
 
 def top_skus_by_revenue(orders: DataFrame, count: int = 10) -> DataFrame:
@@ -60,3 +63,38 @@ def daily_revenue_by_status(orders: DataFrame) -> DataFrame:
     return orders.groupBy(F.to_date("order_ts").alias("order_date"), "status").agg(
         *measures("orders", "buyers", "units", "revenue", "avg_order_total")
     )
+
+
+def monthly_net_revenue(staged_orders: DataFrame) -> DataFrame:
+    """From each month's gross revenue down to its net revenue, in exact decimals.
+
+    The fact counts every order event, so a corrected order counts twice and a cancelled one counts
+    too. Net revenue takes only each order's latest event, unless that cancels it. An event without
+    an order_id stands for itself.
+    """
+    total, is_current = F.col("order_total"), F.col("is_current")
+    events = exact_amounts(staged_orders, keep=["inserted_at", "order_ts", "status"])
+    events = checkpointed(events.drop("quantity", "unit_price"))
+    has_id = F.col("order_id").isNotNull()
+    current = events.where(~has_id).unionByName(
+        latest_per_key(events.where(has_id), ["order_id"], EVENT_ORDER)
+    )
+
+    def revenue(counts: Column) -> Column:
+        return F.sum(F.when(counts & total.isNotNull(), total).otherwise(0))
+
+    cancelled = F.col("status").eqNullSafe("CANCELLED")
+    # One signed sum, because Spark would drop a decimal place from the difference of two.
+    superseded = F.sum(F.zeroifnull(F.when(is_current, -total).otherwise(total)))
+    return (
+        events.withColumn("is_current", F.lit(False))
+        .unionByName(current.withColumn("is_current", F.lit(True)))
+        .groupBy(month_start("order_ts").alias("month_start"))
+        .agg(
+            revenue(~is_current).alias("gross_revenue"),
+            superseded.alias("superseded_revenue"),
+            revenue(is_current & cancelled).alias("cancelled_revenue"),
+            revenue(is_current & ~cancelled).alias("net_revenue"),
+            F.count_if(is_current & ~cancelled).alias("net_orders"),
+        )
+    )

@@ -1,10 +1,12 @@
 """Strict JSON reading with Spark's built-in parser. Broken text gives null, never an error."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintmart.functions.computed import with_computed
 from mintmart.functions.text import encode_base64
 
 _STANDARD_JSON = {
@@ -22,18 +24,6 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 
-# A JSON string, a JSON number, or a run of anything else.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E+-]*+|[^"\d-]++'
-
-
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however later steps use it.
-
-    Spark copies a plain column's expression into every filter on it, which would parse a payload
-    again for each field the filter names. It does not move filters below a generator.
-    """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
-
 
 def with_parsed(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
     """Add `text` parsed as `as_type`; null if it is no JSON, JSON null, or of another type.
@@ -43,49 +33,43 @@ def with_parsed(rows: DataFrame, name: str, text: Column, as_type: str = "varian
     """
     framed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
     schema = f"values array<{as_type}>, broken string"
-    frame = F.col("_frame")
-    value = frame["values"][0]
-    sound = frame["broken"].isNull() & (F.size(frame["values"]) == 2)
+    value = F.expr("IF(_frame.broken IS NULL AND size(_frame.values) = 2, _frame.values[0], NULL)")
     if as_type == "variant":
         value = F.when(~F.is_variant_null(value), value)
-    return (
-        with_computed(rows, "_frame", F.from_json(framed, schema, _STANDARD_JSON))
-        .withColumn(name, F.when(sound, value))
-        .drop("_frame")
-    )
+    parsed = with_computed(rows, "_frame", F.from_json(framed, schema, _STANDARD_JSON))
+    return parsed.withColumn(name, value).drop("_frame")
 
 
 def with_fields(rows: DataFrame, name: str, text: Column, paths: Iterable[str]) -> DataFrame:
-    """Add a struct of just the given dotted paths, for `field_text`; null if `text` is no object.
+    """Add a struct with one field per dotted path; null if `text` is no JSON object.
 
-    Skipping the other fields takes half the time of parsing whole documents.
+    A string comes as it stands and any other value as its JSON text. Documents are read with a
+    schema of just these paths, which is several times faster than reading them as variants. Only
+    the few that don't fit it, say with a number in the place of an object, are read a second time.
     """
-    types = {path.partition(".")[0]: "variant" if "." in path else "string" for path in paths}
-    members = ", ".join(f"`{field}`: {kind}" for field, kind in types.items())
-    return with_parsed(rows, name, text, f"struct<{members}>")
-
-
-def field_text(fields: Column, path: str) -> Column:
-    """A path of a `with_fields` struct: a string as it stands, any other value as JSON text."""
-    top, _, rest = path.partition(".")
-    return F.try_variant_get(fields[top], f"$.{rest}", "string") if rest else fields[top]
-
-
-def value_text(value: Column) -> Column:
-    """A variant as text: a string as it stands, any other value as JSON text."""
-    return F.try_variant_get(value, "$", "string")
+    paths = list(dict.fromkeys(paths))
+    fitting, misfit = F.col("_fitting"), F.col("_misfit")
+    rows = with_parsed(rows, "_fitting", text, _struct_type(paths))
+    rows = with_parsed(rows, "_misfit", F.when(fitting.isNull(), text))
+    from_struct = [F.col(f"_fitting.{path}").alias(path) for path in paths]
+    from_variant = [F.try_variant_get(misfit, f"$.{path}", "string").alias(path) for path in paths]
+    fields = F.when(fitting.isNotNull(), F.struct(*from_struct)).when(
+        F.schema_of_variant(misfit).startswith("OBJECT"), F.struct(*from_variant)
+    )
+    return with_computed(rows, name, fields).drop("_fitting", "_misfit")
 
 
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number', for a variant."""
     names = F.create_map(*(F.lit(item) for pair in _JSON_TYPES.items() for item in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, spark_type), F.lit("number")))
+    name = F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+    return F.when(value.isNotNull(), name)
 
 
-def last_named(names: Column, values: Column, name: str) -> Column:
-    """Of two parallel arrays, the value at the last occurrence of `name`; null if there is none."""
-    return F.get(F.reverse(values), (F.array_position(F.reverse(names), name) - 1).cast("int"))
+def is_json_null(text: Column) -> Column:
+    """True for the JSON text `null`, which `with_parsed` doesn't tell from broken text."""
+    return F.trim(text, F.lit(" \t\r\n")) == "null"
 
 
 def base64_wrapper(body: Column) -> Column:
@@ -93,19 +77,13 @@ def base64_wrapper(body: Column) -> Column:
     return F.concat(F.lit('{"_encoding":"base64","data":"'), encode_base64(body), F.lit('"}'))
 
 
-def with_plain_numbers(text: Column) -> Column:
-    """Respell the floats in text made by `to_json`, so that 1e2 and 100 come out the same."""
-
-    def respell(token: Column) -> Column:
-        decimal = token.try_cast("decimal(38,18)")
-        exact = decimal.cast("double") == token.try_cast("double")
-        digits = F.regexp_replace(decimal.cast("string"), r"\.?0*\z", "")
-        return F.when(exact & (decimal == 0), "0").when(exact, digits).otherwise(token)
-
-    def is_float(token: Column) -> Column:
-        return token.rlike(r"^-?\d+(\.0|\.\d+E-?\d+)\z")
-
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    respelled = F.transform(tokens, lambda t: F.when(is_float(t), respell(t)).otherwise(t))
-    has_floats = text.rlike(r"\d(\.0|E-?\d+)([,\]}]|\z)")
-    return F.when(has_floats, F.array_join(respelled, "")).otherwise(text)
+def _struct_type(paths: Iterable[str]) -> str:
+    """'sku' and 'price.units' as struct<sku: string, price: struct<units: string>>."""
+    below = defaultdict(list)
+    for path in paths:
+        name, *rest = path.split(".", 1)
+        below[name] += rest
+    members = (
+        f"`{name}`: {_struct_type(rest) if rest else 'string'}" for name, rest in below.items()
+    )
+    return f"struct<{', '.join(members)}>"

@@ -37,6 +37,12 @@ def hour_boundaries_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("HOUR", F.date_trunc("hour", start), F.date_trunc("hour", end))
 
 
+def utc(text: str) -> datetime:
+    """An ISO 8601 date or time as an instant, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def from_micros(micros: int) -> datetime:
     """Microseconds since the epoch as an aware datetime; `collect` would give local time."""
     return _EPOCH + timedelta(microseconds=micros)

@@ -25,6 +25,11 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def last_index(names: Column, name: str) -> Column:
+    """Where `name` last occurs in an array, counted from 0; just past its end if it doesn't."""
+    return (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
+
+
 def shortened(text: Column, limit: int) -> Column:
     """Text of more than `limit` characters cut there, with three full stops to say so."""
     cut = F.concat(F.left(text, F.lit(limit)), F.lit("..."))

@@ -16,7 +16,10 @@ _MAX_EXACT_SCALE = 9
 
 def whole_number(text: Column) -> Column:
     """A decimal number rounded half away from zero; null for anything else or beyond 64 bits."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(19,0)").try_cast("bigint"))
+    # Spark takes it that a decimal of up to 20 digits always fits a bigint, and would drop later
+    # checks for null, so the decimal is wider than it needs to be.
+    rounded = text.try_cast("decimal(38,0)")
+    return F.when(text.rlike(_DECIMAL_NUMBER), rounded.try_cast("bigint"))
 
 
 def instant(text: Column) -> Column:

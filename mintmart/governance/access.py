@@ -5,7 +5,8 @@ role gets its own copy, holding only what the role may see, in a folder that the
 rules can guard. Whatever a policy doesn't grant is denied, new mart columns included.
 """
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from mintmart.models.graph import Models
 from mintmart.models.marts import CARD_ATTRIBUTES, MARTS
-from mintmart.operators.compare import stacked
-from mintmart.session import side_by_side
+from mintmart.operators.compare import union_all
+from mintmart.session import in_parallel
 from mintmart.sources.warehouse import Warehouse
 
+_HMAC_BLOCK_BYTES, _HMAC_INNER_PAD, _HMAC_OUTER_PAD = 64, 0x36, 0x5C
+
 
 @dataclass(frozen=True)
 class Grant:
@@ -73,19 +76,23 @@ POLICY: Policy = {
 
 def secured(mart: DataFrame, grant: Grant, secret: str) -> DataFrame:
     """The part of a mart that a grant allows. A row for which its filter is null is withheld."""
-    return mart.where(grant.rows).select(
-        *(
-            pseudonym(F.col(name), f"{secret}/{name}").alias(name) if name in grant.pseudonymized else name
-            for name in mart.columns
-            if name in (*grant.columns, *grant.pseudonymized)
-        )
-    )
+    granted = [name for name in mart.columns if name in (*grant.columns, *grant.pseudonymized)]
+    pseudonyms = {name: pseudonym(F.col(name), f"{secret}/{name}") for name in grant.pseudonymized}
+    return mart.where(grant.rows).select(*granted).withColumns(pseudonyms)
 
 
 def pseudonym(value: Column, secret: str) -> Column:
-    """A keyed hash: stable for one secret, and not to be undone by hashing all possible ids."""
-    inner = F.sha2(F.concat(F.lit(secret), F.lit("/"), value.cast("string")), 256)
-    return F.sha2(F.concat(F.lit(secret), inner), 256)
+    """HMAC-SHA256 (RFC 2104): stable for one secret, and not undone by hashing all possible ids.
+
+    The key is the secret's digest, so the secret itself appears in no query plan.
+    """
+    key = hashlib.sha256(secret.encode()).digest().ljust(_HMAC_BLOCK_BYTES, b"\0")
+
+    def keyed(pad: int, data: Column) -> Column:
+        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), data), 256)
+
+    inner = keyed(_HMAC_INNER_PAD, value.cast("string").cast("binary"))
+    return keyed(_HMAC_OUTER_PAD, F.unhex(inner))
 
 
 def serve(models: Models, root: str, secret: str, policy: Policy = POLICY) -> DataFrame:
@@ -115,10 +122,12 @@ def serve(models: Models, root: str, secret: str, policy: Policy = POLICY) -> Da
             for name, mart in marts.items()
         ]
 
-    return stacked(audit for part in side_by_side(models.spark, publish, policy) for audit in part)
+    return union_all(audit for part in in_parallel(models.spark, publish, policy) for audit in part)
 
 
-def _audit(role: str, name: str, mart: DataFrame, table: DataFrame | None, grant: Grant) -> DataFrame:
+def _audit(
+    role: str, name: str, mart: DataFrame, table: DataFrame | None, grant: Grant
+) -> DataFrame:
     """Counted on the stored copy, so the audit shows what the role really gets."""
     rows = mart.select(F.lit(False).alias("is_served"))
     if table is not None:
@@ -126,7 +135,7 @@ def _audit(role: str, name: str, mart: DataFrame, table: DataFrame | None, grant
     served = F.count_if("is_served")
     columns = [] if table is None else table.columns
 
-    def listed(names) -> Column:
+    def listed(names: Iterable[str]) -> Column:
         return F.lit(",".join(names))
 
     return rows.agg(

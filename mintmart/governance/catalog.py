@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mintmart.models.graph import RAW, Models
 from mintmart.models.marts import MARTS
 from mintmart.models.staging import STAGING_MODELS
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 from mintmart.quality.data_tests import declared_tests
 from mintmart.session import literal_rows
 
@@ -28,7 +28,8 @@ def column_catalog(models: Models) -> DataFrame:
     tests = declared_tests()
 
     def tests_on(model: str, column: str) -> str:
-        return ",".join(sorted(t.rule.name for t in tests if (t.model, t.column) == (model, column)))
+        own = (test for test in tests if (test.model, test.column) == (model, column))
+        return ",".join(sorted(test.rule.name for test in own))
 
     described = literal_rows(
         models.spark,
@@ -41,7 +42,7 @@ def column_catalog(models: Models) -> DataFrame:
     )
     count, value = F.col("count"), F.col("value")
     profile = (
-        stacked(_cells(model, models[model]) for model in layers)
+        union_all(_cells(model, models[model]) for model in layers)
         .groupBy(*_COLUMN, value)
         .count()
         .groupBy(*_COLUMN)
@@ -57,4 +58,5 @@ def column_catalog(models: Models) -> DataFrame:
 
 def _cells(model: str, rows: DataFrame) -> DataFrame:
     as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    return as_text.unpivot([], rows.columns, "column_name", "value").withColumn("model", F.lit(model))
+    cells = as_text.unpivot([], rows.columns, "column_name", "value")
+    return cells.withColumn("model", F.lit(model))

@@ -13,10 +13,10 @@ from mintmart.session import scratch_folder
 
 def secured_mart_views(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the marts to each role under a throw-away secret; the audit of what each role got."""
-    models = Models.from_folder(spark, folder).with_written(MARTS)
+    models = Models.from_folder(spark, folder).with_materialized(MARTS)
     return serve(models, scratch_folder(spark, "roles"), secrets.token_hex(32))
 
 
 def model_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every column of the six models, with its lineage, tests and value profile."""
-    return column_catalog(Models.from_folder(spark, folder).with_written())
+    return column_catalog(Models.from_folder(spark, folder).with_materialized())

@@ -4,19 +4,25 @@ Each `refresh` returns those rows, the replaced ones as well as the new ones, or
 changed. That tells the tables downstream which of their groups to work out again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.operators.compare import SURPLUS, row_differences
-from mintmart.operators.latest import Recency
-from mintmart.operators.lookup import Dimension
-from mintmart.session import checkpointed
+from mintmart.models.staging import COPY_ORDER
+from mintmart.operators.compare import SURPLUS, row_differences, union_all
+from mintmart.operators.latest import latest_per_key
+from mintmart.operators.lookup import KeyFilter
 from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Update
 
+EVENT_KEY = ("event_type", "event_id")
+# The day of inserted_at as a number that is never null, by which stored files are sorted.
+DAY = "_day"
+# What every `Upserted` table keeps of an event, to rank it against the copies still to come.
+RANKING_COLUMNS = (*EVENT_KEY, "source", "payload", "inserted_at", DAY)
+
 
 class Maintained(Protocol):
     """A table that follows the changes of each of its `sources`, or raw events if it has none."""
@@ -29,30 +35,30 @@ class Maintained(Protocol):
 
 @dataclass(frozen=True)
 class Upserted:
-    """One row per key, made from raw events by `winners`; the later of stored and new row stays."""
+    """The highest-ranking copy so far of each event of `event_type`, or of any type.
+
+    `shape` makes the table's rows from raw rows, and keeps the columns that it is given.
+    """
 
     name: str
-    winners: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...]
-    recency: Recency
-    sources: tuple[str, ...] = ()
+    event_type: str | None = None
+    shape: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda rows, keep: rows.select(*keep)
+    sources: ClassVar[tuple[str, ...]] = ()
 
     def refresh(self, update: Update, events: DataFrame) -> DataFrame | None:
-        candidates = self.winners(events)
+        """Merge raw rows. Payloads are parsed last, and only for the events that change."""
+        copies = events.select(*EVENT_KEY, *COPY_ORDER.columns)
+        if self.event_type:
+            copies = copies.where(F.col("event_type") == self.event_type)
         if self.name not in update:
-            return update.replace(self.name, candidates)
+            winners = latest_per_key(copies, EVENT_KEY, COPY_ORDER)
+            return update.replace(self.name, self._shaped(winners), sort_by=[DAY])
+        changes = _superseding(copies, _stored_rivals(update.read(self.name), copies))
+        return update.apply(self.name, self._shaped(changes, CHANGE), EVENT_KEY)
 
-        candidates = checkpointed(candidates)
-        stored = update.read_matching(self.name, candidates.select(*self.keys))
-        key, row = F.struct(*self.keys).alias("key"), F.struct(*candidates.columns)
-        pairs = candidates.select(key, row.alias("new")).join(
-            stored.select(key, row.alias("old")), "key", "left"
-        )
-        new, old = F.col("new"), F.col("old")
-        wins = old.isNull() | (self.recency.rank(within=new) > self.recency.rank(within=old))
-        both = F.explode(F.create_map(F.lit(ADD), new, F.lit(REMOVE), old)).alias(CHANGE, "row")
-        changed = pairs.where(wins).select(both).dropna(subset="row").select("row.*", CHANGE)
-        return update.apply(self.name, changed, self.keys)
+    def _shaped(self, events: DataFrame, *keep: str) -> DataFrame:
+        day = F.zeroifnull(F.unix_date(F.to_date("inserted_at")))
+        return self.shape(events.withColumn(DAY, day), [*RANKING_COLUMNS, *keep])
 
 
 @dataclass(frozen=True)
@@ -61,36 +67,67 @@ class Derived:
 
     Groups that the source's changes touch are worked out again from the stored source. Adding and
     subtracting would be cheaper, but would leave rounding residue in sums of doubles, and can't
-    give a sku its previous catalog entry back. `prepare` adds scope columns to source rows.
+    give a sku its previous catalog entry back. `prepare` picks the columns that `build` needs from
+    the source's rows, the scope among them.
     """
 
     name: str
     source: str
+    prepare: Callable[[DataFrame], DataFrame]
     build: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     scope: tuple[str, ...]
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def sources(self) -> tuple[str, ...]:
         return (self.source,)
 
     def refresh(self, update: Update, changes: DataFrame | None) -> DataFrame | None:
+        """Follow the source's `changes`, or build the table if it is not stored yet."""
+        if self.name in update and changes is None:
+            return None
         source = self.prepare(update.read(self.source))
         if self.name not in update:
             return update.replace(self.name, self.build(source))
-        if changes is None:
-            return None
-
-        groups = self.prepare(changes).select(*self.scope).distinct()
-        touched = Dimension(groups, self.scope, match_nulls=True)
-        old, new = touched.matching(update.read(self.name)), self.build(touched.matching(source))
+        touched = KeyFilter(self.prepare(changes), self.scope)
+        old, new = touched.narrow(update.read(self.name)), self.build(touched.narrow(source))
         return replace_rows(update, self.name, old, new, self.keys)
 
 
 def replace_rows(
-    update: Update, name: str, old: DataFrame, new: DataFrame, keys: tuple[str, ...]
+    update: Update, name: str, old: DataFrame, new: DataFrame, keys: Sequence[str]
 ) -> DataFrame | None:
     """Put `new` in the place of the stored rows `old`, leaving alone those that are in both."""
     change = F.when(F.col(SURPLUS) > 0, ADD).otherwise(REMOVE).alias(CHANGE)
     return update.apply(name, row_differences(old, new).select(*new.columns, change), keys)
+
+
+def _stored_rivals(stored: DataFrame, copies: DataFrame) -> DataFrame:
+    """The stored rows that the new copies compete with.
+
+    A first pass over the keys alone finds the days on which they lie, which the calendar keeps
+    few. Copies mostly come soon after each other, so most stored payloads are never read.
+    """
+    key = F.xxhash64(*EVENT_KEY)
+    arriving = copies.select(key.alias("_arriving")).distinct()
+    rivals = stored.join(arriving, key == F.col("_arriving"), "left_semi")
+    days = [row[DAY] for row in rivals.select(DAY).distinct().collect()]
+    return rivals.where(F.col(DAY).isin(days))
+
+
+def _superseding(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """An `ADD` row for each event whose best copy is new, and a `REMOVE` for the one it beats."""
+    sides = {"new": copies, "old": stored}
+    ranked = union_all(
+        rows.select(*EVENT_KEY, COPY_ORDER.rank().alias(side)) for side, rows in sides.items()
+    )
+    new, old = F.col("new"), F.col("old")
+    both = F.create_map(F.lit(ADD), new, F.lit(REMOVE), old)
+    return (
+        ranked.groupBy(*EVENT_KEY)
+        .agg(*(F.max(side).alias(side) for side in sides))
+        .where(old.isNull() | (new > old))
+        .select(*EVENT_KEY, F.explode(both).alias(CHANGE, "copy"))
+        .dropna(subset="copy")
+        .select(*EVENT_KEY, CHANGE, *(f"copy.{name}" for name in COPY_ORDER.columns))
+    )

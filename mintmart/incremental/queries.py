@@ -2,21 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mintmart.functions.periods import utc
 from mintmart.incremental import tables
-from mintmart.incremental.maintained import Maintained
+from mintmart.incremental.maintained import RANKING_COLUMNS, Maintained
 from mintmart.models.graph import RAW
-from mintmart.rehearsal import new_warehouse, out_of_order_runs, utc
+from mintmart.rehearsal import new_warehouse, out_of_order_runs
 from mintmart.sources.tables import read_table
 
+_BOOKKEEPING = [name for name in RANKING_COLUMNS if name != "event_id"]
+
 
 def merge_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact, upserted by event_id."""
-    return _fed(spark, folder, tables.FCT_ORDERS).drop(*tables.RANK_COLUMNS)
+    return _fed(spark, folder, tables.FCT_ORDERS).drop(*_BOOKKEEPING)
 
 
 def merge_fct_batch_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The manufacturing fact, upserted by event_id."""
-    return _fed(spark, folder, tables.FCT_BATCH_PERFORMANCE).drop(*tables.RANK_COLUMNS)
+    return _fed(spark, folder, tables.FCT_BATCH_PERFORMANCE).drop(*_BOOKKEEPING)
 
 
 def merge_dim_card(spark: SparkSession, folder: str) -> DataFrame:

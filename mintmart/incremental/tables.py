@@ -1,136 +1,107 @@
 """The tables that can be kept current, and the job that does it.
 
-After any series of runs each table equals one build over all rows fed so far, however the rows
-were split, ordered or repeated. A run reads its new rows and the stored tables, never older raw rows.
+After any series of runs each table equals one build over all rows fed so far, however the rows were
+split, ordered or repeated. A run reads its new rows and the stored tables, never older raw rows.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import measures
-from mintmart.incremental.maintained import Derived, Maintained, Upserted, replace_rows
+from mintmart.incremental.enriched import OrdersWithCards
+from mintmart.incremental.maintained import Derived, Maintained, Upserted
 from mintmart.ingest.raw_table import RAW_EVENTS
 from mintmart.models import history, marts
-from mintmart.models.staging import BATCHES, CATALOG, COPY_ORDER, ORDERS, latest_events
-from mintmart.operators.compare import stacked
-from mintmart.operators.latest import Recency
-from mintmart.operators.lookup import Dimension
+from mintmart.models.staging import BATCHES, CATALOG, ORDERS
+from mintmart.session import in_parallel
 from mintmart.sources.warehouse import Update, Warehouse
 
-# A stored winner keeps these, to be ranked against the copies that are still to come.
-RANK_COLUMNS = COPY_ORDER.tie_breaks
-_FACT_ORDER = Recency("event_inserted_at", RANK_COLUMNS)
 
-EVENTS = Upserted("live_events", latest_events, ("event_type", "event_id"), COPY_ORDER)
+def _totals(
+    name: str,
+    source: Upserted,
+    prepare: Callable[[DataFrame], DataFrame],
+    groups: tuple[str, ...],
+    sums: tuple[str, ...],
+) -> Derived:
+    def build(facts: DataFrame) -> DataFrame:
+        return facts.groupBy(*groups).agg(*measures(*sums))
+
+    return Derived(name, source.name, prepare, build, keys=groups, scope=groups)
+
+
+def _card_columns(entries: DataFrame) -> DataFrame:
+    return entries.select("sku", *marts.CARD_ATTRIBUTES, *marts.EVENT_ORDER.columns)
+
+
+EVENTS = Upserted("live_events")
 
 FCT_ORDERS = Upserted(
     "live_fct_orders",
-    lambda raw: marts.fct_orders(ORDERS.build(raw, ["payload"]), ["event_id", *RANK_COLUMNS]),
-    ("event_id",),
-    _FACT_ORDER,
+    ORDERS.event_type,
+    lambda events, keep: marts.fct_orders(ORDERS.typed(events, keep), keep),
 )
 
 FCT_BATCH_PERFORMANCE = Upserted(
     "live_fct_batch_performance",
-    lambda raw: marts.fct_batch_performance(
-        BATCHES.build(raw, ["payload"]), ["event_id", *RANK_COLUMNS]
-    ),
-    ("event_id",),
-    _FACT_ORDER,
+    BATCHES.event_type,
+    lambda events, keep: marts.fct_batch_performance(BATCHES.typed(events, keep), keep),
 )
 
 # All entries are kept, not only each sku's latest: a winning copy may move an entry to another sku.
-CATALOG_ENTRIES = Upserted(
-    "live_catalog_entries", lambda raw: CATALOG.build(raw, ["payload"]), ("event_id",), COPY_ORDER
-)
+CATALOG_ENTRIES = Upserted("live_catalog_entries", CATALOG.event_type, CATALOG.typed)
 
-DIM_CARD = Derived("live_dim_card", CATALOG_ENTRIES.name, marts.dim_card, ("sku",), scope=("sku",))
+DIM_CARD = Derived(
+    "live_dim_card",
+    CATALOG_ENTRIES.name,
+    prepare=_card_columns,
+    build=marts.dim_card,
+    keys=("sku",),
+    scope=("sku",),
+)
 
 DIM_CARD_HISTORY = Derived(
     "live_dim_card_history",
     CATALOG_ENTRIES.name,
-    history.dim_card_history,
+    prepare=_card_columns,
+    build=history.dim_card_history,
     keys=("sku", "version"),
     scope=("sku",),
 )
 
-
-def _totals(name: str, source: Upserted, groups: tuple[str, ...], sums: tuple[str, ...], **options) -> Derived:
-    def build(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*groups).agg(*measures(*sums))
-
-    return Derived(name, source.name, build, keys=groups, scope=groups, **options)
-
-
 DAILY_SKU_REVENUE = _totals(
     "live_daily_sku_revenue",
     FCT_ORDERS,
-    groups=("order_date", "sku"),
-    sums=("orders", "units", "revenue"),
     prepare=lambda orders: orders.select(
         F.to_date("order_ts").alias("order_date"), "sku", "quantity", "order_total"
     ),
+    groups=("order_date", "sku"),
+    sums=("orders", "units", "revenue"),
 )
 
 HOURLY_SKU_REVENUE = _totals(
     "live_hourly_sku_revenue",
     FCT_ORDERS,
-    groups=("window_start", "sku"),
-    sums=("orders", "units", "revenue"),
     prepare=lambda orders: orders.dropna(subset="order_ts").select(
         F.date_trunc("hour", "order_ts").alias("window_start"), "sku", "quantity", "order_total"
     ),
+    groups=("window_start", "sku"),
+    sums=("orders", "units", "revenue"),
 )
 
 DAILY_PRODUCTION = _totals(
     "live_daily_production",
     FCT_BATCH_PERFORMANCE,
-    groups=("production_date", "source"),
-    sums=("batches", "total_produced", "estimated_defects"),
     prepare=lambda batches: batches.select(
         "production_date", "source", "quantity_produced", "estimated_defects"
     ),
+    groups=("production_date", "source"),
+    sums=("batches", "total_produced", "estimated_defects"),
 )
 
-
-@dataclass(frozen=True)
-class _OrdersWithCards:
-    """Each order with its current card. An order is redone when it, or its card, has changed."""
-
-    name: str = "live_orders_with_cards"
-    sources: tuple[str, ...] = (FCT_ORDERS.name, DIM_CARD.name)
-
-    def refresh(
-        self, update: Update, changed_orders: DataFrame | None, changed_cards: DataFrame | None
-    ) -> DataFrame | None:
-        attributes = ("sport", "player_name", "team_name")
-        orders = update.read(FCT_ORDERS.name).select("event_id", "order_id", "sku", "order_total")
-        cards = update.read(DIM_CARD.name).select("sku", F.lit(True).alias("has_card"), *attributes)
-
-        def enriched(rows: DataFrame) -> DataFrame:
-            return Dimension(cards, ["sku"]).enrich(rows).fillna({"has_card": False})
-
-        if self.name not in update:
-            return update.replace(self.name, enriched(orders))
-        affected = []
-        if changed_orders is not None:
-            affected.append(changed_orders.select("event_id"))
-        if changed_cards is not None:
-            # A replaced row and its successor cancel out if they agree in what orders take from them.
-            versions = changed_cards.groupBy("sku", *attributes).count()
-            skus = versions.where(F.col("count") == 1).select("sku").distinct()
-            affected.append(Dimension(skus, ["sku"]).matching(orders.select("event_id", "sku")).drop("sku"))
-        if not affected:
-            return None
-        touched = Dimension(stacked(affected).distinct(), ["event_id"], match_nulls=True)
-        old, new = touched.matching(update.read(self.name)), enriched(touched.matching(orders))
-        return replace_rows(update, self.name, old, new, ("event_id",))
-
-
-ORDERS_WITH_CARDS = _OrdersWithCards()
+ORDERS_WITH_CARDS = OrdersWithCards("live_orders_with_cards", FCT_ORDERS.name, DIM_CARD.name)
 
 # Sources come before the tables that read them.
 TABLES: dict[str, Maintained] = {
@@ -161,18 +132,22 @@ def merge_events(events: DataFrame, warehouse: Warehouse, tables: Iterable[str])
 
 
 def merge_loaded(warehouse: Warehouse, tables: Iterable[str]) -> None:
-    """Like `merge_events`, for the rows that the warehouse's raw table has gained since last time."""
+    """Like `merge_events`, for the rows that the warehouse's raw table has gained since then."""
     with warehouse.update() as update:
         _refresh(update, tables, lambda name: update.take_new(RAW_EVENTS, reader=name))
 
 
 def _refresh(update: Update, tables: Iterable[str], events_for: Callable[[str], DataFrame]) -> None:
-    wanted = {TABLES[name].name for name in tables} | set(update)
+    wanted = {TABLES[name].name for name in tables} | (TABLES.keys() & set(update))
     for table in reversed(TABLES.values()):
         if table.name in wanted:
             wanted.update(table.sources)
-    changes = {}
-    for table in TABLES.values():
-        if table.name in wanted:
-            inputs = [changes[source] for source in table.sources] or [events_for(table.name)]
-            changes[table.name] = table.refresh(update, *inputs)
+
+    def merge(name: str) -> DataFrame | None:
+        return TABLES[name].refresh(update, events_for(name))
+
+    from_raw = [name for name in wanted if not TABLES[name].sources]
+    changes = dict(zip(from_raw, in_parallel(update.spark, merge, from_raw)))
+    for name, table in TABLES.items():
+        if name in wanted and table.sources:
+            changes[name] = table.refresh(update, *(changes[source] for source in table.sources))

@@ -1,17 +1,23 @@
-"""Copy historical events from the journal into Bronze, by a watermark on inserted_at."""
+"""Copy historical events from the journal into Bronze, by a watermark on inserted_at.
+
+Files come first and the watermark second. A slice is named by its extent, which a retry finds
+again, so a stop between the two adds no lines. Rows without an inserted_at can't be placed and are
+never extracted; `raw_table.fill_gaps` picks them up.
+"""
 
 import logging
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import base64_wrapper, with_parsed
+from mintmart.functions.json_values import base64_wrapper, is_json_null, with_parsed
 from mintmart.functions.periods import from_micros, week_start
 from mintmart.functions.typed import iso_text
-from mintmart.ingest.landing import DEFAULT_PREFIX, land_events
-from mintmart.session import written
-from mintmart.sources.notes import Notes
+from mintmart.ingest.landing import DEFAULT_PREFIX, event_lines, land_events
+from mintmart.session import materialized
+from mintmart.sources.state import SavedState
 
 BACKFILL_SOURCE = "backfill"
 
@@ -22,14 +28,16 @@ class Watermark:
     """The greatest inserted_at whose files are complete, kept in a folder of its own."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._notes = Notes(spark, folder)
+        self._state = SavedState(spark, folder)
 
     def load(self) -> datetime | None:
-        stored = self._notes.latest()[1]
+        """The stored value; None before the first backfill."""
+        stored = self._state.latest()[1]
         return datetime.fromisoformat(stored) if stored else None
 
     def store(self, value: datetime) -> None:
-        self._notes.write(self._notes.latest()[0], value.astimezone(UTC).isoformat())
+        """Make `value` the start of the next backfill."""
+        self._state.write(self._state.latest()[0], value.astimezone(UTC).isoformat())
 
 
 def backfill(
@@ -38,62 +46,64 @@ def backfill(
     """Land all rows at or after the stored watermark, then advance it; return its new value.
 
     The bound is inclusive, so a row that reaches the journal late but carries the watermark's own
-    instant is not lost. Rows without an inserted_at can't be placed and are never extracted.
+    instant is not lost. The others at that instant land again, and staging removes the copies.
     """
-    since = watermark.load()
-    time = F.col("inserted_at")
+    since, time = watermark.load(), F.col("inserted_at")
     extract = journal.where(time >= F.lit(since) if since else time.isNotNull())
     extent = extract.agg(*_extent()).first()
-    if not extent.rows:
-        return since
-    return _land_slice(extract, extent, watermark, bronze, prefix)
+    if extent.rows:
+        watermark.store(_land_slice(journal_events(extract), extent, bronze, prefix))
+    return watermark.load()
 
 
 def backfill_by_week(
     journal: DataFrame, watermark: Watermark, bronze: str, prefix: str = DEFAULT_PREFIX
 ) -> datetime | None:
-    """Land all rows after the stored watermark, week by week; return the last watermark.
+    """Land all rows after the stored watermark, advancing it after every week; return the last."""
+    for reached in landed_weeks(journal, watermark.load(), bronze, prefix):
+        watermark.store(reached)
+    return watermark.load()
+
+
+def landed_weeks(
+    journal: DataFrame, after: datetime | None, bronze: str, prefix: str = DEFAULT_PREFIX
+) -> Iterator[datetime]:
+    """Land one week per step, oldest first, and yield its greatest inserted_at.
 
-    A stop costs at most one week's work, and a week whose files were written before the stop is
-    not written again. The journal itself is read once, not once per week.
+    The journal is not in time order, so it is sorted into weeks once instead of read for each.
     """
-    reached = watermark.load()
     time = F.col("inserted_at")
-    pending = journal.where(time > F.lit(reached) if reached else time.isNotNull())
-    weekly = pending.withColumn("week", week_start(time)).hint("rebalance", "week")
-    weekly = written(weekly, "journal", partition_by=["week"])
+    pending = journal.where(time > F.lit(after) if after else time.isNotNull())
+    events = journal_events(pending).withColumn("week", week_start(time))
+    weekly = materialized(events.hint("rebalance", "week"), "journal", partition_by=["week"])
     for extent in sorted(weekly.groupBy("week").agg(*_extent()).collect()):
-        extract = weekly.where(F.col("week") == extent.week)
-        reached = _land_slice(extract, extent, watermark, bronze, prefix)
-    return reached
+        week = weekly.where(F.col("week") == extent.week).drop("week")
+        yield _land_slice(week, extent, bronze, prefix)
 
 
-def journal_records(journal: DataFrame) -> DataFrame:
-    """Journal rows as Bronze records. A payload that is no JSON is kept in a base64 wrapper."""
+def journal_events(journal: DataFrame) -> DataFrame:
+    """Journal rows as events. A payload that is no JSON is kept in a base64 wrapper."""
     payload = F.col("payload")
-    is_json = F.col("_parsed").isNotNull() | payload.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")
+    is_json = F.col("_parsed").isNotNull() | is_json_null(payload)
     return with_parsed(journal, "_parsed", payload).select(
         "event_id",
         F.lit(BACKFILL_SOURCE).alias("source"),
         "event_type",
         F.when(is_json, payload).otherwise(base64_wrapper(payload.cast("binary"))).alias("payload"),
-        iso_text(F.col("inserted_at")).alias("inserted_at"),
+        "inserted_at",
     )
 
 
-def _extent() -> list:
+def _extent() -> list[Column]:
     micros = F.unix_micros("inserted_at")
     return [F.count("*").alias("rows"), F.min(micros).alias("first"), F.max(micros).alias("last")]
 
 
-def _land_slice(
-    extract: DataFrame, extent: Row, watermark: Watermark, bronze: str, prefix: str
-) -> datetime:
-    """Files first, watermark second. The batch is named by its extent, which a retry repeats."""
-    last = from_micros(extent.last)
-    records = journal_records(extract.where(F.col("inserted_at") <= F.lit(last)))
-    batch = f"backfill-{extent.first}-{extent.last}-{extent.rows}"
-    land_events(records, bronze, batch, F.lit(datetime.now(UTC)), prefix)
-    watermark.store(last)
+def _land_slice(events: DataFrame, extent: Row, bronze: str, prefix: str) -> datetime:
+    """Land the events up to the extent's end, as a live journal may have grown; return that end."""
+    time, last = F.col("inserted_at"), from_micros(extent.last)
+    records = events.where(time <= F.lit(last)).withColumn("inserted_at", iso_text(time))
+    lines = event_lines(records, filed_at=F.lit(datetime.now(UTC)))
+    land_events(lines, bronze, f"backfill-{extent.first}-{extent.last}-{extent.rows}", prefix)
     logger.info("backfilled %d rows up to %s", extent.rows, last.isoformat())
     return last

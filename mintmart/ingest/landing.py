@@ -1,8 +1,8 @@
 """Write JSON lines into Bronze so that a repeated batch adds nothing.
 
-Spark writes a batch below `_staging`, where loaders don't look. One note then marks that attempt
-as the batch, and its files are moved into place. A retry before the note starts a new attempt; a
-retry after it only moves what is left.
+Spark writes a batch below `_staging`, where loaders don't look. That attempt is then saved as the
+batch, and its files are moved into place. A retry before that point starts a new attempt; a retry
+after it only moves what is left.
 """
 
 import uuid
@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.text import UNKNOWN, directory_of, non_empty, path_segment
-from mintmart.sources.notes import Folder, Notes
-from mintmart.sources.objects import escape_key, list_objects, move_objects
+from mintmart.sources.keys import escape_key
+from mintmart.sources.objects import list_objects, move_objects
+from mintmart.sources.state import Folder, SavedState
 
 DEFAULT_PREFIX = "raw/events"
 QUARANTINE = "_quarantine"
 LINE = "line"
 
-_LINES_PER_FILE = 500_000
+_LINES_PER_FILE = 200_000
+_SMALL_BATCH_LINES = 50_000
 _MAX_FOLDER_NAME_BYTES = 245
 
 
@@ -32,18 +34,18 @@ def land(
     """Land column `LINE` in `folder`, partitioned by all other columns, once per `batch` name.
 
     `final_directory` maps a partition's path, such as 'dt=2024-07-01', to its place in `folder`.
-    The lines are written as they are distributed, so the caller decides how many files they make.
+    Each task writes the lines that it holds; `by_partition` gathers them into fewer files first.
     """
     spark = lines.sparkSession
     root = Folder(spark, folder).uri
     staging = f"_staging/{escape_key(batch)}"
-    attempts = Notes(spark, f"{root}/{staging}")
-    attempt = attempts.latest()[1]
+    finished = SavedState(spark, f"{root}/{staging}")
+    attempt = finished.latest()[1]
     if attempt is None:
         attempt = uuid.uuid4().hex
-        writer = lines.write.partitionBy(*(name for name in lines.columns if name != LINE))
+        writer = lines.write.partitionBy(*_partition_columns(lines))
         writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(f"{root}/{staging}/{attempt}")
-        attempts.write(0, attempt)
+        finished.write(0, attempt)
 
     key = F.col("object_key")
     name = F.regexp_replace(F.substring_index(key, "/", -1), r"\.txt\z", ".json")
@@ -52,31 +54,33 @@ def land(
     move_objects(staged.withColumn("target_key", target), root, f"{staging}/{attempt}")
 
 
-def land_events(
-    events: DataFrame, bronze: str, batch: str, filed_at: Column, prefix: str = DEFAULT_PREFIX
-) -> None:
-    """Land one line per event under <prefix>/source=S/type=T/dt=YYYY-MM-DD/hour=HH/.
+def by_partition(lines: DataFrame, count: int) -> DataFrame:
+    """Shuffle `count` lines so that a quiet partition gets one file and a busy one many tasks."""
+    columns = _partition_columns(lines)
+    if count > _SMALL_BATCH_LINES:
+        return lines.hint("rebalance", *columns)
+    # Rebalancing goes by bytes, and would have one task create all files of a small batch in turn.
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def event_lines(events: DataFrame, filed_at: Column) -> DataFrame:
+    """One JSON line per event, with its partition: source, type, and dt and hour of `filed_at`.
 
-    All columns go into the record; `payload` must be valid JSON text or null. The date and hour
-    are those of `filed_at`.
+    All columns go into the record; `payload` must be valid JSON text or null.
     """
-    layout = {
-        "source": folder_name(F.col("source")),
-        "type": folder_name(F.col("event_type")),
-        "dt": F.date_format(filed_at, "yyyy-MM-dd"),
-        "hour": F.date_format(filed_at, "HH"),
-    }
-    lines = events.select(
-        *(value.alias(name) for name, value in layout.items()),
+    return events.select(
+        _folder_name(F.col("source")).alias("source"),
+        _folder_name(F.col("event_type")).alias("type"),
+        F.date_format(filed_at, "yyyy-MM-dd").alias("dt"),
+        F.date_format(filed_at, "HH").alias("hour"),
         _record([name for name in events.columns if name != "payload"]).alias(LINE),
     )
-    # Rebalancing gives a quiet folder one file, and splits a busy one over many tasks.
-    land(
-        lines.hint("rebalance", *layout),
-        bronze,
-        batch,
-        lambda directory: F.concat_ws("/", non_empty(F.lit(prefix.strip("/"))), directory),
-    )
+
+
+def land_events(lines: DataFrame, bronze: str, batch: str, prefix: str = DEFAULT_PREFIX) -> None:
+    """Land `event_lines` under <prefix>/source=S/type=T/dt=YYYY-MM-DD/hour=HH/."""
+    top = non_empty(F.lit(prefix.strip("/")))
+    land(lines, bronze, batch, lambda directory: F.concat_ws("/", top, directory))
 
 
 def land_rejected(rejected: DataFrame, bronze: str, kind: str, batch: str) -> None:
@@ -85,7 +89,11 @@ def land_rejected(rejected: DataFrame, bronze: str, kind: str, batch: str) -> No
     land(lines.hint("rebalance"), f"{bronze}/{QUARANTINE}/{kind}", batch)
 
 
-def folder_name(value: Column) -> Column:
+def _partition_columns(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name != LINE]
+
+
+def _folder_name(value: Column) -> Column:
     """`path_segment`, but 'unknown' where no file system would take the name.
 
     The record keeps its text either way, and one absurd header does not fail the whole batch.
@@ -93,11 +101,15 @@ def folder_name(value: Column) -> Column:
     segment = path_segment(value)
     escapes = F.regexp_count(segment, F.lit(r"[\x00-\x7f&&[^\w.-]]"))
     fits = F.octet_length(segment) + 2 * escapes <= _MAX_FOLDER_NAME_BYTES
-    return F.when(fits & ~segment.contains("\x00"), segment).otherwise(UNKNOWN)
+    return (
+        F.when(value.rlike(r"^[\w-]{1,100}\z"), value)
+        .when(fits & ~segment.contains("\x00"), segment)
+        .otherwise(UNKNOWN)
+    )
 
 
 def _record(envelope: Sequence[str]) -> Column:
     """One JSON line. The payload's text is spliced in, so its numbers and order stay as sent."""
     fields = F.to_json(F.struct(*envelope), {"ignoreNullFields": "false"})
     payload = F.coalesce(F.regexp_replace("payload", r"[\r\n]", " "), F.lit("null"))
-    return F.concat(F.regexp_replace(fields, r"\}\z", ',"payload":'), payload, F.lit("}"))
+    return F.concat(F.rtrim(fields, F.lit("}")), F.lit(',"payload":'), payload, F.lit("}"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.typed import iso_text
-from mintmart.ingest.landing import DEFAULT_PREFIX, land_events, land_rejected
-from mintmart.ingest.messages import judge
+from mintmart.ingest import landing
+from mintmart.ingest.landing import DEFAULT_PREFIX, LINE
+from mintmart.ingest.messages import canonicalize
 from mintmart.session import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -39,32 +40,49 @@ def ingest(
     if write and not bronze:
         raise ValueError("writing needs a Bronze folder")
     reason = F.col("reject_reason")
-    judged = judge(deliveries).withColumn("message", F.when(reason.isNotNull(), F.col("message")))
+    messages = canonicalize(deliveries)
     if write:
-        # Generated ids are fixed here, so that the counts and both outputs describe the same rows.
-        judged = checkpointed(judged)
-    counts = judged.agg(F.count_if(reason.isNull()), F.count(reason)).first()
+        # Generated ids are fixed here, so that a repeated task can't give a message another one.
+        only_if_rejected = F.when(reason.isNotNull(), F.col("message"))
+        messages = checkpointed(messages.withColumn("message", only_if_rejected))
+    counts = messages.agg(F.count_if(reason.isNull()), F.count(reason)).first()
     report = IngestReport(*counts, dry_run=not write)
 
     batch = batch or uuid.uuid4().hex
     if write and report.record_count:
-        records = judged.where(reason.isNull()).select(
-            "event_id",
-            "source",
-            "event_type",
-            "payload",
-            "inserted_at",
-            iso_text(F.col("ingested_at")).alias("ingested_at"),
-        )
-        land_events(records, bronze, batch, F.col("ingested_at").cast("timestamp"), prefix)
+        lines = landing.by_partition(_accepted_lines(messages), report.record_count)
+        landing.land_events(lines, bronze, batch, prefix)
     if write and report.rejected_count:
-        rejected = judged.where(reason.isNotNull()).select(
+        rejected = messages.where(reason.isNotNull()).select(
             "delivery_id", "position", "ingested_at", reason, "message"
         )
-        land_rejected(rejected, bronze, "messages", batch)
+        landing.land_rejected(rejected, bronze, "messages", batch)
 
     if report.record_count or report.rejected_count:
         logger.info("%s", report)
     else:
         logger.warning("no messages received")
     return report
+
+
+def landing_plan(deliveries: DataFrame) -> DataFrame:
+    """The Bronze directories that `ingest` would write to, with the records and bytes of each."""
+    partition = ("source", "type", "dt", "hour")
+    directory = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition))
+    return (
+        _accepted_lines(canonicalize(deliveries))
+        .groupBy(directory.alias("directory"))
+        .agg(F.count("*").alias("records"), F.sum(F.octet_length(LINE) + 1).alias("bytes"))
+    )
+
+
+def _accepted_lines(messages: DataFrame) -> DataFrame:
+    records = messages.where(F.col("reject_reason").isNull()).select(
+        "event_id",
+        "source",
+        "event_type",
+        "payload",
+        "inserted_at",
+        iso_text(F.col("ingested_at")).alias("ingested_at"),
+    )
+    return landing.event_lines(records, filed_at=F.col("ingested_at").cast("timestamp"))

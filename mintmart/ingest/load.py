@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mintmart.ingest.raw_table import EVENT_COLUMNS, append_events
 from mintmart.ingest.records import is_good, parse_records
-from mintmart.session import checkpointed, side_by_side
+from mintmart.session import checkpointed, in_parallel
 from mintmart.sources.objects import list_objects, read_objects
 from mintmart.sources.warehouse import Update, Warehouse
 
@@ -67,7 +67,7 @@ def _load(files: DataFrame, update: Update) -> LoadReport:
             lambda: update.append(REJECTED_RECORDS, rejected.hint("rebalance")),
             lambda: update.append(LOAD_HISTORY, history),
         ]
-        side_by_side(update.spark, lambda write: write(), writes)
+        in_parallel(update.spark, lambda write: write(), writes)
     report = LoadReport(totals.rows_loaded, totals.rows_rejected)
     logger.info("%s", report)
     return report

@@ -3,15 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import (
-    base64_wrapper,
-    json_type,
-    last_named,
-    value_text,
-    with_computed,
-    with_parsed,
-)
-from mintmart.functions.text import UNKNOWN, decode_base64, encode_base64, non_empty
+from mintmart.functions.computed import with_computed
+from mintmart.functions.json_values import base64_wrapper, json_type, with_parsed
+from mintmart.functions.text import UNKNOWN, decode_base64, encode_base64, last_index, non_empty
 from mintmart.functions.typed import instant, iso_text
 
 HEADERS = ("event_id", "source", "event_type", "inserted_at")
@@ -64,15 +58,24 @@ def decode(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
         "received_at",
         unpack(F.coalesce("messages", "records")).alias("position", "message"),
     )
-    data, text = F.col("message.data"), F.coalesce("message.body", F.lit(""))
-    decoded = decode_base64(F.regexp_replace(data, "[^A-Za-z0-9+/=]", ""))
-    body = F.when(data.isNotNull(), decoded).otherwise(text.cast("binary"))
-    headers = F.flatten(
-        F.array_compact(F.array("message.basic_properties.headers", "message.headers"))
-    )
-    return with_computed(messages, "body", body).withColumns(
-        {f"header_{name}": last_named(headers["name"], headers["value"], name) for name in HEADERS}
+    data, headers = F.col("_data"), F.col("_headers")
+    text = F.coalesce("message.body", F.lit(""))
+    header_lists = (
+        F.coalesce(path, F.array())
+        for path in ("message.basic_properties.headers", "message.headers")
     )
+    steps = {
+        "_data": F.regexp_replace("message.data", "[^A-Za-z0-9+/=]", ""),
+        "body": F.when(data.isNotNull(), decode_base64(data)).otherwise(text.cast("binary")),
+        "_headers": F.concat(*header_lists),
+    }
+    for name, value in steps.items():
+        messages = with_computed(messages, name, value)
+    merged = {
+        f"header_{name}": F.get(headers, last_index(headers["name"], name))["value"]
+        for name in HEADERS
+    }
+    return messages.withColumns(merged).drop("_data", "_headers")
 
 
 def decoded_messages(deliveries: DataFrame) -> DataFrame:
@@ -86,26 +89,27 @@ def decoded_messages(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def judge(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
+def canonicalize(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Each message with its canonical fields, its `reject_reason` if any, and the `message` itself.
 
     A field comes from its header, else from the payload, else from a default. A body that is no
     JSON is kept in a base64 wrapper. `inserted_at` is still the text that the producer sent.
     """
-    text = F.when(F.is_valid_utf8("body"), F.col("body").cast("string"))
-    messages = with_parsed(decode(deliveries, keep_empty), "_payload", text)
     payload, body = F.col("_payload"), F.col("body")
+    text = body.cast("string")
+    messages = decode(deliveries, keep_empty)
+    messages = with_parsed(messages, "_payload", F.when(F.is_valid_utf8(body), text))
     header = {name: non_empty(F.col(f"header_{name}")) for name in HEADERS}
 
-    def sent(name: str, *fallbacks: Column) -> Column:
-        return F.coalesce(header[name], _payload_field(payload, name), *fallbacks)
+    def sent(name: str, fallback: Column) -> Column:
+        return F.coalesce(header[name], _payload_field(payload, name), fallback)
 
     # Only an object can make up for a missing header.
-    lacks_header = F.exists(F.array(*header.values()), lambda value: value.isNull())
+    lacks_header = F.concat(*header.values()).isNull()
     reason = F.when(body.isNull(), "bad_base64").when(
         lacks_header & (json_type(payload) != "object"), "not_object"
     )
-    judged = messages.select(
+    return messages.select(
         "delivery_id",
         "position",
         sent("event_id", _payload_field(payload, "id")).alias("carried_id"),
@@ -117,13 +121,12 @@ def judge(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.col("received_at").alias("ingested_at"),
         reason.alias("reject_reason"),
         "message",
-    )
-    return judged.withColumn("event_id", F.coalesce("carried_id", F.uuid()))
+    ).withColumn("event_id", F.coalesce("carried_id", F.uuid()))
 
 
 def canonical_events(deliveries: DataFrame) -> DataFrame:
     """The canonical record of each message; a rejected one keeps only its place and its reason."""
-    judged = judge(deliveries).withColumn("inserted_at", instant(F.col("inserted_at")))
+    events = canonicalize(deliveries).withColumn("inserted_at", instant(F.col("inserted_at")))
     accepted = F.col("reject_reason").isNull()
     fields = (
         "event_id",
@@ -135,7 +138,7 @@ def canonical_events(deliveries: DataFrame) -> DataFrame:
         "inserted_at",
         "ingested_at",
     )
-    return judged.select(
+    return events.select(
         "delivery_id",
         "position",
         *(F.when(accepted, F.col(name)).alias(name) for name in fields),
@@ -145,10 +148,9 @@ def canonical_events(deliveries: DataFrame) -> DataFrame:
 
 def preview(deliveries: DataFrame) -> DataFrame:
     """What ingesting each delivery would do, as counts. Nothing is written."""
-    is_message = F.col("position").isNotNull()
-    accepted = is_message & F.col("reject_reason").isNull()
+    accepted = F.col("position").isNotNull() & F.col("reject_reason").isNull()
     return (
-        judge(deliveries, keep_empty=True)
+        canonicalize(deliveries, keep_empty=True)
         .groupBy("delivery_id")
         .agg(
             F.count("position").alias("message_count"),
@@ -162,5 +164,6 @@ def preview(deliveries: DataFrame) -> DataFrame:
 
 
 def _payload_field(payload: Column, name: str) -> Column:
+    """A top-level field as text; null if it is missing or a placeholder."""
     value = F.try_variant_get(payload, f"$.{name}", "variant")
-    return F.when(~F.to_json(value).isin(*_PLACEHOLDERS), value_text(value))
+    return F.when(~F.to_json(value).isin(*_PLACEHOLDERS), value.try_cast("string"))

@@ -1,19 +1,16 @@
 """The ingestion jobs, each run on a folder of input tables."""
 
-from contextlib import suppress
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmart.functions.periods import week_start
+from mintmart.functions.periods import utc, week_start
 from mintmart.ingest import messages, raw_table, upkeep
-from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week
-from mintmart.ingest.live import ingest
+from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week, landed_weeks
+from mintmart.ingest.live import ingest, landing_plan
 from mintmart.ingest.load import load_bronze
 from mintmart.ingest.raw_table import EVENT_COLUMNS, RAW_EVENTS
 from mintmart.ingest.records import landed_records
-from mintmart.rehearsal import new_warehouse, utc
+from mintmart.rehearsal import new_warehouse
 from mintmart.session import scratch_folder
 from mintmart.sources.objects import write_objects
 from mintmart.sources.tables import read_table
@@ -34,6 +31,11 @@ def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return messages.preview(read_table(spark, folder, "broker_batches"))
 
 
+def ingest_landing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze directories that ingestion would write to, and how much each would get."""
+    return landing_plan(read_table(spark, folder, "broker_batches"))
+
+
 def ingest_messages_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all deliveries into a new Bronze folder, and read its lines back."""
     bronze = scratch_folder(spark, "bronze")
@@ -55,10 +57,14 @@ def backfill_journal_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_resume_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill week by week through one stop, and count what Bronze then holds of each week."""
     journal = read_table(spark, folder, "event_journal")
-    bronze, progress = scratch_folder(spark, "bronze"), scratch_folder(spark, "watermark")
-    with suppress(InterruptedError):
-        backfill_by_week(journal, _StoppingWatermark(spark, progress), bronze)
-    backfill_by_week(journal, Watermark(spark, progress), bronze)
+    bronze = scratch_folder(spark, "bronze")
+    watermark = Watermark(spark, scratch_folder(spark, "watermark"))
+    for reached in landed_weeks(journal, None, bronze):
+        if watermark.load():
+            # The worst moment to stop: the second week's files are there, and its watermark is not.
+            break
+        watermark.store(reached)
+    backfill_by_week(journal, watermark, bronze)
     return (
         landed_records(spark, bronze)
         .groupBy(week_start("inserted_at").alias("week_start"))
@@ -111,15 +117,7 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_retention_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the tier of each Bronze directory as of 2024-07-03."""
-    listing = read_table(spark, folder, "bronze_files").withColumn("bytes", F.octet_length("content"))
+    files = read_table(spark, folder, "bronze_files")
+    listing = files.withColumn("bytes", F.octet_length("content"))
     plan = upkeep.retention_plan(listing, utc("2024-07-03"))
     return new_warehouse(spark).replace(upkeep.BRONZE_TIERS, plan)
-
-
-class _StoppingWatermark(Watermark):
-    """Stops the job at the worst moment: the second week's files are there, its watermark not."""
-
-    def store(self, value: datetime) -> None:
-        if self.load() is not None:
-            raise InterruptedError("stopped before the watermark was stored")
-        super().store(value)

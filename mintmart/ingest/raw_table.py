@@ -15,6 +15,7 @@ RAW_EVENTS = "raw_events"
 EVENT_COLUMNS = ("event_id", "source", "event_type", "payload", "inserted_at")
 
 _PARTITIONS = ("type_folder", "month")
+_CLUSTERING = ("event_type", "inserted_at")
 
 
 def append_events(update: Update, events: DataFrame) -> DataFrame:
@@ -33,9 +34,8 @@ def append_events(update: Update, events: DataFrame) -> DataFrame:
     )
     # The last two range columns split what would otherwise be one range: an instant shared by
     # very many events, and very many copies of one event.
-    ranged = rows.repartitionByRange("event_type", "inserted_at", "event_id", F.spark_partition_id())
-    clustered = ranged.sortWithinPartitions(*_PARTITIONS, "event_type", "inserted_at")
-    return update.append(RAW_EVENTS, clustered, _PARTITIONS).drop(*_PARTITIONS)
+    ranged = rows.repartitionByRange(*_CLUSTERING, "event_id", F.spark_partition_id())
+    return update.append(RAW_EVENTS, ranged, _PARTITIONS, _CLUSTERING).drop(*_PARTITIONS)
 
 
 def read_events(

@@ -3,71 +3,53 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import last_named, value_text, with_computed, with_parsed
-from mintmart.functions.text import directory_of
+from mintmart.functions.computed import with_computed
+from mintmart.functions.json_text import element_texts, member_text
+from mintmart.functions.json_values import with_parsed
+from mintmart.functions.text import directory_of, last_index
 from mintmart.functions.typed import instant
 from mintmart.ingest.landing import DEFAULT_PREFIX
+from mintmart.sources.files import read_lines
 from mintmart.sources.objects import list_objects, read_objects
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """object_key and content of every file in a Bronze folder."""
+    """object_key and content of every file in a Bronze folder, whoever wrote it."""
     return read_objects(list_objects(spark, folder), folder)
 
 
 def landed_records(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every record in a Bronze folder, good or bad, with its `directory` below the prefix."""
-    directory = F.regexp_replace(directory_of(F.col("object_key")), rf"^\Q{prefix}\E/", "")
-    records = parse_records(read_bronze(spark, folder))
-    return records.where(F.col("record").isNotNull()).withColumn("directory", directory)
+    """The records in a folder of JSON lines, such as `land` writes, with their `directory`."""
+    lines = read_lines(spark, f"{folder}/{prefix}").withColumnRenamed("line", "record")
+    return _with_envelope(lines).withColumn("directory", directory_of(F.col("object_key")))
 
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record of (object_key, content) files; one with a null `record` if it has none.
 
-    Content that starts with '[' is one JSON array, any other is JSON lines. Keys match in any case
-    and the last match wins. `record` is the record's JSON text. `reject_reason` is 'invalid_array',
-    'not_object', 'bad_inserted_at' or null. Other columns of `files` are passed on.
+    Content that starts with '[' is one JSON array, any other is JSON lines. `record` and `payload`
+    are JSON text as it was written. `reject_reason` is 'invalid_array', 'not_object',
+    'bad_inserted_at' or null. Other columns of `files` are passed on.
     """
     passed_on = [name for name in files.columns if name != "content"]
-    content, record = F.col("content"), F.col("record")
-    is_array = content.rlike(r"^\s*+\[")
-    files = with_parsed(files, "_elements", F.when(is_array, content), "array<variant>")
-    lines = F.filter(F.split(content, r"\r?\n"), lambda line: line.rlike(r"\S"))
-    texts = (
-        F.when(~is_array, lines)
-        .when(F.col("_elements").isNull(), F.array(content))
-        .otherwise(_element_texts(content, F.col("_elements")))
-    )
-    records = files.select(
-        *passed_on,
-        (is_array & F.col("_elements").isNull()).alias("_invalid_array"),
-        F.explode_outer(texts).alias("record"),
-    )
-
-    # A map, unlike a variant, keeps the keys in their written order.
-    records = with_parsed(records, "_fields", record, "map<string, variant>")
-    records = with_computed(records, "_names", F.transform(F.map_keys("_fields"), lambda k: F.lower(k)))
-
-    def value(name: str) -> Column:
-        found = last_named(F.col("_names"), F.map_values("_fields"), name)
-        return F.when(~F.is_variant_null(found), found)
-
-    inserted_at = instant(value_text(value("inserted_at")))
-    reason = (
-        F.when(F.col("_invalid_array"), "invalid_array")
-        .when(record.isNotNull() & F.col("_fields").isNull(), "not_object")
-        .when(value("inserted_at").isNotNull() & inserted_at.isNull(), "bad_inserted_at")
+    content, form = F.col("content"), F.col("_form")
+    is_array = F.ltrim(content, F.lit(" \t\r\n")).startswith("[")
+    files = with_parsed(files, "_array", F.when(is_array, content), "array<string>")
+    files = with_computed(
+        files,
+        "_form",
+        F.when(~is_array, "lines").when(F.col("_array").isNull(), "invalid").otherwise("array"),
     )
-    return records.select(
-        *passed_on,
-        *(value_text(value(name)).alias(name) for name in ("event_id", "source", "event_type")),
-        F.to_json(value("payload")).alias("payload"),
-        inserted_at.alias("inserted_at"),
-        instant(value_text(value("ingested_at"))).alias("ingested_at"),
-        record,
-        reason.alias("reject_reason"),
+    lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"\S"))
+    texts = (
+        F.when(form == "lines", lines)
+        .when(form == "array", element_texts(content))
+        .otherwise(F.array(content))
     )
+    records = files.select(*passed_on, form, F.explode_outer(texts).alias("record"))
+    records = _with_envelope(records.withColumn("record", F.rtrim("record", F.lit("\r"))))
+    reason = F.when(form == "invalid", "invalid_array").otherwise(F.col("reject_reason"))
+    return records.withColumn("reject_reason", reason).drop("_form")
 
 
 def is_good() -> Column:
@@ -75,16 +57,25 @@ def is_good() -> Column:
     return F.col("record").isNotNull() & F.col("reject_reason").isNull()
 
 
-def _element_texts(content: Column, elements: Column) -> Column:
-    """The JSON text of each element of a valid array, on one line.
-
-    Read as strings, elements keep their key order, but long decimals are rounded and quotes are
-    lost. Where that would change the value, the variant's text is taken.
-    """
+def _with_envelope(records: DataFrame) -> DataFrame:
+    """Add the fields of column `record`. Keys match in any case, and the last match wins."""
+    record, members = F.col("record"), F.col("_members")
+    # A map, unlike a struct or a variant, keeps every key in its written order.
+    parsed = with_parsed(records, "_members", record, "map<string, string>")
+    parsed = with_computed(parsed, "_names", F.transform(F.map_keys(members), lambda k: F.lower(k)))
 
-    def faithful(text: Column, element: Column) -> Column:
-        exact = F.coalesce(F.to_json(element), F.lit("null"))
-        same = text.startswith("{") & (F.to_json(F.try_parse_json(text)) == exact)
-        return F.when(same, text).otherwise(exact)
+    def value(name: str) -> Column:
+        return F.get(F.map_values(members), last_index(F.col("_names"), name))
 
-    return F.zip_with(F.from_json(content, "array<string>"), elements, faithful)
+    payload = member_text(record, last_index(F.col("_names"), "payload"))
+    reason = F.when(record.isNotNull() & members.isNull(), "not_object").when(
+        value("inserted_at").isNotNull() & F.col("inserted_at").isNull(), "bad_inserted_at"
+    )
+    return with_computed(parsed, "inserted_at", instant(value("inserted_at"))).select(
+        *records.columns,
+        *(value(name).alias(name) for name in ("event_id", "source", "event_type")),
+        F.when(value("payload").isNotNull(), payload).alias("payload"),
+        "inserted_at",
+        instant(value("ingested_at")).alias("ingested_at"),
+        reason.alias("reject_reason"),
+    )

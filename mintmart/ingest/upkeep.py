@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.text import directory_of, path_segment
-from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, land, land_rejected
-from mintmart.ingest.records import is_good, parse_records, read_bronze
-from mintmart.operators.compare import stacked
+from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, by_partition, land, land_rejected
+from mintmart.ingest.records import is_good, landed_records, parse_records
+from mintmart.operators.compare import union_all
 from mintmart.session import checkpointed
 
 BRONZE_TIERS = "bronze_tiers"
@@ -20,7 +20,7 @@ def audit_layout(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per file and problem, how many good records a read by folder would misplace or miss.
 
     A file outside the layout has only 'bad_key'. Others may have 'wrong_source', 'wrong_type' and
-    'wrong_hour', the last judged by each record's ingested_at where it has one.
+    'wrong_hour', the last going by each record's ingested_at where it has one.
     """
     key = F.col("object_key")
     top = prefix.strip("/")
@@ -51,40 +51,35 @@ def compact(files: DataFrame, target: str, batch: str = "compaction") -> DataFra
     The originals stay as they are, bad records go to the target's quarantine, and repeating a
     `batch` adds nothing. Returns per directory what went in and what `target` then holds.
     """
-    # Whole files are shared out, not records, so a directory never ends with more files than it
-    # had; a large one is still split over many tasks.
-    by_directory = files.select(
-        "object_key", "content", directory_of(F.col("object_key")).alias("directory")
-    ).hint("rebalance", "directory")
-    records = checkpointed(
-        parse_records(by_directory).select("directory", "object_key", "record", "reject_reason")
-    )
+    directory = directory_of(F.col("object_key")).alias("directory")
+    records = checkpointed(parse_records(files).select("object_key", "record", "reject_reason"))
     # The dot keeps the top directory's empty name from becoming a null partition.
     lines = records.where(is_good()).select(
-        F.concat(F.lit("."), "directory").alias("directory"),
-        F.replace(F.col("record"), F.lit("\r"), F.lit(" ")).alias(LINE),
+        F.concat(F.lit("."), directory).alias("directory"),
+        F.regexp_replace("record", r"[\r\n]", " ").alias(LINE),
+    )
+    land(
+        by_partition(lines, lines.count()),
+        target,
+        batch,
+        final_directory=lambda staged: F.regexp_replace(staged, r"^directory=\.", ""),
     )
-    land(lines, target, batch, lambda staged: F.regexp_replace(staged, r"^directory=\.", ""))
-    rejected = records.where(F.col("reject_reason").isNotNull()).drop("directory")
-    land_rejected(rejected, target, "records", batch)
+    land_rejected(records.dropna(subset="reject_reason"), target, "records", batch)
 
-    copies = parse_records(read_bronze(files.sparkSession, target))
-    both = stacked(
+    originals = records.groupBy("object_key").agg(F.count("reject_reason").alias("bad_records"))
+    copies = landed_records(files.sparkSession, target, prefix="")
+    both = union_all(
         [
-            records.select("directory", F.col("object_key").alias("original"), "reject_reason"),
-            copies.select(
-                directory_of(F.col("object_key")).alias("directory"),
-                F.col("object_key").alias("copy"),
-                "event_id",
-            ),
+            originals.select(directory, "bad_records"),
+            copies.select("directory", F.col("object_key").alias("copy"), "event_id"),
         ]
     )
     return both.groupBy("directory").agg(
-        F.count_distinct("original").alias("files_before"),
+        F.count("bad_records").alias("files_before"),
         F.count_distinct("copy").alias("files_after"),
         F.count("copy").alias("records"),
         F.count_distinct("event_id").alias("distinct_ids"),
-        F.count("reject_reason").alias("bad_records"),
+        F.sum("bad_records").alias("bad_records"),
     )
 
 

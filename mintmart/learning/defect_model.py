@@ -28,7 +28,7 @@ _DECIMALS = 8
 def predict_defect_rates(batches: DataFrame, cards: DataFrame, cutoff: date) -> DataFrame:
     """Train on staged batches produced before `cutoff`, and predict all later ones.
 
-    `baseline_rate` is the mean training rate. It and `predicted_rate` are null without training rows.
+    `baseline_rate` is the mean training rate. Without training rows, both estimates are null.
     """
     usable = batches.where(has_valid_rate()).dropna(subset="production_date")
     needed = usable.select(

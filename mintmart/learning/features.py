@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import has_valid_rate, with_card
+from mintmart.functions.computed import with_computed
 from mintmart.functions.periods import week_start
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 from mintmart.session import checkpointed
 from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
 
@@ -23,7 +24,7 @@ def sku_features(orders: DataFrame, batches: DataFrame) -> DataFrame:
     A fact can count for the four Mondays after it, so it is repeated for those four instead of
     being joined to a calendar.
     """
-    facts = stacked(
+    facts = union_all(
         [
             orders.select(
                 "sku",
@@ -44,7 +45,9 @@ def sku_features(orders: DataFrame, batches: DataFrame) -> DataFrame:
     )
     weeks_later = F.col("weeks_later")
     counting = (
-        facts.dropna(subset="sku")
+        with_computed(facts, "fact", F.struct("*"))
+        .select("fact.*")
+        .dropna(subset="sku")
         .withColumn("weeks_later", F.explode(F.lit(list(range(1, _WEEKS_IN_WINDOW + 1)))))
         .withColumn("snapshot_date", F.date_add("week", 7 * weeks_later))
         .where(F.col("event_inserted_at") < F.col("snapshot_date").cast("timestamp"))
@@ -66,7 +69,7 @@ def store_sku_features(features: DataFrame, warehouse: Warehouse) -> DataFrame:
             return update.replace(SKU_FEATURES, features)
         features = checkpointed(features)
         snapshots = features.select("snapshot_date").distinct()
-        changes = stacked(
+        changes = union_all(
             [features.withColumn(CHANGE, F.lit(ADD)), snapshots.withColumn(CHANGE, F.lit(REMOVE))]
         )
         update.apply(SKU_FEATURES, changes, keys=["snapshot_date"])

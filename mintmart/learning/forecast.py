@@ -1,8 +1,8 @@
 """Weekly demand per sku, forecast by exponential smoothing.
 
 Most skus sell a few units in some weeks and none in others, too little to fit a model to each. So
-all skus share one smoothing factor, chosen on the last weeks before the cut-off. A smoothed level is
-a weighted sum of past weeks, so fitting every sku is one aggregation.
+all skus share one smoothing factor, chosen on the last weeks before the cut-off. A smoothed level
+is a weighted sum of past weeks, so fitting every sku is one aggregation.
 """
 
 from collections.abc import Sequence
@@ -25,8 +25,8 @@ def forecast_demand(
 ) -> DataFrame:
     """`forecast_units` for `horizon` weeks from the Monday `cutoff`, for skus sold before it.
 
-    Beside it stand `actual_units`, as far as `orders` has them, and `naive_units`, the demand of the
-    week before the cut-off. Orders from the cut-off on never reach the forecast.
+    Beside it stand `actual_units`, as far as `orders` has them, and `naive_units`, the demand of
+    the week before the cut-off. Orders from the cut-off on never reach the forecast.
     """
     if cutoff.weekday() != 0:
         raise ValueError("the cut-off must be a Monday")

@@ -4,51 +4,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintmart.learning import features
-from mintmart.learning.defect_model import predict_defect_rates
-from mintmart.learning.forecast import forecast_demand
-from mintmart.learning.scoring import publish_scored
+from mintmart.functions.periods import utc
+from mintmart.learning import jobs
 from mintmart.models.graph import Models
-from mintmart.models.staging import BATCHES
-from mintmart.rehearsal import new_warehouse, utc
+from mintmart.rehearsal import new_warehouse
 
 
 def sku_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store each sku's features at every Monday."""
-    models = Models.from_folder(spark, folder)
-    weekly = features.sku_features(models["fct_orders"], models["fct_batch_performance"])
-    return features.store_sku_features(weekly, new_warehouse(spark))
+    return jobs.publish_sku_features(Models.from_folder(spark, folder), new_warehouse(spark))
 
 
 def customer_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store each customer's features as of 2024-07-01."""
     models = Models.from_folder(spark, folder)
-    rows = features.customer_features(models["fct_orders"], models["dim_card"], utc("2024-07-01"))
-    return new_warehouse(spark).replace(features.CUSTOMER_FEATURES, rows)
+    return jobs.publish_customer_features(models, new_warehouse(spark), utc("2024-07-01"))
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast the four weeks from 2024-06-03, and store the forecast with its held-out error."""
-    forecast = forecast_demand(Models.from_folder(spark, folder)["fct_orders"], date(2024, 6, 3))
-    return publish_scored(
-        new_warehouse(spark),
-        "demand_forecast",
-        forecast,
-        actual="actual_units",
-        predicted="forecast_units",
-        baseline="naive_units",
-    )
+    models = Models.from_folder(spark, folder)
+    return jobs.publish_forecast(models, new_warehouse(spark), date(2024, 6, 3))
 
 
 def defect_rate_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the batches from 2024-06-01 on, and store the predictions with their error."""
     models = Models.from_folder(spark, folder)
-    rates = predict_defect_rates(models[BATCHES.name], models["dim_card"], date(2024, 6, 1))
-    return publish_scored(
-        new_warehouse(spark),
-        "defect_rate_prediction",
-        rates,
-        actual="actual_rate",
-        predicted="predicted_rate",
-        baseline="baseline_rate",
-    )
+    return jobs.publish_defect_rates(models, new_warehouse(spark), date(2024, 6, 1))

@@ -1,4 +1,4 @@
-"""Judge a model on held-out rows, beside the simple rule that it has to beat."""
+"""Score a model on held-out rows, beside the simple rule that it has to beat."""
 
 import logging
 
@@ -27,6 +27,6 @@ def publish_scored(
     """Store predictions as `name` and their errors as `<name>_errors`; return the predictions."""
     with warehouse.update() as update:
         stored = update.replace(name, rows)
-        errors = update.replace(f"{name}_errors", held_out_errors(stored, actual, predicted, baseline))
-    logger.info("%s: %s", name, errors.first())
+        update.replace(f"{name}_errors", held_out_errors(stored, actual, predicted, baseline))
+    logger.info("%s: %s", name, warehouse.read(f"{name}_errors").first())
     return stored

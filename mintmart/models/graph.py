@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintmart.models.marts import MARTS
 from mintmart.models.staging import STAGING_MODELS
-from mintmart.session import side_by_side, written
+from mintmart.session import in_parallel, materialized
 from mintmart.sources.tables import read_table
 
 RAW = "raw_events"
 
 
 class Models:
-    """`models["fct_orders"]` is the table given in `stored`, or else a lazy plan over its source."""
+    """`models["fct_orders"]` is the table given in `stored`, or a lazy plan over its source."""
 
     def __init__(self, raw: DataFrame, stored: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = raw.sparkSession
@@ -37,10 +37,10 @@ class Models:
         """The same models, with these tables in place of their plans."""
         return Models(self[RAW], {**self._stored, **tables})
 
-    def with_written(self, names: Iterable[str] = STAGING_MODELS) -> "Models":
+    def with_materialized(self, names: Iterable[str] = STAGING_MODELS) -> "Models":
         """Compute some models once, into scratch tables, for jobs that read them many times."""
         plans = {name: self[name] for name in names}
-        tables = side_by_side(self.spark, lambda name: written(plans[name], name), plans)
+        tables = in_parallel(self.spark, lambda name: materialized(plans[name], name), plans)
         return self.with_stored(dict(zip(plans, tables)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mintmart.functions.periods import MICROS_PER_SECOND, micros_between
 from mintmart.models.marts import CARD_ATTRIBUTES
 from mintmart.operators.as_of import with_nearest_marks
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 from mintmart.operators.lookup import Dimension
 from mintmart.operators.ordered import in_slices, max_before, min_after, sum_before, with_running
 
@@ -21,8 +21,9 @@ def dim_card_history(entries: DataFrame) -> DataFrame:
     time, card = F.col("inserted_at"), F.col("card")
     instants = (
         entries.dropna(subset=[*keys, *order])
+        .withColumn("card", F.struct(*CARD_ATTRIBUTES))
         .groupBy(*keys, *order)
-        .agg(F.max(F.struct("event_id", F.struct(*CARD_ATTRIBUTES).alias("card")))["card"].alias("card"))
+        .agg(F.max(F.struct("event_id", card))["card"].alias("card"))
     )
     compared = with_running(
         in_slices(instants, keys, order), keys, order, previous=max_before(F.struct(time, card))
@@ -77,16 +78,18 @@ def late_dimension_skus(entries: DataFrame, orders: DataFrame, batches: DataFram
     """The skus with orders or batches recorded before their first catalog entry, or without one."""
     needed = ["sku", "inserted_at"]
     first_entries = (
-        entries.dropna(subset=needed).groupBy("sku").agg(F.min("inserted_at").alias("first_catalog_at"))
+        entries.dropna(subset=needed)
+        .groupBy("sku")
+        .agg(F.min("inserted_at").alias("first_catalog_at"))
     )
-    facts = stacked(
+    facts = union_all(
         [
             orders.select(*needed, F.lit(True).alias("is_order")),
             batches.select(*needed, F.lit(False).alias("is_order")),
         ]
     ).dropna(subset=needed)
     catalog_at = F.col("first_catalog_at")
-    wait = micros_between("first_fact_at", catalog_at)
+    wait = micros_between("first_fact_at", catalog_at).cast("decimal(19,0)") / MICROS_PER_SECOND
     return (
         Dimension(first_entries, ["sku"])
         .enrich(facts)
@@ -97,5 +100,5 @@ def late_dimension_skus(entries: DataFrame, orders: DataFrame, batches: DataFram
             F.count_if("is_order").alias("early_orders"),
             F.count_if(~F.col("is_order")).alias("early_batches"),
         )
-        .withColumn("wait_seconds", F.floor(wait.cast("decimal(19,0)") / MICROS_PER_SECOND).cast("bigint"))
+        .withColumn("wait_seconds", F.floor(wait).cast("bigint"))
     )

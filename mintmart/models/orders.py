@@ -1,14 +1,19 @@
 """Other views of the orders: current state, exact money, and bodies sent as Protocol Buffers."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import with_computed, with_fields
+from mintmart.functions.computed import with_computed
+from mintmart.functions.json_values import with_fields
 from mintmart.functions.protobuf import Message, from_proto3
 from mintmart.functions.text import decode_base64
 from mintmart.functions.typed import exact_scaled_decimal, instant, scaled_decimal
 from mintmart.models.marts import fct_orders
-from mintmart.models.staging import ORDERS
+from mintmart.models.staging import ORDERS, Field
+from mintmart.operators.compare import union_all
 from mintmart.operators.latest import Recency, latest_per_key
 
 ORDER_MESSAGE: Message = {
@@ -31,7 +36,7 @@ def latest_state(orders: DataFrame) -> DataFrame:
     return current.select("order_id", *(name for name in current.columns if name != "order_id"))
 
 
-def exact_amounts(orders: DataFrame) -> DataFrame:
+def exact_amounts(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Unit price and order total as decimals, whose sums don't depend on the order of addition."""
     units, scale = F.col("price_units").cast("decimal(19,0)"), F.col("price_scale")
     total_units = units * F.col("quantity").cast("decimal(19,0)")
@@ -41,10 +46,11 @@ def exact_amounts(orders: DataFrame) -> DataFrame:
         "quantity",
         exact_scaled_decimal(units, scale).alias("unit_price"),
         exact_scaled_decimal(total_units, scale).alias("order_total"),
+        *keep,
     )
 
 
-def protobuf_orders(raw: DataFrame) -> DataFrame:
+def protobuf_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The orders inside base64 wrappers. One that can't be decoded keeps only its event_id."""
     # A field name can only be spelled out or escaped, so most payloads need no parsing.
     payload = F.col("payload")
@@ -64,4 +70,19 @@ def protobuf_orders(raw: DataFrame) -> DataFrame:
         "order.quantity",
         scaled_decimal(order["price"]["units"], order["price"]["scale"]).alias("unit_price"),
         "order.status",
+        *keep,
+    )
+
+
+def with_recovered(raw: DataFrame) -> DataFrame:
+    """The order fact by event_id, with the Protocol Buffers orders decoded and marked `recovered`.
+
+    In `fct_orders` those orders are rows of nulls, so their revenue is missing from every report.
+    """
+    staging = replace(ORDERS, columns={**ORDERS.columns, "encoding": Field("_encoding")})
+    plain = staging.build(raw).where(~F.col("encoding").eqNullSafe("base64"))
+    decoded = protobuf_orders(raw, keep=["inserted_at"]).withColumnsRenamed(
+        {"unit_price": "price_amount", "decoded": "recovered"}
     )
+    both = union_all([plain.withColumn("recovered", F.lit(False)), decoded])
+    return fct_orders(both, keep=["event_id", "recovered"])

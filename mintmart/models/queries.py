@@ -59,6 +59,11 @@ def decode_protobuf_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.protobuf_orders(read_table(spark, folder, RAW))
 
 
+def fct_orders_with_recovered(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact, completed with the orders that arrived as Protocol Buffers."""
+    return orders.with_recovered(read_table(spark, folder, RAW))
+
+
 def dim_card_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of each card with the period in which it held."""
     versions = history.dim_card_history(stg_card_catalog_entry_inserted(spark, folder))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import field_text, with_fields
+from mintmart.functions.json_values import with_fields
 from mintmart.functions.typed import instant, scaled_decimal, whole_number, written_date
 from mintmart.operators.latest import Recency, latest_per_key
 
@@ -18,13 +18,14 @@ COPY_ORDER = Recency("inserted_at", ("payload", "source"))
 
 @dataclass(frozen=True)
 class Field:
-    """A column taken from the payload: as text, or through `read`, which gives null if it can't."""
+    """A column from the payload: as text, or through `read`, which gives null if it can't."""
 
     path: str
     read: Callable[[Column], Column] | None = None
 
     def value(self, fields: Column) -> Column:
-        text = field_text(fields, self.path)
+        """The typed value, from the struct that `with_fields` makes."""
+        text = fields[self.path]
         return self.read(text) if self.read else text
 
 
@@ -35,6 +36,10 @@ class Amount:
     units: str
     scale: str
 
+    def value(self) -> Column:
+        """The amount, from the typed columns."""
+        return scaled_decimal(F.col(self.units), F.col(self.scale))
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -50,6 +55,7 @@ class StagingModel:
 
     @property
     def fields(self) -> dict[str, Field]:
+        """The columns that come straight from the payload."""
         return {name: spec for name, spec in self.columns.items() if isinstance(spec, Field)}
 
     def events(self, raw: DataFrame) -> DataFrame:
@@ -62,22 +68,20 @@ class StagingModel:
         winners = latest_per_key(copies, ["event_id"], COPY_ORDER)
         return winners.withColumn("event_type", F.lit(self.event_type))
 
-    def typed(self, events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The envelope, the columns in `keep`, and the typed payload. No row is ever dropped."""
+    def typed(self, events: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
+        """The columns in `keep`, and then the typed payload. No row is ever dropped."""
         paths = [spec.path for spec in self.fields.values()]
         parsed = with_fields(events, "_fields", F.col("payload"), paths)
         values = [spec.value(F.col("_fields")).alias(name) for name, spec in self.fields.items()]
         columns = [
-            name
-            if isinstance(spec, Field)
-            else scaled_decimal(F.col(spec.units), F.col(spec.scale)).alias(name)
+            name if isinstance(spec, Field) else spec.value().alias(name)
             for name, spec in self.columns.items()
         ]
-        return parsed.select(*ENVELOPE, *keep, *values).select(*ENVELOPE, *keep, *columns)
+        return parsed.select(*keep, *values).select(*keep, *columns)
 
-    def build(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def build(self, raw: DataFrame) -> DataFrame:
         """The staging model. Copies go first, so only the winners' payloads are parsed."""
-        return self.typed(self.latest(raw), keep)
+        return self.typed(self.latest(raw))
 
 
 ORDERS = StagingModel(

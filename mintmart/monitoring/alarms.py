@@ -7,17 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintmart.functions.periods import period_start
-from mintmart.operators.compare import stacked
 from mintmart.operators.percentile import exact_percentile
-from mintmart.thresholds import AlarmThresholds
+from mintmart.thresholds import DEFAULT_ALARMS, AlarmThresholds
 
 COUNT_PERIOD = ("function_name", "metric_name", "window_start")
 DURATION_PERIOD = ("function_name", "window_start")
 
-_DEFAULTS = AlarmThresholds()
 
-
-def count_states(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -> DataFrame:
+def count_states(metrics: DataFrame, limits: AlarmThresholds = DEFAULT_ALARMS) -> DataFrame:
     """The total of 'Errors' and of 'Throttles' in every period, and its state, 'ALARM' or 'OK'."""
     limit = F.when(F.col("metric_name") == "Errors", limits.errors).otherwise(limits.throttles)
     return (
@@ -28,7 +25,7 @@ def count_states(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -> Dat
     )
 
 
-def duration_states(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -> DataFrame:
+def duration_states(metrics: DataFrame, limits: AlarmThresholds = DEFAULT_ALARMS) -> DataFrame:
     """The approximate 95th percentile of 'Duration' in every period, and its state.
 
     It keeps a sketch of bounded size per period, which a stream can carry between batches.
@@ -44,12 +41,12 @@ def duration_states(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) ->
     )
 
 
-def count_breaches(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -> DataFrame:
+def count_breaches(metrics: DataFrame, limits: AlarmThresholds = DEFAULT_ALARMS) -> DataFrame:
     """The periods in which a consumer had errors or was throttled."""
     return count_states(metrics, limits).where(F.col("state") == "ALARM").drop("state")
 
 
-def duration_breaches(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -> DataFrame:
+def duration_breaches(metrics: DataFrame, limits: AlarmThresholds = DEFAULT_ALARMS) -> DataFrame:
     """The periods whose exact 95th percentile of 'Duration' is above the limit."""
     durations = _samples(metrics, limits, "Duration")
     return (
@@ -59,18 +56,15 @@ def duration_breaches(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -
     )
 
 
-def episodes(metrics: DataFrame, limits: AlarmThresholds = _DEFAULTS) -> DataFrame:
+def episodes(metrics: DataFrame, limits: AlarmThresholds = DEFAULT_ALARMS) -> DataFrame:
     """Each unbroken run of breaching periods of one consumer and alarm: one notification each."""
-    breaches = stacked(
-        [
-            count_breaches(metrics, limits).select(
-                *DURATION_PERIOD, F.lower("metric_name").alias("alarm"), F.col("total").alias("level")
-            ),
-            duration_breaches(metrics, limits).select(
-                *DURATION_PERIOD, F.lit("duration-p95").alias("alarm"), F.col("p95_ms").alias("level")
-            ),
-        ]
+    counts = count_breaches(metrics, limits).select(
+        *DURATION_PERIOD, F.lower("metric_name").alias("alarm"), F.col("total").alias("level")
+    )
+    durations = duration_breaches(metrics, limits).select(
+        *DURATION_PERIOD, F.lit("duration-p95").alias("alarm"), F.col("p95_ms").alias("level")
     )
+    breaches = counts.unionByName(durations)
     # Adjacent periods lie the same distance ahead of their rank. The window holds at most one row
     # per period, however many samples there were.
     rank = F.row_number().over(Window.partitionBy("function_name", "alarm").orderBy("window_start"))

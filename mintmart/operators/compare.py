@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SURPLUS = "surplus"
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
@@ -19,6 +19,6 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Null equals null. Both directions take one shuffle, in which equal rows travel once per task.
     """
-    signed = stacked([old.withColumn(SURPLUS, F.lit(-1)), new.withColumn(SURPLUS, F.lit(1))])
+    signed = union_all([old.withColumn(SURPLUS, F.lit(-1)), new.withColumn(SURPLUS, F.lit(1))])
     columns = [name for name in signed.columns if name != SURPLUS]
     return signed.groupBy(*columns).agg(F.sum(SURPLUS).alias(SURPLUS)).where(F.col(SURPLUS) != 0)

@@ -22,14 +22,9 @@ class Recency:
     def columns(self) -> tuple[str, ...]:
         return (self.time, *self.tie_breaks)
 
-    def rank(self, *carried: str, within: Column | None = None) -> Column:
-        """A struct that sorts rows from earliest to latest and holds the `carried` columns too.
-
-        The columns are the row's own, or the fields of the struct `within`.
-        """
-        names = (*self.columns, *carried)
-        values = [(F.col(name) if within is None else within[name]).alias(name) for name in names]
-        return F.struct(values[0].isNull().alias("_undated"), *values)
+    def rank(self, *carried: str) -> Column:
+        """A struct that sorts rows from earliest to latest and holds the `carried` columns too."""
+        return F.struct(F.col(self.time).isNull().alias("_undated"), *self.columns, *carried)
 
 
 def latest_per_key(

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from mintmart.session import checkpointed
+from mintmart.session import checkpointed, shuffle_partitions
 
-_KEY, _SALT, _SALTS = "_key", "_salt", "_salts"
+_KEY, _SALT, _SALTS, _HASH = "_key", "_salt", "_salts", "_hash"
 
-# What a row and each of its fields take in a hash table, apart from text.
+# What a row and each of its fields take in a hash table, apart from text and nested values.
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 16, 8
 
 
@@ -23,13 +24,9 @@ class Dimension:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> None:
         self._keys = list(keys)
-        rows = checkpointed(rows if match_nulls else rows.dropna(subset=self._keys))
-        size = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
-        text = F.octet_length(F.to_json(F.struct(*rows.columns)))
-        total = rows.agg(F.sum(text + size)).first()[0] or 0
-        self.is_empty = total == 0
-        self._fits_broadcast = total <= _broadcast_limit(rows.sparkSession)
-        self._rows = rows.withColumn(_KEY, F.struct(*self._keys)).drop(*self._keys)
+        self.rows = checkpointed(rows if match_nulls else rows.dropna(subset=self._keys))
+        size = self.rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+        self._fits_broadcast = size <= _broadcast_limit(rows.sparkSession)
 
     def enrich(self, facts: DataFrame) -> DataFrame:
         """Every fact once, with the dimension's other columns; null where it lacks the key."""
@@ -44,37 +41,65 @@ class Dimension:
         return self._join(facts, "left_anti")
 
     def _join(self, facts: DataFrame, how: str) -> DataFrame:
-        keyed = facts.withColumn(_KEY, F.struct(*self._keys))
+        key = F.struct(*self._keys)
+        keyed, rows = facts.withColumn(_KEY, key), self.rows.withColumn(_KEY, key).drop(*self._keys)
         if self._fits_broadcast:
-            return keyed.join(F.broadcast(self._rows), _KEY, how).drop(_KEY)
+            return keyed.join(F.broadcast(rows), _KEY, how).drop(_KEY)
 
-        hot_keys = F.broadcast(_hot_keys(keyed))
+        hot_keys = F.broadcast(checkpointed(_hot_keys(keyed)))
         salts = F.coalesce(F.col(_SALTS), F.lit(1))
         # The salt depends on a row's content and input partition, never on row order, so a
         # repeated task sends each row where the first attempt did.
         spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
         salted = keyed.join(hot_keys, _KEY, "left").withColumn(_SALT, spread).drop(_SALTS)
         copied = (
-            self._rows.join(hot_keys, _KEY, "left")
+            rows.join(hot_keys, _KEY, "left")
             .withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
             .drop(_SALTS)
         )
         return salted.join(copied, [_KEY, _SALT], how).drop(_KEY, _SALT)
 
 
+class KeyFilter:
+    """The keys that occur in some rows, for narrowing other tables down to them.
+
+    Only a hash of each key is kept, so far more of them fit a broadcast. Null is a key like any
+    other. Another key with the same hash passes as well, with all its rows and in every table.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._hash = F.xxhash64(*keys).alias(_HASH)
+        self._hashes = Dimension(rows.select(self._hash).distinct(), [_HASH])
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and rarely some more."""
+        return self._hashes.matching(rows.select("*", self._hash)).drop(_HASH)
+
+
 def _hot_keys(keyed: DataFrame) -> DataFrame:
     """The keys with more than a fair share of the rows, and how many shares each one holds.
 
     A share is a quarter of a shuffle partition's rows. Fewer keys than there are shares can
     exceed one, which bounds the result at any data size.
     """
-    shares = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 4 * shuffle_partitions(keyed.sparkSession)
     counts = keyed.groupBy(_KEY).count()
     total = counts.agg(F.sum("count")).scalar()
     needed = F.ceil(F.col("count") / total * shares).cast("int")
     return counts.select(_KEY, needed.alias(_SALTS)).where(F.col(_SALTS) > 1)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast."""
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -1,8 +1,8 @@
 """Running aggregates along each key's order, without giving any key to a single task.
 
-A window partitioned by key sorts all rows of a hot key in one task. Here the rows are cut into
-ranges of about equal size, by key and then by order, so a hot key spans many slices. Each slice
-runs its own window, and a small table carries the aggregates across the slice borders.
+A window partitioned by key sorts all rows of a hot key in one task. So the keys are counted first,
+and if one is hot, the rows are cut into ranges of about equal size, by key and then by order. Each
+such slice runs its own window, and a small table carries the aggregates across the slice borders.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintmart.session import checkpointed
+from mintmart.session import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 _KEY = "_sliced_key"
 
+# A key is hot if it has more rows than this setting says, and over half a task's fair share.
+HOT_KEY_SETTING = "spark.mintmart.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -27,6 +31,7 @@ class Running:
     looks_back: bool
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of `value` as a window function."""
         # Looking ahead is looking back in reverse order; Spark takes quadratic time for a frame
         # that reaches to the end of the partition.
         direction = F.asc if self.looks_back else F.desc
@@ -55,11 +60,16 @@ def min_after(value: Column) -> Running:
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the rows' slices in column `SLICE`, for `with_running`.
+    """Prepare rows for `with_running`: if a key is hot, number their slices in column `SLICE`.
 
     Slice borders come from sampling, so the result is checkpointed: all its readers must see the
     same borders, also after an executor is lost.
     """
+    spark, rows = rows.sparkSession, checkpointed(rows)
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    harmless = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    if not total or largest <= max(harmless, total / shuffle_partitions(spark) / 2):
+        return rows
     ranged = rows.repartitionByRange(*keys, *order)
     return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
 
@@ -68,6 +78,14 @@ def with_running(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running aggregates to rows from `in_slices`, or to any subset of such rows."""
+    if SLICE not in sliced.columns:
+        return sliced.withColumns(
+            {
+                name: running.combine(F.lit(None), running.over(running.value, keys, order))
+                for name, running in columns.items()
+            }
+        )
+
     rows = sliced.withColumn(_KEY, F.struct(*keys))
     place = [SLICE, _KEY]
     totals = rows.groupBy(*place).agg(

@@ -18,7 +18,7 @@ def _statements() -> dict[str, str]:
 
 
 def plain_sql(name: str) -> str:
-    """The statement `name` over the input tables, with the statements that it reads put in front."""
+    """The statement `name` over the input tables, after the statements that it reads."""
     statements = _statements()
     needed: dict[str, None] = {}
 

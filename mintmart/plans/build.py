@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 from mintmart.models.graph import RAW, Models
 from mintmart.models.marts import MARTS
 from mintmart.models.staging import STAGING_MODELS
-from mintmart.operators.compare import SURPLUS, row_differences, stacked
-from mintmart.session import side_by_side
-from mintmart.sources.warehouse import Warehouse
+from mintmart.operators.compare import SURPLUS, row_differences, union_all
+from mintmart.session import in_parallel
+from mintmart.sources.warehouse import Snapshot, Warehouse
 
 
-def build_marts(raw: DataFrame, warehouse: Warehouse) -> Models:
+def build_marts(raw: DataFrame, warehouse: Warehouse, keep_staging: bool = False) -> Models:
     """Replace the three marts in one update, publish all six models, and return them as built.
 
-    Readers see the old marts until all new ones are complete. The staging rows are computed once
-    and kept in scratch tables, so tests on the returned models don't parse the payloads again.
+    Readers see the old marts until all new ones are complete. With `keep_staging` the staging rows
+    go through scratch tables, so that tests on the returned models don't parse the payloads again.
     """
     views = Models(raw)
-    staged = views.with_written()
+    staged = views.with_materialized() if keep_staging else views
     plans = {name: staged[name] for name in MARTS}
     with warehouse.update() as update:
-        marts = side_by_side(warehouse.spark, lambda name: update.replace(name, plans[name]), plans)
-    built = staged.with_stored(dict(zip(plans, marts)))
-    publish_views(views, STAGING_MODELS)
-    publish_views(built, MARTS)
-    return built
+        marts = in_parallel(warehouse.spark, lambda name: update.replace(name, plans[name]), plans)
+    stored = dict(zip(plans, marts))
+    publish_views(views.with_stored(stored))
+    return staged.with_stored(stored)
+
+
+def published_models(raw: DataFrame, tables: Snapshot) -> Models:
+    """The models over `raw`, with the marts that an earlier build has stored."""
+    return Models(raw, {name: tables.read(name) for name in MARTS if name in tables})
 
 
 def publish_views(models: Models, names: Iterable[str] = (*STAGING_MODELS, *MARTS)) -> None:
@@ -40,12 +44,12 @@ def row_accounts(models: Models) -> DataFrame:
     """Per model, the rows that went in, the rows that came out, and their different keys."""
     accounts = []
     for name, model in STAGING_MODELS.items():
-        described = (name, "silver", "view")
-        accounts.append(_account(described, model.events(models[RAW]), models[name], "event_id"))
+        labels = {"model": name, "layer": "silver", "materialized": "view"}
+        accounts.append(_account(labels, model.events(models[RAW]), models[name], "event_id"))
     for name, mart in MARTS.items():
-        described, source = (name, "gold", "table"), mart.source
-        accounts.append(_account(described, models[source.name], models[name], source.business_key))
-    return stacked(accounts)
+        labels, source = {"model": name, "layer": "gold", "materialized": "table"}, mart.source
+        accounts.append(_account(labels, models[source.name], models[name], source.business_key))
+    return union_all(accounts)
 
 
 def replay(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -55,26 +59,26 @@ def replay(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     before = warehouse.snapshot()
     rebuilt = build_marts(raw, warehouse)
-    return stacked(
-        _changes(name, before.read(name) if name in before else None, rebuilt[name]) for name in MARTS
-    )
+    reports = []
+    for name in MARTS:
+        old = before.read(name) if name in before else rebuilt[name].where(F.lit(False))
+        reports.append(_changes(name, old, rebuilt[name]))
+    return union_all(reports)
 
 
-def _account(described: tuple, source: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    both = stacked([source.select(F.lit(True).alias("is_input")), rows.select(key)])
-    labels = zip(described, ("model", "layer", "materialized"))
+def _account(labels: dict[str, str], source: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    both = union_all([source.select(F.lit(True).alias("is_input")), rows.select(key)])
     return both.agg(
-        *(F.lit(value).alias(name) for value, name in labels),
+        *(F.lit(value).alias(name) for name, value in labels.items()),
         F.count("is_input").alias("input_rows"),
         F.count_if(F.col("is_input").isNull()).alias("row_count"),
         F.count_distinct(key).alias("distinct_keys"),
     )
 
 
-def _changes(name: str, old: DataFrame | None, new: DataFrame) -> DataFrame:
-    old = new.where(F.lit(False)) if old is None else old
+def _changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     surplus = F.col(SURPLUS)
-    counts = stacked(
+    counts = union_all(
         [
             old.select(F.lit(1).alias("rows_before")),
             new.select(F.lit(1).alias("rows_after")),

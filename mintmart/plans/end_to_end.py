@@ -7,10 +7,13 @@ from mintmart.ingest.backfill import Watermark, backfill
 from mintmart.ingest.live import ingest
 from mintmart.ingest.load import load_bronze
 from mintmart.ingest.raw_table import RAW_EVENTS, read_events
-from mintmart.models.marts import MARTS
-from mintmart.operators.compare import stacked
+from mintmart.models.graph import RAW, Models
+from mintmart.models.marts import MARTS, Mart
+from mintmart.operators.compare import union_all
 from mintmart.plans.build import build_marts
-from mintmart.session import side_by_side
+from mintmart.session import in_parallel
+from mintmart.sources.keys import escape_key
+from mintmart.sources.state import SavedState
 from mintmart.sources.warehouse import Warehouse
 
 
@@ -19,32 +22,39 @@ def sources_to_marts(
 ) -> DataFrame:
     """Land both sources in Bronze, load it, and rebuild the marts; the row counts per mart.
 
-    Each stage keeps its own progress, so after a stop the same call, with the same `run` name, lands
-    and loads nothing twice. An event that comes by several paths is staged once.
+    Each stage keeps its own progress, so after a stop a call with the same `run` name lands and
+    loads nothing twice. A new run takes the journal from where the last one left it. An event that
+    comes by several paths is staged once.
     """
-    spark = warehouse.spark
     before = warehouse.snapshot()
-    watermark = Watermark(spark, f"{warehouse.root}/_watermarks/{run}")
     landings = [
         lambda: ingest(deliveries, bronze, write=True, batch=f"live-{run}"),
-        lambda: watermark.load() or backfill(journal, watermark, bronze),
+        lambda: _backfill_once(journal, bronze, warehouse, run),
     ]
-    side_by_side(spark, lambda land: land(), landings)
+    in_parallel(warehouse.spark, lambda land: land(), landings)
     load_bronze(bronze, warehouse)
-    after = warehouse.snapshot()
-    models = build_marts(read_events(after), warehouse)
-
-    accounts = []
-    for name, mart in MARTS.items():
-        event_type = mart.source.event_type
-        now = read_events(after, event_type)
-        counted = {
-            "raw_rows_before": read_events(before, event_type) if RAW_EVENTS in before else now.where(F.lit(False)),
-            "raw_rows_after": now,
-            "staged_rows": models[mart.source.name],
-            "mart_rows": models[name],
-        }
-        rows = stacked(table.select(F.lit(1).alias(label)) for label, table in counted.items())
-        counts = (F.count(label).alias(label) for label in counted)
-        accounts.append(rows.agg(F.lit(name).alias("mart"), *counts))
-    return stacked(accounts)
+    raw = read_events(warehouse.snapshot())
+    models = build_marts(raw, warehouse)
+
+    raw_before = read_events(before) if RAW_EVENTS in before else raw.where(F.lit(False))
+    return union_all(_account(mart, raw_before, models) for mart in MARTS.values())
+
+
+def _backfill_once(journal: DataFrame, bronze: str, warehouse: Warehouse, run: str) -> None:
+    spark, folder = warehouse.spark, f"{warehouse.root}/_backfill"
+    done = SavedState(spark, f"{folder}/runs/{escape_key(run)}")
+    if not done.latest()[1]:
+        backfill(journal, Watermark(spark, f"{folder}/watermark"), bronze)
+        done.write(0, True)
+
+
+def _account(mart: Mart, raw_before: DataFrame, models: Models) -> DataFrame:
+    counted = {
+        "raw_rows_before": mart.source.events(raw_before),
+        "raw_rows_after": mart.source.events(models[RAW]),
+        "staged_rows": mart.source.latest(models[RAW]),
+        "mart_rows": models[mart.name],
+    }
+    rows = union_all(table.select(F.lit(1).alias(label)) for label, table in counted.items())
+    counts = (F.count(label).alias(label) for label in counted)
+    return rows.agg(F.lit(mart.name).alias("mart"), *counts)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintmart.functions.periods import utc
 from mintmart.ingest.raw_table import append_events
 from mintmart.models.graph import RAW
 from mintmart.plans import build, end_to_end
 from mintmart.plans.transform import StepFailed, transform
-from mintmart.rehearsal import new_warehouse, utc
+from mintmart.rehearsal import new_warehouse
 from mintmart.session import scratch_folder
 from mintmart.sources.objects import write_objects
 from mintmart.sources.tables import read_table
@@ -15,13 +16,15 @@ from mintmart.sources.tables import read_table
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Build all six models, and account for their rows."""
-    return build.row_accounts(build.build_marts(read_table(spark, folder, RAW), new_warehouse(spark)))
+    raw, warehouse = read_table(spark, folder, RAW), new_warehouse(spark)
+    return build.row_accounts(build.build_marts(raw, warehouse, keep_staging=True))
 
 
 def transform_and_test(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gated transform at 2024-07-02 06:00; its steps, whether or not one failed."""
+    raw, warehouse = read_table(spark, folder, RAW), new_warehouse(spark)
     try:
-        return transform(read_table(spark, folder, RAW), new_warehouse(spark), utc("2024-07-02T06:00"))
+        return transform(raw, warehouse, utc("2024-07-02T06:00"))
     except StepFailed as failure:
         return failure.steps
 

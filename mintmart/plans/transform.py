@@ -8,15 +8,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmart.models.graph import Models
 from mintmart.models.marts import MARTS
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 from mintmart.plans.build import build_marts
 from mintmart.quality import data_tests
 from mintmart.quality.checks import health_summary
 from mintmart.quality.freshness import source_freshness
 from mintmart.session import literal_rows
 from mintmart.sources.warehouse import Warehouse
-from mintmart.thresholds import HealthThresholds
+from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
 STEPS = ("freshness", "build", "tests", "checks")
 
@@ -29,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 
 class StepFailed(RuntimeError):
-    """A step of the transform failed. `steps` is the report that the transform would have returned."""
+    """A step of the transform failed. `steps` is the report on all four."""
 
     def __init__(self, step: str, steps: DataFrame) -> None:
         super().__init__(f"the step '{step}' failed")
@@ -41,7 +42,7 @@ def transform(
     raw: DataFrame,
     warehouse: Warehouse,
     now: datetime | None = None,
-    thresholds: HealthThresholds = HealthThresholds(),
+    thresholds: HealthThresholds = DEFAULT_HEALTH,
 ) -> DataFrame:
     """Run the four steps; return step_no, step, status and measure, or raise `StepFailed`.
 
@@ -56,7 +57,8 @@ def transform(
         results.append((number, step, status, measure))
         failed = step if status == "failed" else failed
     schema = "step_no int, step string, status string, measure bigint"
-    steps = run.record(STEP_RESULTS, literal_rows(warehouse.spark, results, schema))
+    steps = literal_rows(warehouse.spark, results, schema)
+    run.record(STEP_RESULTS, steps)
     if failed:
         raise StepFailed(failed, steps)
     return steps
@@ -70,6 +72,7 @@ class _Run:
     warehouse: Warehouse
     now: datetime
     thresholds: HealthThresholds
+    models: Models | None = None
 
     def freshness(self) -> tuple[str, int | None]:
         found = source_freshness(self.raw, [self.now], self.thresholds).first()
@@ -77,20 +80,23 @@ class _Run:
         return _FRESHNESS_OUTCOMES[found.status], age
 
     def build(self) -> tuple[str, int]:
-        self.models = build_marts(self.raw, self.warehouse)
-        return "passed", stacked(self.models[name].select(F.lit(1)) for name in MARTS).count()
+        self.models = build_marts(self.raw, self.warehouse, keep_staging=True)
+        return "passed", union_all(self.models[name].select(F.lit(1)) for name in MARTS).count()
 
     def tests(self) -> tuple[str, int]:
         report = data_tests.report(self.models, data_tests.declared_tests(self.thresholds))
-        failing = self.record(TEST_RESULTS, report).where(~F.col("passed")).count()
-        return "failed" if failing else "passed", failing
+        failing = self.record(TEST_RESULTS, report).where(~F.col("passed")).collect()
+        for row in failing:
+            logger.warning("%s.%s fails %s: %d", row.model, row.column_name, row.test, row.failures)
+        return "failed" if failing else "passed", len(failing)
 
     def checks(self) -> tuple[str, int]:
         summary = health_summary(self.models, self.now, self.thresholds)
         found = self.record(CHECK_RESULTS, summary).first()
-        return "passed", found.negative_order_qty + found.invalid_defect_rate + found.missing_dim_card
+        objections = found.negative_order_qty + found.invalid_defect_rate + found.missing_dim_card
+        return "passed", objections
 
     def record(self, table: str, results: DataFrame) -> DataFrame:
-        stamped = results.withColumn("run_at", F.lit(self.now)).repartition(1)
+        stamped = results.withColumn("run_at", F.lit(self.now)).hint("rebalance")
         with self.warehouse.update() as update:
             return update.append(table, stamped).drop("run_at")

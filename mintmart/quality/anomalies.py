@@ -4,39 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.operators.rolling import with_rolling_deviation
-from mintmart.thresholds import HealthThresholds
+from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
 
 def daily_volume(
-    rows: DataFrame, time_column: str = "inserted_at", thresholds: HealthThresholds = HealthThresholds()
+    rows: DataFrame, time_column: str = "inserted_at", thresholds: HealthThresholds = DEFAULT_HEALTH
 ) -> DataFrame:
     """Rows per day beside their rolling average. Undated rows form a last day of their own."""
     daily = rows.groupBy(F.to_date(time_column).alias("event_date")).agg(
         F.count("*").alias("event_count")
     )
-    return _judged(daily, "event_date", "event_count", thresholds)
+    return _with_anomalies(daily, "event_date", "event_count", thresholds)
 
 
 def volume_anomalies(
-    rows: DataFrame, time_column: str = "inserted_at", thresholds: HealthThresholds = HealthThresholds()
+    rows: DataFrame, time_column: str = "inserted_at", thresholds: HealthThresholds = DEFAULT_HEALTH
 ) -> DataFrame:
     """Only the days with a surge or a drop. Undated rows are left out."""
     days = daily_volume(rows.dropna(subset=time_column), time_column, thresholds)
     return days.where("is_anomaly").drop("is_anomaly")
 
 
-def daily_revenue(orders: DataFrame, thresholds: HealthThresholds = HealthThresholds()) -> DataFrame:
+def daily_revenue(orders: DataFrame, thresholds: HealthThresholds = DEFAULT_HEALTH) -> DataFrame:
     """Revenue per day of order_ts beside its rolling average."""
     daily = (
-        orders.dropna(subset=["order_ts", "order_total"])
-        .groupBy(F.to_date("order_ts").alias("order_date"))
+        orders.groupBy(F.to_date("order_ts").alias("order_date"))
         .agg(F.sum("order_total").alias("revenue"))
+        .dropna()
     )
-    return _judged(daily, "order_date", "revenue", thresholds)
+    return _with_anomalies(daily, "order_date", "revenue", thresholds)
 
 
 def daily_defect_rate(
-    batches: DataFrame, thresholds: HealthThresholds = HealthThresholds()
+    batches: DataFrame, thresholds: HealthThresholds = DEFAULT_HEALTH
 ) -> DataFrame:
     """Defects per unit produced on each day beside its rolling average, from plausible batches."""
     plausible = (F.col("quantity_produced") > 0) & F.col("defect_rate_estimate").between(0, 1)
@@ -48,10 +48,12 @@ def daily_defect_rate(
             (F.sum("estimated_defects") / F.sum("quantity_produced")).alias("defect_rate"),
         )
     )
-    return _judged(daily, "production_date", "defect_rate", thresholds)
+    return _with_anomalies(daily, "production_date", "defect_rate", thresholds)
 
 
-def _judged(daily: DataFrame, day: str, measure: str, thresholds: HealthThresholds) -> DataFrame:
+def _with_anomalies(
+    daily: DataFrame, day: str, measure: str, thresholds: HealthThresholds
+) -> DataFrame:
     return with_rolling_deviation(
         daily, day, measure, thresholds.max_deviation, thresholds.lookback_days
     )

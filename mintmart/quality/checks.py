@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.models.graph import RAW, Models
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 from mintmart.operators.lookup import Dimension
 from mintmart.quality.anomalies import daily_volume
 from mintmart.quality.freshness import with_hours_since_latest
 from mintmart.quality.rules import BETWEEN_ZERO_AND_ONE, NON_NEGATIVE
-from mintmart.thresholds import HealthThresholds
+from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
 
 def health_summary(
-    models: Models, now: datetime, thresholds: HealthThresholds = HealthThresholds()
+    models: Models, now: datetime, thresholds: HealthThresholds = DEFAULT_HEALTH
 ) -> DataFrame:
     """One row of counts over the marts and the raw table.
 
-    Stricter than the data tests in two ways: an order without a sku counts as missing its card, and
-    undated events can be a volume anomaly.
+    Stricter than the data tests in two ways: an order without a sku counts as missing its card,
+    and undated events can be a volume anomaly.
     """
     cards = Dimension(models["dim_card"].select("sku", F.lit(True).alias("has_card")), ["sku"])
+    negative = NON_NEGATIVE.is_broken_by(F.col("quantity"))
     bad_rate = BETWEEN_ZERO_AND_ONE.is_broken_by(F.col("defect_rate_estimate"))
-    findings = stacked(
+    findings = union_all(
         [
             cards.enrich(models["fct_orders"].select("sku", "quantity")).agg(
-                F.count_if(NON_NEGATIVE.is_broken_by(F.col("quantity"))).alias("negative_order_qty"),
+                F.count_if(negative).alias("negative_order_qty"),
                 F.count_if(F.col("has_card").isNull()).alias("missing_dim_card"),
             ),
             models["fct_batch_performance"].agg(F.count_if(bad_rate).alias("invalid_defect_rate")),

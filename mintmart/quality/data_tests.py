@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mintmart.models.graph import RAW, Models
 from mintmart.models.staging import BATCHES, CATALOG, ORDERS
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
 from mintmart.quality.rules import (
     BETWEEN_ZERO_AND_ONE,
     NON_NEGATIVE,
@@ -21,7 +21,7 @@ from mintmart.quality.rules import (
     Unique,
     VolumeAnomaly,
 )
-from mintmart.thresholds import HealthThresholds
+from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
 # The statuses that an order may have.
 ORDER_STATUSES = ("CREATED", "PAID", "SHIPPED", "CANCELLED")
@@ -37,14 +37,16 @@ class DataTest:
 
     def offenders(self, models: Models) -> DataFrame:
         """What fails the test, after the columns `model`, `column_name` and `test`."""
-        return self.rule.offenders(models[self.model], self.column, models).select(*self.label(), "*")
+        found = self.rule.offenders(models[self.model], self.column, models)
+        return found.select(*self.label(), "*")
 
     def label(self) -> list[Column]:
+        """The three columns that name the test."""
         names = {"model": self.model, "column_name": self.column, "test": self.rule.name}
         return [F.lit(value).alias(name) for name, value in names.items()]
 
 
-def declared_tests(thresholds: HealthThresholds = HealthThresholds()) -> list[DataTest]:
+def declared_tests(thresholds: HealthThresholds = DEFAULT_HEALTH) -> list[DataTest]:
     """The tests that gate every transform."""
     key, known_card = (NOT_NULL, Unique()), (Relationship("dim_card", "sku"),)
     rules = {
@@ -84,13 +86,15 @@ def report(models: Models, tests: Sequence[DataTest]) -> DataFrame:
     counts = []
     for model, row_tests in _row_tests_by_model(tests).items():
         results = [
-            F.struct(*test.label(), F.count_if(_broken(test)).alias("failures")) for test in row_tests
+            F.struct(*test.label(), F.count_if(_broken(test)).alias("failures"))
+            for test in row_tests
         ]
-        counts.append(models[model].agg(F.array(*results).alias("results")).select(F.inline("results")))
+        in_one_scan = models[model].agg(F.array(*results).alias("results"))
+        counts.append(in_one_scan.select(F.inline("results")))
     for test in tests:
         if not isinstance(test.rule, RowRule):
             counts.append(test.offenders(models).agg(*test.label(), F.count("*").alias("failures")))
-    return stacked(counts).withColumn("passed", F.col("failures") == 0)
+    return union_all(counts).withColumn("passed", F.col("failures") == 0)
 
 
 def failing_rows(models: Models, tests: Sequence[DataTest]) -> dict[str, DataFrame]:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import with_computed, with_parsed, with_plain_numbers
 from mintmart.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
-from mintmart.models.staging import ENVELOPE
+from mintmart.ingest.records import is_good, parse_records
+from mintmart.quality.content import unequal_copies
 
 # Upper bounds, exclusive, of the buckets for an order's lag.
 _LAG_BUCKETS = {
@@ -37,25 +37,12 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:
-    """The event ids whose copies differ in type or in content.
-
-    Payloads compare as JSON values, without the envelope fields that one producer repeats in them.
-    Only a digest of each is shuffled.
-    """
-    payload, value = F.col("payload"), F.col("_value")
-    copies = with_parsed(raw.dropna(subset="event_id"), "_value", payload)
-    # A variant lists an object's fields in sorted order and spells text in one way.
-    fields = F.map_filter(value.try_cast("map<string, variant>"), lambda key, _: ~key.isin(*ENVELOPE))
-    copies = with_computed(copies, "_json", F.coalesce(F.to_json(fields), F.to_json(value)))
-    content = F.coalesce(
-        with_plain_numbers(F.col("_json")),
-        F.regexp_replace(payload, r"^[ \t\r\n]*null[ \t\r\n]*\z", "null"),
-    )
-    variants = copies.groupBy("event_id", "event_type", F.unhex(F.sha2(content, 256)).alias("content")).count()
+    """The event ids whose copies differ in type, or in their payloads as JSON values."""
     return (
-        variants.groupBy("event_id")
+        unequal_copies(raw.select("event_id", "event_type", "payload"))
+        .groupBy("event_id")
         .agg(
-            F.sum("count").alias("copies"),
+            F.count("*").alias("copies"),
             # Inside a struct, null is counted like any other value.
             F.count_distinct(F.struct("event_type")).alias("type_count"),
             F.count_distinct(F.struct("content")).alias("content_count"),
@@ -79,3 +66,23 @@ def arrival_lateness(orders: DataFrame) -> DataFrame:
         )
         .withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy("source")))
     )
+
+
+def landing_latency(files: DataFrame) -> DataFrame:
+    """Per source and day of landing, where the time went between producer and Bronze.
+
+    The queue's part runs from inserted_at to ingested_at, and the write's from there to the file's
+    landed_at. A growing first points at the broker, a growing second at the consumer or storage.
+    """
+    legs = {"queue": ("inserted_at", "ingested_at"), "write": ("ingested_at", "landed_at")}
+    figures = [
+        (aggregate(micros_between(*times)) / MICROS_PER_SECOND).alias(f"{kind}_{leg}_seconds")
+        for leg, times in legs.items()
+        for kind, aggregate in (("mean", F.avg), ("max", F.max))
+    ]
+    return (
+        parse_records(files.select("landed_at", "content"))
+        .where(is_good())
+        .groupBy("source", F.to_date("landed_at").alias("landed_date"))
+        .agg(F.count("*").alias("records"), *figures)
+    )

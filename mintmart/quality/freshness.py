@@ -12,13 +12,13 @@ from mintmart.functions.periods import (
     hour_boundaries_between,
     micros_between,
 )
-from mintmart.thresholds import HealthThresholds
+from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
 
 def source_freshness(
-    raw: DataFrame, clocks: Sequence[datetime], thresholds: HealthThresholds = HealthThresholds()
+    raw: DataFrame, clocks: Sequence[datetime], thresholds: HealthThresholds = DEFAULT_HEALTH
 ) -> DataFrame:
-    """'pass', 'warn' or 'error' at each clock reading, by exact age. No event at all is an error."""
+    """'pass', 'warn' or 'error' at each clock reading, by exact age; 'error' without events."""
     age = micros_between("max_inserted_at", "as_of")
     status = (
         F.when(age <= thresholds.warn_after_hours * MICROS_PER_HOUR, "pass")
@@ -33,7 +33,7 @@ def source_freshness(
 
 
 def freshness_by_source(
-    raw: DataFrame, now: datetime, thresholds: HealthThresholds = HealthThresholds()
+    raw: DataFrame, now: datetime, thresholds: HealthThresholds = DEFAULT_HEALTH
 ) -> DataFrame:
     """Latest event and last day's volume per source and type, to find who has gone quiet."""
     time = F.col("inserted_at")
@@ -54,7 +54,7 @@ def freshness_by_source(
 def with_hours_since_latest(
     rows: DataFrame, now: datetime, thresholds: HealthThresholds
 ) -> DataFrame:
-    """Judge column `latest_event_ts` in clock hours. Unlike `source_freshness`, null passes."""
+    """Check column `latest_event_ts` in clock hours. Unlike `source_freshness`, null passes."""
     hours = hour_boundaries_between("latest_event_ts", F.lit(now))
     violated = F.coalesce(hours > thresholds.error_after_hours, F.lit(False))
     return rows.withColumns({"hours_since_latest_event": hours, "freshness_violated": violated})

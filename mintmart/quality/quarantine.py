@@ -1,12 +1,16 @@
 """Set aside events that the models can't read, and follow up on their corrections."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import field_text, with_fields
+from mintmart.functions.computed import with_computed
+from mintmart.functions.json_values import with_fields
 from mintmart.models.staging import STAGING_MODELS, StagingModel, latest_events
 from mintmart.operators.as_of import with_nearest_marks
-from mintmart.session import written
+from mintmart.operators.lookup import KeyFilter
+from mintmart.session import checkpointed, in_parallel
 from mintmart.sources.warehouse import Warehouse
 
 VALID_EVENTS = "valid_events"
@@ -15,7 +19,7 @@ QUARANTINED_EVENTS = "quarantined_events"
 _MODELS = {model.event_type: model for model in STAGING_MODELS.values()}
 
 
-def judge_events(raw: DataFrame) -> DataFrame:
+def classify_events(raw: DataFrame) -> DataFrame:
     """The rows of the modelled types with `reason`, `bad_field` and `business_key`.
 
     The reason is null for a valid event, else the first that applies of 'no_event_id',
@@ -23,48 +27,47 @@ def judge_events(raw: DataFrame) -> DataFrame:
     there but unreadable as its type; a missing field is a matter for the data tests.
     """
     paths = [spec.path for model in _MODELS.values() for spec in model.fields.values()]
+    fields, bad_field = F.col("_fields"), F.col("_bad_field")
     events = with_fields(_modelled(raw), "_fields", F.col("payload"), [*paths, "_encoding"])
-    fields = F.col("_fields")
-
-    def by_type(value_for) -> Column:
-        is_type = {name: F.col("event_type") == name for name in _MODELS}
-        return F.coalesce(*(F.when(is_type[name], value_for(m, fields)) for name, m in _MODELS.items()))
-
+    events = with_computed(events, "_bad_field", _by_type(lambda m: _first_unreadable(m, fields)))
     reason = (
         F.when(F.col("event_id").isNull(), "no_event_id")
         .when(F.col("inserted_at").isNull(), "no_inserted_at")
         .when(fields.isNull(), "not_object")
         .when(fields["_encoding"] == "base64", "undecoded")
-        .when(F.col("bad_field").isNotNull(), "bad_value")
+        .when(bad_field.isNotNull(), "bad_value")
     )
-    return events.withColumn("bad_field", by_type(_first_unreadable)).select(
+    return events.select(
         *raw.columns,
         reason.alias("reason"),
-        F.when(reason == "bad_value", F.col("bad_field")).alias("bad_field"),
-        by_type(lambda model, fields: field_text(fields, model.business_key)).alias("business_key"),
+        F.when(reason == "bad_value", bad_field).alias("bad_field"),
+        _by_type(lambda model: fields[model.business_key]).alias("business_key"),
     )
 
 
 def split_events(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the valid and the invalid events as two tables; return the invalid ones.
 
-    Judging reads and parses every payload, so it is done once, for both tables.
+    Every payload has to be parsed for this, so it is done once, for both tables.
     """
-    judged = judge_events(raw).drop("business_key")
-    judged = written(judged.withColumn("valid", F.col("reason").isNull().cast("int")), "judged", ["valid"])
+    events = checkpointed(classify_events(raw).drop("business_key"))
+    is_valid = F.col("reason").isNull()
+    tables = {
+        VALID_EVENTS: events.where(is_valid).select(*raw.columns),
+        QUARANTINED_EVENTS: events.where(~is_valid).hint("rebalance"),
+    }
     with warehouse.update() as update:
-        update.replace(VALID_EVENTS, judged.where(F.col("valid") == 1).select(*raw.columns))
-        return update.replace(QUARANTINED_EVENTS, judged.where(F.col("valid") == 0).drop("valid"))
+        in_parallel(warehouse.spark, lambda name: update.replace(name, tables[name]), tables)
+        return update.read(QUARANTINED_EVENTS)
 
 
 def corrections(raw: DataFrame) -> DataFrame:
     """Each event with a bad value, and the first later valid event about the same thing, if any."""
-    keys = ["event_type", "business_key"]
-    reason = F.col("reason")
-    judged = judge_events(latest_events(_modelled(raw)))
-    judged = written(judged.select(*keys, "event_id", "inserted_at", reason), "judged")
-    broken = judged.where(reason == "bad_value").drop("reason")
-    valid = judged.where(reason.isNull()).drop("reason")
+    keys, reason = ["event_type", "business_key"], F.col("reason")
+    events = classify_events(latest_events(_modelled(raw)))
+    events = checkpointed(events.select(*keys, "event_id", "inserted_at", reason))
+    broken = events.where(reason == "bad_value").drop("reason")
+    valid = KeyFilter(broken, keys).narrow(events.where(reason.isNull()).drop("reason"))
     return with_nearest_marks(broken, valid, keys, "inserted_at", "inserted_at").select(
         "event_type",
         "event_id",
@@ -79,10 +82,16 @@ def _modelled(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("event_type").isin(*_MODELS))
 
 
+def _by_type(value_for: Callable[[StagingModel], Column]) -> Column:
+    """For each row, the value that `value_for` gives for the model of its event type."""
+    event_type = F.col("event_type")
+    return F.coalesce(*(F.when(event_type == name, value_for(m)) for name, m in _MODELS.items()))
+
+
 def _first_unreadable(model: StagingModel, fields: Column) -> Column:
     return F.coalesce(
         *(
-            F.when(field_text(fields, spec.path).isNotNull() & spec.value(fields).isNull(), spec.path)
+            F.when(fields[spec.path].isNotNull() & spec.value(fields).isNull(), spec.path)
             for spec in model.fields.values()
             if spec.read
         )

@@ -3,27 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintmart.functions.periods import utc
 from mintmart.models.graph import RAW, Models, time_column
 from mintmart.models.marts import MARTS
 from mintmart.models.staging import ORDERS
-from mintmart.operators.compare import stacked
-from mintmart.quality import anomalies, data_tests, delivery, freshness, quarantine, reconcile, registry
+from mintmart.operators.compare import union_all
+from mintmart.quality import (
+    anomalies,
+    data_tests,
+    delivery,
+    freshness,
+    quarantine,
+    reconcile,
+    registry,
+)
 from mintmart.quality.checks import health_summary
 from mintmart.quality.data_tests import declared, failing_rows
-from mintmart.rehearsal import new_warehouse, utc
+from mintmart.rehearsal import new_warehouse
 from mintmart.sources.tables import read_table
 
 
 def data_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of each declared test."""
-    models = Models.from_folder(spark, folder).with_written()
+    models = Models.from_folder(spark, folder).with_materialized()
     return data_tests.report(models, data_tests.declared_tests())
 
 
 def null_values(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that fail a not-null test, with enough to trace them."""
     found = failing_rows(Models.from_folder(spark, folder), declared("not_null"))
-    return stacked(
+    return union_all(
         rows.select("model", "column_name", "sku", F.col(time_column(model)).alias("inserted_at"))
         for model, rows in found.items()
     )
@@ -32,7 +41,7 @@ def null_values(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The values that fail a uniqueness test."""
     models = Models.from_folder(spark, folder)
-    return stacked(
+    return union_all(
         test.offenders(models).select(
             "model", "column_name", F.col(test.column).alias("key_value"), "n_records"
         )
@@ -64,8 +73,8 @@ def impossible_defect_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def facts_without_card(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and batches whose sku is not in the card dimension."""
-    models = Models.from_folder(spark, folder).with_written(["dim_card"])
-    return stacked(
+    models = Models.from_folder(spark, folder).with_materialized(["dim_card"])
+    return union_all(
         test.offenders(models).select(
             "model",
             F.col(MARTS[test.model].source.business_key).alias("fact_id"),
@@ -134,6 +143,12 @@ def reconcile_missing_events(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.missing_events(journal, read_table(spark, folder, RAW))
 
 
+def reconcile_changed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The events whose payload in the journal matches none of their raw copies."""
+    journal = read_table(spark, folder, "event_journal")
+    return reconcile.changed_payloads(journal, read_table(spark, folder, RAW))
+
+
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much redelivery would inflate each type and day."""
     return delivery.duplicate_deliveries(read_table(spark, folder, RAW))
@@ -149,6 +164,11 @@ def order_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.arrival_lateness(ORDERS.build(read_table(spark, folder, RAW)))
 
 
+def bronze_landing_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each source's events spent in the queue and on their way into Bronze."""
+    return delivery.landing_latency(read_table(spark, folder, "bronze_files"))
+
+
 def payload_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload field and type in use, and whether the registry declares it."""
     declared_fields = read_table(spark, folder, "payload_fields")
@@ -163,5 +183,5 @@ def payload_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def incoming_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer, the declared fields that the waiting deliveries break."""
-    declared_fields = read_table(spark, folder, "payload_fields")
-    return registry.incoming_violations(read_table(spark, folder, "broker_batches"), declared_fields)
+    deliveries = read_table(spark, folder, "broker_batches")
+    return registry.incoming_violations(deliveries, read_table(spark, folder, "payload_fields"))

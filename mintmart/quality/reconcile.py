@@ -1,6 +1,6 @@
-"""Compare the journal with the raw table, to find events that one of them lacks.
+"""Compare the journal with the raw table, to find events that one lacks or tells differently.
 
-Both are stacked and grouped rather than joined, so an id with many copies on each side costs
+Both are unioned and grouped rather than joined, so an id with many copies on each side costs
 their sum and not their product.
 """
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.ingest.backfill import BACKFILL_SOURCE
-from mintmart.operators.compare import stacked
+from mintmart.operators.compare import union_all
+from mintmart.quality.content import unequal_copies
 
 
 def daily_counts(journal: DataFrame, raw: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def daily_counts(journal: DataFrame, raw: DataFrame) -> DataFrame:
     day = ["event_type", "event_date"]
     event = ["event_type", F.to_date("inserted_at").alias("event_date"), "event_id"]
     is_live = ~F.col("source").eqNullSafe(BACKFILL_SOURCE)
-    seen = stacked(
+    seen = union_all(
         [
             journal.select(*event, F.lit(True).alias("journal_events")),
             raw.select(*event, F.lit(True).alias("raw_events_seen"), is_live.alias("live_events")),
@@ -36,7 +37,7 @@ def daily_counts(journal: DataFrame, raw: DataFrame) -> DataFrame:
 def missing_events(journal: DataFrame, raw: DataFrame) -> DataFrame:
     """The ids that only one side has. A raw id counts only within the journal's time span."""
     event = ["event_id", "inserted_at"]
-    seen = stacked([journal.select(*event, F.lit(True).alias("in_journal")), raw.select(*event)])
+    seen = union_all([journal.select(*event, F.lit(True).alias("in_journal")), raw.select(*event)])
     by_id = seen.dropna(subset="event_id").groupBy("event_id").agg(
         F.count("in_journal").alias("in_journal"),
         F.min("inserted_at").alias("first_inserted_at"),
@@ -50,3 +51,27 @@ def missing_events(journal: DataFrame, raw: DataFrame) -> DataFrame:
     return by_id.select("event_id", finding.alias("finding"), "first_inserted_at", "copies").dropna(
         subset="finding"
     )
+
+
+def changed_payloads(journal: DataFrame, raw: DataFrame) -> DataFrame:
+    """The events on both sides for which the journal has a payload that no raw copy has.
+
+    Counts can't show these, and a backfill may change the marts through them.
+    """
+    event = ["event_type", "event_id"]
+    copies = union_all(
+        side.select(*event, "payload", F.lit(in_raw).alias("in_raw"))
+        for side, in_raw in ((journal, False), (raw, True))
+    )
+    return (
+        unequal_copies(copies)
+        .groupBy(*event, "content")
+        .agg(F.count_if("in_raw").alias("raw"), F.count_if(~F.col("in_raw")).alias("journal"))
+        .groupBy(*event)
+        .agg(
+            F.sum("journal").alias("journal_copies"),
+            F.sum("raw").alias("raw_copies"),
+            F.count_if(F.col("raw") == 0).alias("unmatched_payloads"),
+        )
+        .where((F.col("raw_copies") > 0) & (F.col("unmatched_payloads") > 0))
+    )

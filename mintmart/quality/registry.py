@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.functions.json_values import json_type, with_computed, with_parsed
-from mintmart.ingest.messages import judge
-from mintmart.operators.compare import stacked
+from mintmart.functions.computed import with_computed
+from mintmart.functions.json_values import json_type, with_parsed
+from mintmart.ingest.messages import canonicalize
+from mintmart.operators.compare import union_all
 from mintmart.operators.lookup import Dimension
 from mintmart.session import checkpointed
 
 _FIELD = ["event_type", "field_path", "json_type"]
+_MEMBERS = "map<string, variant>"
 
 
 def fields_in_use(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -44,27 +46,35 @@ def fields_in_use(raw: DataFrame, registry: DataFrame) -> DataFrame:
     return found.join(declared, _FIELD, "left").fillna({"declared": False})
 
 
-def violations(events: DataFrame, registry: DataFrame, keep: Sequence[str] = ("event_id",)) -> DataFrame:
+def violations(
+    events: DataFrame, registry: DataFrame, keep: Sequence[str] = ("event_id",)
+) -> DataFrame:
     """One row per event and declared field that is 'missing' though required, or of 'wrong_type'.
 
     Undeclared fields and event types pass, so producers may add fields freely. `keep` names the
     columns that identify an event in the result.
     """
-    rule = F.struct("field_path", _variant_path(F.col("field_path")).alias("path"), "json_type", "is_required")
-    rules = Dimension(registry.groupBy("event_type").agg(F.collect_list(rule).alias("rules")), ["event_type"])
-    ruled = rules.enrich(events.select("event_type", *keep, "payload")).dropna(subset="rules")
-    checks = with_parsed(ruled, "value", F.col("payload")).select(
-        "event_type", *keep, "value", F.inline("rules")
+    registry = registry.withColumn("steps", F.split("field_path", r"\."))
+    depth = registry.agg(F.max(F.size("steps"))).first()[0] or 1
+    rule = F.struct("field_path", "steps", "json_type", "is_required")
+    rules = registry.groupBy("event_type").agg(F.collect_list(rule).alias("rules"))
+    ruled = Dimension(rules, ["event_type"]).enrich(events.select("event_type", *keep, "payload"))
+    parsed = with_parsed(ruled.dropna(subset="rules"), "value", F.col("payload"))
+    checks = with_computed(parsed, "members", F.col("value").try_cast(_MEMBERS)).select(
+        "event_type", *keep, "members", F.inline("rules")
     )
-    found = F.nullif(json_type(F.try_variant_get("value", F.col("path"), "variant")), F.lit("null"))
+
     found_type = F.col("found_type")
-    violation = F.when(found_type.isNull() & F.col("is_required"), "missing").when(
-        found_type != F.col("json_type"), "wrong_type"
+    is_absent = F.coalesce(found_type == "null", F.lit(True))
+    violation = F.when(is_absent & F.col("is_required"), "missing").when(
+        ~is_absent & (found_type != F.col("json_type")), "wrong_type"
     )
+    checks = with_computed(checks, "found", _follow(F.col("members"), F.col("steps"), depth))
     return (
-        with_computed(checks, "found_type", found)
-        .select("event_type", *keep, "field_path", violation.alias("violation"), found_type)
+        with_computed(checks, "found_type", json_type(F.col("found")))
+        .withColumns({"violation": violation, "found_type": F.when(~is_absent, found_type)})
         .dropna(subset="violation")
+        .select("event_type", *keep, "field_path", "violation", "found_type")
     )
 
 
@@ -73,7 +83,7 @@ def incoming_violations(deliveries: DataFrame, registry: DataFrame) -> DataFrame
 
     Rejected messages and bodies that are no JSON are left to the ingest preview.
     """
-    messages = judge(deliveries).where(F.col("reject_reason").isNull() & ~F.col("wrapped"))
+    messages = canonicalize(deliveries).where(F.col("reject_reason").isNull() & ~F.col("wrapped"))
     return (
         violations(messages, registry, keep=["source", "ingested_at"])
         .groupBy("source", "event_type", "field_path", "violation", "found_type")
@@ -92,7 +102,7 @@ def _all_paths(objects: DataFrame) -> DataFrame:
     carried = [name for name in objects.columns if name not in ("field_path", "value")]
     while not levels or not objects.isEmpty():
         members = objects.select(
-            *carried, "field_path", F.explode(F.col("value").cast("map<string, variant>"))
+            *carried, "field_path", F.explode(F.col("value").cast(_MEMBERS))
         )
         level = checkpointed(
             members.select(
@@ -104,14 +114,14 @@ def _all_paths(objects: DataFrame) -> DataFrame:
         )
         levels.append(level)
         objects = level.where(F.col("json_type") == "object")
-    return stacked(levels)
-
-
-def _variant_path(dotted: Column) -> Column:
-    """'price.units' as $["price"]["units"], a form that takes any field name."""
+    return union_all(levels)
 
-    def step(name: Column) -> Column:
-        quote = F.when(name.contains('"'), "'").otherwise('"')
-        return F.concat(F.lit("["), quote, name, quote, F.lit("]"))
 
-    return F.concat_ws("", F.lit("$"), F.transform(F.split(dotted, r"\."), step))
+def _follow(members: Column, steps: Column, depth: int) -> Column:
+    """The value that up to `depth` field names lead to; null if one is missing or no object."""
+    value = F.try_element_at(members, steps[0])
+    found = F.when(F.size(steps) == 1, value)
+    for index in range(1, depth):
+        value = F.try_element_at(value.try_cast(_MEMBERS), F.get(steps, index))
+        found = found.when(F.size(steps) == index + 1, value)
+    return found

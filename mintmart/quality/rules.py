@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mintmart.models.graph import Models
 from mintmart.operators.lookup import Dimension
 from mintmart.quality.anomalies import volume_anomalies
-from mintmart.thresholds import HealthThresholds
+from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
 
 class Rule(Protocol):
@@ -78,7 +78,7 @@ class Relationship:
 class VolumeAnomaly:
     """Offenders are the days of a time column with an unusual number of rows."""
 
-    thresholds: HealthThresholds = HealthThresholds()
+    thresholds: HealthThresholds = DEFAULT_HEALTH
     name: str = "volume_anomaly"
 
     def offenders(self, rows: DataFrame, column: str, models: Models | None = None) -> DataFrame:

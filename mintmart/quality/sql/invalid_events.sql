@@ -1 +1 @@
-SELECT * EXCLUDE (business_key) FROM judged_events WHERE reason IS NOT NULL
+SELECT * EXCLUDE (business_key) FROM classified_events WHERE reason IS NOT NULL

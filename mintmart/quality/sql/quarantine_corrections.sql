@@ -1,5 +1,5 @@
 WITH winners AS (
-    SELECT * FROM judged_events
+    SELECT * FROM classified_events
     QUALIFY row_number() OVER (
         PARTITION BY event_type, event_id
         ORDER BY inserted_at DESC NULLS FIRST, payload DESC NULLS LAST

@@ -5,23 +5,18 @@ helpers here hand a whole table to a job in that manner. No row is added, change
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintmart.session import scratch_folder
-from mintmart.sources.notes import Folder
+from mintmart.sources.state import Folder
 from mintmart.sources.tables import read_table, stream_input
 from mintmart.sources.warehouse import Warehouse
 
 
-def utc(text: str) -> datetime:
-    """An ISO 8601 date or time without offset, as a UTC instant."""
-    return datetime.fromisoformat(text).replace(tzinfo=UTC)
-
-
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the cluster's shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

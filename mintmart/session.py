@@ -52,6 +52,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -81,7 +86,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialized(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpointed`, but as Parquet: for rows whose readers each want only a part."""
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.partitionBy(*partition_by).parquet(folder)
@@ -95,7 +100,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str | Struc
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def side_by_side(
+def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit independent Spark jobs together, so that one's last tasks don't idle the cluster."""

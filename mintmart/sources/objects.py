@@ -4,28 +4,28 @@ Bronze holds up to one file per event. Spark's file source keeps its whole listi
 leaves out empty files, and can't be told by a join which files to open. Here the listing is a
 DataFrame like any other, so a loader can subtract its history before it reads a byte.
 
-An object key is a file's path below the folder. On storage, characters that file systems or Spark
-treat specially are percent-escaped, as in Spark's partition folders. Names that start with '.' or
-'_' belong to work in progress and are not listed.
+Names that start with '.' or '_' belong to work in progress and are not listed.
 """
 
 import io
-import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import compute, fs
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mintmart.session import configure, literal_rows
-from mintmart.sources.notes import Folder
+from mintmart.sources.keys import escape_key, unescape_key
+from mintmart.sources.state import Folder
 
-_LISTING = "path string, object_key string, is_folder boolean, bytes bigint, landed_at timestamp"
-_LISTING_ARROW = pa.schema(
+Batches = Iterable[pa.RecordBatch]
+
+_LISTING = pa.schema(
     {
         "path": pa.string(),
         "object_key": pa.string(),
@@ -34,14 +34,11 @@ _LISTING_ARROW = pa.schema(
         "landed_at": pa.timestamp("us", "UTC"),
     }
 )
-_CONTENT_ARROW = pa.schema({"object_key": pa.string(), "content": pa.binary()})
+_PIECES = pa.schema({"object_key": pa.string(), "piece": pa.int32(), "content": pa.binary()})
 
 _FOLDERS_TO_SHARE_OUT = 256
 _ROWS_PER_BATCH = 10_000
-_PIECE_BYTES = 16 << 20
-
-_NEEDS_ESCAPE = re.compile(r"""^[._]|[\x00-\x1f\x7f"#%'*:?\\\[\]^{}]""")
-_EMPTY_SEGMENT = "%"
+_PIECE_BYTES = 1 << 20
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,29 +46,32 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
 
     One task opens the top levels until it has enough folders to share out among the others.
     """
-    uri = Folder(configure(spark), folder).uri
-    top = literal_rows(spark, [("", "", True, None, None)], _LISTING)
-    shares = top.mapInArrow(lambda rows: _walk(uri, rows, _FOLDERS_TO_SHARE_OUT), _LISTING)
-    found = _spread(shares, "path").mapInArrow(lambda rows: _walk(uri, rows, None), _LISTING)
-    return found.drop("is_folder")
+    uri, schema = Folder(configure(spark), folder).uri, from_arrow_schema(_LISTING)
+
+    def opened(entries: DataFrame, stop_at: int | None) -> DataFrame:
+        return entries.mapInArrow(lambda batches: _walk(uri, batches, stop_at), schema)
+
+    top = literal_rows(spark, [("", "", True, None, None)], schema)
+    shares = _spread(opened(top, _FOLDERS_TO_SHARE_OUT), "path")
+    return opened(shares, stop_at=None).drop("is_folder")
 
 
 def read_objects(listing: DataFrame, folder: str) -> DataFrame:
     """object_key and content of the listed files.
 
-    A large file of JSON lines comes as several rows, cut between lines, so that no task has to
-    hold it whole. A file that is one JSON array always comes as one row.
+    A large file of JSON lines comes as many rows, cut between lines and spread over the tasks, so
+    that none has to hold or parse it whole. A file that is one JSON array comes as one row.
     """
     uri = Folder(listing.sparkSession, folder).uri
-    contents = _spread(listing.select("path", "object_key"), "path").mapInArrow(
-        lambda rows: _fetch(uri, rows), "object_key string, content binary"
+    fetched = _spread(listing.select("path", "object_key"), "path").mapInArrow(
+        lambda batches: _fetch(uri, batches), from_arrow_schema(_PIECES)
     )
-    return contents.withColumn("content", F.col("content").cast("string"))
+    spread = _spread(fetched, "object_key", "piece")
+    return spread.select("object_key", F.col("content").cast("string"))
 
 
 def write_objects(files: DataFrame, folder: str) -> int:
     """Store each row's content as the file named by its object_key; return how many."""
-    uri = Folder(files.sparkSession, folder).uri
 
     def put(storage: fs.FileSystem, root: str, row: dict) -> None:
         target = f"{root}/{escape_key(row['object_key'])}"
@@ -83,7 +83,7 @@ def write_objects(files: DataFrame, folder: str) -> int:
         storage.move(draft, target)
 
     rows = files.select("object_key", F.col("content").cast("binary"))
-    return _for_each(_spread(rows, "object_key"), uri, put)
+    return _for_each(_spread(rows, "object_key"), folder, put)
 
 
 def move_objects(moves: DataFrame, folder: str, below: str) -> int:
@@ -91,7 +91,6 @@ def move_objects(moves: DataFrame, folder: str, below: str) -> int:
 
     A file that is no longer there was moved by an earlier attempt, so tasks can be repeated.
     """
-    uri = Folder(moves.sparkSession, folder).uri
 
     def move(storage: fs.FileSystem, root: str, row: dict) -> None:
         origin = f"{root}/{below}/{row['path']}"
@@ -103,26 +102,28 @@ def move_objects(moves: DataFrame, folder: str, below: str) -> int:
             if storage.get_file_info(origin).is_file or not storage.get_file_info(target).is_file:
                 raise
 
-    return _for_each(moves.select("path", "target_key"), uri, move)
-
+    return _for_each(moves.select("path", "target_key"), folder, move)
 
-def escape_key(key: str) -> str:
-    """The path on storage for an object key. It can neither be hidden nor leave the folder."""
-    segments = (
-        _NEEDS_ESCAPE.sub(lambda match: f"%{ord(match.group()):02X}", segment) or _EMPTY_SEGMENT
-        for segment in key.split("/")
-    )
-    return "/".join(segments)
 
+def pieces(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Join lines into pieces of about `size` bytes, at least one.
 
-def unescape_key(path: str) -> str:
-    """The object key of a path on storage."""
-    return "/".join("" if part == _EMPTY_SEGMENT else unquote(part) for part in path.split("/"))
+    A cut is only made before a line that opens an object, and never in content that opens with an
+    array, so each piece reads as JSON lines exactly when the whole does.
+    """
+    piece, opening = bytearray(), b""
+    for line in lines:
+        if len(piece) >= size and opening not in (b"", b"[") and line.startswith(b"{"):
+            yield bytes(piece)
+            piece.clear()
+        opening = opening or line.lstrip()[:1]
+        piece += line
+    yield bytes(piece)
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share rows out by count: they are short, but each stands for a request to storage."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows out over all cores: they are few or short, but each stands for much work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -132,74 +133,75 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
 
 
-def _for_each(rows: DataFrame, uri: str, action: Callable[[fs.FileSystem, str, dict], None]) -> int:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batched(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    held, held_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        held_bytes += len(row.get("content", b""))
+        if held_bytes >= _PIECE_BYTES or len(held) >= _ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _for_each(
+    rows: DataFrame, folder: str, action: Callable[[fs.FileSystem, str, dict], None]
+) -> int:
+    uri = Folder(rows.sparkSession, folder).uri
+
+    def run(batches: Batches) -> Batches:
         storage, root = _open(uri)
         done = 0
-        for done, row in enumerate(_rows(batches), start=1):
+        for row in _rows(batches):
             action(storage, root, row)
+            done += 1
         yield pa.record_batch({"done": [done]})
 
     return rows.mapInArrow(run, "done bigint").agg(F.sum("done")).first()[0] or 0
 
 
-def _walk(
-    uri: str, batches: Iterable[pa.RecordBatch], stop_at: int | None
-) -> Iterator[pa.RecordBatch]:
+def _walk(uri: str, batches: Batches, stop_at: int | None) -> Batches:
     """Replace folders by what they hold, breadth first, until `stop_at` folders are waiting."""
     storage, root = _open(uri)
     waiting = deque()
-    for batch in batches:
-        is_folder = batch.column("is_folder")
-        waiting.extend(batch.filter(is_folder).to_pylist())
-        yield batch.filter(compute.invert(is_folder))
-
-    found = []
-    while waiting and (stop_at is None or len(waiting) < stop_at):
-        parent = waiting.popleft()["path"]
-        selector = fs.FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True)
-        for info in storage.get_file_info(selector):
-            if info.base_name.startswith((".", "_")):
-                continue
+
+    def files_among(entries: Iterable[dict]) -> Iterator[dict]:
+        for entry in entries:
+            if entry["is_folder"]:
+                waiting.append(entry)
+            else:
+                yield entry
+
+    def found() -> Iterator[dict]:
+        yield from files_among(_rows(batches))
+        while waiting and (stop_at is None or len(waiting) < stop_at):
+            yield from files_among(_children(storage, root, waiting.popleft()["path"]))
+        yield from waiting
+
+    return _batched(found(), _LISTING)
+
+
+def _children(storage: fs.FileSystem, root: str, parent: str) -> Iterator[dict]:
+    selector = fs.FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True)
+    for info in storage.get_file_info(selector):
+        if not info.base_name.startswith((".", "_")):
             path = f"{parent}/{info.base_name}".lstrip("/")
             entry = (path, unescape_key(path), not info.is_file, info.size, info.mtime)
-            (found if info.is_file else waiting).append(dict(zip(_LISTING_ARROW.names, entry)))
-            if len(found) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(found, _LISTING_ARROW)
-                found = []
-    yield pa.RecordBatch.from_pylist([*found, *waiting], _LISTING_ARROW)
+            yield dict(zip(_LISTING.names, entry))
 
 
-def _fetch(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(uri: str, batches: Batches) -> Batches:
     storage, root = _open(uri)
-    held, held_bytes = [], 0
-    for row in _rows(batches):
-        with storage.open_input_stream(f"{root}/{row['path']}", compression=None) as stream:
-            for piece in pieces(io.BufferedReader(stream), _PIECE_BYTES):
-                held.append({"object_key": row["object_key"], "content": piece})
-                held_bytes += len(piece)
-                if held_bytes >= _PIECE_BYTES or len(held) >= _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(held, _CONTENT_ARROW)
-                    held, held_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(held, _CONTENT_ARROW)
-
 
-def pieces(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
-    """Join lines into pieces of about `size` bytes, at least one.
+    def fetched() -> Iterator[dict]:
+        for row in _rows(batches):
+            with storage.open_input_stream(f"{root}/{row['path']}", compression=None) as stream:
+                for number, piece in enumerate(pieces(io.BufferedReader(stream), _PIECE_BYTES)):
+                    yield {"object_key": row["object_key"], "piece": number, "content": piece}
 
-    A cut is only made before a line that opens an object, and never in content that opens with an
-    array, so each piece reads as JSON lines exactly when the whole does.
-    """
-    piece, opening = bytearray(), b""
-    for line in lines:
-        if len(piece) >= size and opening not in (b"", b"[") and line.startswith(b"{"):
-            yield bytes(piece)
-            piece.clear()
-        opening = opening or line.lstrip()[:1]
-        piece += line
-    yield bytes(piece)
+    return _batched(fetched(), _PIECES)

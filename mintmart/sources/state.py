@@ -1,30 +1,32 @@
-"""Small control files on any file system that Spark can write to."""
+"""Small control files, such as watermarks, on any file system that Spark can write to."""
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job wrote a note since this one read the last."""
+    """Another job saved a state since this one read it."""
 
 
 class Folder:
     """A folder on the cluster's file system, reached with Spark's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(location).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
         return self._files.exists(self._child(name))
 
     def read(self, name: str) -> str:
+        """The text of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -52,29 +54,31 @@ class Folder:
         return self._path_class(f"{self.uri}/{name}")
 
 
-class Notes:
-    """A value that outlives the job: numbered JSON files, of which the last one counts."""
+class SavedState:
+    """A JSON value that outlives the job: numbered files, of which the last one counts.
+
+    No file is ever overwritten, so a stop at any moment leaves either the old value or the new.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, Any]:
-        """The last note's number and value; (0, None) before the first."""
-        present, absent = 0, 1
-        while self._folder.has(self._name(absent)):
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._folder.has(self._name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present, json.loads(self._folder.read(self._name(present))) if present else None
+        """The last file's number and value; (0, None) before the first."""
+        # A search takes a few requests, where listing a stream's folder could take thousands.
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_free)
+        return number, json.loads(self._folder.read(_file_name(number))) if number else None
 
     def write(self, after: int, value: Any) -> None:
-        """Add the note that follows number `after`; fail if someone else already has."""
-        self._folder.create(self._name(after + 1), json.dumps(value))
+        """Save the value that follows number `after`; fail if someone else already has."""
+        self._folder.create(_file_name(after + 1), json.dumps(value))
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.has(_file_name(number))
+
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:08d}.json"
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"

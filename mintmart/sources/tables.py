@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from mintmart.session import configure
 
@@ -47,9 +48,11 @@ def stream_input(
     spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below `inbox`, as a stream of the table `name`."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(inbox)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files that arrive at any depth of a folder, however late."""
     # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    reader = configure(spark).readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

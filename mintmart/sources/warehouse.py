@@ -1,12 +1,12 @@
 """Named Parquet tables in one folder, which a job changes together or not at all.
 
 Plain Parquet has no MERGE, and Spark's overwrite deletes a table before it writes the new one. So
-a job writes into new folders only, and then adds one note that says which folders make up each
+a job writes into new folders only, and then saves a manifest that says which folders make up each
 table. Until then readers see the old tables, and a stopped job leaves no trace in them.
 
     <root>/<table>/_version=<n>/_change=add/      rows
     <root>/<table>/_version=<n>/_change=remove/   rows whose keys are void in earlier versions
-    <root>/_notes/<n>.json                        the current folders of every table
+    <root>/_manifest/<n>.json                     the current folders of every table
 
 A warehouse takes one writer at a time. Nothing is ever deleted.
 """
@@ -20,17 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mintmart.operators.compare import union_all
 from mintmart.session import configure, literal_rows
-from mintmart.sources.notes import Folder, Notes
+from mintmart.sources.state import Folder, SavedState
 
 CHANGE, ADD, REMOVE = "_change", "add", "remove"
-_VERSION, _FILE = "_version", "_file"
+_VERSION = "_version"
+
+
+class NoSuchTable(LookupError):
+    """The warehouse has no table of that name."""
 
 
 @dataclass
 class _Table:
+    """A table's entry in the manifest."""
+
     schema: dict
     partition_by: list[str]
+    sort_by: list[str]
     keys: list[str] = field(default_factory=list)
     versions: dict[str, list[str]] = field(default_factory=lambda: {ADD: [], REMOVE: []})
     taken_up_to: dict[str, str] = field(default_factory=dict)
@@ -43,10 +51,10 @@ class _Table:
 class Snapshot:
     """The tables of a warehouse at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str, note: dict | None) -> None:
+    def __init__(self, spark: SparkSession, root: str, manifest: dict | None) -> None:
         self.spark = spark
         self._root = root
-        self._tables = {name: _Table(**table) for name, table in (note or {}).items()}
+        self._tables = {name: _Table(**table) for name, table in (manifest or {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -56,80 +64,85 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        return self._current(name).drop(_VERSION, _FILE)
-
-    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` in all of its columns.
-
-        A first pass reads only those columns and finds the files that matter, so the wide columns
-        of all other files are never read. Both tables should have one row per key.
-        """
-        key = F.struct(*wanted.columns).alias("_key")
-        matches = self._current(name).select("*", key).join(wanted.select(key), "_key", "left_semi")
-        files = [row[0] for row in matches.select(_FILE).distinct().collect()]
-        return matches.where(F.col(_FILE).isin(files)).drop("_key", _VERSION, _FILE)
-
-    def _current(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"no table {name} in {self._root}")
+            raise NoSuchTable(f"no table {name} in {self._root}")
         table = self._tables[name]
         rows = self._scan(name, ADD, table.versions[ADD])
-        if not table.versions[REMOVE]:
-            return rows
-        voided = self._scan(name, REMOVE, table.versions[REMOVE]).select(
-            F.struct(*table.keys).alias("_void_key"), F.col(_VERSION).alias("_void_before")
-        )
-        same_key = F.struct(*table.keys) == F.col("_void_key")
-        return rows.join(voided, same_key & (F.col(_VERSION) < F.col("_void_before")), "left_anti")
+        if table.versions[REMOVE]:
+            key = F.struct(*table.keys)
+            voided = self._scan(name, REMOVE, table.versions[REMOVE]).select(
+                key.alias("_void_key"), F.col(_VERSION).alias("_void_before")
+            )
+            is_void = (key == F.col("_void_key")) & (F.col(_VERSION) < F.col("_void_before"))
+            rows = rows.join(voided, is_void, "left_anti")
+        return rows.drop(_VERSION)
+
+    def folders(self) -> list[str]:
+        """The version folders in use. A clean-up may expire the others once nobody reads them."""
+        return [
+            self._folder(name, version)
+            for name, table in self._tables.items()
+            for version in sorted({*table.versions[ADD], *table.versions[REMOVE]})
+        ]
 
     def _scan(self, name: str, change: str, versions: Sequence[str]) -> DataFrame:
         schema = self._tables[name].struct.add(_VERSION, "string")
         if not versions:
-            return literal_rows(self.spark, [], schema.add(_FILE, "string"))
-        base = f"{self._root}/{name}"
-        folders = [f"{base}/{_VERSION}={version}/{CHANGE}={change}" for version in versions]
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
-        return rows.select(*schema.names, F.col("_metadata.file_path").alias(_FILE))
+            return literal_rows(self.spark, [], schema)
+        folders = [f"{self._folder(name, version)}/{CHANGE}={change}" for version in versions]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._root}/{name}")
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _folder(self, name: str, version: str) -> str:
+        return f"{self._root}/{name}/{_VERSION}={version}"
 
 
 class Update(Snapshot):
-    """Changes under way. Reads through it see them already; nobody else does."""
+    """Changes under way, at most one write per table. Only reads through it see them."""
 
-    def __init__(self, spark: SparkSession, root: str, note: dict | None, number: int) -> None:
-        super().__init__(spark, root, note)
+    def __init__(self, spark: SparkSession, root: str, manifest: dict | None, number: int) -> None:
+        super().__init__(spark, root, manifest)
         self._version = f"{number:08d}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Make `rows` the whole table; return them as stored."""
-        keys = self._tables[name].keys if name in self else []
-        self._tables[name] = _Table(rows.schema.jsonValue(), list(partition_by), keys)
-        return self.append(name, rows)
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add `rows` to the table, creating it if need be; return them as stored."""
-        table = self._declare(name, rows, partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder(name)}/{CHANGE}={ADD}")
-        table.versions[ADD].append(self._version)
-        return self._scan(name, ADD, [self._version]).drop(_VERSION, _FILE)
-
-    def apply(
-        self, name: str, changes: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> DataFrame | None:
+        self._tables.pop(name, None)
+        return self.append(name, rows, partition_by, sort_by)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add `rows` to the table; return them as stored. The first write sets the layout."""
+        table = self._declare(name, rows, partition_by, sort_by)
+        _write(rows, f"{self._folder(name, self._version)}/{CHANGE}={ADD}", table)
+        return self._register(name, ADD)
+
+    def apply(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         """Void the stored rows with the keys of the `REMOVE` rows, and add the `ADD` rows.
 
         Column `CHANGE` tells them apart. Only the changes are written, however large the table is.
-        Returns both kinds as stored, or None if there were none.
+        Returns them as stored, or None if there were none.
         """
-        table = self._declare(name, changes.drop(CHANGE), partition_by)
+        table = self._declare(name, changes.drop(CHANGE))
         table.keys = list(keys)
-        changes.write.partitionBy(CHANGE, *table.partition_by).parquet(self._folder(name))
-        folder, stored = Folder(self.spark, self._folder(name)), None
-        for change in (ADD, REMOVE):
-            if folder.has(f"{CHANGE}={change}"):
-                table.versions[change].append(self._version)
-                rows = self._scan(name, change, [self._version]).drop(_VERSION, _FILE)
-                stored = rows if stored is None else stored.unionByName(rows)
-        return stored
+        folder = Folder(self.spark, self._folder(name, self._version))
+        _write(changes, folder.uri, table, CHANGE)
+        stored = [
+            self._register(name, change).withColumn(CHANGE, F.lit(change))
+            for change in (ADD, REMOVE)
+            if folder.has(f"{CHANGE}={change}")
+        ]
+        return union_all(stored) if stored else None
 
     def take_new(self, name: str, reader: str) -> DataFrame:
         """The rows appended since `reader` last took any, in an update that was published.
@@ -137,32 +150,44 @@ class Update(Snapshot):
         After the table is replaced or compacted, all of its rows are new again.
         """
         table = self._tables[name]
-        new = [version for version in table.versions[ADD] if version > table.taken_up_to.get(reader, "")]
+        taken = table.taken_up_to.get(reader, "")
+        new = [version for version in table.versions[ADD] if version > taken]
         if new:
             table.taken_up_to[reader] = new[-1]
-        return self._scan(name, ADD, new).drop(_VERSION, _FILE)
+        return self._scan(name, ADD, new).drop(_VERSION)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one version, so that reads no longer apply its removals."""
-        partition_by = self._tables[name].partition_by
-        self.replace(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+        """Rewrite a table as one version, so that reads open fewer files and join no removals."""
+        rows, table = self.read(name), self._tables[name]
+        # The hash lets rows that agree in all layout columns span several tasks.
+        order = [*table.partition_by, *table.sort_by, F.xxhash64(*rows.columns)]
+        self.replace(name, rows.repartitionByRange(*order), table.partition_by, table.sort_by)
 
     def drop(self, name: str) -> None:
         """Stop publishing a table. Its files stay."""
         del self._tables[name]
 
-    def note(self) -> dict:
+    def manifest(self) -> dict:
+        """What publishing this update would save."""
         return {name: asdict(table) for name, table in self._tables.items()}
 
-    def _declare(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
-        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(partition_by)))
+    def _declare(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> _Table:
+        new = _Table(rows.schema.jsonValue(), list(partition_by), list(sort_by))
+        table = self._tables.setdefault(name, new)
         stored = {column.name: column.dataType.simpleString() for column in table.struct}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
         return table
 
-    def _folder(self, name: str) -> str:
-        return f"{self._root}/{name}/{_VERSION}={self._version}"
+    def _register(self, name: str, change: str) -> DataFrame:
+        self._tables[name].versions[change].append(self._version)
+        return self._scan(name, change, [self._version]).drop(_VERSION)
 
 
 class Warehouse:
@@ -171,11 +196,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = Folder(spark, root).uri
-        self._notes = Notes(spark, f"{self.root}/_notes")
+        self._manifest = SavedState(spark, f"{self.root}/_manifest")
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now, unaffected by later updates."""
-        return Snapshot(self.spark, self.root, self._notes.latest()[1])
+        return Snapshot(self.spark, self.root, self._manifest.latest()[1])
 
     def read(self, name: str) -> DataFrame:
         """One table as it is now."""
@@ -183,15 +208,27 @@ class Warehouse:
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Collect writes, at most one per table, and publish them when the block ends normally."""
-        number, note = self._notes.latest()
-        update = Update(self.spark, self.root, note, number + 1)
-        before = update.note()
+        """Collect writes, and publish them when the block ends normally."""
+        number, manifest = self._manifest.latest()
+        update = Update(self.spark, self.root, manifest, number + 1)
+        before = update.manifest()
         yield update
-        if update.note() != before:
-            self._notes.write(number, update.note())
+        if update.manifest() != before:
+            self._manifest.write(number, update.manifest())
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole table; return them as stored."""
         with self.update() as update:
             return update.replace(name, rows)
+
+
+def as_replacements(rows: DataFrame) -> DataFrame:
+    """Changes for `Update.apply` by which each row takes the place of those with its key."""
+    return rows.withColumn(CHANGE, F.explode(F.lit([ADD, REMOVE])))
+
+
+def _write(rows: DataFrame, folder: str, table: _Table, *outer_partitions: str) -> None:
+    partitions = [*outer_partitions, *table.partition_by]
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
+    rows.write.partitionBy(*partitions).parquet(folder)

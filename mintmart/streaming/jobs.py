@@ -11,7 +11,6 @@ stops, which suits a scheduler.
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintmart.incremental.tables import merge_events
@@ -19,8 +18,8 @@ from mintmart.ingest.landing import DEFAULT_PREFIX
 from mintmart.ingest.live import ingest
 from mintmart.ingest.load import load_files
 from mintmart.monitoring import alarms
-from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
-from mintmart.thresholds import AlarmThresholds
+from mintmart.sources.warehouse import Warehouse, as_replacements
+from mintmart.thresholds import DEFAULT_ALARMS, AlarmThresholds
 
 COUNT_ALARMS = "count_alarm_states"
 DURATION_ALARMS = "duration_alarm_states"
@@ -48,7 +47,7 @@ def ingest_stream(
 def load_stream(
     files: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load files, announced as rows of object_key and content, into the raw table as they land."""
+    """Load a stream of files, as rows of object_key and content, into the raw table."""
     return _start(files, lambda batch, _: load_files(batch, warehouse), checkpoint, every)
 
 
@@ -72,7 +71,7 @@ def count_alarm_stream(
     metrics: DataFrame,
     warehouse: Warehouse,
     checkpoint: str,
-    limits: AlarmThresholds = AlarmThresholds(),
+    limits: AlarmThresholds = DEFAULT_ALARMS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the error and throttle alarms' state per period in table `COUNT_ALARMS`."""
@@ -84,7 +83,7 @@ def duration_alarm_stream(
     metrics: DataFrame,
     warehouse: Warehouse,
     checkpoint: str,
-    limits: AlarmThresholds = AlarmThresholds(),
+    limits: AlarmThresholds = DEFAULT_ALARMS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the duration alarm's state per period in table `DURATION_ALARMS`."""
@@ -99,7 +98,7 @@ def _upsert_into(
 
     def upsert(batch: DataFrame, _: int) -> None:
         with warehouse.update() as update:
-            update.apply(table, batch.withColumn(CHANGE, F.explode(F.lit([ADD, REMOVE]))), keys)
+            update.apply(table, as_replacements(batch), keys)
 
     return upsert
 

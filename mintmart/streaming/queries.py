@@ -1,16 +1,20 @@
 """The streaming jobs, each fed from a folder of input tables, with a stop and restart midway."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mintmart.functions.json_values import with_fields
 from mintmart.incremental import tables
-from mintmart.incremental.maintained import Maintained
+from mintmart.incremental.maintained import DAY, Maintained
 from mintmart.ingest.load import LOAD_HISTORY
 from mintmart.ingest.records import landed_records
 from mintmart.models.graph import RAW
 from mintmart.rehearsal import new_warehouse, stream_with_restart
 from mintmart.session import scratch_folder
+from mintmart.sources.warehouse import Warehouse
 from mintmart.streaming import jobs
 
 
@@ -28,14 +32,13 @@ def stream_ingest_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_bronze_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed files into a raw table; its load history."""
-    warehouse = new_warehouse(spark)
-    stream_with_restart(spark, folder, "bronze_files", jobs.load_stream, warehouse=warehouse)
+    warehouse = _streamed(spark, folder, "bronze_files", jobs.load_stream)
     return warehouse.read(LOAD_HISTORY).drop("loaded_at")
 
 
 def stream_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The latest copy of each event, whatever the order of arrival."""
-    return _merged(spark, folder, tables.EVENTS)
+    return _merged(spark, folder, tables.EVENTS).drop(DAY)
 
 
 def stream_revenue_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,19 +58,23 @@ def stream_orders_with_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_alarm_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The state of the error and throttle alarms in every period."""
-    warehouse = new_warehouse(spark)
-    stream_with_restart(spark, folder, "consumer_metrics", jobs.count_alarm_stream, warehouse=warehouse)
+    warehouse = _streamed(spark, folder, "consumer_metrics", jobs.count_alarm_stream)
     return warehouse.read(jobs.COUNT_ALARMS)
 
 
 def stream_alarm_duration_p95(spark: SparkSession, folder: str) -> DataFrame:
     """The state of the duration alarm in every period."""
-    warehouse = new_warehouse(spark)
-    stream_with_restart(spark, folder, "consumer_metrics", jobs.duration_alarm_stream, warehouse=warehouse)
+    warehouse = _streamed(spark, folder, "consumer_metrics", jobs.duration_alarm_stream)
     return warehouse.read(jobs.DURATION_ALARMS)
 
 
 def _merged(spark: SparkSession, folder: str, table: Maintained) -> DataFrame:
+    return _streamed(spark, folder, RAW, jobs.merge_stream, tables=[table.name]).read(table.name)
+
+
+def _streamed(
+    spark: SparkSession, folder: str, table: str, job: Callable[..., StreamingQuery], **arguments
+) -> Warehouse:
     warehouse = new_warehouse(spark)
-    stream_with_restart(spark, folder, RAW, jobs.merge_stream, warehouse=warehouse, tables=[table.name])
-    return warehouse.read(table.name)
+    stream_with_restart(spark, folder, table, job, warehouse=warehouse, **arguments)
+    return warehouse

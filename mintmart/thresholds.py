@@ -7,8 +7,8 @@ from dataclasses import dataclass
 class HealthThresholds:
     """When the raw table counts as stale, and when a day's figure counts as unusual."""
 
-    warn_after_hours: float = 24
-    error_after_hours: float = 48
+    warn_after_hours: float = 24.0
+    error_after_hours: float = 48.0
     max_deviation: float = 0.5
     lookback_days: int = 7
 
@@ -23,7 +23,11 @@ class HealthThresholds:
 class AlarmThresholds:
     """What an ingest consumer may show in one period without raising an alarm."""
 
-    errors: float = 0
-    throttles: float = 0
-    duration_p95_ms: float = 25_000
+    errors: float = 0.0
+    throttles: float = 0.0
+    duration_p95_ms: float = 25_000.0
     period_seconds: int = 300
+
+
+DEFAULT_HEALTH = HealthThresholds()
+DEFAULT_ALARMS = AlarmThresholds()

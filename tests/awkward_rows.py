@@ -58,13 +58,20 @@ _RAW_EVENTS = [
     order("for-gone", "2024-03-03T00:00:00", sku="sku-gone"),
     # Copies that are the same JSON value, and copies that only look it.
     event("same", "Note", "2024-03-04T00:00:00", '{"a": 100, "b": {"c": "é", "d": [1.50]}}'),
-    event("same", "Note", "2024-03-05T00:00:00", '{"b":{"d":[15e-1],"c":"\\u00e9"},"a":1e2,"source":1}'),
+    event(
+        "same",
+        "Note",
+        "2024-03-05T00:00:00",
+        '{"b":{"d":[15e-1],"c":"\\u00e9"},"a":1e2,"source":1}',
+    ),
     event("differs", "Note", "2024-03-04T00:00:00", '{"a": 1, "b": {"source": 1}}'),
     event("differs", "Note", "2024-03-04T00:00:00", '{"a": "1", "b": {"source": 1}}'),
     event("differs", None, "2024-03-04T00:00:00", '{"a": 1, "b": {"source": 2}}'),
     event("differs", "Note", "2024-03-04T00:00:00", None),
     event("differs", "Note", "2024-03-04T00:00:00", "null"),
-    event("deep", "Note", None, '{"a.b": 1, "a": {"b": 2, "": {"c": {"d": null}}}, "e": [{"f": 1}]}'),
+    event(
+        "deep", "Note", None, '{"a.b": 1, "a": {"b": 2, "": {"c": {"d": null}}}, "e": [{"f": 1}]}'
+    ),
 ]
 
 _MESSAGES = [
@@ -108,9 +115,17 @@ _TWICE = '{"event_id": "first", "EVENT_ID": "last", "Source": "a", "source": nul
 _BRONZE_FILES = [
     (f"{_FOLDER}/blank.json", at("2024-07-01T10:00:00"), " \r\n\n"),
     (f"{_FOLDER}/no-elements.json", at("2024-07-01T10:00:00"), " [ ] "),
-    (f"{_FOLDER}/mixed.json", at("2024-07-02T00:00:00"), f'\n[{_TWICE},\n 7, null, "{{}}", [{{}}]]'),
+    (
+        f"{_FOLDER}/mixed.json",
+        at("2024-07-02T00:00:00"),
+        f'\n[{_TWICE},\n 7, null, "{{}}", [{{}}]]',
+    ),
     (f"{_FOLDER}/two-arrays.json", at("2024-07-01T10:00:00"), f"[{_record()}]\n[{_record()}]"),
-    (f"{_FOLDER}/_hidden.json", at("2024-07-01T10:00:00"), f"{_TWICE}\r\n[1]\nnull\n{{}} {{}}\n{{}}"),
+    (
+        f"{_FOLDER}/_hidden.json",
+        at("2024-07-01T10:00:00"),
+        f"{_TWICE}\r\n[1]\nnull\n{{}} {{}}\n{{}}",
+    ),
     (f"{_FOLDER}/times.json", at("2024-07-01T10:00:00"), _record(inserted_at=20240701)),
     (f"{_FOLDER}/far.json", at("2024-07-01T10:00:00"), _record(ingested_at="2024-07-01T09:30+02")),
     (f"{_FOLDER}/nested/too-deep.json", at("2024-06-03T00:00:00"), _record(source=None)),
@@ -134,6 +149,8 @@ AWKWARD_ROWS = {
         (-4, "archived-twice", "OrderCreated", '{"copy": 1}', at("2024-01-15T00:00:00")),
         (-5, "archived-twice", "OrderCreated", '{"copy": 2}', at("2024-01-15T00:00:00")),
         (-6, "archived-undated", "OrderCreated", "", None),
+        (-7, "same", "Note", '{"b": {"c": "é", "d": [1.5]}, "a": 100.0}', at("2024-03-04")),
+        (-8, "differs", "Note", '{"a": 2}', at("2024-03-04")),
     ],
     "consumer_metrics": [
         ("edge", "Errors", at("2024-07-01T10:04:59.999999"), 1.0),

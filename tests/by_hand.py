@@ -75,7 +75,15 @@ def messages(deliveries):
 
 def canonical_events(deliveries):
     """The canonical record of every message, without the event_id, which may be random."""
-    fields = ("carried_id", "source", "event_type", "payload", "wrapped", "inserted_at", "ingested_at")
+    fields = (
+        "carried_id",
+        "source",
+        "event_type",
+        "payload",
+        "wrapped",
+        "inserted_at",
+        "ingested_at",
+    )
     for delivery, position, body, headers in messages(deliveries):
         place = {"delivery_id": delivery["delivery_id"], "position": position}
         try:
@@ -89,7 +97,9 @@ def canonical_events(deliveries):
             yield place | dict.fromkeys(fields) | {"reject_reason": "not_object"}
         else:
             inside = value if isinstance(value, dict) else {}
-            sent = {name: as_text(headers.get(name) or inside.get(name) or None) for name in HEADERS}
+            sent = {
+                name: as_text(headers.get(name) or inside.get(name) or None) for name in HEADERS
+            }
             received = delivery["received_at"]
             values = (
                 sent["event_id"] or as_text(inside.get("id") or None),
@@ -120,7 +130,8 @@ def records(content: str) -> list[dict | None]:
     found = []
     for value in values:
         record = {key.lower(): v for key, v in value.items()} if isinstance(value, dict) else None
-        unreadable = record and record.get("inserted_at") is not None and not instant(record["inserted_at"])
+        time = (record or {}).get("inserted_at")
+        unreadable = time is not None and not instant(time)
         found.append(None if unreadable else record)
     return found
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from mintmart.operators.ordered import HOT_KEY_SETTING
 from mintmart.session import build_session
 from mintmart.sources.tables import SCHEMAS
 from mintmart.sources.warehouse import Warehouse
@@ -79,12 +80,15 @@ def settings(spark):
 
     def change(values: dict) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -94,5 +98,6 @@ def as_if_large(settings):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            HOT_KEY_SETTING: "0",
         }
     )

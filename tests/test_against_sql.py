@@ -75,6 +75,7 @@ STATEMENTS = {
     analytics.demand_by_player: "demand_by_player",
     analytics.demand_by_team: "demand_by_team",
     analytics.daily_revenue_by_status: "daily_revenue_by_status",
+    analytics.monthly_net_revenue: "monthly_net_revenue",
     analytics.customer_purchasing: "customer_purchasing",
     analytics.customer_cohort_retention: "customer_cohort_retention",
     analytics.defect_summary_by_sku: "defect_summary_by_sku",
@@ -88,6 +89,8 @@ STATEMENTS = {
 # These take another path once a dimension is too large to broadcast or a key spans many slices.
 SIZE_DEPENDENT = [
     analytics.demand_by_player,
+    incremental.merge_daily_sku_revenue,
+    models.dim_card_history,
     models.orders_with_card_as_of,
     monitoring.alarm_duration_p95,
     quality.facts_without_card,
@@ -110,7 +113,9 @@ def test_query_matches_sql(spark, folder, duck, query):
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
-def test_query_matches_sql_on_the_large_path(spark, folder, duck, as_if_large, query):
+def test_query_matches_sql_on_the_large_path(spark, folder, duck, as_if_large, monkeypatch, query):
+    # Among this many tasks, any key of the sample has more than a fair share.
+    monkeypatch.setattr("mintmart.operators.ordered.shuffle_partitions", lambda _: 10**6)
     compare(spark, folder, duck, query)
 
 

@@ -38,7 +38,8 @@ def limits_by_hand(parallel, rates: list[float]) -> dict:
 def orders_with_sport(duck):
     return dicts(
         duck(
-            "SELECT *, date_trunc('week', order_ts)::DATE AS week, date_trunc('month', order_ts)::DATE AS month "
+            "SELECT *, date_trunc('week', order_ts)::DATE AS week, "
+            "date_trunc('month', order_ts)::DATE AS month "
             f"FROM ({plain_sql('fct_orders')}) LEFT JOIN ({plain_sql('dim_card')}) USING (sku) "
             "WHERE order_ts IS NOT NULL"
         )
@@ -47,7 +48,8 @@ def orders_with_sport(duck):
 
 def test_control_limits_on_the_sample(spark, folder, duck):
     groups = defaultdict(list)
-    batches = f"({plain_sql('fct_batch_performance')}) LEFT JOIN ({plain_sql('dim_card')}) USING (sku)"
+    facts, cards = plain_sql("fct_batch_performance"), plain_sql("dim_card")
+    batches = f"({facts}) LEFT JOIN ({cards}) USING (sku)"
     for row in dicts(duck(f"SELECT * FROM {batches} WHERE defect_rate_estimate BETWEEN 0 AND 1")):
         groups[row["parallel"]].append(row["defect_rate_estimate"])
     expected = [limits_by_hand(*group) for group in groups.items()]
@@ -67,7 +69,9 @@ def test_control_limits_on_their_edges(spark):
     rows = [(name, rate) for name, rates in groups.items() for rate in rates] + [("equal", 1.5)]
     batches = literal_rows(spark, rows, "sku string, defect_rate_estimate double")
     cards = literal_rows(spark, [(name, name) for name in groups], "sku string, parallel string")
-    assert_same_rows(control_limits(batches, cards), [limits_by_hand(*group) for group in groups.items()])
+    assert_same_rows(
+        control_limits(batches, cards), [limits_by_hand(*group) for group in groups.items()]
+    )
 
 
 def test_estimated_buyers_are_within_five_percent(spark, folder, orders_with_sport):
@@ -79,7 +83,11 @@ def test_estimated_buyers_are_within_five_percent(spark, folder, orders_with_spo
     assert len(found) == len(weeks)
     for row in found:
         own = weeks[row["sport"], row["week_start"]]
-        earlier = (ids for (sport, week), ids in weeks.items() if sport == row["sport"] and week <= row["week_start"])
+        earlier = (
+            ids
+            for (sport, week), ids in weeks.items()
+            if sport == row["sport"] and week <= row["week_start"]
+        )
         assert row["orders"] == len(own)
         assert row["buyers"] == pytest.approx(len(set(own)), rel=0.05, abs=2)
         assert row["buyers_to_date"] == pytest.approx(len(set().union(*earlier)), rel=0.05, abs=2)

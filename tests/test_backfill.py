@@ -28,7 +28,9 @@ def landed_ids(folder) -> list[str]:
 
 def test_bronze_holds_the_journal_from_the_watermark_on(spark, folder, table):
     extracted = [
-        row for row in table("event_journal") if row["inserted_at"] and row["inserted_at"] >= at("2024-01-08")
+        row
+        for row in table("event_journal")
+        if row["inserted_at"] and row["inserted_at"] >= at("2024-01-08")
     ]
 
     def payload(text):

@@ -1,46 +1,116 @@
-"""The commands, in the order in which a team would run them."""
+"""The commands, in the order in which a team would run them. The secret is made up for the test."""
 
 import pytest
 
-from mintmart.cli import main, ready_made_queries
-from tests.support import at, card, frame, message, order
+from mintmart.cli import main
+from mintmart.cli.reports import REPORTS, ready_made_queries
+from mintmart.sources.warehouse import Warehouse
+from mintmart.streaming import jobs
+from tests.support import at, batch, card, column, frame, message, order
+
+TIME = "2024-01-01T00:00:00"
 
 
 @pytest.fixture
 def run(spark, capsys):
-    def call(*arguments, status=0) -> str:
-        assert main([str(argument) for argument in arguments]) == status
-        return capsys.readouterr().out
+    """Runs a command with keyword arguments as its options, and returns what it printed."""
+
+    def call(command: str, *flags: str, status: int = 0, **options) -> str:
+        given = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        assert main([command, *flags, *given]) == status
+        return "".join(capsys.readouterr())
 
     return call
 
 
-def test_from_the_sources_to_an_answer(spark, run, tmp_path):
-    deliveries, journal, bronze, warehouse = (
-        tmp_path / name for name in ("deliveries", "journal", "bronze", "warehouse")
+@pytest.fixture
+def stored(spark, tmp_path):
+    """Writes rows as the input table `name`, and returns its path."""
+
+    def write(name: str, rows) -> str:
+        frame(spark, name, rows).coalesce(1).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    return write
+
+
+@pytest.fixture
+def deliveries(stored):
+    sent = [message(body=order("o", TIME)[3], event_type="OrderCreated", source="50% é+")]
+    return stored("broker_batches", [(1, at(TIME), sent, None)])
+
+
+def test_from_the_sources_to_an_answer(spark, run, stored, deliveries, tmp_path):
+    bronze, warehouse, answer = (tmp_path / name for name in ("bronze", "warehouse", "answer"))
+    journal = stored("event_journal", [(1, "c", *card("c", TIME)[2:])])
+
+    assert "dry_run=True" in run("ingest", deliveries=deliveries, bronze=bronze)
+    for _ in range(2):
+        run("ingest", "--write", deliveries=deliveries, bronze=bronze, run="retried")
+    run("backfill", journal=journal, bronze=bronze, watermark=tmp_path / "watermark")
+    assert "rows_loaded=2" in run("load", bronze=bronze, warehouse=warehouse)
+    assert "0 added" in run("fill-gaps", journal=journal, warehouse=warehouse)
+    assert "skipped" in run("transform", warehouse=warehouse, status=1)
+    run("compact-table", warehouse=warehouse, table="raw_events")
+    assert run("folders", warehouse=warehouse).count("/raw_events/") == 1
+    run("merge", warehouse=warehouse, tables="live_dim_card")
+
+    statement = "SELECT team_name, unit_price FROM gold_fct_orders JOIN live_dim_card USING (sku)"
+    run("sql", warehouse=warehouse, statement=statement, output=answer)
+    assert spark.read.parquet(str(answer)).collect() == [("Team One", 19.99)]
+    assert "hot" in run("plan-retention", bronze=bronze, warehouse=warehouse)
+
+
+def test_later_jobs_read_the_stored_marts(run, stored, tmp_path):
+    raw = stored("raw_events", [order("o", TIME), card("c", TIME), batch("b", None)])
+    marts = {"warehouse": tmp_path / "warehouse", "raw": raw}
+    run("replay", **marts)
+    assert "Player One" in run("report", name="demand_by_player", **marts)
+    assert "no_inserted_at" in run("quarantine", **marts)
+    assert "2024-01-29" in run("forecast", cutoff="2024-01-08", **marts)
+    (tmp_path / "secret").write_text("made-up\n")
+    audit = run("serve-roles", target=tmp_path / "roles", secret_file=tmp_path / "secret", **marts)
+    assert "marketing_fct_orders" in audit
+
+
+def test_the_stream_and_the_batch_loader_share_one_history(spark, run, deliveries, tmp_path):
+    places = {"bronze": tmp_path / "the bronze", "warehouse": tmp_path / "warehouse"}
+    run("stream-ingest", inbox=deliveries, bronze=places["bronze"], checkpoint=tmp_path / "first")
+    run("stream-load", checkpoint=tmp_path / "second", **places)
+    assert "rows_loaded=0" in run("load", **places)
+    raw = Warehouse(spark, str(places["warehouse"])).read("raw_events")
+    assert column(raw, "source") == ["50% é+"]
+
+
+def test_alarm_limits_are_options(run, stored, warehouse, tmp_path):
+    inbox = stored("consumer_metrics", [("consumer", "Errors", at(TIME), 2.0)])
+    run(
+        "stream-error-alarms",
+        inbox=inbox,
+        warehouse=warehouse.root,
+        checkpoint=tmp_path / "progress",
+        errors=2,
     )
-    time = "2024-01-01T00:00:00"
-    sent = [message(body=order("o", time)[3], event_type="OrderCreated")]
-    frame(spark, "broker_batches", [(1, at(time), sent, None)]).write.parquet(str(deliveries))
-    frame(spark, "event_journal", [(1, "c", *card("c", time)[2:])]).write.parquet(str(journal))
-
-    assert "dry_run=True" in run("ingest", "--deliveries", deliveries, "--bronze", bronze)
-    run("ingest", "--deliveries", deliveries, "--bronze", bronze, "--write")
-    run("backfill", "--journal", journal, "--bronze", bronze, "--watermark", tmp_path / "watermark")
-    assert "rows_loaded=2" in run("load", "--bronze", bronze, "--warehouse", warehouse)
-    assert "0 added" in run("fill-gaps", "--journal", journal, "--warehouse", warehouse)
-    assert "skipped" in run("transform", "--warehouse", warehouse, status=1)
-    run("compact-table", "--warehouse", warehouse, "--table", "raw_events")
-    run("merge", "--warehouse", warehouse, "--tables", "live_dim_card")
-    statement = "SELECT team_name, price_amount FROM silver_stg_order_created JOIN live_dim_card USING (sku)"
-    assert "|Team One|19.99|" in run("sql", "--warehouse", warehouse, "--statement", statement).replace("| ", "|").replace("      ", "")
-    assert "hot" in run("plan-retention", "--bronze", bronze, "--warehouse", warehouse)
+    assert column(warehouse.read(jobs.COUNT_ALARMS), "state") == ["OK"]
+
+
+def test_every_report_can_be_planned(run, sample, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.show", lambda *_, **__: None)
+    assert len(run("report").splitlines()) == len(REPORTS)
+    for name in REPORTS:
+        run("report", name=name, inputs=sample, raw=f"{sample}/raw_events.parquet")
 
 
 def test_ready_made_queries(spark, run, sample, tmp_path):
-    listing = run("queries").splitlines()
-    assert len(listing) == len(ready_made_queries())
-    run("query", "--query", "source_freshness", "--inputs", sample, "--output", tmp_path / "result")
+    assert len(run("query").splitlines()) == len(ready_made_queries())
+    run("query", name="source_freshness", inputs=sample, output=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
-    with pytest.raises(SystemExit):
-        run("query", "--query", "absent", "--inputs", sample)
+
+
+def test_mistakes_in_the_options_are_named_and_exit_with_2(run, sample, tmp_path):
+    assert "'absent'" in run("query", name="absent", inputs=sample, status=2)
+    assert "--inputs" in run("report", name="alarm_episodes", status=2)
+    assert "no folder" in run("load", bronze=tmp_path / "typo", warehouse=tmp_path, status=2)
+    assert "no table raw_events" in run("transform", warehouse=tmp_path, status=2)
+    raw = f"{sample}/raw_events.parquet"
+    assert "warning" in run("transform", raw=raw, warehouse=tmp_path, warn_after_hours=99, status=2)

@@ -1,11 +1,15 @@
 """Role access and the catalog. The secrets here are made up for the tests."""
 
+import hashlib
+import hmac
+
 import pytest
 
 from mintmart.governance import queries
-from mintmart.governance.access import POLICY, Grant, serve
+from mintmart.governance.access import POLICY, Grant, pseudonym, serve
 from mintmart.models.graph import Models
 from mintmart.plain_sql import plain_sql
+from mintmart.session import literal_rows
 from mintmart.sources.warehouse import Warehouse
 from tests.support import batch, card, column, dicts, frame, order
 
@@ -20,11 +24,13 @@ def models(spark):
         card("card", None),
         batch("batch", None),
     ]
-    return Models(frame(spark, "raw_events", rows)).with_written()
+    return Models(frame(spark, "raw_events", rows)).with_materialized()
 
 
 def test_each_role_sees_only_its_rows_and_columns(spark, models, tmp_path):
-    audit = {(row["role"], row["mart"]): row for row in dicts(serve(models, str(tmp_path), "made-up"))}
+    audit = {
+        (row["role"], row["mart"]): row for row in dicts(serve(models, str(tmp_path), "made-up"))
+    }
     assert len(audit) == 3 * len(POLICY)
 
     assert "customer_id" not in spark.table("product_fct_orders").columns
@@ -40,9 +46,21 @@ def test_each_role_sees_only_its_rows_and_columns(spark, models, tmp_path):
     assert not {"customer_id", "unit_price", "order_total"} & set(stored.columns)
 
 
+def test_pseudonyms_are_hmacs(spark):
+    ids = literal_rows(spark, [("é-1",), (None,)], "id string")
+    found = column(ids.select(pseudonym(ids.id, "made-up").alias("id")), "id")
+    key = hashlib.sha256(b"made-up").digest()
+    assert found == [hmac.new(key, "é-1".encode(), "sha256").hexdigest(), None]
+
+
 def test_a_withdrawn_grant_is_no_longer_served(spark, models, tmp_path):
     pseudonyms = Grant((), pseudonymized=("sku",))
-    serve(models, str(tmp_path), "made-up", {"a": {"dim_card": pseudonyms}, "b": {"dim_card": pseudonyms}})
+    serve(
+        models,
+        str(tmp_path),
+        "made-up",
+        {"a": {"dim_card": pseudonyms}, "b": {"dim_card": pseudonyms}},
+    )
     assert column(spark.table("a_dim_card"), "sku") != column(spark.table("b_dim_card"), "sku")
     serve(models, str(tmp_path), "made-up", {"a": {}})
     assert not spark.catalog.tableExists("a_dim_card")
@@ -52,17 +70,26 @@ def test_a_withdrawn_grant_is_no_longer_served(spark, models, tmp_path):
 
 
 def test_the_audit_accounts_for_every_order(spark, folder, duck):
-    audit = [row for row in dicts(queries.secured_mart_views(spark, folder)) if row["mart"] == "fct_orders"]
+    audit = [
+        row
+        for row in dicts(queries.secured_mart_views(spark, folder))
+        if row["mart"] == "fct_orders"
+    ]
     for row in audit:
         allowed = POLICY[row["role"]]["fct_orders"].rows
-        counts = duck(f"SELECT count(*) FILTER ({allowed}), count(*) FROM ({plain_sql('fct_orders')})")
+        counts = duck(
+            f"SELECT count(*) FILTER ({allowed}), count(*) FROM ({plain_sql('fct_orders')})"
+        )
         served, total = dicts(counts)[0].values()
         assert (row["rows_served"], row["rows_withheld"]) == (served, total - served)
     assert len(audit) == len(POLICY)
 
 
 def test_the_catalog_profiles_every_column(spark, folder, duck):
-    catalog = {(row["model"], row["column_name"]): row for row in dicts(queries.model_catalog(spark, folder))}
+    catalog = {
+        (row["model"], row["column_name"]): row
+        for row in dicts(queries.model_catalog(spark, folder))
+    }
     for model in ("stg_manufacturing_batch", "dim_card"):
         rows = duck(plain_sql(model))
         for name in rows.column_names:

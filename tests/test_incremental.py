@@ -1,12 +1,13 @@
 """Incremental tables equal a full build, however the rows are split, stopped or repeated."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 from mintmart.incremental import tables
 from mintmart.incremental.tables import TABLES, merge_events, merge_loaded
 from mintmart.ingest.raw_table import append_events
-from mintmart.sources.warehouse import Warehouse
+from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import assert_same_rows, card, column, dicts, frame, order, stopped_at
 
@@ -25,7 +26,9 @@ def test_any_split_gives_the_tables_of_one_run(spark, warehouse, tmp_path):
 
 def test_a_stopped_run_can_be_repeated_and_a_repeated_run_publishes_nothing(spark, warehouse):
     revenue = tables.DAILY_SKU_REVENUE.name
-    merge_events(frame(spark, "raw_events", [order("a", "2024-01-01T00:00:00")]), warehouse, [revenue])
+    merge_events(
+        frame(spark, "raw_events", [order("a", "2024-01-01T00:00:00")]), warehouse, [revenue]
+    )
     correction = frame(spark, "raw_events", [order("a", "2024-01-02T00:00:00", sku="sku-2")])
     with stopped_at("mintmart.incremental.maintained.replace_rows"):
         merge_events(correction, warehouse, [revenue])
@@ -35,10 +38,26 @@ def test_a_stopped_run_can_be_repeated_and_a_repeated_run_publishes_nothing(spar
     merge_events(correction, warehouse, [tables.FCT_ORDERS.name])
     assert column(warehouse.read(revenue), "sku") == ["sku-2"]
 
-    notes = Path(warehouse.root.removeprefix("file:"), "_notes")
-    published = set(notes.iterdir())
+    manifests = Path(warehouse.root.removeprefix("file:"), "_manifest")
+    published = set(manifests.iterdir())
     merge_events(correction, warehouse, [revenue])
-    assert set(notes.iterdir()) == published
+    assert set(manifests.iterdir()) == published
+
+
+def test_a_run_writes_only_what_it_changes(spark, warehouse):
+    def merged(rows):
+        with warehouse.update() as update:
+            return tables.FCT_ORDERS.refresh(update, frame(spark, "raw_events", rows))
+
+    stored = [order(name, f"2024-01-0{day}T00:00:00") for day, name in enumerate("abcd", start=2)]
+    merged([*stored, order(None, None)])
+    older, newer = order("b", "2024-01-01T00:00:00"), order("c", "2024-02-01T00:00:00")
+    changes = dicts(
+        merged([stored[0], older, newer, order("e", None), order(None, None, quantity=2)])
+    )
+    assert Counter((row["event_id"], row[CHANGE]) for row in changes) == Counter(
+        [("c", ADD), ("c", REMOVE), ("e", ADD), (None, ADD), (None, REMOVE)]
+    )
 
 
 def test_stored_orders_follow_their_card(spark, warehouse):

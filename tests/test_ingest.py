@@ -8,12 +8,21 @@ from collections import Counter
 import pytest
 
 from mintmart.ingest import queries
-from mintmart.ingest.live import IngestReport, ingest
+from mintmart.ingest.live import IngestReport, ingest, landing_plan
 from mintmart.ingest.messages import canonical_events, deliveries_from_json
 from mintmart.session import literal_rows
 from tests import by_hand
 from tests.by_hand import with_frozen_payloads
-from tests.support import assert_same_rows, at, dicts, files_in, frame, lines_in, message, stopped_at
+from tests.support import (
+    assert_same_rows,
+    at,
+    dicts,
+    files_in,
+    frame,
+    lines_in,
+    message,
+    stopped_at,
+)
 
 
 @pytest.fixture(scope="module")
@@ -86,12 +95,27 @@ def test_bronze_holds_every_accepted_message_in_its_directory(spark, folder, exp
     ]
     fields = ("source", "event_type", "payload", "inserted_at", "ingested_at")
     expected = [
-        {"directory": by_hand.directory(row), "event_id": row["carried_id"]} | {f: row[f] for f in fields}
+        {"directory": by_hand.directory(row), "event_id": row["carried_id"]}
+        | {name: row[name] for name in fields}
         for row in accepted
     ]
     assert_same_rows(with_frozen_payloads(found), with_frozen_payloads(expected))
 
 
+def test_the_landing_plan_counts_every_directory(spark, folder, expected_events):
+    accepted = [row for row in expected_events if not row["reject_reason"]]
+    plan = dicts(queries.ingest_landing_plan(spark, folder))
+    planned = {row["directory"]: row["records"] for row in plan}
+    assert planned == Counter(map(by_hand.directory, accepted))
+
+
+def test_the_landing_plan_foretells_the_bytes(deliveries, tmp_path):
+    planned = {row["directory"]: row["bytes"] for row in dicts(landing_plan(deliveries))}
+    ingest(deliveries, str(tmp_path), prefix="", write=True)
+    files = files_in(tmp_path).items()
+    assert planned == {path.rpartition("/")[0]: len(text.encode()) for path, text in files}
+
+
 def test_nothing_is_written_unless_asked(deliveries, tmp_path):
     assert ingest(deliveries, str(tmp_path)) == IngestReport(2, 1, dry_run=True)
     assert list(tmp_path.iterdir()) == []
@@ -100,7 +124,8 @@ def test_nothing_is_written_unless_asked(deliveries, tmp_path):
 
 
 def test_records_keep_their_text_and_rejects_their_reason(deliveries, tmp_path):
-    assert ingest(deliveries, str(tmp_path), "/zone/", write=True) == IngestReport(2, 1, dry_run=False)
+    report = ingest(deliveries, str(tmp_path), "/zone/", write=True)
+    assert report == IngestReport(2, 1, dry_run=False)
     files = {path.rpartition("/")[0]: text for path, text in files_in(tmp_path).items()}
     assert all(path.endswith(".json") for path in files_in(tmp_path))
     assert json.loads(files["zone/source=a_b/type=T/dt=2024-07-01/hour=23"]) == {
@@ -117,7 +142,7 @@ def test_records_keep_their_text_and_rejects_their_reason(deliveries, tmp_path):
     assert (rejected["reject_reason"], rejected["message"]["data"]) == ("bad_base64", "bad")
 
 
-@pytest.mark.parametrize("step", ["sources.notes.Notes.write", "ingest.landing.move_objects"])
+@pytest.mark.parametrize("step", ["sources.state.SavedState.write", "ingest.landing.move_objects"])
 def test_a_retried_batch_lands_once(deliveries, tmp_path, step):
     with stopped_at(f"mintmart.{step}"):
         ingest(deliveries, str(tmp_path), write=True, batch="one")
@@ -129,7 +154,11 @@ def test_a_retried_batch_lands_once(deliveries, tmp_path, step):
 
 def test_deliveries_can_come_as_json_documents(spark):
     data = base64.b64encode(b'{"event_id": "e1", "sku": "sku-1"}').decode()
-    sent = {"data": data, "basicProperties": {"headers": {"source": "below"}}, "headers": {"source": "top"}}
+    sent = {
+        "data": data,
+        "basicProperties": {"headers": {"source": "below"}},
+        "headers": {"source": "top"},
+    }
     documents = [{"messages": [sent]}, {"Records": [sent]}, {"messages": [], "Records": [sent]}, {}]
     rows = [(n, at("2024-07-01"), json.dumps(document)) for n, document in enumerate(documents)]
     schema = "delivery_id bigint, received_at timestamp, document string"

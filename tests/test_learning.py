@@ -13,7 +13,10 @@ from mintmart.plain_sql import plain_sql
 from mintmart.session import literal_rows
 from tests.support import assert_same_rows, at, column, dicts
 
-BATCH = "event_id string, sku string, production_date date, quantity_produced bigint, defect_rate_estimate double"
+BATCH = (
+    "event_id string, sku string, production_date date, quantity_produced bigint, "
+    "defect_rate_estimate double"
+)
 CUTOFF = date(2024, 6, 3)
 
 
@@ -23,12 +26,16 @@ def error(rows, predicted: str, actual: str) -> float:
 
 def test_the_forecast_beats_last_weeks_demand(spark, folder, duck):
     rows = dicts(queries.demand_forecast(spark, folder))
-    assert error(rows, "forecast_units", "actual_units") <= error(rows, "naive_units", "actual_units")
-    assert sum(column(rows, "forecast_units")) == pytest.approx(sum(column(rows, "actual_units")), rel=0.3)
+    naive_error = error(rows, "naive_units", "actual_units")
+    assert error(rows, "forecast_units", "actual_units") <= naive_error
+    assert sum(column(rows, "forecast_units")) == pytest.approx(
+        sum(column(rows, "actual_units")), rel=0.3
+    )
 
     weekly = duck(
         "SELECT sku, date_trunc('week', order_ts)::DATE, sum(quantity)::BIGINT "
-        f"FROM ({plain_sql('fct_orders')}) WHERE quantity > 0 AND sku IS NOT NULL AND order_ts IS NOT NULL GROUP BY ALL"
+        f"FROM ({plain_sql('fct_orders')}) "
+        "WHERE quantity > 0 AND sku IS NOT NULL AND order_ts IS NOT NULL GROUP BY ALL"
     )
     demand = {(sku, week): units for sku, week, units in map(dict.values, dicts(weekly))}
     expected = [
@@ -45,11 +52,17 @@ def test_the_forecast_beats_last_weeks_demand(spark, folder, duck):
 
 
 def test_later_orders_do_not_move_the_forecast(spark):
-    past = [("a", at("2024-06-02T23:59:59"), 4), ("a", at("2024-04-01"), 9), ("a", None, 50), ("b", at("2024-05-01"), -3)]
+    past = [
+        ("a", at("2024-06-02T23:59:59"), 4),
+        ("a", at("2024-04-01"), 9),
+        ("a", None, 50),
+        ("b", at("2024-05-01"), -3),
+    ]
     later = [("a", at("2024-06-03"), 1000), ("new", at("2024-06-04"), 1)]
     schema = "sku string, order_ts timestamp, quantity bigint"
     without, with_later = (
-        forecast_demand(literal_rows(spark, rows, schema), CUTOFF).drop("actual_units") for rows in (past, past + later)
+        forecast_demand(literal_rows(spark, rows, schema), CUTOFF).drop("actual_units")
+        for rows in (past, past + later)
     )
     assert_same_rows(with_later, without)
     assert column(without, "naive_units") == [4] * 4
@@ -59,16 +72,27 @@ def test_later_orders_do_not_move_the_forecast(spark):
 
 def test_predicted_defect_rates_beat_the_mean(spark, folder, duck):
     rows = dicts(queries.defect_rate_prediction(spark, folder))
-    assert error(rows, "predicted_rate", "actual_rate") <= 0.75 * error(rows, "baseline_rate", "actual_rate")
-    usable = f"FROM ({plain_sql('stg_manufacturing_batch')}) WHERE defect_rate_estimate BETWEEN 0 AND 1"
-    (mean,) = column(duck(f"SELECT avg(defect_rate_estimate) AS mean {usable} AND production_date < '2024-06-01'"), "mean")
+    baseline_error = error(rows, "baseline_rate", "actual_rate")
+    assert error(rows, "predicted_rate", "actual_rate") <= 0.75 * baseline_error
+    staged = plain_sql("stg_manufacturing_batch")
+    usable = f"FROM ({staged}) WHERE defect_rate_estimate BETWEEN 0 AND 1"
+    (mean,) = column(
+        duck(
+            f"SELECT avg(defect_rate_estimate) AS mean {usable} AND production_date < '2024-06-01'"
+        ),
+        "mean",
+    )
     assert rows[0]["baseline_rate"] == pytest.approx(mean)
     held_out = duck(f"SELECT event_id {usable} AND production_date >= '2024-06-01'")
     assert_same_rows([{"event_id": row["event_id"]} for row in rows], held_out)
 
 
 def test_held_out_rates_do_not_move_the_predictions(spark):
-    cards = literal_rows(spark, [("a", "Base", "hockey"), ("b", "Unseen", None)], "sku string, parallel string, sport string")
+    cards = literal_rows(
+        spark,
+        [("a", "Base", "hockey"), ("b", "Unseen", None)],
+        "sku string, parallel string, sport string",
+    )
     training = [("t1", "a", date(2024, 1, 1), 10, 0.0), ("t2", None, date(2024, 1, 2), None, 0.2)]
 
     def predictions(rows, rate):
@@ -83,7 +107,9 @@ def test_held_out_rates_do_not_move_the_predictions(spark):
 
 
 def test_errors_are_stored_beside_the_predictions(spark, warehouse):
-    rows = literal_rows(spark, [(2.0, 1.0, 0.0), (2.0, 4.0, 6.0)], "truth double, model double, rule double")
+    rows = literal_rows(
+        spark, [(2.0, 1.0, 0.0), (2.0, 4.0, 6.0)], "truth double, model double, rule double"
+    )
     publish_scored(warehouse, "demo", rows, actual="truth", predicted="model", baseline="rule")
     assert dicts(warehouse.read("demo_errors")) == [
         {"held_out_rows": 2, "model_mae": 1.5, "baseline_mae": 3.0, "predicted_over_actual": 1.25}
@@ -93,6 +119,8 @@ def test_errors_are_stored_beside_the_predictions(spark, warehouse):
 def test_a_rerun_replaces_only_its_snapshots(spark, warehouse):
     schema = "snapshot_date date, sku string"
     first, second = date(2024, 1, 1), date(2024, 1, 8)
-    features.store_sku_features(literal_rows(spark, [(first, "a"), (second, "a"), (second, "b")], schema), warehouse)
+    features.store_sku_features(
+        literal_rows(spark, [(first, "a"), (second, "a"), (second, "b")], schema), warehouse
+    )
     stored = features.store_sku_features(literal_rows(spark, [(second, "c")], schema), warehouse)
     assert_same_rows(stored, literal_rows(spark, [(first, "a"), (second, "c")], schema))

@@ -1,21 +1,36 @@
 """Bronze files to the raw table, and the upkeep of Bronze. Broken files here are made up."""
 
 import re
+import time
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from mintmart.ingest import queries, upkeep
 from mintmart.ingest.load import LOAD_HISTORY, REJECTED_RECORDS, LoadReport, load_bronze
 from mintmart.ingest.raw_table import append_events, read_events
+from mintmart.ingest.records import is_good, parse_records, read_bronze
 from mintmart.session import literal_rows
 from tests import by_hand
-from tests.support import assert_same_rows, at, column, dicts, files_in, frame, lines_in, order, stopped_at
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    dicts,
+    files_in,
+    frame,
+    lines_in,
+    order,
+    stopped_at,
+)
 
 
 def test_every_good_record_loads_once(spark, folder, table):
     found = dicts(queries.load_bronze_to_raw(spark, folder))
-    assert_same_rows(by_hand.with_frozen_payloads(found), by_hand.loaded_rows(table("bronze_files")))
+    assert_same_rows(
+        by_hand.with_frozen_payloads(found), by_hand.loaded_rows(table("bronze_files"))
+    )
 
 
 def test_a_stopped_or_repeated_load_adds_nothing(tmp_path, warehouse):
@@ -24,7 +39,7 @@ def test_a_stopped_or_repeated_load_adds_nothing(tmp_path, warehouse):
     (bronze / "lines.json").write_text('{"EVENT_ID": "a"}\n{"cut\n{"inserted_at": "soon"}\n')
     (bronze / "array.json").write_text('[{"event_id": "b"},')
     (bronze / "empty.json").write_text("")
-    with stopped_at("mintmart.sources.notes.Notes.write"):
+    with stopped_at("mintmart.sources.state.SavedState.write"):
         load_bronze(str(bronze), warehouse)
     assert list(warehouse.snapshot()) == []
 
@@ -34,7 +49,11 @@ def test_a_stopped_or_repeated_load_adds_nothing(tmp_path, warehouse):
 
     assert column(read_events(warehouse.snapshot()), "event_id") == ["a"]
     statuses = {row["object_key"]: row["status"] for row in dicts(warehouse.read(LOAD_HISTORY))}
-    assert statuses == {"lines.json": "partially_loaded", "array.json": "failed", "empty.json": "empty"}
+    assert statuses == {
+        "lines.json": "partially_loaded",
+        "array.json": "failed",
+        "empty.json": "empty",
+    }
     assert {tuple(row.values()) for row in dicts(warehouse.read(REJECTED_RECORDS))} == {
         ("lines.json", "not_object", '{"cut'),
         ("lines.json", "bad_inserted_at", '{"inserted_at": "soon"}'),
@@ -42,6 +61,30 @@ def test_a_stopped_or_repeated_load_adds_nothing(tmp_path, warehouse):
     }
 
 
+def test_a_large_file_is_shared_out_and_its_payloads_stay_as_sent(spark, tmp_path):
+    payload = '{"z": 1.10, "a": 1e400}'
+    (tmp_path / "large.json").write_text(
+        f'{{"Payload": {payload}, "pad": "{"x" * 200}"}}\n' * 40_000
+    )
+    records = parse_records(read_bronze(spark, str(tmp_path)))
+    counts = records.withColumn("task", F.spark_partition_id()).groupBy("task", "payload").count()
+    found = dicts(counts)
+    assert (set(column(found, "payload")), sum(column(found, "count"))) == ({payload}, 40_000)
+    assert len(found) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+@pytest.mark.parametrize("form", [("", "\n", ""), ("[", ",", "{}]")], ids=["lines", "array"])
+def test_the_work_per_record_does_not_grow_with_its_file(spark, form):
+    opening, separator, closing = form
+    record = F.lit(f'{{"event_id": "{"x" * 300}"}}{separator}')
+    content = F.concat(F.lit(opening), F.repeat(record, F.col("id").cast("int")), F.lit(closing))
+    file = spark.range(100_000, 100_001).select(content.alias("content"))
+    started = time.monotonic()
+    assert parse_records(file).where(is_good()).count() >= 100_000
+    # A few seconds are usual. Touching the 30 MB once per record would take most of an hour.
+    assert time.monotonic() - started < 120
+
+
 def test_a_read_of_one_type_and_period_opens_only_its_files(spark, warehouse):
     rows = [order(f"m{month}", f"2024-{month:02d}-15T00:00:00") for month in range(1, 7)]
     rows += [("other", None, kind, None, at("2024-03-15")) for kind in ("OrderCreated ", "", None)]
@@ -61,15 +104,21 @@ def test_layout_audit(spark, folder, table):
     for file in table("bronze_files"):
         key = file["object_key"]
         good = [record for record in by_hand.records(file["content"]) if record is not None]
-        path = re.fullmatch(r"raw/events/source=([^/]*)/type=([^/]*)/(dt=[\d-]{10}/hour=\d\d)/[^/]+", key)
+        path = re.fullmatch(
+            r"raw/events/source=([^/]*)/type=([^/]*)/(dt=[\d-]{10}/hour=\d\d)/[^/]+", key
+        )
         if not path:
             expected[key, "bad_key"] = len(good)
             continue
         for record in good:
-            source, kind = (by_hand.segment(by_hand.as_text(record.get(f))) for f in ("source", "event_type"))
+            source, kind = (
+                by_hand.segment(by_hand.as_text(record.get(f))) for f in ("source", "event_type")
+            )
             ingested = by_hand.instant(record.get("ingested_at"))
             hour = f"{ingested:dt=%Y-%m-%d/hour=%H}" if ingested else path[3]
-            problems = zip(("wrong_source", "wrong_type", "wrong_hour"), (source, kind, hour), path.groups())
+            problems = zip(
+                ("wrong_source", "wrong_type", "wrong_hour"), (source, kind, hour), path.groups()
+            )
             expected.update((key, problem) for problem, mine, filed in problems if mine != filed)
     rows = [{"object_key": k, "problem": p, "records": n} for (k, p), n in expected.items()]
     assert_same_rows(queries.bronze_layout_audit(spark, folder), rows)
@@ -89,7 +138,9 @@ def test_compaction_accounts_for_every_directory(spark, folder, table):
                 "files_before": len(files),
                 "files_after": min(len(good), 1),
                 "records": len(good),
-                "distinct_ids": len({by_hand.as_text(record.get("event_id")) for record in good} - {None}),
+                "distinct_ids": len(
+                    {by_hand.as_text(record.get("event_id")) for record in good} - {None}
+                ),
                 "bad_records": len(records) - len(good),
             }
         )

@@ -47,7 +47,10 @@ def test_a_wrapped_order_is_recovered(spark):
         "other-encoding": {"_encoding": "hex", "data": ""},
     }
     rows = [event(name, "OrderCreated", None, payload) for name, payload in payloads.items()]
-    found = {row.pop("event_id"): row for row in dicts(orders.protobuf_orders(frame(spark, "raw_events", rows)))}
+    found = {
+        row.pop("event_id"): row
+        for row in dicts(orders.protobuf_orders(frame(spark, "raw_events", rows)))
+    }
     decoded = {
         "decoded": True,
         "order_id": "o",
@@ -59,10 +62,16 @@ def test_a_wrapped_order_is_recovered(spark):
         "status": "",
     }
     failed = dict.fromkeys(decoded) | {"decoded": False}
-    assert found == {"whole": decoded, "escaped": decoded, "cut": failed, "not-base64": failed, "no-data": failed}
+    assert found == {
+        "whole": decoded,
+        "escaped": decoded,
+        "cut": failed,
+        "not-base64": failed,
+        "no-data": failed,
+    }
 
 
-def test_every_wrapped_order_of_the_sample_is_judged(spark, folder, duck):
+def test_every_wrapped_order_of_the_sample_gets_a_row(spark, folder, duck):
     winners = f"SELECT event_id, payload FROM ({plain_sql('winning_events')})"
     expected = {}
     for row in dicts(duck(f"{winners} WHERE event_type = 'OrderCreated' AND encoding = 'base64'")):
@@ -71,3 +80,15 @@ def test_every_wrapped_order_of_the_sample_is_judged(spark, folder, duck):
     found = dicts(queries.decode_protobuf_orders(spark, folder))
     assert {row["event_id"]: row["sku"] for row in found} == expected
     assert any(row["decoded"] for row in found)
+
+
+def test_recovered_orders_take_the_place_of_their_empty_rows(spark, folder, duck):
+    decoded = {row["event_id"]: row for row in dicts(queries.decode_protobuf_orders(spark, folder))}
+    expected = []
+    for fact in dicts(duck(plain_sql("orders_by_event"))):
+        fields = dict(decoded.get(fact["event_id"], {"decoded": False}))
+        recovered = fields.pop("decoded")
+        if fields.get("unit_price") is not None:
+            fields["order_total"] = fields["unit_price"] * fields["quantity"]
+        expected.append({"event_id": fact["event_id"], "recovered": recovered} | fact | fields)
+    assert_same_rows(queries.fct_orders_with_recovered(spark, folder), expected)

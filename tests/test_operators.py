@@ -11,7 +11,14 @@ from mintmart.operators.as_of import with_nearest_marks
 from mintmart.operators.compare import SURPLUS, row_differences
 from mintmart.operators.latest import Recency, latest_per_key
 from mintmart.operators.lookup import Dimension
-from mintmart.operators.ordered import SLICE, in_slices, max_before, min_after, sum_before, with_running
+from mintmart.operators.ordered import (
+    SLICE,
+    in_slices,
+    max_before,
+    min_after,
+    sum_before,
+    with_running,
+)
 from mintmart.operators.percentile import exact_percentile
 from mintmart.operators.rolling import with_rolling_deviation
 from mintmart.session import literal_rows
@@ -58,37 +65,59 @@ def test_lookup_keeps_every_fact_once(spark, settings, limit, match_nulls):
 
     expected = [{"key": key, "n": n % 7, "label": labels.get(key)} for n, key in enumerate(keys)]
     assert_same_rows(dimension.enrich(facts), expected)
-    assert Counter(column(dimension.matching(facts), "key")) == Counter(k for k in keys if k in labels)
-    assert Counter(column(dimension.orphans(facts), "key")) == Counter(k for k in keys if k not in labels)
+    assert Counter(column(dimension.matching(facts), "key")) == Counter(
+        k for k in keys if k in labels
+    )
+    assert Counter(column(dimension.orphans(facts), "key")) == Counter(
+        k for k in keys if k not in labels
+    )
 
 
 def test_lookup_spreads_a_hot_key_when_the_dimension_is_too_large(spark, as_if_large):
-    facts = spark.range(20_000).withColumn("key", F.when(F.col("id") < 15_000, 0).otherwise(F.col("id")))
-    dimension = Dimension(spark.range(20_000).select(F.col("id").alias("key"), F.lit(1).alias("x")), ["key"])
+    facts = spark.range(20_000).withColumn(
+        "key", F.when(F.col("id") < 15_000, 0).otherwise(F.col("id"))
+    )
+    dimension = Dimension(
+        spark.range(20_000).select(F.col("id").alias("key"), F.lit(1).alias("x")), ["key"]
+    )
     assert largest_share(dimension.enrich(facts)) < 0.3
 
 
 def test_running_aggregates_cross_slice_borders(spark, as_if_large):
     rows = [(key, time, time % 5 or None) for time, key in enumerate(skewed_keys(600, seed=2))]
-    sliced = in_slices(literal_rows(spark, rows, "key string, time int, value int"), ["key"], ["time"])
+    sliced = in_slices(
+        literal_rows(spark, rows, "key string, time int, value int"), ["key"], ["time"]
+    )
     assert largest_share(sliced) < 0.2
 
     value = F.col("value")
     found = with_running(
-        sliced, ["key"], ["time"], total=sum_before(value), high=max_before(value), low=min_after(value)
+        sliced,
+        ["key"],
+        ["time"],
+        total=sum_before(value),
+        high=max_before(value),
+        low=min_after(value),
     )
     expected = []
     for key, time, own in rows:
         before = [v for k, t, v in rows if k == key and t < time and v is not None]
         after = [v for k, t, v in rows if k == key and t > time and v is not None]
-        running = {"total": sum(before), "high": max(before, default=None), "low": min(after, default=None)}
+        running = {
+            "total": sum(before),
+            "high": max(before, default=None),
+            "low": min(after, default=None),
+        }
         expected.append({"key": key, "time": time, "value": own, **running})
     assert_same_rows(found.drop(SLICE), expected)
 
 
 def test_nearest_marks(spark, as_if_large):
     chance = random.Random(3)
-    rows = [(key, chance.choice([None, 20, *range(40)]), n) for n, key in enumerate(skewed_keys(400, seed=3))]
+    rows = [
+        (key, chance.choice([None, 20, *range(40)]), n)
+        for n, key in enumerate(skewed_keys(400, seed=3))
+    ]
     marks = [(key, chance.randrange(40), n) for n, key in enumerate(skewed_keys(60, seed=4))]
     found = with_nearest_marks(
         literal_rows(spark, rows, "key string, time int, n int"),
@@ -126,9 +155,11 @@ def test_exact_percentile(spark, as_if_large, percent):
 
 def test_rolling_deviation_counts_rows_and_passes_the_exact_limit(spark):
     days = [(1, 3), (2, 3), (9, 4), (10, 5), (11, 7), (None, 1)]
-    judged = with_rolling_deviation(literal_rows(spark, days, "day int, n bigint"), "day", "n", 0.5, 3)
-    assert column(judged, "rolling_avg") == pytest.approx([None, 3, 3, 10 / 3, 4, 16 / 3])
-    assert column(judged, "is_anomaly") == [False, False, False, False, True, True]
+    flagged = with_rolling_deviation(
+        literal_rows(spark, days, "day int, n bigint"), "day", "n", 0.5, 3
+    )
+    assert column(flagged, "rolling_avg") == pytest.approx([None, 3, 3, 10 / 3, 4, 16 / 3])
+    assert column(flagged, "is_anomaly") == [False, False, False, False, True, True]
 
 
 def test_row_differences_count_repeats_and_match_nulls(spark):

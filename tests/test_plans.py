@@ -27,7 +27,8 @@ def test_clean_data_passes_every_step_and_a_warning_blocks_nothing(spark, wareho
     steps = transform(frame(spark, "raw_events", CLEAN), warehouse, at("2024-01-03"))
     assert outcomes(steps) == [("warned", 48 * 3600), ("passed", 4), ("passed", 0), ("passed", 1)]
     assert column(warehouse.read(TEST_RESULTS), "passed") == [True] * 24
-    assert spark.table("silver_stg_order_created").count() == spark.table("gold_fct_orders").count() == 2
+    assert spark.table("silver_stg_order_created").count() == 2
+    assert spark.table("gold_fct_orders").count() == 2
 
 
 def test_stale_data_blocks_the_build(spark, warehouse):
@@ -42,7 +43,7 @@ def test_stale_data_blocks_the_build(spark, warehouse):
 def test_a_stopped_rebuild_leaves_the_old_marts(spark, warehouse):
     build_marts(frame(spark, "raw_events", CLEAN), warehouse)
     empty = frame(spark, "raw_events", [])
-    with stopped_at("mintmart.sources.notes.Notes.write"):
+    with stopped_at("mintmart.sources.state.SavedState.write"):
         build_marts(empty, warehouse)
     assert [warehouse.read(name).count() for name in MARTS] == [1, 2, 1]
     build_marts(empty, warehouse)
@@ -50,7 +51,8 @@ def test_a_stopped_rebuild_leaves_the_old_marts(spark, warehouse):
 
 
 def test_replay_reports_the_rows_that_changed(spark, folder, duck):
-    stale_raw = "WITH raw_events AS (FROM main.raw_events WHERE inserted_at < '2024-06-01 00:00:00+00') "
+    before_june = "inserted_at < '2024-06-01 00:00:00+00'"
+    stale_raw = f"WITH raw_events AS (FROM main.raw_events WHERE {before_june}) "
     found = {row.pop("mart"): row for row in dicts(queries.replay_marts_from_raw(spark, folder))}
     for mart in MARTS:
         old, new = (
@@ -70,20 +72,36 @@ def test_the_whole_flow_stages_each_event_once(spark, folder, table):
     messages = by_hand.canonical_events(table("broker_batches"))
     after = [
         *before,
-        *((row["event_type"], row["event_id"]) for row in by_hand.loaded_rows(table("bronze_files"))),
-        *((row["event_type"], row["event_id"]) for row in table("event_journal") if row["inserted_at"]),
-        *((row["event_type"], row["carried_id"] or n) for n, row in enumerate(messages) if row["inserted_at"]),
+        *(
+            (row["event_type"], row["event_id"])
+            for row in by_hand.loaded_rows(table("bronze_files"))
+        ),
+        *(
+            (row["event_type"], row["event_id"])
+            for row in table("event_journal")
+            if row["inserted_at"]
+        ),
+        *(
+            (row["event_type"], row["carried_id"] or n)
+            for n, row in enumerate(messages)
+            if row["inserted_at"]
+        ),
     ]
     for row in dicts(queries.sources_to_marts(spark, folder)):
         event_type = MARTS[row["mart"]].source.event_type
-        ids_before, ids = ([i for kind, i in rows if kind == event_type] for rows in (before, after))
+        ids_before, ids = (
+            [i for kind, i in rows if kind == event_type] for rows in (before, after)
+        )
         assert (row["raw_rows_before"], row["raw_rows_after"]) == (len(ids_before), len(ids))
         assert row["staged_rows"] == len(set(ids))
         assert row["mart"] == "dim_card" or row["mart_rows"] == row["staged_rows"]
 
 
 def test_a_restarted_flow_lands_and_loads_nothing_twice(spark, warehouse, tmp_path):
-    sent = [message(body={}, event_type="OrderCreated", event_id=event_id) for event_id in ("both", None)]
+    sent = [
+        message(body={}, event_type="OrderCreated", event_id=event_id)
+        for event_id in ("both", None)
+    ]
     deliveries = frame(spark, "broker_batches", [(1, at(TIME), sent, None)])
     journal = frame(spark, "event_journal", [(1, "both", "OrderCreated", "{}", at(TIME))])
     arguments = (deliveries, journal, str(tmp_path / "bronze"), warehouse, "run-1")
@@ -92,3 +110,12 @@ def test_a_restarted_flow_lands_and_loads_nothing_twice(spark, warehouse, tmp_pa
     counts = {row["mart"]: row["mart_rows"] for row in dicts(sources_to_marts(*arguments))}
     assert counts == {"dim_card": 0, "fct_orders": 2, "fct_batch_performance": 0}
     assert read_events(warehouse.snapshot()).count() == 3
+
+
+def test_a_new_run_takes_the_journal_from_the_watermark(spark, warehouse, tmp_path):
+    rows = [(day, f"day-{day}", "OrderCreated", "{}", at(f"2024-01-0{day}")) for day in (1, 2, 3)]
+    for run, archived in (("first", rows[:2]), ("second", rows)):
+        sources = frame(spark, "broker_batches", []), frame(spark, "event_journal", archived)
+        sources_to_marts(*sources, str(tmp_path / "bronze"), warehouse, run)
+    loaded = Counter(column(read_events(warehouse.snapshot()), "event_id"))
+    assert (loaded["day-1"], warehouse.read("fct_orders").count()) == (1, 3)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from statistics import fmean
 
 import pytest
 
@@ -17,7 +18,14 @@ from mintmart.thresholds import HealthThresholds
 from tests import by_hand
 from tests.support import assert_same_rows, at, batch, card, column, dicts, event, frame, order
 
-JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", Decimal: "number"}
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    bool: "boolean",
+    int: "number",
+    Decimal: "number",
+}
 
 
 def paths_in(value: dict, prefix: str = ""):
@@ -27,20 +35,70 @@ def paths_in(value: dict, prefix: str = ""):
             yield from paths_in(member, f"{prefix}{name}.")
 
 
+def content_of(payload: str | None) -> tuple:
+    value = by_hand.parse(payload)
+    if isinstance(value, dict):
+        value = {name: member for name, member in value.items() if name not in by_hand.HEADERS}
+    return ("text", payload) if value is by_hand.BROKEN else ("json", by_hand.frozen(value))
+
+
+def test_changed_payloads(spark, folder, table):
+    journal, raw = defaultdict(list), defaultdict(list)
+    for name, side in (("event_journal", journal), ("raw_events", raw)):
+        for row in table(name):
+            side[row["event_type"], row["event_id"]].append(content_of(row["payload"]))
+    expected = [
+        {
+            "event_type": key[0],
+            "event_id": key[1],
+            "journal_copies": len(archived),
+            "raw_copies": len(raw[key]),
+            "unmatched_payloads": len(set(archived) - set(raw[key])),
+        }
+        for key, archived in journal.items()
+        if raw[key] and set(archived) - set(raw[key])
+    ]
+    assert_same_rows(queries.reconcile_changed_payloads(spark, folder), expected)
+    assert "differs" in column(expected, "event_id")
+
+
+def test_landing_latency(spark, folder, table):
+    groups = defaultdict(list)
+    for file in table("bronze_files"):
+        for record in by_hand.records(file["content"]):
+            if record is not None:
+                times = [
+                    by_hand.instant(record.get(name)) for name in ("inserted_at", "ingested_at")
+                ]
+                place = (by_hand.as_text(record.get("source")), file["landed_at"].date())
+                groups[place].append([*times, file["landed_at"]])
+    expected = []
+    for (source, day), records in groups.items():
+        row = {"source": source, "landed_date": day, "records": len(records)}
+        for index, leg in enumerate(("queue", "write")):
+            spans = (times[index : index + 2] for times in records)
+            seconds = [(end - start).total_seconds() for start, end in spans if start and end]
+            row[f"mean_{leg}_seconds"] = fmean(seconds) if seconds else None
+            row[f"max_{leg}_seconds"] = max(seconds, default=None)
+        expected.append(row)
+    assert_same_rows(queries.bronze_landing_latency(spark, folder), expected)
+
+
 def test_conflicting_copies(spark, folder, table):
     copies = defaultdict(list)
     for row in table("raw_events"):
-        value = by_hand.parse(row["payload"])
-        if isinstance(value, dict):
-            value = {name: member for name, member in value.items() if name not in by_hand.HEADERS}
-        content = ("text", row["payload"]) if value is by_hand.BROKEN else ("json", by_hand.frozen(value))
-        copies[row["event_id"]].append((row["event_type"], content))
+        copies[row["event_id"]].append((row["event_type"], content_of(row["payload"])))
     expected = []
     for event_id, own in copies.items():
         types, contents = (len(set(values)) for values in zip(*own))
         if event_id is not None and max(types, contents) > 1:
             expected.append(
-                {"event_id": event_id, "copies": len(own), "type_count": types, "content_count": contents}
+                {
+                    "event_id": event_id,
+                    "copies": len(own),
+                    "type_count": types,
+                    "content_count": contents,
+                }
             )
     assert_same_rows(queries.conflicting_event_copies(spark, folder), expected)
 
@@ -84,7 +142,11 @@ def test_incoming_violations(spark, folder, table):
 
 
 def test_any_rule_applies_to_any_model_and_column(spark):
-    rows = [card("c1", None, print_run=-1), card("c2", None, sku="sku-2", sport=None), batch("b", None)]
+    rows = [
+        card("c1", None, print_run=-1),
+        card("c2", None, sku="sku-2", sport=None),
+        batch("b", None),
+    ]
     tests = [
         DataTest("dim_card", "print_run", NON_NEGATIVE),
         DataTest("dim_card", "sport", NOT_NULL),
@@ -106,7 +168,13 @@ def test_any_rule_applies_to_any_model_and_column(spark):
 
 def test_freshness_turns_just_after_each_threshold(spark):
     raw = frame(spark, "raw_events", [order("a", "2024-01-01T00:00:00"), order("b", None)])
-    clocks = ["2023-12-31", "2024-01-02", "2024-01-02T00:00:00.000001", "2024-01-03", "2024-01-03T00:00:00.000001"]
+    clocks = [
+        "2023-12-31",
+        "2024-01-02",
+        "2024-01-02T00:00:00.000001",
+        "2024-01-03",
+        "2024-01-03T00:00:00.000001",
+    ]
     statuses = column(source_freshness(raw, list(map(at, clocks))), "status")
     assert statuses == ["pass", "pass", "warn", "warn", "error"]
     strict = HealthThresholds(warn_after_hours=1, error_after_hours=2)
@@ -122,7 +190,9 @@ def test_an_empty_raw_table_is_stale_but_violates_no_check(spark):
 
 def test_volume_anomaly_takes_its_column_and_limits(spark):
     counts = {"2024-01-01": 1, "2024-01-02": 10, "2024-01-03": 12, None: 50}
-    rows = literal_rows(spark, [(at(day),) for day, n in counts.items() for _ in range(n)], "seen timestamp")
+    rows = literal_rows(
+        spark, [(at(day),) for day, n in counts.items() for _ in range(n)], "seen timestamp"
+    )
     found = volume_anomalies(rows, "seen", HealthThresholds(max_deviation=0.2, lookback_days=1))
     assert column(found, "event_count") == [10]
 
@@ -136,7 +206,10 @@ def test_thresholds_must_make_sense():
 
 def test_valid_and_quarantined_rows_add_up(spark, warehouse):
     time = "2024-01-01T00:00:00"
-    valid = [order("negative", time, quantity="-1", status="?"), event("bare", "OrderCreated", time, {})]
+    valid = [
+        order("negative", time, quantity="-1", status="?"),
+        event("bare", "OrderCreated", time, {}),
+    ]
     invalid = [order("bad", time, quantity="two", price={"units": "x"})] * 2
     rows = [*valid, *invalid, event("not modelled", "Note", None, None)]
     quarantined = quarantine.split_events(frame(spark, "raw_events", rows), warehouse)

@@ -1,4 +1,4 @@
-"""The warehouse, object folders, notes, the shared folder and the journal's reader."""
+"""The warehouse, object folders, saved state, the shared folder and the journal's reader."""
 
 from types import SimpleNamespace
 from unittest import mock
@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from mintmart import session
+from mintmart.operators.lookup import KeyFilter
 from mintmart.session import literal_rows
 from mintmart.sources import objects
+from mintmart.sources.files import read_lines
 from mintmart.sources.journal import read_journal
-from mintmart.sources.notes import ConcurrentWriteError, Notes
+from mintmart.sources.state import ConcurrentWriteError, SavedState
 from mintmart.sources.tables import read_table
 from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
 from tests.support import column, dicts, files_in
@@ -58,8 +60,8 @@ def test_changes_void_only_earlier_rows_and_survive_compaction(spark, warehouse)
             assert (0 if stored is None else stored.count()) == len(step)
     expected = {"kept": 1, None: 2, "back": 3}
     assert contents(warehouse.read("t")) == expected
-    wanted = literal_rows(spark, [(None,), ("gone",), ("back",)], "key string")
-    assert contents(warehouse.snapshot().read_matching("t", wanted)) == {None: 2, "back": 3}
+    wanted = KeyFilter(literal_rows(spark, [(None,), ("gone",), ("back",)], "key string"), ["key"])
+    assert contents(wanted.narrow(warehouse.read("t"))) == {None: 2, "back": 3}
 
     with warehouse.update() as update:
         update.compact("t")
@@ -94,12 +96,12 @@ def test_other_columns_and_second_writers_are_refused(spark, warehouse):
     assert contents(warehouse.read("t")) == {"fast": 1}
 
 
-def test_the_last_note_counts(spark, tmp_path):
-    notes = Notes(spark, str(tmp_path / "notes"))
-    assert notes.latest() == (0, None)
+def test_the_last_saved_state_counts(spark, tmp_path):
+    state = SavedState(spark, str(tmp_path / "state"))
+    assert state.latest() == (0, None)
     for number in range(9):
-        notes.write(number, {"é": number})
-        assert notes.latest() == (number + 1, {"é": number})
+        state.write(number, {"é": number})
+        assert state.latest() == (number + 1, {"é": number})
 
 
 def test_any_object_key_makes_a_round_trip_inside_the_folder(spark, tmp_path):
@@ -118,6 +120,15 @@ def test_any_object_key_makes_a_round_trip_inside_the_folder(spark, tmp_path):
     assert objects.list_objects(spark, str(tmp_path / "absent")).isEmpty()
 
 
+def test_the_text_source_gives_the_same_keys(spark, tmp_path):
+    keys = ["plain/file.json", "../out", "/lead", "a//b", "_x/.y", "50%:ñ\n", "a%41", "a+b c=d"]
+    rows = literal_rows(spark, [(key, "{}") for key in keys], "object_key string, content string")
+    folder = str(tmp_path / "the objects")
+    objects.write_objects(rows, folder)
+    assert sorted(column(read_lines(spark, folder), "object_key")) == sorted(keys)
+    assert read_lines(spark, str(tmp_path / "absent")).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("lines", "count"),
     [

@@ -97,5 +97,7 @@ def test_a_repeated_batch_counts_no_sample_twice(spark, tmp_path, warehouse):
         run()
     forget_last_commit(checkpoint)
     run()
-    totals = sorted((row["window_start"], row["total"]) for row in dicts(warehouse.read(jobs.COUNT_ALARMS)))
+    totals = sorted(
+        (row["window_start"], row["total"]) for row in dicts(warehouse.read(jobs.COUNT_ALARMS))
+    )
     assert totals == [(at("2024-01-01"), 2.0), (at("2024-06-01"), 1.0)]
