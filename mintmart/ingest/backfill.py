@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mintmart.functions.json_values import base64_wrapper, is_json_null, with_parsed
 from mintmart.functions.periods import from_micros, week_start
 from mintmart.functions.typed import iso_text
-from mintmart.ingest.landing import DEFAULT_PREFIX, event_lines, land_events
+from mintmart.ingest.landing import DEFAULT_PREFIX, Batch, event_lines, land_events
 from mintmart.session import materialized
 from mintmart.sources.state import SavedState
 
@@ -104,6 +104,7 @@ def _land_slice(events: DataFrame, extent: Row, bronze: str, prefix: str) -> dat
     time, last = F.col("inserted_at"), from_micros(extent.last)
     records = events.where(time <= F.lit(last)).withColumn("inserted_at", iso_text(time))
     lines = event_lines(records, filed_at=F.lit(datetime.now(UTC)))
-    land_events(lines, bronze, f"backfill-{extent.first}-{extent.last}-{extent.rows}", prefix)
+    batch = Batch(f"backfill-{extent.first}-{extent.last}-{extent.rows}")
+    land_events(lines, bronze, batch, prefix)
     logger.info("backfilled %d rows up to %s", extent.rows, last.isoformat())
     return last

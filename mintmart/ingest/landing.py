@@ -7,6 +7,7 @@ after it only moves what is left.
 
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,33 +26,42 @@ _SMALL_BATCH_LINES = 50_000
 _MAX_FOLDER_NAME_BYTES = 245
 
 
+class Batch(NamedTuple):
+    """What lands once. A retry has the same `name`, and must bring the same `fingerprint`."""
+
+    name: str
+    fingerprint: str = ""
+
+
 def land(
     lines: DataFrame,
     folder: str,
-    batch: str,
+    batch: Batch,
     final_directory: Callable[[Column], Column] = lambda directory: directory,
 ) -> None:
-    """Land column `LINE` in `folder`, partitioned by all other columns, once per `batch` name.
+    """Land column `LINE` in `folder`, partitioned by all other columns, once per batch.
 
     `final_directory` maps a partition's path, such as 'dt=2024-07-01', to its place in `folder`.
     Each task writes the lines that it holds; `by_partition` gathers them into fewer files first.
     """
     spark = lines.sparkSession
     root = Folder(spark, folder).uri
-    staging = f"_staging/{escape_key(batch)}"
-    finished = SavedState(spark, f"{root}/{staging}")
-    attempt = finished.latest()[1]
-    if attempt is None:
-        attempt = uuid.uuid4().hex
+    staging = f"_staging/{escape_key(batch.name)}"
+    state = SavedState(spark, f"{root}/{staging}")
+    finished = state.latest()[1]
+    if finished is None:
+        finished = {"attempt": f"{staging}/{uuid.uuid4().hex}", "fingerprint": batch.fingerprint}
         writer = lines.write.partitionBy(*_partition_columns(lines))
-        writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(f"{root}/{staging}/{attempt}")
-        finished.write(0, attempt)
+        writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(f"{root}/{finished['attempt']}")
+        state.write(0, finished)
+    elif finished["fingerprint"] != batch.fingerprint:
+        raise ValueError(f"{root} already holds a batch '{batch.name}' with other contents")
 
     key = F.col("object_key")
     name = F.regexp_replace(F.substring_index(key, "/", -1), r"\.txt\z", ".json")
     target = F.concat_ws("/", non_empty(final_directory(directory_of(key))), name)
-    staged = list_objects(spark, f"{root}/{staging}/{attempt}")
-    move_objects(staged.withColumn("target_key", target), root, f"{staging}/{attempt}")
+    staged = list_objects(spark, f"{root}/{finished['attempt']}", levels=0)
+    move_objects(staged.withColumn("target_key", target), root, finished["attempt"])
 
 
 def by_partition(lines: DataFrame, count: int) -> DataFrame:
@@ -77,13 +87,13 @@ def event_lines(events: DataFrame, filed_at: Column) -> DataFrame:
     )
 
 
-def land_events(lines: DataFrame, bronze: str, batch: str, prefix: str = DEFAULT_PREFIX) -> None:
+def land_events(lines: DataFrame, bronze: str, batch: Batch, prefix: str = DEFAULT_PREFIX) -> None:
     """Land `event_lines` under <prefix>/source=S/type=T/dt=YYYY-MM-DD/hour=HH/."""
     top = non_empty(F.lit(prefix.strip("/")))
     land(lines, bronze, batch, lambda directory: F.concat_ws("/", top, directory))
 
 
-def land_rejected(rejected: DataFrame, bronze: str, kind: str, batch: str) -> None:
+def land_rejected(rejected: DataFrame, bronze: str, kind: str, batch: Batch) -> None:
     """Set rows aside as JSON lines in <bronze>/_quarantine/<kind>, which loaders pass over."""
     lines = rejected.select(F.to_json(F.struct(*rejected.columns)).alias(LINE))
     land(lines.hint("rebalance"), f"{bronze}/{QUARANTINE}/{kind}", batch)

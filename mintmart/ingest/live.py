@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mintmart.functions.typed import iso_text
 from mintmart.ingest import landing
-from mintmart.ingest.landing import DEFAULT_PREFIX, LINE
+from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, Batch
 from mintmart.ingest.messages import canonicalize
 from mintmart.session import checkpointed
 
@@ -45,18 +45,22 @@ def ingest(
         # Generated ids are fixed here, so that a repeated task can't give a message another one.
         only_if_rejected = F.when(reason.isNotNull(), F.col("message"))
         messages = checkpointed(messages.withColumn("message", only_if_rejected))
-    counts = messages.agg(F.count_if(reason.isNull()), F.count(reason)).first()
-    report = IngestReport(*counts, dry_run=not write)
-
-    batch = batch or uuid.uuid4().hex
+    totals = messages.agg(
+        F.count_if(reason.isNull()).alias("records"),
+        F.count(reason).alias("rejected"),
+        F.sum(F.hash("delivery_id", "position")),
+    ).first()
+    report = IngestReport(totals.records, totals.rejected, dry_run=not write)
+
+    landed_as = Batch(batch or uuid.uuid4().hex, fingerprint=str(tuple(totals)))
     if write and report.record_count:
         lines = landing.by_partition(_accepted_lines(messages), report.record_count)
-        landing.land_events(lines, bronze, batch, prefix)
+        landing.land_events(lines, bronze, landed_as, prefix)
     if write and report.rejected_count:
         rejected = messages.where(reason.isNotNull()).select(
             "delivery_id", "position", "ingested_at", reason, "message"
         )
-        landing.land_rejected(rejected, bronze, "messages", batch)
+        landing.land_rejected(rejected, bronze, "messages", landed_as)
 
     if report.record_count or report.rejected_count:
         logger.info("%s", report)

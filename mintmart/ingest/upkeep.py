@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.text import directory_of, path_segment
-from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, by_partition, land, land_rejected
+from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, Batch, by_partition, land, land_rejected
 from mintmart.ingest.records import is_good, landed_records, parse_records
 from mintmart.operators.compare import union_all
 from mintmart.session import checkpointed
@@ -45,42 +45,31 @@ def audit_layout(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     )
 
 
-def compact(files: DataFrame, target: str, batch: str = "compaction") -> DataFrame:
+def compact(files: DataFrame, target: str) -> DataFrame:
     """Copy the good records into few files under the same directories of the folder `target`.
 
-    The originals stay as they are, bad records go to the target's quarantine, and repeating a
-    `batch` adds nothing. Returns per directory what went in and what `target` then holds.
+    The originals stay as they are, and bad records go to the target's quarantine. A rerun adds
+    nothing, and other files need another target. Returns per directory what went in and what
+    `target` then holds.
     """
     directory = directory_of(F.col("object_key")).alias("directory")
     records = checkpointed(parse_records(files).select("object_key", "record", "reject_reason"))
+    checksum = F.sum(F.hash("object_key", "record"))
+    good, fingerprint = records.agg(F.count_if(is_good()), checksum).first()
+    batch = Batch("compaction", str(fingerprint))
     # The dot keeps the top directory's empty name from becoming a null partition.
     lines = records.where(is_good()).select(
         F.concat(F.lit("."), directory).alias("directory"),
         F.regexp_replace("record", r"[\r\n]", " ").alias(LINE),
     )
     land(
-        by_partition(lines, lines.count()),
+        by_partition(lines, good),
         target,
         batch,
         final_directory=lambda staged: F.regexp_replace(staged, r"^directory=\.", ""),
     )
     land_rejected(records.dropna(subset="reject_reason"), target, "records", batch)
-
-    originals = records.groupBy("object_key").agg(F.count("reject_reason").alias("bad_records"))
-    copies = landed_records(files.sparkSession, target, prefix="")
-    both = union_all(
-        [
-            originals.select(directory, "bad_records"),
-            copies.select("directory", F.col("object_key").alias("copy"), "event_id"),
-        ]
-    )
-    return both.groupBy("directory").agg(
-        F.count("bad_records").alias("files_before"),
-        F.count_distinct("copy").alias("files_after"),
-        F.count("copy").alias("records"),
-        F.count_distinct("event_id").alias("distinct_ids"),
-        F.sum("bad_records").alias("bad_records"),
-    )
+    return _compaction_report(records, landed_records(files.sparkSession, target, prefix=""))
 
 
 def retention_plan(
@@ -105,3 +94,21 @@ def retention_plan(
         )
         .withColumn("tier", tier)
     )
+
+
+def _compaction_report(records: DataFrame, copies: DataFrame) -> DataFrame:
+    directory = directory_of(F.col("object_key")).alias("directory")
+    originals = records.groupBy("object_key").agg(F.count("reject_reason").alias("bad_records"))
+    both = union_all(
+        [
+            originals.select(directory, "bad_records"),
+            copies.select("directory", F.col("object_key").alias("copy"), "event_id"),
+        ]
+    )
+    return both.groupBy("directory").agg(
+        F.count("bad_records").alias("files_before"),
+        F.count_distinct("copy").alias("files_after"),
+        F.count("copy").alias("records"),
+        F.count_distinct("event_id").alias("distinct_ids"),
+        F.sum("bad_records").alias("bad_records"),
+    )

@@ -66,7 +66,7 @@ def store_sku_features(features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored snapshots that `features` has, keep the others, and return the table."""
     with warehouse.update() as update:
         if SKU_FEATURES not in update:
-            return update.replace(SKU_FEATURES, features)
+            return update.replace(SKU_FEATURES, features, sort_by=["snapshot_date", "sku"])
         features = checkpointed(features)
         snapshots = features.select("snapshot_date").distinct()
         changes = union_all(

@@ -25,7 +25,7 @@ def publish_sku_features(models: Models, warehouse: Warehouse) -> DataFrame:
 def publish_customer_features(models: Models, warehouse: Warehouse, now: datetime) -> DataFrame:
     """Store each customer's features as of `now`."""
     rows = features.customer_features(models["fct_orders"], models["dim_card"], now)
-    return warehouse.replace(features.CUSTOMER_FEATURES, rows)
+    return warehouse.replace(features.CUSTOMER_FEATURES, rows, sort_by=["customer_id"])
 
 
 def publish_forecast(models: Models, warehouse: Warehouse, cutoff: date) -> DataFrame:

@@ -9,8 +9,8 @@ Names that start with '.' or '_' belong to work in progress and are not listed.
 
 import io
 import uuid
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,24 +36,23 @@ _LISTING = pa.schema(
 )
 _PIECES = pa.schema({"object_key": pa.string(), "piece": pa.int32(), "content": pa.binary()})
 
-_FOLDERS_TO_SHARE_OUT = 256
+# Two for the usual prefix, and then source, type, date and hour.
+_BRONZE_LEVELS = 6
 _ROWS_PER_BATCH = 10_000
 _PIECE_BYTES = 1 << 20
 
 
-def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+def list_objects(spark: SparkSession, folder: str, levels: int = _BRONZE_LEVELS) -> DataFrame:
     """path, object_key, bytes and landed_at of every file below `folder`, which may not exist.
 
-    One task opens the top levels until it has enough folders to share out among the others.
+    The top `levels` are opened one at a time, and their folders shared out anew after each, so a
+    source with most of the files is listed by many tasks. Deeper folders stay with their task.
     """
     uri, schema = Folder(configure(spark), folder).uri, from_arrow_schema(_LISTING)
-
-    def opened(entries: DataFrame, stop_at: int | None) -> DataFrame:
-        return entries.mapInArrow(lambda batches: _walk(uri, batches, stop_at), schema)
-
-    top = literal_rows(spark, [("", "", True, None, None)], schema)
-    shares = _spread(opened(top, _FOLDERS_TO_SHARE_OUT), "path")
-    return opened(shares, stop_at=None).drop("is_folder")
+    entries = literal_rows(spark, [("", "", True, None, None)], schema)
+    for _ in range(levels):
+        entries = _spread(entries.mapInArrow(partial(_walk, uri, False), schema), "path")
+    return entries.mapInArrow(partial(_walk, uri, True), schema).drop("is_folder")
 
 
 def read_objects(listing: DataFrame, folder: str) -> DataFrame:
@@ -102,7 +101,7 @@ def move_objects(moves: DataFrame, folder: str, below: str) -> int:
             if storage.get_file_info(origin).is_file or not storage.get_file_info(target).is_file:
                 raise
 
-    return _for_each(moves.select("path", "target_key"), folder, move)
+    return _for_each(_spread(moves.select("path", "target_key"), "path"), folder, move)
 
 
 def pieces(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
@@ -165,25 +164,19 @@ def _for_each(
     return rows.mapInArrow(run, "done bigint").agg(F.sum("done")).first()[0] or 0
 
 
-def _walk(uri: str, batches: Batches, stop_at: int | None) -> Batches:
-    """Replace folders by what they hold, breadth first, until `stop_at` folders are waiting."""
+def _walk(uri: str, to_the_bottom: bool, batches: Batches) -> Batches:
+    """Replace each folder by what it holds."""
     storage, root = _open(uri)
-    waiting = deque()
 
-    def files_among(entries: Iterable[dict]) -> Iterator[dict]:
+    def opened(entries: Iterable[dict]) -> Iterator[dict]:
         for entry in entries:
             if entry["is_folder"]:
-                waiting.append(entry)
+                children = _children(storage, root, entry["path"])
+                yield from opened(children) if to_the_bottom else children
             else:
                 yield entry
 
-    def found() -> Iterator[dict]:
-        yield from files_among(_rows(batches))
-        while waiting and (stop_at is None or len(waiting) < stop_at):
-            yield from files_among(_children(storage, root, waiting.popleft()["path"]))
-        yield from waiting
-
-    return _batched(found(), _LISTING)
+    return _batched(opened(_rows(batches)), _LISTING)
 
 
 def _children(storage: fs.FileSystem, root: str, parent: str) -> Iterator[dict]:

@@ -216,10 +216,10 @@ class Warehouse:
         if update.manifest() != before:
             self._manifest.write(number, update.manifest())
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Publish `rows` as the whole table; return them as stored."""
         with self.update() as update:
-            return update.replace(name, rows)
+            return update.replace(name, rows, sort_by=sort_by)
 
 
 def as_replacements(rows: DataFrame) -> DataFrame:

@@ -152,6 +152,13 @@ def test_a_retried_batch_lands_once(deliveries, tmp_path, step):
     assert (len(lines_in(tmp_path)), len(lines_in(tmp_path / "_quarantine"))) == (2, 1)
 
 
+def test_a_batch_name_is_not_taken_for_other_deliveries(deliveries, tmp_path):
+    ingest(deliveries, str(tmp_path), write=True, batch="one")
+    others = deliveries.withColumn("delivery_id", deliveries.delivery_id + 1)
+    with pytest.raises(ValueError, match="other contents"):
+        ingest(others, str(tmp_path), write=True, batch="one")
+
+
 def test_deliveries_can_come_as_json_documents(spark):
     data = base64.b64encode(b'{"event_id": "e1", "sku": "sku-1"}').decode()
     sent = {

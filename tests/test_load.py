@@ -160,3 +160,5 @@ def test_compaction_changes_no_record_and_a_rerun_adds_none(spark, tmp_path):
     assert lines_in(tmp_path / "_quarantine") == [
         {"object_key": "a/1.json", "record": "broken", "reject_reason": "not_object"}
     ]
+    with pytest.raises(ValueError, match="other contents"):
+        upkeep.compact(rows.where("object_key = 'a/1.json'"), str(tmp_path))

@@ -120,6 +120,18 @@ def test_any_object_key_makes_a_round_trip_inside_the_folder(spark, tmp_path):
     assert objects.list_objects(spark, str(tmp_path / "absent")).isEmpty()
 
 
+def test_one_busy_source_is_listed_by_many_tasks(spark, tmp_path):
+    quiet = [f"source={number}/type=T/dt=0/hour=0" for number in range(300)]
+    busy = [f"source=busy/type=T/dt={day}/hour={hour}" for day in range(5) for hour in range(24)]
+    for directory in quiet + busy:
+        (tmp_path / "raw/events" / directory).mkdir(parents=True)
+        (tmp_path / "raw/events" / directory / "file").touch()
+    listing = objects.list_objects(spark, str(tmp_path)).where("path LIKE '%busy%'")
+    tasks = column(listing.selectExpr("spark_partition_id() AS task"), "task")
+    assert len(tasks) == len(busy)
+    assert len(set(tasks)) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_the_text_source_gives_the_same_keys(spark, tmp_path):
     keys = ["plain/file.json", "../out", "/lead", "a//b", "_x/.y", "50%:ñ\n", "a%41", "a+b c=d"]
     rows = literal_rows(spark, [(key, "{}") for key in keys], "object_key string, content string")
