@@ -4,4 +4,8 @@ Broker messages and journal rows land in Bronze as JSON files, load into an appe
 and become three staging views (Silver) and three marts (Gold). The README maps the packages.
 """
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

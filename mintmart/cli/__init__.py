@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = _COMMANDS[args.command].run(Context(args))
     except StepFailed as failure:
-        failure.steps.show(truncate=False)
+        failure.report.show(_ROWS_SHOWN, truncate=False)
         print(failure, file=sys.stderr)
         return 1
     except (UsageError, NoSuchTable) as error:

@@ -15,19 +15,22 @@ from mintmart.ingest.load import LoadReport, load_bronze
 from mintmart.ingest.raw_table import fill_gaps
 from mintmart.ingest.records import read_bronze
 from mintmart.learning import jobs as learning
-from mintmart.plans.build import replay
+from mintmart.plans.build import build_marts, replay, row_accounts
 from mintmart.plans.end_to_end import sources_to_marts
-from mintmart.plans.transform import transform
+from mintmart.plans.transform import StepFailed, transform
+from mintmart.quality import data_tests
 from mintmart.quality.quarantine import split_events
+from mintmart.session import checkpointed
 from mintmart.sources.objects import list_objects
 
 commands = Commands()
 
-_JOURNAL = ("journal", "journal-table")
+_JOURNAL = ("journal", "journal-table", "jdbc-options")
+_DELIVERIES = ("deliveries", "json")
 _MODELS = ("warehouse", "raw")
 
 
-@commands.add("ingest", "deliveries", "bronze", "prefix", "write", "run")
+@commands.add("ingest", *_DELIVERIES, "bronze", "prefix", "write", "run")
 def _ingest(job: Context) -> IngestReport:
     """Land broker deliveries in Bronze."""
     return ingest(job.deliveries, job.args.bronze, job.args.prefix, job.args.write, job.args.run)
@@ -53,6 +56,22 @@ def _fill_gaps(job: Context) -> str:
     return f"{fill_gaps(job.warehouse, job.journal).count()} added"
 
 
+@commands.add("build", *_MODELS)
+def _build(job: Context) -> DataFrame:
+    """Build the marts without testing them, and account for the rows of each model."""
+    return row_accounts(build_marts(job.raw, job.warehouse, keep_staging=True))
+
+
+@commands.add("test", *_MODELS, *HEALTH_OPTIONS)
+def _test(job: Context) -> DataFrame:
+    """Run the data tests on the models as they are; exit with 1 if one fails."""
+    results = checkpointed(data_tests.report(job.models, data_tests.declared_tests(job.health)))
+    failing = results.where("NOT passed")
+    if not failing.isEmpty():
+        raise StepFailed("tests", failing)
+    return results
+
+
 @commands.add("transform", *_MODELS, "now", *HEALTH_OPTIONS)
 def _transform(job: Context) -> DataFrame:
     """Check freshness, build the marts, test and check them; exit with 1 if a step fails."""
@@ -65,7 +84,7 @@ def _replay(job: Context) -> DataFrame:
     return replay(job.raw, job.warehouse)
 
 
-@commands.add("run", "deliveries", *_JOURNAL, "bronze", "warehouse", "run")
+@commands.add("run", *_DELIVERIES, *_JOURNAL, "bronze", "warehouse", "run")
 def _run(job: Context) -> DataFrame:
     """Ingest, backfill, load and build, in one go."""
     run = job.required("run")

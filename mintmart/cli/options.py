@@ -1,10 +1,12 @@
 """The options that commands share, and the tables and settings that they name."""
 
 import argparse
+import json
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import cached_property
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from mintmart.functions.periods import utc
 from mintmart.incremental.tables import TABLES
 from mintmart.ingest.landing import DEFAULT_PREFIX
+from mintmart.ingest.messages import deliveries_from_json
 from mintmart.ingest.raw_table import RAW_EVENTS, read_events
 from mintmart.models.graph import Models
 from mintmart.plans.build import published_models
 from mintmart.session import build_session
+from mintmart.sources.files import read_documents
 from mintmart.sources.journal import read_journal
 from mintmart.sources.state import Folder
 from mintmart.sources.tables import read_input
@@ -35,8 +39,10 @@ ALARM_OPTIONS = _limit_options(DEFAULT_ALARMS)
 
 OPTIONS = {
     "deliveries": {"required": True, "help": "Parquet with the broker's deliveries"},
+    "json": {"action": "store_true", "help": "the deliveries are JSON files, one per delivery"},
     "journal": {"required": True, "help": "Parquet with the journal, or its jdbc: URL"},
     "journal-table": {"default": "events", "help": "the journal's table, for a jdbc: URL"},
+    "jdbc-options": {"type": Path, "help": "a local JSON file with user, password and the like"},
     "bronze": {"required": True, "help": "the Bronze folder"},
     "prefix": {"default": DEFAULT_PREFIX, "help": "the path of the events within Bronze"},
     "warehouse": {"help": "the folder of the stored tables"},
@@ -103,12 +109,16 @@ class Context:
 
     @cached_property
     def deliveries(self) -> DataFrame:
+        if self.args.json:
+            return deliveries_from_json(read_documents(self.spark, self.args.deliveries))
         return read_input(self.spark, "broker_batches", self.args.deliveries)
 
     @cached_property
     def journal(self) -> DataFrame:
         if self.args.journal.startswith("jdbc:"):
-            return read_journal(self.spark, self.args.journal, self.args.journal_table)
+            file = self.args.jdbc_options
+            options = json.loads(file.read_text(encoding="utf-8")) if file else {}
+            return read_journal(self.spark, self.args.journal, self.args.journal_table, **options)
         return read_input(self.spark, "event_journal", self.args.journal)
 
     @cached_property

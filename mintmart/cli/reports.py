@@ -17,7 +17,15 @@ from mintmart.models.graph import RAW, Models
 from mintmart.models.staging import BATCHES, CATALOG, ORDERS
 from mintmart.monitoring import alarms, tasks
 from mintmart.plans.build import publish_views
-from mintmart.quality import anomalies, delivery, freshness, quarantine, reconcile, registry
+from mintmart.quality import (
+    anomalies,
+    delivery,
+    freshness,
+    offenders,
+    quarantine,
+    reconcile,
+    registry,
+)
 from mintmart.quality.checks import health_summary
 from mintmart.sources.tables import SCHEMAS, read_table
 from mintmart.thresholds import AlarmThresholds, HealthThresholds
@@ -52,6 +60,12 @@ REPORTS = {
     "dim_card_history": (history.dim_card_history, CATALOG.name),
     "late_dimension_skus": (history.late_dimension_skus, CATALOG.name, ORDERS.name, BATCHES.name),
     "model_catalog": (column_catalog, "models"),
+    "null_values": (offenders.null_values, "models"),
+    "repeated_keys": (offenders.repeated_keys, "models"),
+    "unknown_statuses": (offenders.unknown_statuses, "models"),
+    "negative_amounts": (offenders.negative_amounts, "models"),
+    "impossible_defect_rates": (offenders.impossible_defect_rates, "models"),
+    "facts_without_card": (offenders.facts_without_card, "models"),
     "health_summary": (health_summary, "models", "now", "health"),
     "freshness_by_source": (freshness.freshness_by_source, RAW, "now", "health"),
     "daily_event_volume": (anomalies.daily_volume, RAW),

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from mintmart.models.staging import COPY_ORDER
 from mintmart.operators.compare import SURPLUS, row_differences, union_all
+from mintmart.operators.days import Days, is_worth_narrowing
 from mintmart.operators.latest import latest_per_key
 from mintmart.operators.lookup import KeyFilter
 from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Update
 
 EVENT_KEY = ("event_type", "event_id")
-# The day of inserted_at as a number that is never null, by which stored files are sorted.
-DAY = "_day"
 # What every `Upserted` table keeps of an event, to rank it against the copies still to come.
-RANKING_COLUMNS = (*EVENT_KEY, "source", "payload", "inserted_at", DAY)
+RANKING_COLUMNS = (*EVENT_KEY, "source", "payload", "inserted_at")
 
 
 class Maintained(Protocol):
@@ -51,14 +50,10 @@ class Upserted:
         if self.event_type:
             copies = copies.where(F.col("event_type") == self.event_type)
         if self.name not in update:
-            winners = latest_per_key(copies, EVENT_KEY, COPY_ORDER)
-            return update.replace(self.name, self._shaped(winners), sort_by=[DAY])
+            winners = self.shape(latest_per_key(copies, EVENT_KEY, COPY_ORDER), RANKING_COLUMNS)
+            return update.replace(self.name, winners, sort_by=["inserted_at"])
         changes = _superseding(copies, _stored_rivals(update.read(self.name), copies))
-        return update.apply(self.name, self._shaped(changes, CHANGE), EVENT_KEY)
-
-    def _shaped(self, events: DataFrame, *keep: str) -> DataFrame:
-        day = F.zeroifnull(F.unix_date(F.to_date("inserted_at")))
-        return self.shape(events.withColumn(DAY, day), [*RANKING_COLUMNS, *keep])
+        return update.apply(self.name, self.shape(changes, [*RANKING_COLUMNS, CHANGE]), EVENT_KEY)
 
 
 @dataclass(frozen=True)
@@ -68,7 +63,8 @@ class Derived:
     Groups that the source's changes touch are worked out again from the stored source. Adding and
     subtracting would be cheaper, but would leave rounding residue in sums of doubles, and can't
     give a sku its previous catalog entry back. `prepare` picks the columns that `build` needs from
-    the source's rows, the scope among them.
+    the source's rows, the scope among them. If every group lies within one day, `times` names the
+    source's and this table's column with that day, and other days are not read at all.
     """
 
     name: str
@@ -77,6 +73,7 @@ class Derived:
     build: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     scope: tuple[str, ...]
+    times: tuple[str, ...] = ()
 
     @property
     def sources(self) -> tuple[str, ...]:
@@ -84,35 +81,36 @@ class Derived:
 
     def refresh(self, update: Update, changes: DataFrame | None) -> DataFrame | None:
         """Follow the source's `changes`, or build the table if it is not stored yet."""
-        if self.name in update and changes is None:
-            return None
-        source = self.prepare(update.read(self.source))
         if self.name not in update:
-            return update.replace(self.name, self.build(source))
-        touched = KeyFilter(self.prepare(changes), self.scope)
-        old, new = touched.narrow(update.read(self.name)), self.build(touched.narrow(source))
-        return replace_rows(update, self.name, old, new, self.keys)
-
+            rows = self.build(self.prepare(update.read(self.source)))
+            return update.replace(self.name, rows, sort_by=self.scope)
+        if changes is None:
+            return None
 
-def replace_rows(
-    update: Update, name: str, old: DataFrame, new: DataFrame, keys: Sequence[str]
-) -> DataFrame | None:
-    """Put `new` in the place of the stored rows `old`, leaving alone those that are in both."""
-    change = F.when(F.col(SURPLUS) > 0, ADD).otherwise(REMOVE).alias(CHANGE)
-    return update.apply(name, row_differences(old, new).select(*new.columns, change), keys)
+        source, stored = update.read(self.source), update.read(self.name)
+        if self.times and is_worth_narrowing(source):
+            source_time, own_time = self.times
+            days = Days(changes, source_time)
+            source, stored = days.narrow(source, source_time), days.narrow(stored, own_time)
+        touched = KeyFilter(self.prepare(changes), self.scope)
+        old, new = touched.narrow(stored), self.build(touched.narrow(self.prepare(source)))
+        change = F.when(F.col(SURPLUS) > 0, ADD).otherwise(REMOVE).alias(CHANGE)
+        differences = row_differences(old, new).select(*new.columns, change)
+        return update.apply(self.name, differences, self.keys)
 
 
 def _stored_rivals(stored: DataFrame, copies: DataFrame) -> DataFrame:
     """The stored rows that the new copies compete with.
 
-    A first pass over the keys alone finds the days on which they lie, which the calendar keeps
-    few. Copies mostly come soon after each other, so most stored payloads are never read.
+    In a large table, a first pass over the keys alone finds the days on which they lie. Copies
+    mostly come soon after each other, so most stored payloads are never read.
     """
     key = F.xxhash64(*EVENT_KEY)
     arriving = copies.select(key.alias("_arriving")).distinct()
     rivals = stored.join(arriving, key == F.col("_arriving"), "left_semi")
-    days = [row[DAY] for row in rivals.select(DAY).distinct().collect()]
-    return rivals.where(F.col(DAY).isin(days))
+    if is_worth_narrowing(stored):
+        return Days(rivals, "inserted_at").narrow(rivals, "inserted_at")
+    return rivals
 
 
 def _superseding(copies: DataFrame, stored: DataFrame) -> DataFrame:

@@ -25,11 +25,14 @@ def _totals(
     prepare: Callable[[DataFrame], DataFrame],
     groups: tuple[str, ...],
     sums: tuple[str, ...],
+    time: str,
 ) -> Derived:
+    """Measures per group. The first group column is a period of the source's column `time`."""
+
     def build(facts: DataFrame) -> DataFrame:
         return facts.groupBy(*groups).agg(*measures(*sums))
 
-    return Derived(name, source.name, prepare, build, keys=groups, scope=groups)
+    return Derived(name, source.name, prepare, build, groups, groups, times=(time, groups[0]))
 
 
 def _card_columns(entries: DataFrame) -> DataFrame:
@@ -79,6 +82,7 @@ DAILY_SKU_REVENUE = _totals(
     ),
     groups=("order_date", "sku"),
     sums=("orders", "units", "revenue"),
+    time="order_ts",
 )
 
 HOURLY_SKU_REVENUE = _totals(
@@ -89,6 +93,7 @@ HOURLY_SKU_REVENUE = _totals(
     ),
     groups=("window_start", "sku"),
     sums=("orders", "units", "revenue"),
+    time="order_ts",
 )
 
 DAILY_PRODUCTION = _totals(
@@ -99,6 +104,7 @@ DAILY_PRODUCTION = _totals(
     ),
     groups=("production_date", "source"),
     sums=("batches", "total_produced", "estimated_defects"),
+    time="production_date",
 )
 
 ORDERS_WITH_CARDS = OrdersWithCards("live_orders_with_cards", FCT_ORDERS.name, DIM_CARD.name)

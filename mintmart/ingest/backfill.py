@@ -7,6 +7,7 @@ never extracted; `raw_table.fill_gaps` picks them up.
 
 import logging
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -29,6 +30,7 @@ class Watermark:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._state = SavedState(spark, folder)
+        self._run_end = SavedState(spark, f"{folder}/run-end")
 
     def load(self) -> datetime | None:
         """The stored value; None before the first backfill."""
@@ -39,6 +41,20 @@ class Watermark:
         """Make `value` the start of the next backfill."""
         self._state.write(self._state.latest()[0], value.astimezone(UTC).isoformat())
 
+    @contextmanager
+    def run_over(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """The rows of `pending` that one run takes, with the same end until that run has finished.
+
+        The journal grows between a stop and the retry, which must still find the same slices.
+        """
+        number, end = self._run_end.latest()
+        if end is None:
+            end = pending.agg(F.unix_micros(F.max("inserted_at"))).first()[0]
+            self._run_end.write(number, end)
+            number += 1
+        yield pending.where(F.col("inserted_at") <= F.timestamp_micros(F.lit(end).cast("bigint")))
+        self._run_end.write(number, None)
+
 
 def backfill(
     journal: DataFrame, watermark: Watermark, bronze: str, prefix: str = DEFAULT_PREFIX
@@ -49,10 +65,10 @@ def backfill(
     instant is not lost. The others at that instant land again, and staging removes the copies.
     """
     since, time = watermark.load(), F.col("inserted_at")
-    extract = journal.where(time >= F.lit(since) if since else time.isNotNull())
-    extent = extract.agg(*_extent()).first()
-    if extent.rows:
-        watermark.store(_land_slice(journal_events(extract), extent, bronze, prefix))
+    with watermark.run_over(journal.where(time >= F.lit(since)) if since else journal) as extract:
+        extent = extract.agg(*_extent()).first()
+        if extent.rows:
+            watermark.store(_land_slice(journal_events(extract), extent, bronze, prefix))
     return watermark.load()
 
 
@@ -60,21 +76,22 @@ def backfill_by_week(
     journal: DataFrame, watermark: Watermark, bronze: str, prefix: str = DEFAULT_PREFIX
 ) -> datetime | None:
     """Land all rows after the stored watermark, advancing it after every week; return the last."""
-    for reached in landed_weeks(journal, watermark.load(), bronze, prefix):
-        watermark.store(reached)
+    after, time = watermark.load(), F.col("inserted_at")
+    with watermark.run_over(journal.where(time > F.lit(after)) if after else journal) as extract:
+        for reached in landed_weeks(extract, bronze, prefix):
+            watermark.store(reached)
     return watermark.load()
 
 
 def landed_weeks(
-    journal: DataFrame, after: datetime | None, bronze: str, prefix: str = DEFAULT_PREFIX
+    journal: DataFrame, bronze: str, prefix: str = DEFAULT_PREFIX
 ) -> Iterator[datetime]:
     """Land one week per step, oldest first, and yield its greatest inserted_at.
 
     The journal is not in time order, so it is sorted into weeks once instead of read for each.
     """
-    time = F.col("inserted_at")
-    pending = journal.where(time > F.lit(after) if after else time.isNotNull())
-    events = journal_events(pending).withColumn("week", week_start(time))
+    dated = journal.where(F.col("inserted_at").isNotNull())
+    events = journal_events(dated).withColumn("week", week_start("inserted_at"))
     weekly = materialized(events.hint("rebalance", "week"), "journal", partition_by=["week"])
     for extent in sorted(weekly.groupBy("week").agg(*_extent()).collect()):
         week = weekly.where(F.col("week") == extent.week).drop("week")
@@ -100,9 +117,9 @@ def _extent() -> list[Column]:
 
 
 def _land_slice(events: DataFrame, extent: Row, bronze: str, prefix: str) -> datetime:
-    """Land the events up to the extent's end, as a live journal may have grown; return that end."""
-    time, last = F.col("inserted_at"), from_micros(extent.last)
-    records = events.where(time <= F.lit(last)).withColumn("inserted_at", iso_text(time))
+    """Land the events as one batch; return their greatest inserted_at."""
+    last = from_micros(extent.last)
+    records = events.withColumn("inserted_at", iso_text(F.col("inserted_at")))
     lines = event_lines(records, filed_at=F.lit(datetime.now(UTC)))
     batch = Batch(f"backfill-{extent.first}-{extent.last}-{extent.rows}")
     land_events(lines, bronze, batch, prefix)

@@ -60,7 +60,7 @@ def land(
     key = F.col("object_key")
     name = F.regexp_replace(F.substring_index(key, "/", -1), r"\.txt\z", ".json")
     target = F.concat_ws("/", non_empty(final_directory(directory_of(key))), name)
-    staged = list_objects(spark, f"{root}/{finished['attempt']}", levels=0)
+    staged = list_objects(spark, f"{root}/{finished['attempt']}", share_after=())
     move_objects(staged.withColumn("target_key", target), root, finished["attempt"])
 
 

@@ -59,7 +59,7 @@ def backfill_resume_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
     journal = read_table(spark, folder, "event_journal")
     bronze = scratch_folder(spark, "bronze")
     watermark = Watermark(spark, scratch_folder(spark, "watermark"))
-    for reached in landed_weeks(journal, None, bronze):
+    for reached in landed_weeks(journal, bronze):
         if watermark.load():
             # The worst moment to stop: the second week's files are there, and its watermark is not.
             break

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from mintmart.functions.periods import month_start
 from mintmart.ingest.backfill import BACKFILL_SOURCE
-from mintmart.operators.latest import Recency, latest_per_key
+from mintmart.operators.compare import union_all
+from mintmart.operators.latest import Recency
+from mintmart.operators.lookup import Dimension
 from mintmart.session import checkpointed
 from mintmart.sources.warehouse import Snapshot, Update, Warehouse
 
@@ -64,14 +66,22 @@ def fill_gaps(warehouse: Warehouse, journal: DataFrame) -> DataFrame:
     An event is known by its type and id. One that is present is never updated, whatever the
     journal says about it, so a second run adds nothing.
     """
-    keys = ["event_type", "event_id"]
-    key = F.struct(*keys).alias("_key")
+    keys, rank = ["event_type", "event_id"], Recency("inserted_at", ("journal_id",)).rank()
     with warehouse.update() as update:
-        missing = latest_per_key(journal, keys, Recency("inserted_at", ("journal_id",)))
+        # Only keys are compared. Payloads are fetched afterwards, for the few rows that are needed.
+        archived = journal.select(*keys, rank.alias("copy"), F.lit(False).alias("is_loaded"))
+        sides = [archived]
         if RAW_EVENTS in update:
-            present = read_events(update).select(key).distinct()
-            missing = missing.select("*", key).join(present, "_key", "left_anti")
-        events = missing.withColumn("source", F.lit(BACKFILL_SOURCE)).select(*EVENT_COLUMNS)
+            sides.append(read_events(update).select(*keys, F.lit(True).alias("is_loaded")))
+        missing = (
+            union_all(sides)
+            .groupBy(*keys)
+            .agg(F.max("copy").alias("latest"), F.bool_or("is_loaded").alias("is_loaded"))
+            .where("NOT is_loaded")
+            .select("latest.journal_id")
+        )
+        rows = Dimension(missing, ["journal_id"]).matching(journal, stored=True)
+        events = rows.withColumn("source", F.lit(BACKFILL_SOURCE)).select(*EVENT_COLUMNS)
         return append_events(update, checkpointed(events)).select(*EVENT_COLUMNS)
 
 

@@ -1,0 +1,46 @@
+"""Read only those days of a stored table that some rows touch."""
+
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MAX_SPANS = 32
+_FEW_FILES_PER_CORE = 4
+
+
+class Days:
+    """The days of the date or time column `time` in `rows`, which the calendar keeps few."""
+
+    def __init__(self, rows: DataFrame, time: str) -> None:
+        days = {row[0] for row in rows.select(F.unix_date(F.to_date(time))).distinct().collect()}
+        self._undated = None in days
+        self._spans = _spans(sorted(days - {None}))
+
+    def narrow(self, rows: DataFrame, time: str) -> DataFrame:
+        """All rows on these days, and on some between them, by a filter that reaches the scan."""
+        column = F.col(time)
+
+        def start(day: int) -> Column:
+            return F.date_from_unix_date(F.lit(day)).cast(rows.schema[time].dataType)
+
+        spans = ((column >= start(first)) & (column < start(end)) for first, end in self._spans)
+        return rows.where(reduce(or_, spans, column.isNull() if self._undated else F.lit(False)))
+
+
+def is_worth_narrowing(stored: DataFrame) -> bool:
+    """False for a table of so few files that finding the days would take as long as reading it."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return len(stored.inputFiles()) > _FEW_FILES_PER_CORE * cores
+
+
+def _spans(days: list[int]) -> list[tuple[int, int]]:
+    """At most `_MAX_SPANS` half-open spans that cover the sorted days, split at the widest gaps."""
+    if not days:
+        return []
+    gaps = [(day + 1, following) for day, following in pairwise(days) if following > day + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
+    edges = [days[0], *(edge for gap in sorted(widest) for edge in gap), days[-1] + 1]
+    return list(zip(edges[::2], edges[1::2]))

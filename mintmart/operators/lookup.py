@@ -27,25 +27,28 @@ class Dimension:
         self.rows = checkpointed(rows if match_nulls else rows.dropna(subset=self._keys))
         size = self.rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
         self._fits_broadcast = size <= _broadcast_limit(rows.sparkSession)
+        # Inside a struct, null can be matched and salted like any key. A bare column is faster.
+        is_bare = len(keys) == 1 and self._fits_broadcast and not match_nulls
+        self._key = F.col(keys[0]) if is_bare else F.struct(*keys)
 
     def enrich(self, facts: DataFrame) -> DataFrame:
         """Every fact once, with the dimension's other columns; null where it lacks the key."""
         return self._join(facts, "left")
 
-    def matching(self, facts: DataFrame) -> DataFrame:
-        """The facts whose key the dimension has."""
-        return self._join(facts, "left_semi")
+    def matching(self, facts: DataFrame, stored: bool = False) -> DataFrame:
+        """The facts whose key the dimension has. `stored` facts are cheap to read twice."""
+        return self._join(facts, "left_semi", stored)
 
     def orphans(self, facts: DataFrame) -> DataFrame:
         """The facts whose key the dimension lacks."""
         return self._join(facts, "left_anti")
 
-    def _join(self, facts: DataFrame, how: str) -> DataFrame:
-        key = F.struct(*self._keys)
-        keyed, rows = facts.withColumn(_KEY, key), self.rows.withColumn(_KEY, key).drop(*self._keys)
+    def _join(self, facts: DataFrame, how: str, stored: bool = False) -> DataFrame:
+        rows = self.rows.withColumn(_KEY, self._key).drop(*self._keys)
         if self._fits_broadcast:
-            return keyed.join(F.broadcast(rows), _KEY, how).drop(_KEY)
+            return facts.withColumn(_KEY, self._key).join(F.broadcast(rows), _KEY, how).drop(_KEY)
 
+        keyed = (facts if stored else checkpointed(facts)).withColumn(_KEY, self._key)
         hot_keys = F.broadcast(checkpointed(_hot_keys(keyed)))
         salts = F.coalesce(F.col(_SALTS), F.lit(1))
         # The salt depends on a row's content and input partition, never on row order, so a
@@ -73,7 +76,7 @@ class KeyFilter:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """All rows with one of the keys, and rarely some more."""
-        return self._hashes.matching(rows.select("*", self._hash)).drop(_HASH)
+        return self._hashes.matching(rows.select("*", self._hash), stored=True).drop(_HASH)
 
 
 def _hot_keys(keyed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def transform_and_test(spark: SparkSession, folder: str) -> DataFrame:
     try:
         return transform(raw, warehouse, utc("2024-07-02T06:00"))
     except StepFailed as failure:
-        return failure.steps
+        return failure.report
 
 
 def replay_marts_from_raw(spark: SparkSession, folder: str) -> DataFrame:

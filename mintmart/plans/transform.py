@@ -30,12 +30,12 @@ logger = logging.getLogger(__name__)
 
 
 class StepFailed(RuntimeError):
-    """A step of the transform failed. `steps` is the report on all four."""
+    """A step of the transform failed. `report` has the results so far."""
 
-    def __init__(self, step: str, steps: DataFrame) -> None:
+    def __init__(self, step: str, report: DataFrame) -> None:
         super().__init__(f"the step '{step}' failed")
         self.step = step
-        self.steps = steps
+        self.report = report
 
 
 def transform(

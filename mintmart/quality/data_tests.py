@@ -76,9 +76,13 @@ def declared_tests(thresholds: HealthThresholds = DEFAULT_HEALTH) -> list[DataTe
     ]
 
 
-def declared(rule_name: str) -> list[DataTest]:
-    """The declared tests of one kind."""
-    return [test for test in declared_tests() if test.rule.name == rule_name]
+def declared(rule_name: str, column: str | None = None) -> list[DataTest]:
+    """The declared tests of one kind, on any column or on those of one name."""
+    return [
+        test
+        for test in declared_tests()
+        if test.rule.name == rule_name and column in (None, test.column)
+    ]
 
 
 def report(models: Models, tests: Sequence[DataTest]) -> DataFrame:

@@ -1,24 +1,21 @@
 """The tests and checks, each run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mintmart.functions.periods import utc
-from mintmart.models.graph import RAW, Models, time_column
-from mintmart.models.marts import MARTS
+from mintmart.models.graph import RAW, Models
 from mintmart.models.staging import ORDERS
-from mintmart.operators.compare import union_all
 from mintmart.quality import (
     anomalies,
     data_tests,
     delivery,
     freshness,
+    offenders,
     quarantine,
     reconcile,
     registry,
 )
 from mintmart.quality.checks import health_summary
-from mintmart.quality.data_tests import declared, failing_rows
 from mintmart.rehearsal import new_warehouse
 from mintmart.sources.tables import read_table
 
@@ -31,58 +28,33 @@ def data_test_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_values(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that fail a not-null test, with enough to trace them."""
-    found = failing_rows(Models.from_folder(spark, folder), declared("not_null"))
-    return union_all(
-        rows.select("model", "column_name", "sku", F.col(time_column(model)).alias("inserted_at"))
-        for model, rows in found.items()
-    )
+    return offenders.null_values(Models.from_folder(spark, folder))
 
 
 def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The values that fail a uniqueness test."""
-    models = Models.from_folder(spark, folder)
-    return union_all(
-        test.offenders(models).select(
-            "model", "column_name", F.col(test.column).alias("key_value"), "n_records"
-        )
-        for test in declared("unique")
-    )
+    return offenders.repeated_keys(Models.from_folder(spark, folder))
 
 
 def unknown_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """The order statuses outside the accepted set, and how often each occurs."""
-    (test,) = declared("accepted_values")
-    return test.offenders(Models.from_folder(spark, folder)).select("status", "n_records")
+    return offenders.unknown_statuses(Models.from_folder(spark, folder))
 
 
 def negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The staged orders with a negative quantity or price, once per failing column."""
-    found = failing_rows(Models.from_folder(spark, folder), declared("non_negative"))
-    return found[ORDERS.name].select(
-        "column_name", "event_id", "order_id", "sku", "quantity", "price_amount"
-    )
+    return offenders.negative_amounts(Models.from_folder(spark, folder))
 
 
 def impossible_defect_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The staged batches with a defect rate outside 0 to 1."""
-    (test,) = declared("defect_rate_between_zero_one")
-    return test.offenders(Models.from_folder(spark, folder)).select(
-        "event_id", "batch_id", "sku", "production_date", "defect_rate_estimate"
-    )
+    return offenders.impossible_defect_rates(Models.from_folder(spark, folder))
 
 
 def facts_without_card(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and batches whose sku is not in the card dimension."""
     models = Models.from_folder(spark, folder).with_materialized(["dim_card"])
-    return union_all(
-        test.offenders(models).select(
-            "model",
-            F.col(MARTS[test.model].source.business_key).alias("fact_id"),
-            "sku",
-            "event_inserted_at",
-        )
-        for test in declared("relationships")
-    )
+    return offenders.facts_without_card(models)
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:

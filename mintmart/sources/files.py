@@ -1,4 +1,4 @@
-"""Bronze through Spark's own file sources, which suit folders of few, large files."""
+"""Text files through Spark's own file sources, which suit folders of few, large files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(key_of_file(root.uri).alias("object_key"), F.col("value").alias("line"))
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Saved broker deliveries, one per file: delivery_id, received_at and `document`."""
+    files = configure(spark).read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("delivery_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("document"),
+    )
+
+
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """object_key and content of the files that land below `folder`. Spark skips empty files."""
     uri = Folder(spark, folder).uri

@@ -8,8 +8,9 @@ Names that start with '.' or '_' belong to work in progress and are not listed.
 """
 
 import io
+import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -36,23 +37,25 @@ _LISTING = pa.schema(
 )
 _PIECES = pa.schema({"object_key": pa.string(), "piece": pa.int32(), "content": pa.binary()})
 
-# Two for the usual prefix, and then source, type, date and hour.
-_BRONZE_LEVELS = 6
+# The usual prefix of two levels, source and type; then date and hour.
+_BRONZE_LEVELS = (4, 2)
 _ROWS_PER_BATCH = 10_000
 _PIECE_BYTES = 1 << 20
 
 
-def list_objects(spark: SparkSession, folder: str, levels: int = _BRONZE_LEVELS) -> DataFrame:
+def list_objects(
+    spark: SparkSession, folder: str, share_after: Sequence[int] = _BRONZE_LEVELS
+) -> DataFrame:
     """path, object_key, bytes and landed_at of every file below `folder`, which may not exist.
 
-    The top `levels` are opened one at a time, and their folders shared out anew after each, so a
-    source with most of the files is listed by many tasks. Deeper folders stay with their task.
+    After each number of levels in `share_after`, the folders found are shared out anew, so a source
+    with most of the files is listed by many tasks.
     """
     uri, schema = Folder(configure(spark), folder).uri, from_arrow_schema(_LISTING)
     entries = literal_rows(spark, [("", "", True, None, None)], schema)
-    for _ in range(levels):
-        entries = _spread(entries.mapInArrow(partial(_walk, uri, False), schema), "path")
-    return entries.mapInArrow(partial(_walk, uri, True), schema).drop("is_folder")
+    for levels in share_after:
+        entries = _spread(entries.mapInArrow(partial(_walk, uri, levels), schema), "path")
+    return entries.mapInArrow(partial(_walk, uri, math.inf), schema).drop("is_folder")
 
 
 def read_objects(listing: DataFrame, folder: str) -> DataFrame:
@@ -164,19 +167,18 @@ def _for_each(
     return rows.mapInArrow(run, "done bigint").agg(F.sum("done")).first()[0] or 0
 
 
-def _walk(uri: str, to_the_bottom: bool, batches: Batches) -> Batches:
-    """Replace each folder by what it holds."""
+def _walk(uri: str, levels: float, batches: Batches) -> Batches:
+    """Replace each folder by what it holds, down to `levels` below it."""
     storage, root = _open(uri)
 
-    def opened(entries: Iterable[dict]) -> Iterator[dict]:
+    def opened(entries: Iterable[dict], levels_left: float) -> Iterator[dict]:
         for entry in entries:
-            if entry["is_folder"]:
-                children = _children(storage, root, entry["path"])
-                yield from opened(children) if to_the_bottom else children
+            if entry["is_folder"] and levels_left:
+                yield from opened(_children(storage, root, entry["path"]), levels_left - 1)
             else:
                 yield entry
 
-    return _batched(opened(_rows(batches)), _LISTING)
+    return _batched(opened(_rows(batches), levels), _LISTING)
 
 
 def _children(storage: fs.FileSystem, root: str, parent: str) -> Iterator[dict]:

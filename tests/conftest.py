@@ -92,8 +92,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Makes small inputs take the paths of large ones: no broadcast, and many partitions."""
+def as_if_large(settings, monkeypatch):
+    """Makes small inputs take the paths of large ones: no broadcast, many partitions and files."""
+    monkeypatch.setattr("mintmart.operators.days._FEW_FILES_PER_CORE", 0)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

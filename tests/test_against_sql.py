@@ -95,6 +95,7 @@ SIZE_DEPENDENT = [
     monitoring.alarm_duration_p95,
     quality.facts_without_card,
     quality.quarantine_corrections,
+    streaming.stream_revenue_windows,
 ]
 
 

@@ -81,6 +81,17 @@ def test_weeks_land_once_across_a_stop_and_later_growth(spark, tmp_path, waterma
     assert watermark.load() == at("2024-01-09")
 
 
+@pytest.mark.parametrize("job", [backfill, backfill_by_week])
+def test_a_journal_that_grew_before_the_retry_repeats_nothing(spark, tmp_path, watermark, job):
+    with stopped_at(STORE):
+        job(frame(spark, "event_journal", ROWS[1:]), watermark, str(tmp_path))
+    grown = frame(spark, "event_journal", [*ROWS[1:], (5, "tuesday", "T", "{}", at("2024-01-09"))])
+    assert job(grown, watermark, str(tmp_path)) == at("2024-01-08")
+    assert landed_ids(tmp_path) == ["monday", "monday-too"]
+    assert job(grown, watermark, str(tmp_path)) == at("2024-01-09")
+    assert landed_ids(tmp_path).count("tuesday") == 1
+
+
 @pytest.mark.parametrize("job", [backfill, backfill_by_week])
 def test_an_empty_journal_leaves_no_watermark(spark, tmp_path, watermark, job):
     assert job(frame(spark, "event_journal", ROWS[3:]), watermark, str(tmp_path)) is None

@@ -1,5 +1,7 @@
 """The commands, in the order in which a team would run them. The secret is made up for the test."""
 
+import json
+
 import pytest
 
 from mintmart.cli import main
@@ -61,10 +63,22 @@ def test_from_the_sources_to_an_answer(spark, run, stored, deliveries, tmp_path)
     assert "hot" in run("plan-retention", bronze=bronze, warehouse=warehouse)
 
 
+def test_a_delivery_can_be_a_json_file(run, tmp_path):
+    sent = {"body": '{"event_id": "e1"}', "headers": {"source": "shop-web"}}
+    (tmp_path / "delivery.json").write_text(json.dumps({"messages": [sent]}, indent=2))
+    assert "record_count=1" in run("ingest", "--json", deliveries=tmp_path, bronze=tmp_path / "b")
+
+
+def test_failing_tests_are_listed_and_exit_with_1(run, stored):
+    raw = stored("raw_events", [order("o", TIME, quantity=-1), card("c", TIME)])
+    assert "non_negative" in run("test", raw=raw, status=1)
+
+
 def test_later_jobs_read_the_stored_marts(run, stored, tmp_path):
     raw = stored("raw_events", [order("o", TIME), card("c", TIME), batch("b", None)])
     marts = {"warehouse": tmp_path / "warehouse", "raw": raw}
-    run("replay", **marts)
+    run("build", **marts)
+    assert "false" not in run("test", **marts)
     assert "Player One" in run("report", name="demand_by_player", **marts)
     assert "no_inserted_at" in run("quarantine", **marts)
     assert "2024-01-29" in run("forecast", cutoff="2024-01-08", **marts)

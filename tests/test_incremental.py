@@ -30,7 +30,7 @@ def test_a_stopped_run_can_be_repeated_and_a_repeated_run_publishes_nothing(spar
         frame(spark, "raw_events", [order("a", "2024-01-01T00:00:00")]), warehouse, [revenue]
     )
     correction = frame(spark, "raw_events", [order("a", "2024-01-02T00:00:00", sku="sku-2")])
-    with stopped_at("mintmart.incremental.maintained.replace_rows"):
+    with stopped_at("mintmart.incremental.maintained.row_differences"):
         merge_events(correction, warehouse, [revenue])
     assert column(warehouse.read(tables.FCT_ORDERS.name), "sku") == ["sku-1"]
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mintmart.operators.as_of import with_nearest_marks
 from mintmart.operators.compare import SURPLUS, row_differences
+from mintmart.operators.days import Days
 from mintmart.operators.latest import Recency, latest_per_key
 from mintmart.operators.lookup import Dimension
 from mintmart.operators.ordered import (
@@ -22,7 +24,7 @@ from mintmart.operators.ordered import (
 from mintmart.operators.percentile import exact_percentile
 from mintmart.operators.rolling import with_rolling_deviation
 from mintmart.session import literal_rows
-from tests.support import assert_same_rows, column, dicts
+from tests.support import assert_same_rows, at, column, dicts
 
 
 def skewed_keys(count: int, seed: int) -> list:
@@ -167,3 +169,19 @@ def test_row_differences_count_repeats_and_match_nulls(spark):
     new = literal_rows(spark, [(None,), ("same",), ("fewer",), ("new",), ("new",)], "v string")
     found = {row["v"]: row[SURPLUS] for row in dicts(row_differences(old, new))}
     assert found == {"fewer": -1, "gone": -1, "new": 2}
+
+
+@pytest.mark.parametrize("count", [0, 1, 20, 200])
+def test_days_keep_every_row_of_theirs_and_filter_in_the_scan(spark, tmp_path, count):
+    times = [None, *(at("1969-06-01") + timedelta(hours=8 * step) for step in range(3000))]
+    literal_rows(spark, zip(times), "time timestamp").write.parquet(str(tmp_path / "stored"))
+    touched = [None, *random.Random(count).sample(times[1:], count)][:count]
+    days = Days(literal_rows(spark, zip(touched), "time timestamp"), "time")
+    narrowed = days.narrow(spark.read.parquet(str(tmp_path / "stored")), "time")
+
+    dates = {time and time.date() for time in touched}
+    wanted = {time for time in times if (time and time.date()) in dates}
+    found = set(column(narrowed, "time"))
+    assert found == wanted if count <= 20 else wanted < found < set(times)
+    if count > 1:
+        assert "PushedFilters: [Or(" in narrowed._jdf.queryExecution().executedPlan().toString()

@@ -36,7 +36,7 @@ def test_stale_data_blocks_the_build(spark, warehouse):
     with pytest.raises(StepFailed) as failure:
         transform(frame(spark, "raw_events", CLEAN), warehouse, at("2024-01-01T01:00:00.5"), strict)
     assert failure.value.step == "freshness"
-    assert outcomes(failure.value.steps) == [("failed", 3600), *[("skipped", None)] * 3]
+    assert outcomes(failure.value.report) == [("failed", 3600), *[("skipped", None)] * 3]
     assert list(warehouse.snapshot()) == [STEP_RESULTS]
 
 
