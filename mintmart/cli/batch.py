@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from mintmart.cli.options import HEALTH_OPTIONS, Commands, Context
+from mintmart.cli.options import HEALTH_OPTIONS, Commands, Context, UsageError
 from mintmart.governance.access import serve
 from mintmart.incremental.tables import merge_events, merge_loaded
 from mintmart.ingest import upkeep
@@ -116,6 +116,8 @@ def _features(job: Context) -> None:
 @commands.add("forecast", *_MODELS, "cutoff")
 def _forecast(job: Context) -> DataFrame:
     """Store each sku's forecast for the four weeks from a Monday."""
+    if job.args.cutoff.weekday() != 0:
+        raise UsageError("--cutoff must be a Monday")
     return learning.publish_forecast(job.models, job.warehouse, job.args.cutoff)
 
 

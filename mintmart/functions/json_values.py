@@ -1,5 +1,6 @@
 """Strict JSON reading with Spark's built-in parser. Broken text gives null, never an error."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -15,6 +16,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# A name that no producer can know, so that no text can pose as the end of its own frame.
+_MARK = f"m{secrets.token_hex(8)}"
+
 # Spark's names for the JSON types; all its other names stand for numbers.
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -28,12 +32,14 @@ _JSON_TYPES = {
 def with_parsed(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
     """Add `text` parsed as `as_type`; null if it is no JSON, JSON null, or of another type.
 
-    Spark's parsers stop after the first value and overlook what follows, so the text is read as
-    the first element of a two-element array: anything after it breaks that array.
+    Spark's parsers stop after the first value and overlook what follows. So the text is read as
+    the first entry of a map, and counts only if the map's second and last key is `_MARK`.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    schema = f"values array<{as_type}>, broken string"
-    value = F.expr("IF(_frame.broken IS NULL AND size(_frame.values) = 2, _frame.values[0], NULL)")
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"text":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    schema = f"{_MARK} map<string, {as_type}>, broken string"
+    entries = F.col(f"_frame.{_MARK}")
+    is_one_value = (F.size(entries) == 2) & (F.get(F.map_keys(entries), 1) == _MARK)
+    value = F.when(F.col("_frame.broken").isNull() & is_one_value, F.map_values(entries)[0])
     if as_type == "variant":
         value = F.when(~F.is_variant_null(value), value)
     parsed = with_computed(rows, "_frame", F.from_json(framed, schema, _STANDARD_JSON))

@@ -11,16 +11,15 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.models.staging import COPY_ORDER
+from mintmart.models.staging import COPY_ORDER, EVENT_KEY
 from mintmart.operators.compare import SURPLUS, row_differences, union_all
 from mintmart.operators.days import Days, is_worth_narrowing
 from mintmart.operators.latest import latest_per_key
 from mintmart.operators.lookup import KeyFilter
 from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Update
 
-EVENT_KEY = ("event_type", "event_id")
 # What every `Upserted` table keeps of an event, to rank it against the copies still to come.
-RANKING_COLUMNS = (*EVENT_KEY, "source", "payload", "inserted_at")
+RANKING_COLUMNS = ("event_type", "event_id", "source", "payload", "inserted_at")
 
 
 class Maintained(Protocol):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mintmart.functions.periods import month_start
 from mintmart.ingest.backfill import BACKFILL_SOURCE
+from mintmart.models.staging import EVENT_KEY
 from mintmart.operators.compare import union_all
 from mintmart.operators.latest import Recency
 from mintmart.operators.lookup import Dimension
@@ -66,16 +67,15 @@ def fill_gaps(warehouse: Warehouse, journal: DataFrame) -> DataFrame:
     An event is known by its type and id. One that is present is never updated, whatever the
     journal says about it, so a second run adds nothing.
     """
-    keys, rank = ["event_type", "event_id"], Recency("inserted_at", ("journal_id",)).rank()
+    rank = Recency("inserted_at", ("journal_id",)).rank()
     with warehouse.update() as update:
         # Only keys are compared. Payloads are fetched afterwards, for the few rows that are needed.
-        archived = journal.select(*keys, rank.alias("copy"), F.lit(False).alias("is_loaded"))
-        sides = [archived]
+        sides = [journal.select(*EVENT_KEY, rank.alias("copy"), F.lit(False).alias("is_loaded"))]
         if RAW_EVENTS in update:
-            sides.append(read_events(update).select(*keys, F.lit(True).alias("is_loaded")))
+            sides.append(read_events(update).select(*EVENT_KEY, F.lit(True).alias("is_loaded")))
         missing = (
             union_all(sides)
-            .groupBy(*keys)
+            .groupBy(*EVENT_KEY)
             .agg(F.max("copy").alias("latest"), F.bool_or("is_loaded").alias("is_loaded"))
             .where("NOT is_loaded")
             .select("latest.journal_id")

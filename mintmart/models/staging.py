@@ -12,6 +12,9 @@ from mintmart.operators.latest import Recency, latest_per_key
 
 ENVELOPE = ("event_id", "source", "event_type", "inserted_at")
 
+# What identifies an event. The id comes first, which makes sorting by these keys much faster.
+EVENT_KEY = ("event_id", "event_type")
+
 # Delivery is at least once, and copies of an event may differ. This decides which copy counts.
 COPY_ORDER = Recency("inserted_at", ("payload", "source"))
 
@@ -137,4 +140,4 @@ STAGING_MODELS = {model.name: model for model in (ORDERS, CATALOG, BATCHES)}
 def latest_events(raw: DataFrame, count_as: str | None = None) -> DataFrame:
     """The latest copy of every event of any type. An id under two types survives under both."""
     rows = raw.select("event_type", "event_id", "source", "payload", "inserted_at")
-    return latest_per_key(rows, ["event_type", "event_id"], COPY_ORDER, count_as)
+    return latest_per_key(rows, EVENT_KEY, COPY_ORDER, count_as)

@@ -64,9 +64,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        if name not in self:
-            raise NoSuchTable(f"no table {name} in {self._root}")
-        table = self._tables[name]
+        table = self._table(name)
         rows = self._scan(name, ADD, table.versions[ADD])
         if table.versions[REMOVE]:
             key = F.struct(*table.keys)
@@ -85,6 +83,11 @@ class Snapshot:
             for version in sorted({*table.versions[ADD], *table.versions[REMOVE]})
         ]
 
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise NoSuchTable(f"no table {name} in {self._root}")
+        return self._tables[name]
+
     def _scan(self, name: str, change: str, versions: Sequence[str]) -> DataFrame:
         schema = self._tables[name].struct.add(_VERSION, "string")
         if not versions:
@@ -149,7 +152,7 @@ class Update(Snapshot):
 
         After the table is replaced or compacted, all of its rows are new again.
         """
-        table = self._tables[name]
+        table = self._table(name)
         taken = table.taken_up_to.get(reader, "")
         new = [version for version in table.versions[ADD] if version > taken]
         if new:
@@ -158,7 +161,7 @@ class Update(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one version, so that reads open fewer files and join no removals."""
-        rows, table = self.read(name), self._tables[name]
+        table, rows = self._table(name), self.read(name)
         # The hash lets rows that agree in all layout columns span several tasks.
         order = [*table.partition_by, *table.sort_by, F.xxhash64(*rows.columns)]
         self.replace(name, rows.repartitionByRange(*order), table.partition_by, table.sort_by)
