@@ -22,6 +22,7 @@ from mintmart.quality import data_tests
 from mintmart.quality.quarantine import split_events
 from mintmart.session import checkpointed
 from mintmart.sources.objects import list_objects
+from mintmart.sources.state import Folder
 
 commands = Commands()
 
@@ -143,6 +144,9 @@ def _audit_bronze(job: Context) -> DataFrame:
 @commands.add("compact-bronze", "bronze", "target", "output")
 def _compact_bronze(job: Context) -> DataFrame:
     """Copy Bronze into few large files in another folder."""
+    bronze, target = (Folder(job.spark, path).uri for path in (job.args.bronze, job.args.target))
+    if f"{target}/".startswith(f"{bronze}/"):
+        raise UsageError("--target must lie outside Bronze, or its records would load twice")
     return upkeep.compact(read_bronze(job.spark, job.existing_bronze), job.args.target)
 
 

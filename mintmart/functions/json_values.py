@@ -50,7 +50,7 @@ def with_fields(rows: DataFrame, name: str, text: Column, paths: Iterable[str])
     """Add a struct with one field per dotted path; null if `text` is no JSON object.
 
     A string comes as it stands and any other value as its JSON text. Documents are read with a
-    schema of just these paths, which is several times faster than reading them as variants. Only
+    schema of just these paths, which is nearly twice as fast as reading them as variants. Only
     the few that don't fit it, say with a number in the place of an object, are read a second time.
     """
     paths = list(dict.fromkeys(paths))

@@ -57,6 +57,7 @@ def violations(
     registry = registry.withColumn("steps", F.split("field_path", r"\."))
     depth = registry.agg(F.max(F.size("steps"))).first()[0] or 1
     rule = F.struct("field_path", "steps", "json_type", "is_required")
+    # The registry is written by hand and does not grow with the events, so these lists stay short.
     rules = registry.groupBy("event_type").agg(F.collect_list(rule).alias("rules"))
     ruled = Dimension(rules, ["event_type"]).enrich(events.select("event_type", *keep, "payload"))
     parsed = with_parsed(ruled.dropna(subset="rules"), "value", F.col("payload"))
@@ -101,9 +102,7 @@ def _all_paths(objects: DataFrame) -> DataFrame:
     objects = objects.withColumn("field_path", F.lit(None).cast("string"))
     carried = [name for name in objects.columns if name not in ("field_path", "value")]
     while not levels or not objects.isEmpty():
-        members = objects.select(
-            *carried, "field_path", F.explode(F.col("value").cast(_MEMBERS))
-        )
+        members = objects.select(*carried, "field_path", F.explode(F.col("value").cast(_MEMBERS)))
         level = checkpointed(
             members.select(
                 *carried,

@@ -126,5 +126,6 @@ def test_mistakes_in_the_options_are_named_and_exit_with_2(run, sample, tmp_path
     assert "--inputs" in run("report", name="alarm_episodes", status=2)
     assert "no folder" in run("load", bronze=tmp_path / "typo", warehouse=tmp_path, status=2)
     assert "no table raw_events" in run("transform", warehouse=tmp_path, status=2)
+    assert "outside" in run("compact-bronze", bronze=tmp_path, target=tmp_path / "in", status=2)
     raw = f"{sample}/raw_events.parquet"
     assert "warning" in run("transform", raw=raw, warehouse=tmp_path, warn_after_hours=99, status=2)

@@ -114,6 +114,20 @@ def test_running_aggregates_cross_slice_borders(spark, as_if_large):
     assert_same_rows(found.drop(SLICE), expected)
 
 
+def test_salts_and_slices_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
+    keys = skewed_keys(600, seed=6)
+    rows = literal_rows(spark, zip(keys, range(len(keys))), "key string, time int")
+    weights = Dimension(literal_rows(spark, [("hot", 2)], "key string, weight int"), ["key"])
+    sliced = in_slices(rows, ["key"], ["time"])
+    result = weights.enrich(with_running(sliced, ["key"], ["time"], rank=sum_before(F.lit(1))))
+    before = Counter(result.collect())
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(result.collect()) == before
+    assert before.total() == len(keys)
+
+
 def test_nearest_marks(spark, as_if_large):
     chance = random.Random(3)
     rows = [
