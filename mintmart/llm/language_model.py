@@ -23,8 +23,8 @@ from mintmart.session import materialized
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in words.
 _HEAD_WORD_BYTES = 64
 
-# A task sends a gradient as large as the model, so it gets about this many tokens per weight.
-_TOKENS_PER_WEIGHT = 2
+# About the most tokens that one training task takes, so that losing it costs minutes at worst.
+_TASK_TOKENS = 200_000_000
 
 # The gradient is added up in this many slices, each by a task of its own.
 _GRADIENT_SLICES = 64
@@ -69,7 +69,7 @@ def train(
     precision = np.full_like(weights, penalty)
 
     shared_classes = context.broadcast(vars(classes))
-    tasks = math.ceil(train_tokens / steps / (_TOKENS_PER_WEIGHT * weights.size))
+    tasks = _training_tasks(train_tokens / steps, weights.size, context.defaultParallelism)
     for step in range(steps if train_tokens else 0):
         share = rows.where(F.pmod(F.xxhash64("doc_id", "text"), steps) == step).coalesce(tasks)
         shared_weights = context.broadcast(weights)
@@ -148,6 +148,15 @@ def _classes(vocabulary: DataFrame, head_words: int, width: int) -> tuple[int, m
     return int(tokens.sum()), classes
 
 
+def _training_tasks(tokens: float, n_weights: int, cores: int) -> int:
+    """How many tasks share a step. Each sends a gradient as large as the model.
+
+    So there is one per core, however large the corpus, as long as each gets a token per weight and
+    no more than `_TASK_TOKENS`.
+    """
+    return math.ceil(max(min(tokens / n_weights, cores), tokens / _TASK_TOKENS))
+
+
 def _feature_counts(share: DataFrame, class_fields: Broadcast, weights: Broadcast) -> np.ndarray:
     """The observed and the expected count of each weight's feature in `share`."""
     templates, hash_rows, width = weights.value.shape
