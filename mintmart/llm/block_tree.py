@@ -47,10 +47,10 @@ def block_pairs(
     blocks = blocks.withColumn("number", F.col("part") * (last_run + 1) + F.col("run"))
     number_bits = (last_part * (last_run + 1) + last_run).bit_length()
 
+    known = F.struct(*(bound.combine(F.col(name)).alias(name) for name, bound in bounds.items()))
     pairs = rows.sparkSession.range(1).select(F.col("id").alias("left"), F.col("id").alias("right"))
     for shift in reversed(range(0, number_bits, _FANOUT_BITS)):
-        known = F.struct(*(bound.combine(F.col(name)).alias(name) for name, bound in bounds.items()))
-        nodes = blocks.groupBy(F.shiftright("number", shift).alias("node")).agg(known.alias("known"))
+        nodes = blocks.groupBy(F.shiftright("number", shift)).agg(known).toDF("node", "known")
         children = nodes.select(F.shiftright("node", _FANOUT_BITS), "node", "known")
         pairs = (
             pairs.join(children.toDF("left", "a", "a_known"), "left")

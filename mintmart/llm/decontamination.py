@@ -43,11 +43,14 @@ def contamination(
         F.collect_list(F.struct("start", "end")).alias("passages"),
         item_ids,
     )
-    lists = [F.sort_array(F.coalesce(name, F.array())).alias(name) for name in hits.columns[-2:]]
-    return (
-        index.documents()
-        .join(hits, _ROW, "left")
-        .select("document.doc_id", "document", "n_words", F.zeroifnull("n_hit").alias("n_hit"), *lists)
+    report = index.documents().join(hits, _ROW, "left")
+    return report.select(
+        "document.doc_id",
+        "document",
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        F.sort_array(F.coalesce("passages", F.array())).alias("passages"),
+        F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
     )
 
 

@@ -106,7 +106,7 @@ def principal_axes(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarr
 def _grid_order_join(
     nodes: DataFrame, min_cosine: float, grid_axes: int, block_rows: int
 ) -> DataFrame:
-    """Per pair of blocks, each linked `node` with its `links` to rows and one `other` it reaches."""
+    """Per pair of blocks, each linked `node` with its `links` and one `other` that it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _MARGIN
     centre, axes = principal_axes(nodes, grid_axes)
     dimensions = range(axes.shape[1])
@@ -134,7 +134,10 @@ def _grid_order_join(
                     if leaves:
                         yield _summed(*map(np.concatenate, zip(*leaves)))
 
-    bounds = {"first_group": Bound(F.min, F.col("group")), "last_group": Bound(F.max, F.col("group"))}
+    bounds = {
+        "first_group": Bound(F.min, F.col("group")),
+        "last_group": Bound(F.max, F.col("group")),
+    }
     for at in dimensions:
         bounds[f"low{at}"] = Bound(F.min, F.col("point")[at])
         bounds[f"high{at}"] = Bound(F.max, F.col("point")[at])

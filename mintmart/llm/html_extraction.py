@@ -25,7 +25,9 @@ from mintmart.llm.min_cut import source_side
 _BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Wording of notices, which counts against a block outside the page's main part.
-_NOTICE = r"(?i)©|\b(cookies?|all rights reserved|subscribe|sign (in|up)|privacy policy|advert\w*)\b"
+_NOTICE = (
+    r"(?i)©|\b(cookies?|all rights reserved|subscribe|sign (in|up)|privacy policy|advert\w*)\b"
+)
 
 # A mark is believed if the marked blocks hold this share of the page's plain text.
 _MARKED_SHARE = 0.1

@@ -1,4 +1,4 @@
-"""Find licences in texts by the Dice coefficient over word bigrams, with DataFrame operations only."""
+"""Find licences by the Dice coefficient over word bigrams, with DataFrame operations only."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -30,9 +30,9 @@ def scan_licenses(
 
     Passages are the whole text, its paragraphs and its lines, and wherever a template's first two
     words occur, the excerpt of that template's length. Case, punctuation, line breaks and copyright
-    statements don't count. Sets of `a` and `b` bigrams reach a coefficient of `2 min(a, b) / (a + b)`
-    at most, so a passage is only joined to the templates whose size admits `min_dice`. Each passage
-    names its best template.
+    statements don't count. Sets of `a` and `b` bigrams reach `2 min(a, b) / (a + b)` at most, so a
+    passage is only joined to the templates whose size admits `min_dice`. Each passage names its
+    best template.
 
     Returns `doc_id` and `licenses`: each `license` found, with its `dice` and its `shared` bigrams,
     most shared first. The first one's are repeated as `license` and `dice`. Ties go to the greater

@@ -139,7 +139,7 @@ def fit_weights(
 def with_threshold(
     weights: tuple[float, ...], measured: DataFrame, quantile: float | None = None
 ) -> QualityModel:
-    """The model whose threshold is nearest to a `quantile` of the strengths of all texts with words.
+    """The model whose threshold is nearest to a `quantile` of all texts that have words.
 
     To have the quantile chosen instead, give `measured` a column `quality`: 0, 1 or null.
     """

@@ -131,12 +131,12 @@ def _counted(unseen: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether nothing but the byte-level split pattern decides what happens around a space."""
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter, added = settings.get("pre_tokenizer") or {}, settings["added_tokens"]
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(token["rstrip"] or " " in token["content"] for token in added)
     )
 
 

@@ -14,7 +14,8 @@ from tests.llm.test_simhash import by_hand as simhash_by_hand
 
 def test_the_sample(spark, sample, sample_rows):
     rows = sample_rows("documents", "doc_id", "text")
-    passed = {row.doc_id for row in queries.quality_scores(spark, sample).collect() if row.predicted}
+    scores = queries.quality_scores(spark, sample).collect()
+    passed = {row.doc_id for row in scores if row.predicted}
     good = [row for row in rows if row[0] in passed]
     unique = [row for row, group in zip(good, simhash_by_hand(good)) if row[0] == group[2]]
     hits = contamination_by_hand(unique, sample_rows("benchmark", "item_id", "text"))
@@ -26,7 +27,7 @@ def test_the_sample(spark, sample, sample_rows):
     )
 
 
-@pytest.mark.parametrize("rows", [[], [*ODD_DOCUMENTS, (1, prose(100_000, 1))]], ids=["empty", "odd"])
+@pytest.mark.parametrize("rows", [[], [*ODD_DOCUMENTS, (1, prose(100_000, 1))]], ids=len)
 def test_odd_and_empty_tables_pass_through_all_stages(spark, sample, rows):
     docs = documents(spark, rows)
     columns = docs.columns

@@ -12,7 +12,8 @@ from tests.llm.support import bag, groups_by_hand, least, with_clashes
 
 
 def embeddings(spark, rows):
-    return with_clashes(literal_rows(spark, rows, "vec_id long, embedding array<double>, label int"))
+    schema = "vec_id long, embedding array<double>, label int"
+    return with_clashes(literal_rows(spark, rows, schema))
 
 
 def by_hand(rows, min_cosine=0.93):

@@ -23,8 +23,8 @@ LAYOUTS = [
     f"<header><h1>The site</h1>{LINKS}</header><article>{STORY}</article><footer>{OTHER}</footer>",
     f'<div id="cookieBanner"><p>{OTHER}</div><main>{STORY}</main><aside><article>{ONE}</aside>',
     f'<div class="post">{STORY}<div id="comments"><article class="content"><p>{ONE} {TWO}</div>',
-    f'<body class="sidebar"><form><div class="has-sidebar"><div class="content">{STORY}</div></form>',
-    f'<div class="x1">{LINKS}</div><div class="x2">{STORY}</div><div>© 2020 Example. {OTHER}</div>',
+    f'<body class="sidebar"><form><div class="has-sidebar"><div class="content">{STORY}</form>',
+    f'<div id="x1">{LINKS}</div><div id="x2">{STORY}</div><div>© 2020 Example. {OTHER}</div>',
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>We use cookies. <button>Accept</button></table>",
     f'<article><header><h1>A title</h1><p>By someone</header><p>{ONE}<div class="ad">{OTHER}</div>'
     f"<p>Short.<form><label>{OTHER}</label></form><p>{TWO}</p><p hidden>{OTHER}{LINKS}</article>",

@@ -30,7 +30,7 @@ def unigram_scores(training, rows):
 
 def assert_unigram_scores(scores, expected):
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scores]
-    found, expected = (sorted(rows, key=lambda row: (row[0] or 0, row[1])) for rows in (found, expected))
+    found, expected = (sorted(rows, key=lambda row: repr(row[:2])) for rows in (found, expected))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-9)
 
@@ -93,7 +93,8 @@ def test_counts_are_exact_beyond_the_broadcast_words(spark, head_words):
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert language_model.score(documents(spark, []), model).collect() == []
-    assert language_model.score(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0)]
+    unknown = language_model.score(documents(spark, [(1, "a b")]), model)
+    assert unknown.collect() == [(1, 3, 0, 0, 0)]
 
 
 def test_held_out_sample_texts_beat_their_unigram_scores(spark, sample, sample_rows):

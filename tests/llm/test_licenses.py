@@ -33,7 +33,7 @@ def test_layout_surroundings_and_small_edits_do_not_hide_a_licence(spark):
         (edited, ["MIT"]),
         (f"{prose(120_000, 2)}\nRELEASED under the MIT licence!", ["MIT"]),
         ("© 2020 Example Ltd. All rights reserved.", ["All-Rights-Reserved"]),
-        (f"Photos are licensed under CC BY-NC 4.0, code not:\n{full_text('ISC')}", ["ISC", "CC-BY-NC-4.0"]),
+        (f"Art is licensed under CC BY-NC 4.0 here\n{full_text('ISC')}", ["ISC", "CC-BY-NC-4.0"]),
         ("This work is licensed under the terms that we agree on next week.", []),
         (prose(500, 3), []),
     ]

@@ -72,7 +72,8 @@ def test_odd_rows_and_odd_labels(spark):
     marks = [(doc_id, int(doc_id < 100)) for doc_id, _ in good[::2] + bad[::2]]
     marks += [(0, 1), (1, None), (None, 0), (3, 0), (3, 1), (9001, 1), (777, 0)]
     docs = documents(spark, good + bad + long + ODD_DOCUMENTS)
-    kept = quality.drop_low_quality(docs, quality.train(quality.measure(docs), labels(spark, marks)))
+    model = quality.train(quality.measure(docs), labels(spark, marks))
+    kept = quality.drop_low_quality(docs, model)
     ids = [row.doc_id for row in kept.collect()]
     assert kept.columns == docs.columns
     assert {doc_id for doc_id in ids if doc_id in range(9004)} == {*range(30), 200}
@@ -82,7 +83,8 @@ def test_odd_rows_and_odd_labels(spark):
 @pytest.mark.parametrize("rows, marks", [([], []), (ODD_DOCUMENTS, [(9004, 1)])])
 def test_without_preferences_every_text_with_words_passes(spark, rows, marks):
     docs = documents(spark, rows)
-    kept = quality.drop_low_quality(docs, quality.train(quality.measure(docs), labels(spark, marks)))
+    model = quality.train(quality.measure(docs), labels(spark, marks))
+    kept = quality.drop_low_quality(docs, model)
     assert bag(kept.select("doc_id", "text")) == bag(row for row in rows if (row[1] or "").split())
 
 
@@ -92,8 +94,9 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample, sample_rows
     for row in scores:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
+    held_out = [row for row in scores if row.held_out]
     for label in (0, 1):
-        verdicts = [row.predicted for row in scores if row.held_out and truth.get(row.doc_id) == label]
+        verdicts = [row.predicted for row in held_out if truth.get(row.doc_id) == label]
         assert verdicts.count(label) >= 0.95 * len(verdicts) > 0
 
     flipped = F.when(in_fold(2, 4), 1 - F.col("quality")).otherwise(F.col("quality"))

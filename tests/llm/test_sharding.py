@@ -78,6 +78,6 @@ def test_the_sample_is_sharded_without_python(spark, sample, sample_rows):
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan_of(sharded))
     rows = sharded.collect()
     assert_even_and_gapless(rows, 16)
-    assert {row.doc_id: row.size for row in rows} == {
-        doc_id: len(text.encode()) + 1 for doc_id, text in sample_rows("documents", "doc_id", "text")
-    }
+    texts = dict(sample_rows("documents", "doc_id", "text"))
+    sizes = {doc_id: len(text.encode()) + 1 for doc_id, text in texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes

@@ -6,7 +6,6 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from mintmart.llm import queries, simhash
 from mintmart.session import literal_rows
@@ -48,7 +47,7 @@ def corpus():
 
 def test_gray_order_flips_one_bit_at_a_time(spark):
     codes = literal_rows(spark, [(signed(top << 58),) for top in range(64)], "code long")
-    ordered = [row.code % 2**64 for row in codes.orderBy(simhash.gray_rank(F.col("code"))).collect()]
+    ordered = [row.code % 2**64 for row in codes.orderBy(simhash.gray_rank(codes.code)).collect()]
     assert ordered[0] == 0
     assert all((a ^ b).bit_count() == 1 for a, b in pairwise(ordered))
 
