@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintmart.functions.typed import whole_sum
 from mintmart.operators.lookup import Dimension
 
 _MEASURES = {
     "orders": lambda: F.count("*"),
     "skus": lambda: F.count_distinct("sku"),
     "buyers": lambda: F.count_distinct("customer_id"),
-    "units": lambda: F.sum("quantity"),
+    "units": lambda: whole_sum("quantity"),
     "revenue": lambda: F.sum("order_total"),
     "avg_order_total": lambda: F.avg("order_total"),
     "batches": lambda: F.count("*"),
-    "total_produced": lambda: F.sum("quantity_produced"),
+    "total_produced": lambda: whole_sum("quantity_produced"),
     "estimated_defects": lambda: F.sum("estimated_defects"),
     "estimated_good_units": lambda: F.sum("estimated_good_units"),
     "avg_defect_rate": lambda: F.avg("defect_rate_estimate"),

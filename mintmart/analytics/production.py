@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import has_valid_rate, measures, with_card
+from mintmart.functions.typed import whole_sum
 from mintmart.operators.compare import union_all
 
 
@@ -21,7 +22,7 @@ def daily_efficiency(batches: DataFrame) -> DataFrame:
     rated = F.when(F.col("estimated_good_units").isNotNull(), F.col("quantity_produced"))
     return batches.groupBy("production_date").agg(
         *measures("batches", "total_produced", "estimated_defects", "estimated_good_units"),
-        F.try_divide(F.sum("estimated_good_units"), F.sum(rated)).alias("efficiency"),
+        F.try_divide(F.sum("estimated_good_units"), whole_sum(rated)).alias("efficiency"),
     )
 
 
@@ -30,7 +31,7 @@ def defects_by_card_attributes(batches: DataFrame, cards: DataFrame) -> DataFram
     plausible = batches.where((F.col("quantity_produced") > 0) & has_valid_rate()).select(
         "sku", "quantity_produced", "defect_rate_estimate", "estimated_defects"
     )
-    weighted = F.sum("estimated_defects") / F.sum("quantity_produced")
+    weighted = F.sum("estimated_defects") / whole_sum("quantity_produced")
     return (
         with_card(plausible, cards, "sport", "parallel")
         .groupBy("sport", "parallel")
@@ -60,8 +61,8 @@ def supply_and_demand(orders: DataFrame, batches: DataFrame, cards: DataFrame) -
         .agg(
             (F.count("card") > 0).alias("in_catalog"),
             F.max("print_run").alias("print_run"),
-            F.zeroifnull(F.sum("quantity")).alias("ordered_units"),
-            F.zeroifnull(F.sum("quantity_produced")).alias("produced_units"),
+            whole_sum(F.zeroifnull("quantity")).alias("ordered_units"),
+            whole_sum(F.zeroifnull("quantity_produced")).alias("produced_units"),
             F.zeroifnull(F.sum("estimated_good_units")).alias("good_units"),
         )
         .withColumn("sell_through", F.when(good > 0, F.col("ordered_units") / good))

@@ -15,7 +15,8 @@ def top_skus_by_revenue(orders: DataFrame, count: int = 10) -> DataFrame:
     """The `count` skus with most revenue. One whose orders have no total at all comes first."""
     return (
         orders.groupBy("sku")
-        .agg(F.sum("order_total").alias("total_revenue"), F.sum("quantity").alias("total_units"))
+        .agg(*measures("revenue", "units"))
+        .toDF("sku", "total_revenue", "total_units")
         .orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("sku"))
         .limit(count)
     )

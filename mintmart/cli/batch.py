@@ -1,12 +1,11 @@
 """The commands that change stored data and then end."""
 
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from mintmart.cli.options import HEALTH_OPTIONS, Commands, Context, UsageError
-from mintmart.governance.access import serve
+from mintmart.governance.access import POLICY, policy_from, serve
 from mintmart.incremental.tables import merge_events, merge_loaded
 from mintmart.ingest import upkeep
 from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week
@@ -17,12 +16,14 @@ from mintmart.ingest.records import read_bronze
 from mintmart.learning import jobs as learning
 from mintmart.plans.build import build_marts, replay, row_accounts
 from mintmart.plans.end_to_end import sources_to_marts
+from mintmart.plans.publish import publish_models, published_figures
 from mintmart.plans.transform import StepFailed, transform
 from mintmart.quality import data_tests
 from mintmart.quality.quarantine import split_events
 from mintmart.session import checkpointed
 from mintmart.sources.objects import list_objects
 from mintmart.sources.state import Folder
+from mintmart.sources.tables import read_input
 
 commands = Commands()
 
@@ -45,10 +46,10 @@ def _backfill(job: Context) -> datetime | None:
     return run(job.journal, watermark, job.args.bronze, job.args.prefix)
 
 
-@commands.add("load", "bronze", "warehouse")
+@commands.add("load", "bronze", "warehouse", "since")
 def _load(job: Context) -> LoadReport:
     """Load new Bronze files into the raw table."""
-    return load_bronze(job.existing_bronze, job.warehouse)
+    return load_bronze(job.existing_bronze, job.warehouse, job.args.since)
 
 
 @commands.add("fill-gaps", *_JOURNAL, "warehouse")
@@ -63,6 +64,13 @@ def _build(job: Context) -> DataFrame:
     return row_accounts(build_marts(job.raw, job.warehouse, keep_staging=True))
 
 
+@commands.add("publish", "warehouse")
+def _publish(job: Context) -> DataFrame:
+    """Build the marts, and give all models lasting names in the catalog."""
+    publish_models(job.warehouse, job.warehouse)
+    return published_figures(job.spark)
+
+
 @commands.add("test", *_MODELS, *HEALTH_OPTIONS)
 def _test(job: Context) -> DataFrame:
     """Run the data tests on the models as they are; exit with 1 if one fails."""
@@ -128,11 +136,12 @@ def _predict_defects(job: Context) -> DataFrame:
     return learning.publish_defect_rates(job.models, job.warehouse, job.args.cutoff)
 
 
-@commands.add("serve-roles", *_MODELS, "target", "secret-file")
+@commands.add("serve-roles", *_MODELS, "target", "entitlements")
 def _serve_roles(job: Context) -> DataFrame:
     """Write each role's part of the marts to a folder of its own."""
-    secret = Path(job.args.secret_file).read_text(encoding="utf-8").strip()
-    return serve(job.models, job.args.target, secret)
+    path = job.args.entitlements
+    policy = policy_from(read_input(job.spark, "role_entitlements", path)) if path else POLICY
+    return serve(job.models, job.args.target, policy)
 
 
 @commands.add("audit-bronze", "bronze", "prefix", "output")
@@ -159,6 +168,6 @@ def _plan_retention(job: Context) -> DataFrame:
 
 @commands.add("compact-table", "warehouse", "table")
 def _compact_table(job: Context) -> None:
-    """Rewrite a table that has seen many appends or merges as one version."""
+    """Rewrite a table that has seen many appends as one version."""
     with job.warehouse.update() as update:
         update.compact(job.args.table)

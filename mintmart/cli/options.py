@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mintmart.functions.periods import utc
 from mintmart.incremental.tables import TABLES
 from mintmart.ingest.landing import DEFAULT_PREFIX
-from mintmart.ingest.messages import deliveries_from_json
 from mintmart.ingest.raw_table import RAW_EVENTS, read_events
 from mintmart.models.graph import Models
 from mintmart.plans.build import published_models
@@ -61,13 +60,14 @@ OPTIONS = {
         "metavar": "TABLE",
         "help": "any of %(choices)s",
     },
-    "inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "inbox": {"required": True, "help": "the folder in which files arrive"},
     "checkpoint": {"required": True, "help": "the folder that keeps the stream's progress"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "now": {"type": utc, "help": "the clock, in ISO 8601 (default: the current time)"},
     "cutoff": {"type": date.fromisoformat, "required": True, "help": "the first day to predict"},
-    "secret-file": {"required": True, "help": "a local file with the key for pseudonyms"},
+    "entitlements": {"help": "Parquet with the roles' entitlements, instead of the usual policy"},
+    "since": {"type": date.fromisoformat, "help": "pass over the directories of earlier days"},
     "statement": {"required": True, "help": "Spark SQL"},
     "name": {"help": "what to run; leave it out for a list"},
     "output": {"help": "a new folder for the whole result, instead of printing its first rows"},
@@ -110,7 +110,7 @@ class Context:
     @cached_property
     def deliveries(self) -> DataFrame:
         if self.args.json:
-            return deliveries_from_json(read_documents(self.spark, self.args.deliveries))
+            return read_documents(self.spark, self.args.deliveries)
         return read_input(self.spark, "broker_batches", self.args.deliveries)
 
     @cached_property

@@ -27,6 +27,7 @@ from mintmart.quality import (
     registry,
 )
 from mintmart.quality.checks import health_summary
+from mintmart.quality.trace import trace_events
 from mintmart.sources.tables import SCHEMAS, read_table
 from mintmart.thresholds import AlarmThresholds, HealthThresholds
 
@@ -82,6 +83,9 @@ REPORTS = {
     "payload_schema_violations": (registry.violations, RAW, "payload_fields"),
     "incoming_violations": (registry.incoming_violations, "broker_batches", "payload_fields"),
     "ingest_dry_run": (messages.preview, "broker_batches"),
+    "ingest_records": (live.dry_run, "broker_batches"),
+    "ingest_document_records": (live.dry_run, "broker_documents"),
+    "trace_events": (trace_events, "broker_batches", "bronze_files", RAW, "now"),
     "ingest_landing_plan": (live.landing_plan, "broker_batches"),
     "alarm_errors_and_throttles": (alarms.count_breaches, "consumer_metrics", "alarms"),
     "alarm_duration_p95": (alarms.duration_breaches, "consumer_metrics", "alarms"),

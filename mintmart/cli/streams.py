@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mintmart.cli.options import ALARM_OPTIONS, Commands, Context
-from mintmart.sources.files import stream_files
+from mintmart.sources.files import stream_documents
 from mintmart.sources.tables import stream_input
 from mintmart.streaming import jobs
 
@@ -12,10 +12,14 @@ commands = Commands()
 _STREAM = ("checkpoint", "every", "files-per-batch")
 
 
-@commands.add("stream-ingest", "inbox", "bronze", "prefix", *_STREAM)
+@commands.add("stream-ingest", "inbox", "json", "bronze", "prefix", *_STREAM)
 def _ingest(job: Context) -> None:
     """Land broker deliveries in Bronze as they arrive."""
-    args, deliveries = job.args, _inbox(job, "broker_batches")
+    args = job.args
+    if args.json:
+        deliveries = stream_documents(job.spark, args.inbox, args.files_per_batch)
+    else:
+        deliveries = _inbox(job, "broker_batches")
     query = jobs.ingest_stream(deliveries, args.bronze, args.checkpoint, args.prefix, args.every)
     query.awaitTermination()
 
@@ -23,8 +27,10 @@ def _ingest(job: Context) -> None:
 @commands.add("stream-load", "bronze", "warehouse", *_STREAM)
 def _load(job: Context) -> None:
     """Load Bronze files into the raw table as they land."""
-    files = stream_files(job.spark, job.args.bronze, job.args.files_per_batch)
-    jobs.load_stream(files, job.warehouse, job.args.checkpoint, job.args.every).awaitTermination()
+    args = job.args
+    jobs.load_bronze_stream(
+        args.bronze, job.warehouse, args.checkpoint, args.every, args.files_per_batch
+    ).awaitTermination()
 
 
 @commands.add("stream-merge", "inbox", "warehouse", "tables", *_STREAM)

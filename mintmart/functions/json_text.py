@@ -1,58 +1,105 @@
 """Work on the text of JSON that is known to be valid.
 
 Parsing a value and printing it again sorts its keys and rounds its long numbers. Where a value has
-to stay as it was sent, these functions cut it out of the surrounding text instead.
+to stay as it was sent, these functions cut it out of the surrounding text instead, or carry its
+numbers through the parser as marked strings.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A JSON string, a JSON number, or a run of anything else.
-_TOKEN = rf'{_STRING}|-?\d[\d.E+-]*+|[^"\d-]++'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_SIGNS = "[]{},:"
+
+# One regular expression cuts values up to this depth. Deeper ones take longer, for the same text.
+_QUICK_DEPTH = 8
+
+# Starts a string that stands for a number. No producer can know it.
+_NUMBER_MARK = f"n{secrets.token_hex(8)}"
 
-# Values that are nested deeper than this are left to the parser.
-_MAX_DEPTH = 16
+# Patterns and replacements that mark the numbers a parser might respell, and that undo it.
+MARK_NUMBERS = (
+    rf'\G((?:{_STRING}|[^"\d-]++|-?\d{{1,18}}+(?![.eE\d]))*+)({_NUMBER})(?=\s*+[,\]}}])',
+    f'$1"{_NUMBER_MARK}$2"',
+)
+UNMARK_NUMBERS = (f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
 
 
 def element_texts(array: Column) -> Column:
     """The JSON text of each element of a JSON array."""
     cut = F.regexp_extract_all(array, F.lit(rf"\G\s*+[\[,]\s*+({_value_pattern()})"))
-    printed = F.transform(F.from_json(array, "array<variant>"), _printed)
-    return F.when(array.rlike(rf"^\s*+(?:{_value_pattern()})"), cut).otherwise(printed)
+    return F.when(array.rlike(rf"^\s*+(?:{_value_pattern()})"), cut).otherwise(_items(array))
 
 
 def member_text(document: Column, index: Column) -> Column:
     """The JSON text of an object's value number `index`, counted from 0 in written order."""
     pattern = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_value_pattern()})"
     cut = F.regexp_extract_all(document, F.lit(pattern))
-    parsed = F.map_values(F.from_json(document, "map<string, variant>"))
-    return F.coalesce(F.get(cut, index), F.to_json(F.get(parsed, index)))
+    return F.coalesce(F.get(cut, index), F.get(_items(document), 2 * index + 1))
+
+
+def with_marked_numbers(text: Column) -> Column:
+    """Fractions and very long numbers as marked strings. Broken JSON stays broken."""
+    return F.regexp_replace(text, *MARK_NUMBERS)
+
 
+def as_written(text: Column) -> Column:
+    """The text of a value from `with_marked_numbers`, with its numbers as they were sent."""
+    unmarked = F.regexp_replace(text, *UNMARK_NUMBERS)
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
 
-def with_plain_numbers(text: Column) -> Column:
-    """Respell the floats in text made by `to_json`, so that 1e2 and 100 come out the same."""
+
+def with_numbers_by_value(text: Column) -> Column:
+    """Every number as a marked string of sign, digits and exponent, the same for 1e2 and 100."""
 
     def respelled(token: Column) -> Column:
-        decimal = token.try_cast("decimal(38,18)")
-        is_float = token.rlike(r"^-?\d+(\.0|\.\d+E-?\d+)\z")
-        fits = is_float & (decimal.cast("double") == token.try_cast("double"))
-        digits = F.regexp_replace(decimal.cast("string"), r"\.?0*\z", "")
-        return F.when(fits & (decimal == 0), "0").when(fits, digits).otherwise(token)
+        parts = r"(-?)(\d+)\.?(\d*)[eE]?(.*)"
+        sign, whole, fraction, power = (F.regexp_extract(token, parts, n) for n in (1, 2, 3, 4))
+        padded = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        digits = F.rtrim(padded, F.lit("0"))
+        shift = F.length(padded) - F.length(digits) - F.length(fraction)
+        exponent = F.when(power == "", "0").otherwise(power).try_cast("decimal(37,0)") + shift
+        value = F.concat(sign, digits, F.lit("e"), exponent.cast("string"))
+        value = F.when(digits == "", "0").otherwise(F.coalesce(value, token))
+        marked = F.concat(F.lit(f'"{_NUMBER_MARK}'), value, F.lit('"'))
+        return F.when(token.rlike(r"^-?\d"), marked).otherwise(token)
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    has_floats = text.rlike(r"\d(\.0|E-?\d+)([,\]}]|\z)")
-    return F.when(has_floats, F.array_join(F.transform(tokens, respelled), "")).otherwise(text)
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}|{_NUMBER}|[^"\d-]++'), 0)
+    return F.array_join(F.transform(tokens, respelled), "")
 
 
 def _value_pattern() -> str:
-    """Matches one JSON value of at most `_MAX_DEPTH` levels, without backtracking."""
+    """Matches one JSON value of at most `_QUICK_DEPTH` levels, without backtracking."""
     flat = rf'{_STRING}|[^"\[\]{{}}]++'
     container = rf"[\[{{](?:{flat})*+[\]}}]"
-    for _ in range(_MAX_DEPTH - 1):
+    for _ in range(_QUICK_DEPTH - 1):
         container = rf"[\[{{](?:{flat}|{container})*+[\]}}]"
     return rf"{_STRING}|{container}|[\w.+-]++"
 
 
-def _printed(value: Column) -> Column:
-    return F.coalesce(F.to_json(value), F.lit("null"))
+def _items(container: Column) -> Column:
+    """The texts between a container's own commas and colons, at any depth and in linear time.
+
+    The tokens are written in hex into nested arrays, so the JSON parser matches the brackets but
+    has nothing to respell. The signs that it leaves at the top level are the container's own.
+    """
+
+    def nested(token: Column) -> Column:
+        opening = F.when(token.isin("[", "{"), '["').otherwise('"')
+        closing = F.when(token.isin("]", "}"), '"]').otherwise('"')
+        return F.concat(opening, F.hex(token), closing)
+
+    def trimmed(text: Column) -> Column:
+        return F.trim(text, F.lit(" \t\r\n"))
+
+    token = rf'[\[\]{{}},:]|(?:{_STRING}|[^"\[\]{{}},:]++)++'
+    tokens = F.regexp_extract_all(trimmed(container), F.lit(token), 0)
+    top = F.from_json(F.array_join(F.transform(tokens, nested), ","), "array<string>")
+    signs = [f"{ord(sign):X}" for sign in _SIGNS]
+    spaced = F.transform(top, lambda part: F.when(part.isin(signs), " ").otherwise(part))
+    parts = F.split(F.translate(F.array_join(spaced, ""), '[]",', ""), " ")
+    texts = F.transform(parts, lambda part: trimmed(F.unhex(part).cast("string")))
+    return F.array_remove(texts, "")

@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
+from mintmart.functions.json_text import as_written, with_marked_numbers
 from mintmart.functions.text import encode_base64
 
-_STANDARD_JSON = {
+STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
 # A name that no producer can know, so that no text can pose as the end of its own frame.
-_MARK = f"m{secrets.token_hex(8)}"
+FRAME_MARK = f"m{secrets.token_hex(8)}"
+
+# JSON values that producers send where they mean "none".
+_PLACEHOLDER = r'^(null|false|-?0(\.0+)?([eE].*)?|""|\[\]|\{\})\z'
 
 # Spark's names for the JSON types; all its other names stand for numbers.
 _JSON_TYPES = {
@@ -33,36 +37,57 @@ def with_parsed(rows: DataFrame, name: str, text: Column, as_type: str = "varian
     """Add `text` parsed as `as_type`; null if it is no JSON, JSON null, or of another type.
 
     Spark's parsers stop after the first value and overlook what follows. So the text is read as
-    the first entry of a map, and counts only if the map's second and last key is `_MARK`.
+    the first entry of a map, and counts only if the map's second and last key is `FRAME_MARK`.
     """
-    framed = F.concat(F.lit(f'{{"{_MARK}":{{"text":'), text, F.lit(f',"{_MARK}":null}}}}'))
-    schema = f"{_MARK} map<string, {as_type}>, broken string"
-    entries = F.col(f"_frame.{_MARK}")
-    is_one_value = (F.size(entries) == 2) & (F.get(F.map_keys(entries), 1) == _MARK)
+    opening, closing = f'{{"{FRAME_MARK}":{{"text":', f',"{FRAME_MARK}":null}}}}'
+    framed = F.concat(F.lit(opening), text, F.lit(closing))
+    schema = f"{FRAME_MARK} map<string, {as_type}>, broken string"
+    entries = F.col(f"_frame.{FRAME_MARK}")
+    is_one_value = (F.size(entries) == 2) & (F.get(F.map_keys(entries), 1) == FRAME_MARK)
     value = F.when(F.col("_frame.broken").isNull() & is_one_value, F.map_values(entries)[0])
     if as_type == "variant":
         value = F.when(~F.is_variant_null(value), value)
-    parsed = with_computed(rows, "_frame", F.from_json(framed, schema, _STANDARD_JSON))
+    parsed = with_computed(rows, "_frame", F.from_json(framed, schema, STANDARD_JSON))
     return parsed.withColumn(name, value).drop("_frame")
 
 
 def with_fields(rows: DataFrame, name: str, text: Column, paths: Iterable[str]) -> DataFrame:
     """Add a struct with one field per dotted path; null if `text` is no JSON object.
 
-    A string comes as it stands and any other value as its JSON text. Documents are read with a
-    schema of just these paths, which is nearly twice as fast as reading them as variants. Only
-    the few that don't fit it, say with a number in the place of an object, are read a second time.
+    A string comes as it stands and any other value as its JSON text, with numbers as they were
+    written. Documents are read with a schema of just these paths. The few that don't fit it, or in
+    which the parser may have respelled a fraction, are read again with their numbers marked.
     """
     paths = list(dict.fromkeys(paths))
-    fitting, misfit = F.col("_fitting"), F.col("_misfit")
+    top_names = [path.partition(".")[0] for path in paths]
+    quick = {path: F.col(f"_fitting.{path}") for path in paths}
+    is_doubtful = F.col("_fitting").isNull()
+    for value in quick.values():
+        has_fraction = value.contains(".") & value.rlike(r"^(-?\d+\.|[\[{])")
+        is_doubtful |= has_fraction | value.contains("Infinity")
+
+    def careful(path: str) -> Column:
+        if "." in path:
+            return F.try_variant_get(F.try_parse_json("_marked"), f"$.{path}", "string")
+        return F.col("_members")[path]
+
     rows = with_parsed(rows, "_fitting", text, _struct_type(paths))
-    rows = with_parsed(rows, "_misfit", F.when(fitting.isNull(), text))
-    from_struct = [F.col(f"_fitting.{path}").alias(path) for path in paths]
-    from_variant = [F.try_variant_get(misfit, f"$.{path}", "string").alias(path) for path in paths]
-    fields = F.when(fitting.isNotNull(), F.struct(*from_struct)).when(
-        F.schema_of_variant(misfit).startswith("OBJECT"), F.struct(*from_variant)
+    rows = with_computed(rows, "_marked", F.when(is_doubtful, with_marked_numbers(text)))
+    rows = with_parsed(rows, "_members", F.col("_marked"), _struct_type(top_names))
+    fields = F.when(
+        F.col("_members").isNotNull(),
+        F.struct(*(as_written(careful(path)).alias(path) for path in paths)),
+    ).when(
+        F.col("_fitting").isNotNull(),
+        F.struct(*(value.alias(path) for path, value in quick.items())),
     )
-    return with_computed(rows, name, fields).drop("_fitting", "_misfit")
+    return with_computed(rows, name, fields).drop("_fitting", "_marked", "_members")
+
+
+def present_text(value: Column) -> Column:
+    """A variant with marked numbers as text; null for null, false, 0 and what is empty."""
+    is_placeholder = as_written(F.to_json(value)).rlike(_PLACEHOLDER)
+    return F.when(~is_placeholder, as_written(value.try_cast("string")))
 
 
 def json_type(value: Column) -> Column:

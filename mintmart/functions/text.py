@@ -45,3 +45,9 @@ def decode_base64(text: Column) -> Column:
     """The bytes of base64 in groups of four, padded only at the end; null for any other text."""
     well_formed = (F.length(text) % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z")
     return F.when(well_formed, F.unbase64(text))
+
+
+def sql_literals(*texts: str) -> str:
+    """The texts as Spark SQL string literals, with commas between them."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)

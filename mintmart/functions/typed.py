@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
-_ISO_8601 = (
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?0*\d{1,3})?\z"
+ISO_8601 = (
     r"^(?!0000)\d{4}-\d\d-\d\d"
     r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 )
-_MINUTES_BEFORE_OFFSET = r"^(.{11}\d\d:\d\d)(?=[Z+-])"
+MINUTES_BEFORE_OFFSET = r"^(.{11}\d\d:\d\d)(?=[Z+-])"
 
 EXACT_AMOUNT = "decimal(38,9)"
 _MAX_EXACT_SCALE = 9
@@ -19,14 +19,20 @@ def whole_number(text: Column) -> Column:
     # Spark takes it that a decimal of up to 20 digits always fits a bigint, and would drop later
     # checks for null, so the decimal is wider than it needs to be.
     rounded = text.try_cast("decimal(38,0)")
-    return F.when(text.rlike(_DECIMAL_NUMBER), rounded.try_cast("bigint"))
+    return F.when(text.rlike(DECIMAL_NUMBER), rounded.try_cast("bigint"))
+
+
+def whole_sum(numbers: Column | str) -> Column:
+    """The sum of whole numbers; null, and no failure, if it is beyond 64 bits."""
+    numbers = F.col(numbers) if isinstance(numbers, str) else numbers
+    return F.sum(numbers.cast("decimal(19,0)")).try_cast("bigint")
 
 
 def instant(text: Column) -> Column:
     """An ISO 8601 date or time as a timestamp, in UTC unless it names an offset."""
-    with_seconds = F.regexp_replace(text, _MINUTES_BEFORE_OFFSET, "$1:00")
+    with_seconds = F.regexp_replace(text, MINUTES_BEFORE_OFFSET, "$1:00")
     parsed = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(text.rlike(_ISO_8601), parsed)
+    return F.when(text.rlike(ISO_8601), parsed)
 
 
 def written_date(text: Column) -> Column:

@@ -3,31 +3,43 @@
 Spark has no users of its own, and whoever can read a mart's files can get around a view. So each
 role gets its own copy, holding only what the role may see, in a folder that the storage's access
 rules can guard. Whatever a policy doesn't grant is denied, new mart columns included.
+
+Pseudonyms are random tokens from a table that no role may read. There is no key from which they
+could be worked out, in a query plan or anywhere else.
 """
 
-import hashlib
+import re
+import secrets
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.models.graph import Models
 from mintmart.models.marts import CARD_ATTRIBUTES, MARTS
 from mintmart.operators.compare import union_all
+from mintmart.operators.lookup import Dimension
 from mintmart.session import in_parallel
 from mintmart.sources.warehouse import Warehouse
 
-_HMAC_BLOCK_BYTES, _HMAC_INNER_PAD, _HMAC_OUTER_PAD = 64, 0x36, 0x5C
+TOKENS = "_tokens"
 
 
 @dataclass(frozen=True)
 class Grant:
-    """What a role sees of one mart: columns as they are, columns as pseudonyms, and which rows."""
+    """What a role sees of one mart: columns as they are, as pseudonyms or as days, and which rows.
+
+    A row must meet the SQL condition `rows`, and have one of the `allowed` values in each column.
+    """
 
     columns: tuple[str, ...]
     pseudonymized: tuple[str, ...] = ()
     rows: str = "true"
+    as_days: tuple[str, ...] = ()
+    allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict, hash=False)
 
 
 Policy = Mapping[str, Mapping[str, Grant]]
@@ -43,12 +55,14 @@ POLICY: Policy = {
             rows="sku IS NOT NULL",
         ),
     },
-    # Revenue and purchasing behaviour: customers can be told apart, but not identified.
+    # Revenue and purchasing behaviour: customers can be told apart, but not identified. An
+    # exact time would single out the same order among those that operations sees.
     "marketing": {
         "dim_card": _CARDS,
         "fct_orders": Grant(
-            ("order_ts", "sku", "quantity", "unit_price", "order_total", "status"),
+            ("sku", "quantity", "unit_price", "order_total", "status"),
             pseudonymized=("order_id", "customer_id"),
+            as_days=("order_ts",),
             rows="customer_id IS NOT NULL AND status IN ('CREATED', 'PAID', 'SHIPPED')",
         ),
     },
@@ -74,45 +88,87 @@ POLICY: Policy = {
 }
 
 
-def secured(mart: DataFrame, grant: Grant, secret: str) -> DataFrame:
-    """The part of a mart that a grant allows. A row for which its filter is null is withheld."""
-    granted = [name for name in mart.columns if name in (*grant.columns, *grant.pseudonymized)]
-    pseudonyms = {name: pseudonym(F.col(name), f"{secret}/{name}") for name in grant.pseudonymized}
-    return mart.where(grant.rows).select(*granted).withColumns(pseudonyms)
+def policy_from(entitlements: DataFrame) -> Policy:
+    """The policy in a hand-written table of role_name, mart, column_name, access, allowed_values.
+
+    Only the exact words 'clear', 'pseudonym' and 'day' grant a column. A filter holds also where
+    its column is hidden, and an empty list admits no row. Unknown marts are ignored.
+    """
+    listed = defaultdict(lambda: defaultdict(list))
+    for entry in entitlements.collect():
+        listed[entry.role_name][entry.mart].append(entry)
+
+    def grant(entries: list) -> Grant:
+        def given(access: str) -> tuple[str, ...]:
+            return tuple(entry.column_name for entry in entries if entry.access == access)
 
+        filters = (entry for entry in entries if entry.allowed_values is not None)
+        allowed = {entry.column_name: tuple(entry.allowed_values) for entry in filters}
+        return Grant(given("clear"), given("pseudonym"), as_days=given("day"), allowed=allowed)
 
-def pseudonym(value: Column, secret: str) -> Column:
-    """HMAC-SHA256 (RFC 2104): stable for one secret, and not undone by hashing all possible ids.
+    return {
+        role: {mart: grant(entries) for mart, entries in marts.items() if mart in MARTS}
+        for role, marts in listed.items()
+    }
 
-    The key is the secret's digest, so the secret itself appears in no query plan.
+
+def secured(mart: DataFrame, grant: Grant, tokens: Warehouse) -> DataFrame:
+    """The part of a mart that a grant allows.
+
+    A row for which a filter is null is withheld. A filter on an unknown column withholds all.
     """
-    key = hashlib.sha256(secret.encode()).digest().ljust(_HMAC_BLOCK_BYTES, b"\0")
+    rows = mart.where(grant.rows)
+    for name, values in grant.allowed.items():
+        value = F.col(name).cast("string") if name in mart.columns else F.lit(None)
+        rows = rows.where(value.isin(*values))
+    granted = (*grant.columns, *grant.pseudonymized, *grant.as_days)
+    rows = rows.select(*(name for name in mart.columns if name in granted))
+    for name in rows.columns:
+        if name in grant.as_days:
+            rows = rows.withColumn(name, F.col(name).cast("string").try_cast("date"))
+        elif name in grant.pseudonymized:
+            rows = pseudonymized(rows, name, tokens)
+    return rows
+
+
+def pseudonymized(rows: DataFrame, column: str, tokens: Warehouse) -> DataFrame:
+    """`rows` with a random token for each value of `column`. New values get theirs first."""
+    with tokens.update() as update:
+        new = rows.select(column).dropna().distinct()
+        if column in update:
+            new = new.join(update.read(column), column, "left_anti")
+        update.append(column, new.withColumn("_token", _random_token(F.col(column))))
+    enriched = Dimension(tokens.read(column), [column]).enrich(rows)
+    return enriched.withColumn(column, F.col("_token")).drop("_token")
+
+
+def _random_token(value: Column) -> Column:
+    """Spark's own uuid() shows its seed in the plan; these come from the system's secure source."""
 
-    def keyed(pad: int, data: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), data), 256)
+    def draw(values: pa.Array) -> pa.Array:
+        return pa.array([secrets.token_hex(16) for _ in range(len(values))], pa.string())
 
-    inner = keyed(_HMAC_INNER_PAD, value.cast("string").cast("binary"))
-    return keyed(_HMAC_OUTER_PAD, F.unhex(inner))
+    return F.arrow_udf(draw, "string").asNondeterministic()(value)
 
 
-def serve(models: Models, root: str, secret: str, policy: Policy = POLICY) -> DataFrame:
+def serve(models: Models, root: str, policy: Policy = POLICY) -> DataFrame:
     """Write each role's tables to <root>/<role>, and register them as views `<role>_<mart>`.
 
     Returns the access audit: per role and mart, the rows and columns that are served and withheld.
-    Pseudonyms differ between roles, so two roles can't match theirs up.
+    Pseudonyms are kept in <root>/_tokens, so they last from run to run. They differ between roles,
+    so two roles can't match theirs up.
     """
-    if not secret:
-        raise ValueError("pseudonyms need a secret")
+    if unfit := [role for role in policy if not re.fullmatch(r"[a-z][a-z0-9_]*", role)]:
+        raise ValueError(f"{unfit} can't name a folder and views")
     marts = {name: models[name] for name in MARTS}
 
     def publish(role: str) -> list[DataFrame]:
+        tokens = Warehouse(models.spark, f"{root}/{TOKENS}/{role}")
         with Warehouse(models.spark, f"{root}/{role}").update() as update:
-            for name in set(update) - set(policy[role]):
+            parts = {name: secured(marts[name], g, tokens) for name, g in policy[role].items()}
+            served = {name: update.replace(name, t) for name, t in parts.items() if t.columns}
+            for name in set(update) - set(served):
                 update.drop(name)
-            served = {
-                name: update.replace(name, secured(marts[name], grant, f"{secret}/{role}"))
-                for name, grant in policy[role].items()
-            }
         for name in marts:
             models.spark.catalog.dropTempView(f"{role}_{name}")
         for name, table in served.items():
@@ -144,7 +200,8 @@ def _audit(
         F.lit(None if table is None else f"{role}_{name}").cast("string").alias("view_name"),
         served.alias("rows_served"),
         (F.count_if(~F.col("is_served")) - served).alias("rows_withheld"),
-        listed(c for c in columns if c not in grant.pseudonymized).alias("clear_columns"),
+        listed(c for c in columns if c in grant.columns).alias("clear_columns"),
+        listed(c for c in columns if c in grant.as_days).alias("day_columns"),
         listed(c for c in columns if c in grant.pseudonymized).alias("pseudonymized_columns"),
         listed(c for c in mart.columns if c not in columns).alias("withheld_columns"),
     )

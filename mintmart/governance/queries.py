@@ -1,7 +1,5 @@
 """Access control and the catalog, each run on a folder of input tables."""
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmart.governance.access import serve
@@ -12,9 +10,9 @@ from mintmart.session import scratch_folder
 
 
 def secured_mart_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Serve the marts to each role under a throw-away secret; the audit of what each role got."""
+    """Serve the marts to each role; the audit of what each role got."""
     models = Models.from_folder(spark, folder).with_materialized(MARTS)
-    return serve(models, scratch_folder(spark, "roles"), secrets.token_hex(32))
+    return serve(models, scratch_folder(spark, "roles"))
 
 
 def model_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmart.operators.compare import union_all
-from mintmart.operators.lookup import Dimension, KeyFilter
-from mintmart.sources.warehouse import CHANGE, Update, as_replacements
+from mintmart.incremental.maintained import Upserted, parts_of
+from mintmart.operators.compare import row_differences
+from mintmart.operators.lookup import Dimension
+from mintmart.sources.warehouse import PART, Snapshot, Update
 
 _ORDER_COLUMNS = ("event_id", "order_id", "sku", "order_total")
 _CARD_COLUMNS = ("sport", "player_name", "team_name")
@@ -15,40 +16,41 @@ _CARD_COLUMNS = ("sport", "player_name", "team_name")
 
 @dataclass(frozen=True)
 class OrdersWithCards:
-    """Follows an order fact and a card dimension, redoing the orders that either affects."""
+    """Follows an order fact and a card dimension, redoing the order days that either affects."""
 
     name: str
-    orders: str
+    orders: Upserted
     cards: str
 
     @property
     def sources(self) -> tuple[str, ...]:
-        return (self.orders, self.cards)
-
-    def refresh(
-        self, update: Update, changed_orders: DataFrame | None, changed_cards: DataFrame | None
-    ) -> DataFrame | None:
-        """Follow the changes of both sources, or build the table if it is not stored yet."""
-        orders = update.read(self.orders).select(*_ORDER_COLUMNS)
-        if self.name not in update:
-            return update.replace(self.name, self._enriched(update, orders))
-
-        changes = []
-        if changed_orders is not None:
-            changes.append(changed_orders.select(*_ORDER_COLUMNS, CHANGE))
-        if changed_cards is not None:
-            skus = KeyFilter(_visibly_changed(changed_cards), ["sku"])
-            changes.append(as_replacements(skus.narrow(orders)))
-        if not changes:
-            return None
-        once_each = union_all(changes).distinct()
-        return update.apply(self.name, self._enriched(update, once_each), ["event_id"])
-
-    def _enriched(self, update: Update, orders: DataFrame) -> DataFrame:
-        cards = update.read(self.cards).select("sku", F.lit(True).alias("has_card"), *_CARD_COLUMNS)
-        return Dimension(cards, ["sku"]).enrich(orders).fillna({"has_card": False})
-
-
-def _visibly_changed(changed_cards: DataFrame) -> DataFrame:
-    """A replaced card and its successor cancel out if they agree in what orders take from them."""
-    return changed_cards.groupBy("sku", *_CARD_COLUMNS).count().where(F.col("count") == 1)
+        return (self.orders.name, self.cards)
+
+    def refresh(self, update: Update, days: set[str], card_parts: set[str]) -> set[str]:
+        """Follow the replaced parts of both sources, or build the table if it is not stored yet."""
+        if self.name in update:
+            days = days | self._days_with_changed_cards(update, card_parts)
+            if not days:
+                return days
+        else:
+            days = update.parts(self.orders.name)
+        orders = update.read(self.orders.name, days)
+        orders = orders.select(*_ORDER_COLUMNS, self.orders.layout().alias(PART))
+        enriched = Dimension(self._cards(update), ["sku"]).enrich(orders)
+        update.replace_parts(self.name, enriched.fillna({"has_card": False}), days)
+        return days
+
+    def _cards(self, tables: Snapshot, parts: set[str] | None = None) -> DataFrame:
+        cards = tables.read(self.cards, parts)
+        return cards.select("sku", F.lit(True).alias("has_card"), *_CARD_COLUMNS)
+
+    def _days_with_changed_cards(self, update: Update, parts: set[str]) -> set[str]:
+        """Only a change in what orders take from a card makes it worth searching their skus."""
+        if not parts:
+            return set()
+        changed = row_differences(self._cards(update.before, parts), self._cards(update, parts))
+        skus = Dimension(changed.select("sku").distinct(), ["sku"])
+        if skus.rows.isEmpty():
+            return set()
+        orders = update.read(self.orders.name).select("sku", self.orders.layout().alias(PART))
+        return parts_of(skus.matching(orders, stored=True), F.col(PART))

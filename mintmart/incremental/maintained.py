@@ -1,26 +1,55 @@
-"""Two ways to keep a stored table current. Both write only the rows that change.
+"""Two ways to keep a stored table current. Both rewrite only the parts that new rows touch.
 
-Each `refresh` returns those rows, the replaced ones as well as the new ones, or None if nothing
-changed. That tells the tables downstream which of their groups to work out again.
+A part is a day or a bucket of keys. Each `refresh` returns the parts that it replaced, which tells
+the tables downstream what to work out again.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.models.staging import COPY_ORDER, EVENT_KEY
-from mintmart.operators.compare import SURPLUS, row_differences, union_all
-from mintmart.operators.days import Days, is_worth_narrowing
 from mintmart.operators.latest import latest_per_key
-from mintmart.operators.lookup import KeyFilter
-from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Update
+from mintmart.session import checkpointed, in_parallel
+from mintmart.sources.warehouse import PART, Update
 
 # What every `Upserted` table keeps of an event, to rank it against the copies still to come.
 RANKING_COLUMNS = ("event_type", "event_id", "source", "payload", "inserted_at")
 
+# Stored tables depend on this number; after changing it, they must be built anew.
+_BUCKETS = 32
+
+Layout = Callable[[], Column]
+
+
+def by_day(time: str) -> Layout:
+    """One part for each day of a date or time column, and one for the rows without."""
+    return lambda: F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("undated"))
+
+
+def by_bucket(key: str) -> Layout:
+    """A fixed number of parts, by a hash of a column."""
+    return lambda: F.pmod(F.xxhash64(key), _BUCKETS).cast("string")
+
+
+def parts_of(rows: DataFrame, part: Column) -> set[str]:
+    """The parts in which some rows lie. The calendar, or the number of buckets, keeps them few."""
+    return set(rows.agg(F.collect_set(part)).first()[0])
+
+
+def upsert(
+    update: Update, name: str, rows: DataFrame, keys: Sequence[str], part: Column, parts: set[str]
+) -> None:
+    """Put `rows` in the place of the stored rows with their `keys`. Both lie within `parts`."""
+    if name in update:
+        newer = rows.select(F.struct(*keys).alias("_newer"))
+        kept = update.read(name, parts).join(newer, F.struct(*keys) == F.col("_newer"), "left_anti")
+        rows = kept.unionByName(rows)
+    update.replace_parts(name, rows.withColumn(PART, part), parts)
+
 
 class Maintained(Protocol):
     """A table that follows the changes of each of its `sources`, or raw events if it has none."""
@@ -28,103 +57,100 @@ class Maintained(Protocol):
     name: str
     sources: tuple[str, ...]
 
-    def refresh(self, update: Update, *inputs: DataFrame | None) -> DataFrame | None: ...
+    def refresh(self, update: Update, *inputs: DataFrame | set[str]) -> set[str]: ...
 
 
 @dataclass(frozen=True)
 class Upserted:
     """The highest-ranking copy so far of each event of `event_type`, or of any type.
 
-    `shape` makes the table's rows from raw rows, and keeps the columns that it is given.
+    `shape` makes the table's rows from raw rows, and keeps the columns that it is given. A copy
+    may belong in another part than the one it beats, so the narrow table `<name>_keys` remembers,
+    by a hash of each event's key, the parts in which it has been stored.
     """
 
     name: str
+    layout: Layout
     event_type: str | None = None
     shape: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda rows, keep: rows.select(*keep)
     sources: ClassVar[tuple[str, ...]] = ()
 
-    def refresh(self, update: Update, events: DataFrame) -> DataFrame | None:
+    def refresh(self, update: Update, events: DataFrame) -> set[str]:
         """Merge raw rows. Payloads are parsed last, and only for the events that change."""
         copies = events.select(*EVENT_KEY, *COPY_ORDER.columns)
         if self.event_type:
             copies = copies.where(F.col("event_type") == self.event_type)
-        if self.name not in update:
-            winners = self.shape(latest_per_key(copies, EVENT_KEY, COPY_ORDER), RANKING_COLUMNS)
-            return update.replace(self.name, winners, sort_by=["inserted_at"])
-        changes = _superseding(copies, _stored_rivals(update.read(self.name), copies))
-        return update.apply(self.name, self.shape(changes, [*RANKING_COLUMNS, CHANGE]), EVENT_KEY)
+        winners = latest_per_key(copies, EVENT_KEY, COPY_ORDER)
+        if self.name in update:
+            winners = self._superseding(update, checkpointed(winners))
+        else:
+            winners = winners.withColumn("_vacated", F.lit(None).cast("string"))
+        rows = checkpointed(self.shape(winners, [*RANKING_COLUMNS, "_vacated"]))
+
+        found = rows.agg(F.collect_set(self.layout()), F.collect_set("_vacated")).first()
+        parts = {*found[0], *found[1]}
+        if parts or self.name not in update:
+            stored = rows.drop("_vacated")
+            writes = [
+                lambda: upsert(update, self.name, stored, EVENT_KEY, self.layout(), parts),
+                lambda: self._remember(update, rows),
+            ]
+            in_parallel(update.spark, lambda write: write(), writes)
+        return parts
+
+    @property
+    def _keys(self) -> str:
+        return f"{self.name}_keys"
+
+    def _superseding(self, update: Update, copies: DataFrame) -> DataFrame:
+        """The copies that are new or beat the stored one, with that one's part as `_vacated`."""
+        hashes = copies.select(F.xxhash64(*EVENT_KEY).alias("key_hash"))
+        places = update.read(self._keys, parts_of(hashes, by_bucket("key_hash")()))
+        rival_parts = parts_of(places.join(hashes, "key_hash", "left_semi"), F.col("part"))
+        key, rank = F.struct(*EVENT_KEY), COPY_ORDER.rank()
+        rivals = update.read(self.name, rival_parts).select(
+            key.alias("_key"), rank.alias("_rank"), self.layout().alias("_vacated")
+        )
+        return (
+            copies.join(rivals, key == F.col("_key"), "left")
+            .where(F.col("_rank").isNull() | (rank > F.col("_rank")))
+            .drop("_key", "_rank")
+        )
+
+    def _remember(self, update: Update, rows: DataFrame) -> None:
+        moved = rows.where(~self.layout().eqNullSafe(F.col("_vacated")))
+        places = moved.select(F.xxhash64(*EVENT_KEY).alias("key_hash"), self.layout().alias("part"))
+        bucket = by_bucket("key_hash")()
+        buckets = parts_of(places, bucket)
+        if self._keys in update:
+            places = update.read(self._keys, buckets).unionByName(places)
+        update.replace_parts(self._keys, places.withColumn(PART, bucket), buckets)
 
 
 @dataclass(frozen=True)
 class Derived:
-    """A table whose rows in each `scope` group follow from the source's rows in that group alone.
+    """A table each of whose parts follows from the source's part of the same name alone.
 
-    Groups that the source's changes touch are worked out again from the stored source. Adding and
-    subtracting would be cheaper, but would leave rounding residue in sums of doubles, and can't
-    give a sku its previous catalog entry back. `prepare` picks the columns that `build` needs from
-    the source's rows, the scope among them. If every group lies within one day, `times` names the
-    source's and this table's column with that day, and other days are not read at all.
+    Touched parts are worked out again from the stored source. Adding and subtracting would be
+    cheaper, but would leave rounding residue in sums of doubles, and can't give a sku its previous
+    catalog entry back.
     """
 
     name: str
     source: str
-    prepare: Callable[[DataFrame], DataFrame]
     build: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...]
-    scope: tuple[str, ...]
-    times: tuple[str, ...] = ()
+    layout: Layout
 
     @property
     def sources(self) -> tuple[str, ...]:
         return (self.source,)
 
-    def refresh(self, update: Update, changes: DataFrame | None) -> DataFrame | None:
-        """Follow the source's `changes`, or build the table if it is not stored yet."""
+    def refresh(self, update: Update, parts: set[str]) -> set[str]:
+        """Follow the source's replaced `parts`, or build the table if it is not stored yet."""
         if self.name not in update:
-            rows = self.build(self.prepare(update.read(self.source)))
-            return update.replace(self.name, rows, sort_by=self.scope)
-        if changes is None:
-            return None
-
-        source, stored = update.read(self.source), update.read(self.name)
-        if self.times and is_worth_narrowing(source):
-            source_time, own_time = self.times
-            days = Days(changes, source_time)
-            source, stored = days.narrow(source, source_time), days.narrow(stored, own_time)
-        touched = KeyFilter(self.prepare(changes), self.scope)
-        old, new = touched.narrow(stored), self.build(touched.narrow(self.prepare(source)))
-        change = F.when(F.col(SURPLUS) > 0, ADD).otherwise(REMOVE).alias(CHANGE)
-        differences = row_differences(old, new).select(*new.columns, change)
-        return update.apply(self.name, differences, self.keys)
-
-
-def _stored_rivals(stored: DataFrame, copies: DataFrame) -> DataFrame:
-    """The stored rows that the new copies compete with.
-
-    In a large table, a first pass over the keys alone finds the days on which they lie. Copies
-    mostly come soon after each other, so most stored payloads are never read.
-    """
-    key = F.xxhash64(*EVENT_KEY)
-    arriving = copies.select(key.alias("_arriving")).distinct()
-    rivals = stored.join(arriving, key == F.col("_arriving"), "left_semi")
-    if is_worth_narrowing(stored):
-        return Days(rivals, "inserted_at").narrow(rivals, "inserted_at")
-    return rivals
-
-
-def _superseding(copies: DataFrame, stored: DataFrame) -> DataFrame:
-    """An `ADD` row for each event whose best copy is new, and a `REMOVE` for the one it beats."""
-    sides = {"new": copies, "old": stored}
-    ranked = union_all(
-        rows.select(*EVENT_KEY, COPY_ORDER.rank().alias(side)) for side, rows in sides.items()
-    )
-    new, old = F.col("new"), F.col("old")
-    both = F.create_map(F.lit(ADD), new, F.lit(REMOVE), old)
-    return (
-        ranked.groupBy(*EVENT_KEY)
-        .agg(*(F.max(side).alias(side) for side in sides))
-        .where(old.isNull() | (new > old))
-        .select(*EVENT_KEY, F.explode(both).alias(CHANGE, "copy"))
-        .dropna(subset="copy")
-        .select(*EVENT_KEY, CHANGE, *(f"copy.{name}" for name in COPY_ORDER.columns))
-    )
+            parts = update.parts(self.source)
+        elif not parts:
+            return parts
+        rows = self.build(update.read(self.source, parts))
+        update.replace_parts(self.name, checkpointed(rows).withColumn(PART, self.layout()), parts)
+        return parts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mintmart.analytics.measures import measures
 from mintmart.incremental.enriched import OrdersWithCards
-from mintmart.incremental.maintained import Derived, Maintained, Upserted
+from mintmart.incremental.maintained import Derived, Maintained, Upserted, by_bucket, by_day
 from mintmart.ingest.raw_table import RAW_EVENTS
 from mintmart.models import history, marts
 from mintmart.models.staging import BATCHES, CATALOG, ORDERS
@@ -19,95 +19,65 @@ from mintmart.session import in_parallel
 from mintmart.sources.warehouse import Update, Warehouse
 
 
-def _totals(
-    name: str,
-    source: Upserted,
-    prepare: Callable[[DataFrame], DataFrame],
-    groups: tuple[str, ...],
-    sums: tuple[str, ...],
-    time: str,
-) -> Derived:
-    """Measures per group. The first group column is a period of the source's column `time`."""
+def _daily_sku_revenue(orders: DataFrame) -> DataFrame:
+    groups = orders.groupBy(F.to_date("order_ts").alias("order_date"), "sku")
+    return groups.agg(*measures("orders", "units", "revenue"))
 
-    def build(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*groups).agg(*measures(*sums))
 
-    return Derived(name, source.name, prepare, build, groups, groups, times=(time, groups[0]))
+def _hourly_sku_revenue(orders: DataFrame) -> DataFrame:
+    hour = F.date_trunc("hour", "order_ts").alias("window_start")
+    groups = orders.dropna(subset="order_ts").groupBy(hour, "sku")
+    return groups.agg(*measures("orders", "units", "revenue"))
 
 
-def _card_columns(entries: DataFrame) -> DataFrame:
-    return entries.select("sku", *marts.CARD_ATTRIBUTES, *marts.EVENT_ORDER.columns)
+def _daily_production(batches: DataFrame) -> DataFrame:
+    groups = batches.groupBy("production_date", "source")
+    return groups.agg(*measures("batches", "total_produced", "estimated_defects"))
 
 
-EVENTS = Upserted("live_events")
+EVENTS = Upserted("live_events", by_day("inserted_at"))
 
 FCT_ORDERS = Upserted(
     "live_fct_orders",
+    by_day("order_ts"),
     ORDERS.event_type,
     lambda events, keep: marts.fct_orders(ORDERS.typed(events, keep), keep),
 )
 
 FCT_BATCH_PERFORMANCE = Upserted(
     "live_fct_batch_performance",
+    by_day("production_date"),
     BATCHES.event_type,
     lambda events, keep: marts.fct_batch_performance(BATCHES.typed(events, keep), keep),
 )
 
 # All entries are kept, not only each sku's latest: a winning copy may move an entry to another sku.
-CATALOG_ENTRIES = Upserted("live_catalog_entries", CATALOG.event_type, CATALOG.typed)
-
-DIM_CARD = Derived(
-    "live_dim_card",
-    CATALOG_ENTRIES.name,
-    prepare=_card_columns,
-    build=marts.dim_card,
-    keys=("sku",),
-    scope=("sku",),
+CATALOG_ENTRIES = Upserted(
+    "live_catalog_entries", by_bucket("sku"), CATALOG.event_type, CATALOG.typed
 )
 
+DIM_CARD = Derived("live_dim_card", CATALOG_ENTRIES.name, marts.dim_card, by_bucket("sku"))
+
 DIM_CARD_HISTORY = Derived(
-    "live_dim_card_history",
-    CATALOG_ENTRIES.name,
-    prepare=_card_columns,
-    build=history.dim_card_history,
-    keys=("sku", "version"),
-    scope=("sku",),
+    "live_dim_card_history", CATALOG_ENTRIES.name, history.dim_card_history, by_bucket("sku")
 )
 
-DAILY_SKU_REVENUE = _totals(
-    "live_daily_sku_revenue",
-    FCT_ORDERS,
-    prepare=lambda orders: orders.select(
-        F.to_date("order_ts").alias("order_date"), "sku", "quantity", "order_total"
-    ),
-    groups=("order_date", "sku"),
-    sums=("orders", "units", "revenue"),
-    time="order_ts",
+DAILY_SKU_REVENUE = Derived(
+    "live_daily_sku_revenue", FCT_ORDERS.name, _daily_sku_revenue, by_day("order_date")
 )
 
-HOURLY_SKU_REVENUE = _totals(
-    "live_hourly_sku_revenue",
-    FCT_ORDERS,
-    prepare=lambda orders: orders.dropna(subset="order_ts").select(
-        F.date_trunc("hour", "order_ts").alias("window_start"), "sku", "quantity", "order_total"
-    ),
-    groups=("window_start", "sku"),
-    sums=("orders", "units", "revenue"),
-    time="order_ts",
+HOURLY_SKU_REVENUE = Derived(
+    "live_hourly_sku_revenue", FCT_ORDERS.name, _hourly_sku_revenue, by_day("window_start")
 )
 
-DAILY_PRODUCTION = _totals(
+DAILY_PRODUCTION = Derived(
     "live_daily_production",
-    FCT_BATCH_PERFORMANCE,
-    prepare=lambda batches: batches.select(
-        "production_date", "source", "quantity_produced", "estimated_defects"
-    ),
-    groups=("production_date", "source"),
-    sums=("batches", "total_produced", "estimated_defects"),
-    time="production_date",
+    FCT_BATCH_PERFORMANCE.name,
+    _daily_production,
+    by_day("production_date"),
 )
 
-ORDERS_WITH_CARDS = OrdersWithCards("live_orders_with_cards", FCT_ORDERS.name, DIM_CARD.name)
+ORDERS_WITH_CARDS = OrdersWithCards("live_orders_with_cards", FCT_ORDERS, DIM_CARD.name)
 
 # Sources come before the tables that read them.
 TABLES: dict[str, Maintained] = {
@@ -149,7 +119,7 @@ def _refresh(update: Update, tables: Iterable[str], events_for: Callable[[str],
         if table.name in wanted:
             wanted.update(table.sources)
 
-    def merge(name: str) -> DataFrame | None:
+    def merge(name: str) -> set[str]:
         return TABLES[name].refresh(update, events_for(name))
 
     from_raw = [name for name in wanted if not TABLES[name].sources]

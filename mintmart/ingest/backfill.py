@@ -1,22 +1,25 @@
 """Copy historical events from the journal into Bronze, by a watermark on inserted_at.
 
-Files come first and the watermark second. A slice is named by its extent, which a retry finds
-again, so a stop between the two adds no lines. Rows without an inserted_at can't be placed and are
-never extracted; `raw_table.fill_gaps` picks them up.
+Files come first and the watermark second. The journal_ids of each slice are noted before it lands,
+and a run takes the rows at or after the watermark that no landed slice has. So a retry repeats
+nothing, even if the journal has gained rows inside the slice or at the watermark's own instant.
+Rows that are undated, or arrive dated before the watermark, are left to `raw_table.fill_gaps`.
 """
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmart.functions.json_values import base64_wrapper, is_json_null, with_parsed
 from mintmart.functions.periods import from_micros, week_start
 from mintmart.functions.typed import iso_text
-from mintmart.ingest.landing import DEFAULT_PREFIX, Batch, event_lines, land_events
+from mintmart.ingest.landing import DEFAULT_PREFIX, Batch, event_lines, finish_landing, land
+from mintmart.operators.lookup import Dimension
 from mintmart.session import materialized
 from mintmart.sources.state import SavedState
 
@@ -29,7 +32,9 @@ class Watermark:
     """The greatest inserted_at whose files are complete, kept in a folder of its own."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
         self._state = SavedState(spark, folder)
+        self._slices = SavedState(spark, f"{folder}/slices")
         self._run_end = SavedState(spark, f"{folder}/run-end")
 
     def load(self) -> datetime | None:
@@ -55,47 +60,94 @@ class Watermark:
         yield pending.where(F.col("inserted_at") <= F.timestamp_micros(F.lit(end).cast("bigint")))
         self._run_end.write(number, None)
 
+    def note_ids(self, rows: DataFrame) -> str:
+        """Keep journal_id and inserted_at of some rows by their `slice`; return the run's name."""
+        run = uuid.uuid4().hex
+        ids = rows.select("journal_id", "inserted_at", "slice")
+        ids.write.partitionBy("slice").parquet(f"{self._folder}/ids/{run}")
+        return run
+
+    def begin_slice(self, run: str, name: str, last: datetime) -> Batch:
+        """Note that a slice of a run, reaching up to `last`, is about to land as this batch."""
+        batch = Batch(f"{run}/slice={name}")
+        begun = self._open_slices() | {batch.name: last.isoformat()}
+        self._slices.write(self._slices.latest()[0], begun)
+        return batch
+
+    def not_landed(self, pending: DataFrame, bronze: str) -> tuple[DataFrame, datetime | None]:
+        """The rows that no slice has landed, and the greatest inserted_at of those slices.
+
+        A slice that was stopped while its files were being moved is completed first.
+        """
+        begun = self._open_slices()
+        landed = [name for name in begun if finish_landing(self._spark, bronze, name)]
+        if not landed:
+            return pending, None
+        reader = self._spark.read.option("recursiveFileLookup", True)
+        ids = self.from_here(reader.parquet(*(f"{self._folder}/ids/{name}" for name in landed)))
+        last = max(datetime.fromisoformat(begun[name]) for name in landed)
+        return Dimension(ids.select("journal_id"), ["journal_id"]).orphans(pending), last
+
+    def from_here(self, rows: DataFrame) -> DataFrame:
+        """The rows at or after the stored value."""
+        since = self.load()
+        return rows.where(F.col("inserted_at") >= F.lit(since)) if since else rows
+
+    def _open_slices(self) -> dict[str, str]:
+        """The slices that reach the stored value; earlier ones can't be met again."""
+        since, begun = self.load(), self._slices.latest()[1] or {}
+        return {
+            name: last
+            for name, last in begun.items()
+            if since is None or datetime.fromisoformat(last) >= since
+        }
+
 
 def backfill(
     journal: DataFrame, watermark: Watermark, bronze: str, prefix: str = DEFAULT_PREFIX
 ) -> datetime | None:
-    """Land all rows at or after the stored watermark, then advance it; return its new value.
-
-    The bound is inclusive, so a row that reaches the journal late but carries the watermark's own
-    instant is not lost. The others at that instant land again, and staging removes the copies.
-    """
-    since, time = watermark.load(), F.col("inserted_at")
-    with watermark.run_over(journal.where(time >= F.lit(since)) if since else journal) as extract:
-        extent = extract.agg(*_extent()).first()
-        if extent.rows:
-            watermark.store(_land_slice(journal_events(extract), extent, bronze, prefix))
+    """Land each row at or after the stored watermark once, then advance it; return its value."""
+    for reached in landed_slices(journal, F.lit("all"), watermark, bronze, prefix):
+        watermark.store(reached)
     return watermark.load()
 
 
 def backfill_by_week(
     journal: DataFrame, watermark: Watermark, bronze: str, prefix: str = DEFAULT_PREFIX
 ) -> datetime | None:
-    """Land all rows after the stored watermark, advancing it after every week; return the last."""
-    after, time = watermark.load(), F.col("inserted_at")
-    with watermark.run_over(journal.where(time > F.lit(after)) if after else journal) as extract:
-        for reached in landed_weeks(extract, bronze, prefix):
-            watermark.store(reached)
+    """Like `backfill`, but advancing the watermark after every week."""
+    for reached in landed_slices(journal, week_start("inserted_at"), watermark, bronze, prefix):
+        watermark.store(reached)
     return watermark.load()
 
 
-def landed_weeks(
-    journal: DataFrame, bronze: str, prefix: str = DEFAULT_PREFIX
+def landed_slices(
+    journal: DataFrame,
+    period: Column,
+    watermark: Watermark,
+    bronze: str,
+    prefix: str = DEFAULT_PREFIX,
 ) -> Iterator[datetime]:
-    """Land one week per step, oldest first, and yield its greatest inserted_at.
+    """Land one `period` per step, oldest first, and yield how far Bronze is then complete.
 
-    The journal is not in time order, so it is sorted into weeks once instead of read for each.
+    The journal is not in time order, so it is sorted into slices once instead of read for each.
     """
-    dated = journal.where(F.col("inserted_at").isNotNull())
-    events = journal_events(dated).withColumn("week", week_start("inserted_at"))
-    weekly = materialized(events.hint("rebalance", "week"), "journal", partition_by=["week"])
-    for extent in sorted(weekly.groupBy("week").agg(*_extent()).collect()):
-        week = weekly.where(F.col("week") == extent.week).drop("week")
-        yield _land_slice(week, extent, bronze, prefix)
+    with watermark.run_over(watermark.from_here(journal)) as extract:
+        pending, landed_before = watermark.not_landed(extract, bronze)
+        pending = pending.withColumn("slice", period.cast("string")).hint("rebalance", "slice")
+        rows = materialized(pending, "journal", partition_by=["slice"])
+        slices = sorted(rows.groupBy("slice").agg(F.max(F.unix_micros("inserted_at"))).collect())
+        run, last = watermark.note_ids(rows) if slices else None, None
+        for name, micros in slices:
+            last = from_micros(micros)
+            events = journal_events(rows.where(F.col("slice") == name))
+            records = events.withColumn("inserted_at", iso_text(F.col("inserted_at")))
+            lines = event_lines(records, filed_at=F.lit(datetime.now(UTC)))
+            land(lines, bronze, watermark.begin_slice(run, name, last), prefix)
+            logger.info("backfilled up to %s", last.isoformat())
+            yield last
+        if landed_before and (last is None or last < landed_before):
+            yield landed_before
 
 
 def journal_events(journal: DataFrame) -> DataFrame:
@@ -109,19 +161,3 @@ def journal_events(journal: DataFrame) -> DataFrame:
         F.when(is_json, payload).otherwise(base64_wrapper(payload.cast("binary"))).alias("payload"),
         "inserted_at",
     )
-
-
-def _extent() -> list[Column]:
-    micros = F.unix_micros("inserted_at")
-    return [F.count("*").alias("rows"), F.min(micros).alias("first"), F.max(micros).alias("last")]
-
-
-def _land_slice(events: DataFrame, extent: Row, bronze: str, prefix: str) -> datetime:
-    """Land the events as one batch; return their greatest inserted_at."""
-    last = from_micros(extent.last)
-    records = events.withColumn("inserted_at", iso_text(F.col("inserted_at")))
-    lines = event_lines(records, filed_at=F.lit(datetime.now(UTC)))
-    batch = Batch(f"backfill-{extent.first}-{extent.last}-{extent.rows}")
-    land_events(lines, bronze, batch, prefix)
-    logger.info("backfilled %d rows up to %s", extent.rows, last.isoformat())
-    return last

@@ -6,24 +6,26 @@ after it only moves what is left.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmart.functions.text import UNKNOWN, directory_of, non_empty, path_segment
+from mintmart.functions.text import non_empty, path_segment
+from mintmart.session import in_parallel
 from mintmart.sources.keys import escape_key
-from mintmart.sources.objects import list_objects, move_objects
+from mintmart.sources.objects import list_folders, move_objects
 from mintmart.sources.state import Folder, SavedState
 
 DEFAULT_PREFIX = "raw/events"
 QUARANTINE = "_quarantine"
-LINE = "line"
+DIRECTORY, LINE = "directory", "line"
 
-_LINES_PER_FILE = 200_000
 _SMALL_BATCH_LINES = 50_000
-_MAX_FOLDER_NAME_BYTES = 245
+
+# A path has room for 4,096 bytes, which a source and a type share with the Bronze folder.
+_MAX_NAME_BYTES = 1500
 
 
 class Batch(NamedTuple):
@@ -34,87 +36,96 @@ class Batch(NamedTuple):
 
 
 def land(
-    lines: DataFrame,
-    folder: str,
-    batch: Batch,
-    final_directory: Callable[[Column], Column] = lambda directory: directory,
+    lines: DataFrame, folder: str, batch: Batch, prefix: str = "", lines_per_file: int = 200_000
 ) -> None:
-    """Land column `LINE` in `folder`, partitioned by all other columns, once per batch.
+    """Land each `LINE` in its `DIRECTORY` below `prefix` in `folder`, once per batch.
 
-    `final_directory` maps a partition's path, such as 'dt=2024-07-01', to its place in `folder`.
-    Each task writes the lines that it holds; `by_partition` gathers them into fewer files first.
+    `lines` is read twice and must not change in between. Each task writes the lines that it holds,
+    starting a new file after `lines_per_file` unless that is 0; `by_directory` gathers them first.
     """
     spark = lines.sparkSession
     root = Folder(spark, folder).uri
-    staging = f"_staging/{escape_key(batch.name)}"
-    state = SavedState(spark, f"{root}/{staging}")
+    state = SavedState(spark, f"{root}/{_staging(batch.name)}")
     finished = state.latest()[1]
     if finished is None:
-        finished = {"attempt": f"{staging}/{uuid.uuid4().hex}", "fingerprint": batch.fingerprint}
-        writer = lines.write.partitionBy(*_partition_columns(lines))
-        writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(f"{root}/{finished['attempt']}")
-        state.write(0, finished)
+        attempt = f"{_staging(batch.name)}/{uuid.uuid4().hex}"
+        # Files are staged under a digest of their directory, which any file system can name.
+        slot = F.sha1(DIRECTORY).alias("slot")
+        files = lines.select(slot, LINE).write.option("maxRecordsPerFile", lines_per_file)
+        folders = lines.select(DIRECTORY).distinct()
+        folders = folders.select(
+            F.concat(F.lit(f"{attempt}/files/slot="), slot).alias("path"),
+            F.concat_ws("/", *map(non_empty, (F.lit(prefix.strip("/")), F.col(DIRECTORY)))),
+        ).toDF("path", "object_key")
+        writes = [
+            lambda: files.partitionBy("slot").text(f"{root}/{attempt}/files"),
+            lambda: folders.write.parquet(f"{root}/{attempt}/folders"),
+        ]
+        in_parallel(spark, lambda write: write(), writes)
+        state.write(0, {"attempt": attempt, "fingerprint": batch.fingerprint})
     elif finished["fingerprint"] != batch.fingerprint:
         raise ValueError(f"{root} already holds a batch '{batch.name}' with other contents")
+    finish_landing(spark, root, batch.name)
+
 
-    key = F.col("object_key")
-    name = F.regexp_replace(F.substring_index(key, "/", -1), r"\.txt\z", ".json")
-    target = F.concat_ws("/", non_empty(final_directory(directory_of(key))), name)
-    staged = list_objects(spark, f"{root}/{finished['attempt']}", share_after=())
-    move_objects(staged.withColumn("target_key", target), root, finished["attempt"])
+def finish_landing(spark: SparkSession, folder: str, batch_name: str) -> bool:
+    """Move what is left of a saved batch into place. False if it was never saved."""
+    root = Folder(spark, folder).uri
+    finished = SavedState(spark, f"{root}/{_staging(batch_name)}").latest()[1]
+    if finished:
+        reader = spark.read.schema("path string, object_key string")
+        folders = reader.parquet(f"{root}/{finished['attempt']}/folders")
+        as_json = F.regexp_replace("object_key", r"\.txt\z", ".json")
+        move_objects(list_folders(folders, root).withColumn("object_key", as_json), root)
+    return bool(finished)
 
 
-def by_partition(lines: DataFrame, count: int) -> DataFrame:
-    """Shuffle `count` lines so that a quiet partition gets one file and a busy one many tasks."""
-    columns = _partition_columns(lines)
+def by_directory(lines: DataFrame, count: int) -> DataFrame:
+    """Shuffle `count` lines so that a quiet directory gets one file and a busy one many tasks."""
     if count > _SMALL_BATCH_LINES:
-        return lines.hint("rebalance", *columns)
+        return lines.hint("rebalance", DIRECTORY)
     # Rebalancing goes by bytes, and would have one task create all files of a small batch in turn.
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *columns)
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, DIRECTORY)
+
+
+def event_directory(filed_at: Column) -> Column:
+    """source=S/type=T/dt=YYYY-MM-DD/hour=HH, from the columns source and event_type."""
+    source, kind = _folder_name(F.col("source")), _folder_name(F.col("event_type"))
+    time = F.date_format(filed_at, "'/dt='yyyy-MM-dd'/hour='HH")
+    return F.concat(F.lit("source="), source, F.lit("/type="), kind, time).alias(DIRECTORY)
 
 
 def event_lines(events: DataFrame, filed_at: Column) -> DataFrame:
-    """One JSON line per event, with its partition: source, type, and dt and hour of `filed_at`.
+    """One JSON line per event, with its `event_directory`.
 
     All columns go into the record; `payload` must be valid JSON text or null.
     """
-    return events.select(
-        _folder_name(F.col("source")).alias("source"),
-        _folder_name(F.col("event_type")).alias("type"),
-        F.date_format(filed_at, "yyyy-MM-dd").alias("dt"),
-        F.date_format(filed_at, "HH").alias("hour"),
-        _record([name for name in events.columns if name != "payload"]).alias(LINE),
-    )
-
-
-def land_events(lines: DataFrame, bronze: str, batch: Batch, prefix: str = DEFAULT_PREFIX) -> None:
-    """Land `event_lines` under <prefix>/source=S/type=T/dt=YYYY-MM-DD/hour=HH/."""
-    top = non_empty(F.lit(prefix.strip("/")))
-    land(lines, bronze, batch, lambda directory: F.concat_ws("/", top, directory))
+    envelope = [name for name in events.columns if name != "payload"]
+    return events.select(event_directory(filed_at), _record(envelope).alias(LINE))
 
 
 def land_rejected(rejected: DataFrame, bronze: str, kind: str, batch: Batch) -> None:
     """Set rows aside as JSON lines in <bronze>/_quarantine/<kind>, which loaders pass over."""
-    lines = rejected.select(F.to_json(F.struct(*rejected.columns)).alias(LINE))
+    line = F.to_json(F.struct(*rejected.columns)).alias(LINE)
+    lines = rejected.select(F.lit("").alias(DIRECTORY), line)
     land(lines.hint("rebalance"), f"{bronze}/{QUARANTINE}/{kind}", batch)
 
 
-def _partition_columns(lines: DataFrame) -> list[str]:
-    return [name for name in lines.columns if name != LINE]
+def _staging(batch_name: str) -> str:
+    return f"_staging/{escape_key(batch_name)}"
 
 
 def _folder_name(value: Column) -> Column:
-    """`path_segment`, but 'unknown' where no file system would take the name.
+    """`path_segment`. A name that no path has room for is cut, and ends in a digest of the whole.
 
     The record keeps its text either way, and one absurd header does not fail the whole batch.
     """
     segment = path_segment(value)
-    escapes = F.regexp_count(segment, F.lit(r"[\x00-\x7f&&[^\w.-]]"))
-    fits = F.octet_length(segment) + 2 * escapes <= _MAX_FOLDER_NAME_BYTES
+    escapes = F.regexp_count(segment, F.lit(r"""[\x00-\x1f\x7f"#%'*:?\\\[\]^{}]"""))
     return (
         F.when(value.rlike(r"^[\w-]{1,100}\z"), value)
-        .when(fits & ~segment.contains("\x00"), segment)
-        .otherwise(UNKNOWN)
+        .when(F.octet_length(segment) + 2 * escapes <= _MAX_NAME_BYTES, segment)
+        .otherwise(F.concat(F.left(segment, F.lit(100)), F.lit("~"), F.sha2(segment, 256)))
     )
 
 

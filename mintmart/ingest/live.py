@@ -4,14 +4,15 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmart.functions.typed import iso_text
 from mintmart.ingest import landing
-from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, Batch
-from mintmart.ingest.messages import canonicalize
+from mintmart.ingest.landing import DEFAULT_PREFIX, DIRECTORY, LINE, QUARANTINE, Batch
+from mintmart.ingest.messages import canonical_events, canonicalize
 from mintmart.session import checkpointed
+from mintmart.sources.files import read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ def ingest(
 ) -> IngestReport:
     """Land every acceptable message as a canonical record, and quarantine the others.
 
+    Deliveries come as lists of messages or as the broker's JSON documents; see `messages.unpack`.
     This is a dry run unless `write` is set. Redelivered messages land again, since staging removes
     copies. Calls that share a `batch` name are retries of each other and land their records once.
     """
@@ -43,8 +45,9 @@ def ingest(
     messages = canonicalize(deliveries)
     if write:
         # Generated ids are fixed here, so that a repeated task can't give a message another one.
-        only_if_rejected = F.when(reason.isNotNull(), F.col("message"))
-        messages = checkpointed(messages.withColumn("message", only_if_rejected))
+        is_rejected = reason.isNotNull()
+        evidence = {name: F.when(is_rejected, F.col(name)) for name in ("message", "content")}
+        messages = checkpointed(messages.withColumns(evidence))
     totals = messages.agg(
         F.count_if(reason.isNull()).alias("records"),
         F.count(reason).alias("rejected"),
@@ -54,11 +57,11 @@ def ingest(
 
     landed_as = Batch(batch or uuid.uuid4().hex, fingerprint=str(tuple(totals)))
     if write and report.record_count:
-        lines = landing.by_partition(_accepted_lines(messages), report.record_count)
-        landing.land_events(lines, bronze, landed_as, prefix)
+        lines = landing.by_directory(_accepted_lines(messages), report.record_count)
+        landing.land(lines, bronze, landed_as, prefix)
     if write and report.rejected_count:
         rejected = messages.where(reason.isNotNull()).select(
-            "delivery_id", "position", "ingested_at", reason, "message"
+            "delivery_id", "position", "ingested_at", reason, "message", "content"
         )
         landing.land_rejected(rejected, bronze, "messages", landed_as)
 
@@ -69,13 +72,25 @@ def ingest(
     return report
 
 
+def dry_run(deliveries: DataFrame) -> DataFrame:
+    """Each record that `ingest` would land beside its directory, and each rejection's reason."""
+    events = canonical_events(deliveries)
+    place, record = events.columns[:2], events.columns[2:]
+    return events.select(*place, landing.event_directory(F.col("ingested_at")), *record)
+
+
+def quarantined_messages(spark: SparkSession, bronze: str) -> DataFrame:
+    """delivery_id, position and reject_reason of what `ingest` has set aside."""
+    entry = F.from_json("line", "delivery_id bigint, position int, reject_reason string")
+    lines = read_lines(spark, f"{bronze}/{QUARANTINE}/messages")
+    return lines.select(entry.alias("entry")).select("entry.*")
+
+
 def landing_plan(deliveries: DataFrame) -> DataFrame:
     """The Bronze directories that `ingest` would write to, with the records and bytes of each."""
-    partition = ("source", "type", "dt", "hour")
-    directory = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition))
     return (
         _accepted_lines(canonicalize(deliveries))
-        .groupBy(directory.alias("directory"))
+        .groupBy(DIRECTORY)
         .agg(F.count("*").alias("records"), F.sum(F.octet_length(LINE) + 1).alias("bytes"))
     )
 

@@ -2,12 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.ingest.raw_table import EVENT_COLUMNS, append_events
 from mintmart.ingest.records import is_good, parse_records
+from mintmart.operators.lookup import Dimension
 from mintmart.session import checkpointed, in_parallel
 from mintmart.sources.objects import list_objects, read_objects
 from mintmart.sources.warehouse import Update, Warehouse
@@ -26,23 +28,48 @@ class LoadReport:
     rows_rejected: int
 
 
-def load_bronze(bronze: str, warehouse: Warehouse) -> LoadReport:
-    """Load the files in the Bronze folder that the load history doesn't have; open no others."""
+def load_bronze(bronze: str, warehouse: Warehouse, since: date | None = None) -> LoadReport:
+    """Load the files in the Bronze folder that the load history doesn't have; open no others.
+
+    With `since`, the directories of earlier days and their history are left alone, so the cost does
+    not grow with Bronze. A file that lands late in one of them waits for a load without `since`.
+    """
     with warehouse.update() as update:
-        listing = _not_loaded(list_objects(warehouse.spark, bronze), update)
+        listing = list_objects(warehouse.spark, bronze, since)
+        if LOAD_HISTORY in update:
+            day, history = F.col("directory_day"), update.read(LOAD_HISTORY)
+            history = history.where(day.isNull() | (day >= since)) if since else history
+            listing = listing.join(history.select("object_key"), "object_key", "left_anti")
         return _load(read_objects(listing, bronze), update)
 
 
+def load_arrivals(listing: DataFrame, bronze: str, warehouse: Warehouse) -> LoadReport:
+    """Like `load_bronze`, for a batch of `stream_listing` and the empty files it leaves out."""
+    empty = list_objects(warehouse.spark, bronze).where("bytes = 0").select(*listing.columns)
+    with warehouse.update() as update:
+        arrived = checkpointed(empty.unionByName(listing.where("bytes > 0")))
+        return _load(read_objects(_not_loaded(arrived, update), bronze), update)
+
+
 def load_files(files: DataFrame, warehouse: Warehouse) -> LoadReport:
     """Like `load_bronze`, for files that come as rows of object_key and content, one row each."""
     with warehouse.update() as update:
         return _load(_not_loaded(files.select("object_key", "content"), update), update)
 
 
+def _directory_day() -> Column:
+    """The day in a file's directory; null for a file outside the layout."""
+    return F.regexp_extract("object_key", r"(?:^|/)dt=([1-9]\d{3}-\d\d-\d\d)/", 1).try_cast("date")
+
+
 def _not_loaded(files: DataFrame, update: Update) -> DataFrame:
+    """Looks up the files' keys alone, and only in the history of their days. Few are found."""
     if LOAD_HISTORY not in update:
         return files
-    return files.join(update.read(LOAD_HISTORY).select("object_key"), "object_key", "left_anti")
+    day, days = F.col("directory_day"), files.agg(F.collect_set(_directory_day())).first()[0]
+    history = update.read(LOAD_HISTORY).where(day.isNull() | day.isin(days)).select("object_key")
+    loaded = history.join(files.select("object_key"), "object_key", "left_semi")
+    return Dimension(loaded, ["object_key"]).orphans(files)
 
 
 def _load(files: DataFrame, update: Update) -> LoadReport:
@@ -65,7 +92,7 @@ def _load(files: DataFrame, update: Update) -> LoadReport:
         writes = [
             lambda: append_events(update, records.where("good")),
             lambda: update.append(REJECTED_RECORDS, rejected.hint("rebalance")),
-            lambda: update.append(LOAD_HISTORY, history),
+            lambda: update.append(LOAD_HISTORY, history, ["directory_day"]),
         ]
         in_parallel(update.spark, lambda write: write(), writes)
     report = LoadReport(totals.rows_loaded, totals.rows_rejected)
@@ -88,4 +115,5 @@ def _with_status(counts: DataFrame) -> DataFrame:
         rejected,
         status.alias("status"),
         F.current_timestamp().alias("loaded_at"),
+        _directory_day().alias("directory_day"),
     )

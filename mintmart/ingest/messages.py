@@ -4,45 +4,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
-from mintmart.functions.json_values import base64_wrapper, json_type, with_parsed
+from mintmart.functions.json_text import with_marked_numbers
+from mintmart.functions.json_values import base64_wrapper, json_type, present_text, with_parsed
 from mintmart.functions.text import UNKNOWN, decode_base64, encode_base64, last_index, non_empty
 from mintmart.functions.typed import instant, iso_text
+from mintmart.ingest.documents import unpack_documents
 
 HEADERS = ("event_id", "source", "event_type", "inserted_at")
 
-# JSON values that producers send where they mean "none".
-_PLACEHOLDERS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
-_MESSAGE_DOCUMENT = (
-    "struct<data: string, body: string, "
-    "basicProperties: struct<headers: map<string, string>>, headers: map<string, string>>"
-)
+def unpack(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per message, from rows with lists of messages or with a JSON document as `content`.
 
-
-def deliveries_from_json(documents: DataFrame) -> DataFrame:
-    """Deliveries from (delivery_id, received_at, document), the JSON that the broker hands over.
-
-    A document lists its messages under "messages" or "Records", with headers as JSON objects.
+    With `keep_empty`, a delivery without messages gives one row with a null position.
     """
-
-    def entries(headers: Column) -> Column:
-        return F.map_entries(headers).cast("array<struct<name: string, value: string>>")
-
-    def message(sent: Column) -> Column:
-        properties = F.struct(entries(sent["basicProperties"]["headers"]).alias("headers"))
-        return F.struct(
-            sent["data"].alias("data"),
-            sent["body"].alias("body"),
-            properties.alias("basic_properties"),
-            entries(sent["headers"]).alias("headers"),
-        )
-
-    schema = f"messages array<{_MESSAGE_DOCUMENT}>, Records array<{_MESSAGE_DOCUMENT}>"
-    return with_computed(documents, "_sent", F.from_json("document", schema)).select(
+    if "content" in deliveries.columns:
+        is_something = F.col("position").isNotNull() | F.col("fault").isNotNull()
+        return unpack_documents(deliveries).where(is_something | keep_empty)
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return deliveries.select(
         "delivery_id",
         "received_at",
-        F.transform("_sent.messages", message).alias("messages"),
-        F.transform("_sent.Records", message).alias("records"),
+        explode(F.coalesce("messages", "records")).alias("position", "message"),
+        *(F.lit(None).cast("string").alias(name) for name in ("fault", "content")),
     )
 
 
@@ -50,14 +34,9 @@ def decode(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per message with its `body` bytes and its merged headers as `header_<name>`.
 
     The body is null if `data` is no base64. A message's own headers override those of its basic
-    properties. With `keep_empty`, a delivery without messages gives one row with a null position.
+    properties.
     """
-    unpack = F.posexplode_outer if keep_empty else F.posexplode
-    messages = deliveries.select(
-        "delivery_id",
-        "received_at",
-        unpack(F.coalesce("messages", "records")).alias("position", "message"),
-    )
+    messages = unpack(deliveries, keep_empty)
     data, headers = F.col("_data"), F.col("_headers")
     text = F.coalesce("message.body", F.lit(""))
     header_lists = (
@@ -98,7 +77,8 @@ def canonicalize(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
     payload, body = F.col("_payload"), F.col("body")
     text = body.cast("string")
     messages = decode(deliveries, keep_empty)
-    messages = with_parsed(messages, "_payload", F.when(F.is_valid_utf8(body), text))
+    marked = F.when(F.is_valid_utf8(body), with_marked_numbers(text))
+    messages = with_parsed(messages, "_payload", marked)
     header = {name: non_empty(F.col(f"header_{name}")) for name in HEADERS}
 
     def sent(name: str, fallback: Column) -> Column:
@@ -119,8 +99,9 @@ def canonicalize(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
         payload.isNull().alias("wrapped"),
         sent("inserted_at", iso_text(F.col("received_at"))).alias("inserted_at"),
         F.col("received_at").alias("ingested_at"),
-        reason.alias("reject_reason"),
+        F.coalesce("fault", reason).alias("reject_reason"),
         "message",
+        "content",
     ).withColumn("event_id", F.coalesce("carried_id", F.uuid()))
 
 
@@ -165,5 +146,4 @@ def preview(deliveries: DataFrame) -> DataFrame:
 
 def _payload_field(payload: Column, name: str) -> Column:
     """A top-level field as text; null if it is missing or a placeholder."""
-    value = F.try_variant_get(payload, f"$.{name}", "variant")
-    return F.when(~F.to_json(value).isin(*_PLACEHOLDERS), value.try_cast("string"))
+    return present_text(F.try_variant_get(payload, f"$.{name}", "variant"))

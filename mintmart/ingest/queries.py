@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mintmart.functions.periods import utc, week_start
 from mintmart.ingest import messages, raw_table, upkeep
-from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week, landed_weeks
-from mintmart.ingest.live import ingest, landing_plan
+from mintmart.ingest.backfill import Watermark, backfill, backfill_by_week, landed_slices
+from mintmart.ingest.live import dry_run, ingest, landing_plan
 from mintmart.ingest.load import load_bronze
 from mintmart.ingest.raw_table import EVENT_COLUMNS, RAW_EVENTS
 from mintmart.ingest.records import landed_records
@@ -31,6 +31,11 @@ def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return messages.preview(read_table(spark, folder, "broker_batches"))
 
 
+def dry_run_broker_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record in the broker's JSON documents beside its directory, or why it is rejected."""
+    return dry_run(read_table(spark, folder, "broker_documents"))
+
+
 def ingest_landing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze directories that ingestion would write to, and how much each would get."""
     return landing_plan(read_table(spark, folder, "broker_batches"))
@@ -59,7 +64,7 @@ def backfill_resume_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
     journal = read_table(spark, folder, "event_journal")
     bronze = scratch_folder(spark, "bronze")
     watermark = Watermark(spark, scratch_folder(spark, "watermark"))
-    for reached in landed_weeks(journal, bronze):
+    for reached in landed_slices(journal, week_start("inserted_at"), watermark, bronze):
         if watermark.load():
             # The worst moment to stop: the second week's files are there, and its watermark is not.
             break

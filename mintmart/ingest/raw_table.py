@@ -17,6 +17,10 @@ from mintmart.sources.warehouse import Snapshot, Update, Warehouse
 RAW_EVENTS = "raw_events"
 EVENT_COLUMNS = ("event_id", "source", "event_type", "payload", "inserted_at")
 
+# Holds for every stored row. Spark combines it with any later filter on event_type, and then opens
+# only that type's folder and the one for odd names.
+IN_OWN_FOLDER = "(string(type_folder) = event_type OR string(type_folder) = 'other')"
+
 _PARTITIONS = ("type_folder", "month")
 _CLUSTERING = ("event_type", "inserted_at")
 
@@ -48,7 +52,7 @@ def read_events(
     end: datetime | None = None,
 ) -> DataFrame:
     """The raw events, optionally of one type and from `start` up to but not including `end`."""
-    rows = tables.read(RAW_EVENTS)
+    rows = tables.read(RAW_EVENTS).where(IN_OWN_FOLDER)
     time, month = F.col("inserted_at"), F.col("month")
     if event_type is not None:
         wanted = F.lit(event_type)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.text import directory_of, path_segment
-from mintmart.ingest.landing import DEFAULT_PREFIX, LINE, Batch, by_partition, land, land_rejected
+from mintmart.ingest.landing import DEFAULT_PREFIX, DIRECTORY, LINE, Batch, land, land_rejected
 from mintmart.ingest.records import is_good, landed_records, parse_records
 from mintmart.operators.compare import union_all
+from mintmart.operators.lookup import Dimension
 from mintmart.session import checkpointed
 
 BRONZE_TIERS = "bronze_tiers"
@@ -45,9 +46,10 @@ def audit_layout(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     )
 
 
-def compact(files: DataFrame, target: str) -> DataFrame:
+def compact(files: DataFrame, target: str, file_bytes: int = 128 << 20) -> DataFrame:
     """Copy the good records into few files under the same directories of the folder `target`.
 
+    Whole files are gathered into ones of about `file_bytes`, so no directory gets more than it had.
     The originals stay as they are, and bad records go to the target's quarantine. A rerun adds
     nothing, and other files need another target. Returns per directory what went in and what
     `target` then holds.
@@ -55,19 +57,19 @@ def compact(files: DataFrame, target: str) -> DataFrame:
     directory = directory_of(F.col("object_key")).alias("directory")
     records = checkpointed(parse_records(files).select("object_key", "record", "reject_reason"))
     checksum = F.sum(F.hash("object_key", "record"))
-    good, fingerprint = records.agg(F.count_if(is_good()), checksum).first()
+    size = F.sum(F.octet_length("record"))
+    total_bytes, fingerprint = records.agg(F.zeroifnull(size), checksum).first()
     batch = Batch("compaction", str(fingerprint))
-    # The dot keeps the top directory's empty name from becoming a null partition.
-    lines = records.where(is_good()).select(
-        F.concat(F.lit("."), directory).alias("directory"),
-        F.regexp_replace("record", r"[\r\n]", " ").alias(LINE),
-    )
-    land(
-        by_partition(lines, good),
-        target,
-        batch,
-        final_directory=lambda staged: F.regexp_replace(staged, r"^directory=\.", ""),
+    good = records.where(is_good()).withColumn(DIRECTORY, directory)
+    shards = good.groupBy(DIRECTORY).agg(F.ceil(size / file_bytes).alias("shards"))
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // file_bytes)
+    lines = (
+        Dimension(shards, [DIRECTORY])
+        .enrich(good)
+        .repartition(tasks, DIRECTORY, F.pmod(F.xxhash64("object_key"), "shards"))
+        .select(DIRECTORY, F.regexp_replace("record", r"[\r\n]", " ").alias(LINE))
     )
+    land(lines, target, batch, lines_per_file=0)
     land_rejected(records.dropna(subset="reject_reason"), target, "records", batch)
     return _compaction_report(records, landed_records(files.sparkSession, target, prefix=""))
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from mintmart.analytics.measures import has_valid_rate, with_card
 from mintmart.functions.computed import with_computed
 from mintmart.functions.periods import week_start
+from mintmart.functions.typed import whole_sum
 from mintmart.operators.compare import union_all
 from mintmart.session import checkpointed
-from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
+from mintmart.sources.warehouse import PART, Warehouse
 
 SKU_FEATURES = "sku_features"
 CUSTOMER_FEATURES = "customer_features"
@@ -53,27 +54,21 @@ def sku_features(orders: DataFrame, batches: DataFrame) -> DataFrame:
         .where(F.col("event_inserted_at") < F.col("snapshot_date").cast("timestamp"))
     )
     return counting.groupBy("snapshot_date", "sku").agg(
-        F.zeroifnull(F.sum(F.when(weeks_later == 1, F.col("quantity")))).alias("units_7d"),
-        F.zeroifnull(F.sum("quantity")).alias("units_28d"),
+        whole_sum(F.zeroifnull(F.when(weeks_later == 1, F.col("quantity")))).alias("units_7d"),
+        whole_sum(F.zeroifnull("quantity")).alias("units_28d"),
         F.zeroifnull(F.sum("order_total")).alias("revenue_28d"),
         F.count_distinct("customer_id").alias("buyers_28d"),
-        F.zeroifnull(F.sum("quantity_produced")).alias("produced_28d"),
+        whole_sum(F.zeroifnull("quantity_produced")).alias("produced_28d"),
         F.avg("rate").alias("avg_defect_rate_28d"),
     )
 
 
 def store_sku_features(features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored snapshots that `features` has, keep the others, and return the table."""
+    snapshots = checkpointed(features).withColumn(PART, F.col("snapshot_date").cast("string"))
     with warehouse.update() as update:
-        if SKU_FEATURES not in update:
-            return update.replace(SKU_FEATURES, features, sort_by=["snapshot_date", "sku"])
-        features = checkpointed(features)
-        snapshots = features.select("snapshot_date").distinct()
-        changes = union_all(
-            [features.withColumn(CHANGE, F.lit(ADD)), snapshots.withColumn(CHANGE, F.lit(REMOVE))]
-        )
-        update.apply(SKU_FEATURES, changes, keys=["snapshot_date"])
-        return update.read(SKU_FEATURES)
+        update.replace_parts(SKU_FEATURES, snapshots)
+    return warehouse.read(SKU_FEATURES)
 
 
 def customer_features(orders: DataFrame, cards: DataFrame, snapshot: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.periods import week_start
+from mintmart.functions.typed import whole_sum
 from mintmart.session import checkpointed
 
 SMOOTHING_FACTORS = (0.1, 0.15, 0.2, 0.3, 0.5)
@@ -55,7 +56,7 @@ def forecast_demand(
 
 
 def _units(week: int) -> Column:
-    return F.zeroifnull(F.sum(F.when(F.col("week") == week, F.col("quantity"))))
+    return whole_sum(F.zeroifnull(F.when(F.col("week") == week, F.col("quantity"))))
 
 
 def _level(factor: float, before: int) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
@@ -13,8 +13,8 @@ from mintmart.functions.text import decode_base64
 from mintmart.functions.typed import exact_scaled_decimal, instant, scaled_decimal
 from mintmart.models.marts import fct_orders
 from mintmart.models.staging import ORDERS, Field
-from mintmart.operators.compare import union_all
 from mintmart.operators.latest import Recency, latest_per_key
+from mintmart.operators.lookup import KeyFilter
 
 ORDER_MESSAGE: Message = {
     1: ("order_id", "string"),
@@ -50,27 +50,22 @@ def exact_amounts(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def protobuf_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def protobuf_orders(raw: DataFrame) -> DataFrame:
     """The orders inside base64 wrappers. One that can't be decoded keeps only its event_id."""
-    # A field name can only be spelled out or escaped, so most payloads need no parsing.
-    payload = F.col("payload")
-    suspects = ORDERS.latest(raw).where(payload.contains("_encoding") | payload.contains("\\u"))
+    # A field name can only be spelled out or escaped, so most events need no shuffle or parsing.
+    payload, copies = F.col("payload"), ORDERS.events(raw)
+    is_suspect = payload.contains("_encoding") | payload.contains("\\u")
+    rivals = KeyFilter(copies.where(is_suspect), ["event_id"]).narrow(copies)
+    suspects = ORDERS.latest(rivals).where(is_suspect)
     wrapped = with_fields(suspects, "wrapper", payload, ["_encoding", "data"]).where(
         F.col("wrapper._encoding") == "base64"
     )
-    body = decode_base64(F.col("wrapper.data"))
     order = F.col("order")
-    return with_computed(wrapped, "order", from_proto3(body, ORDER_MESSAGE)).select(
-        "event_id",
-        order.isNotNull().alias("decoded"),
-        "order.order_id",
-        instant(order["order_ts"]).alias("order_ts"),
-        "order.customer_id",
-        "order.sku",
-        "order.quantity",
-        scaled_decimal(order["price"]["units"], order["price"]["scale"]).alias("unit_price"),
-        "order.status",
-        *keep,
+    fields = (value.alias(name) for name, value in _staging_columns(order).items())
+    return (
+        _with_order(wrapped, F.col("wrapper.data"))
+        .select("event_id", order.isNotNull().alias("decoded"), *fields)
+        .withColumnRenamed("price_amount", "unit_price")
     )
 
 
@@ -79,10 +74,29 @@ def with_recovered(raw: DataFrame) -> DataFrame:
 
     In `fct_orders` those orders are rows of nulls, so their revenue is missing from every report.
     """
-    staging = replace(ORDERS, columns={**ORDERS.columns, "encoding": Field("_encoding")})
-    plain = staging.build(raw).where(~F.col("encoding").eqNullSafe("base64"))
-    decoded = protobuf_orders(raw, keep=["inserted_at"]).withColumnsRenamed(
-        {"unit_price": "price_amount", "decoded": "recovered"}
-    )
-    both = union_all([plain.withColumn("recovered", F.lit(False)), decoded])
+    wrapper = {"encoding": Field("_encoding"), "data": Field("data")}
+    staged = replace(ORDERS, columns={**ORDERS.columns, **wrapper}).build(raw)
+    is_wrapped, order = F.col("encoding") == "base64", F.col("order")
+    columns = {
+        name: F.when(is_wrapped, value).otherwise(F.col(name))
+        for name, value in _staging_columns(order).items()
+    }
+    decoded = _with_order(staged, F.when(is_wrapped, F.col("data")))
+    both = decoded.withColumns(columns | {"recovered": order.isNotNull()})
     return fct_orders(both, keep=["event_id", "recovered"])
+
+
+def _with_order(rows: DataFrame, data: Column) -> DataFrame:
+    return with_computed(rows, "order", from_proto3(decode_base64(data), ORDER_MESSAGE))
+
+
+def _staging_columns(order: Column) -> dict[str, Column]:
+    return {
+        "order_id": order["order_id"],
+        "order_ts": instant(order["order_ts"]),
+        "customer_id": order["customer_id"],
+        "sku": order["sku"],
+        "quantity": order["quantity"],
+        "price_amount": scaled_decimal(order["price"]["units"], order["price"]["scale"]),
+        "status": order["status"],
+    }

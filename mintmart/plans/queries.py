@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from mintmart.functions.periods import utc
 from mintmart.ingest.raw_table import append_events
 from mintmart.models.graph import RAW
-from mintmart.plans import build, end_to_end
+from mintmart.operators.compare import union_all
+from mintmart.plans import build, end_to_end, publish
 from mintmart.plans.transform import StepFailed, transform
 from mintmart.rehearsal import new_warehouse
-from mintmart.session import scratch_folder
+from mintmart.session import configure, scratch_folder
 from mintmart.sources.objects import write_objects
 from mintmart.sources.tables import read_table
 
@@ -20,6 +21,30 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     return build.row_accounts(build.build_marts(raw, warehouse, keep_staging=True))
 
 
+def publish_models_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """What another session reads by name: after a build on 2024-06-01, a load, and a rebuild."""
+    raw, warehouse = read_table(spark, folder, RAW), new_warehouse(spark)
+    is_early = F.coalesce(F.col("inserted_at") < F.lit(utc("2024-06-01")), F.lit(False))
+    analyst, stages = configure(spark.newSession()), []
+
+    def load(events: DataFrame) -> None:
+        with warehouse.update() as update:
+            append_events(update, events)
+
+    def look(stage: str) -> None:
+        figures = publish.published_figures(analyst).select(F.lit(stage).alias("stage"), "*")
+        stages.append(spark.createDataFrame(figures.toArrow(), figures.schema))
+
+    load(raw.where(is_early))
+    publish.publish_models(warehouse, warehouse)
+    look("built")
+    load(raw.where(~is_early))
+    look("loaded")
+    publish.publish_models(warehouse, warehouse)
+    look("rebuilt")
+    return union_all(stages)
+
+
 def transform_and_test(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gated transform at 2024-07-02 06:00; its steps, whether or not one failed."""
     raw, warehouse = read_table(spark, folder, RAW), new_warehouse(spark)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmart.functions.typed import whole_sum
 from mintmart.operators.rolling import with_rolling_deviation
 from mintmart.thresholds import DEFAULT_HEALTH, HealthThresholds
 
@@ -45,7 +46,7 @@ def daily_defect_rate(
         .groupBy("production_date")
         .agg(
             F.count("*").alias("batches"),
-            (F.sum("estimated_defects") / F.sum("quantity_produced")).alias("defect_rate"),
+            (F.sum("estimated_defects") / whole_sum("quantity_produced")).alias("defect_rate"),
         )
     )
     return _with_anomalies(daily, "production_date", "defect_rate", thresholds)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
-from mintmart.functions.json_text import with_plain_numbers
+from mintmart.functions.json_text import with_numbers_by_value
 from mintmart.functions.json_values import is_json_null, with_parsed
 from mintmart.models.staging import ENVELOPE
 from mintmart.operators.lookup import KeyFilter
@@ -29,9 +29,10 @@ def _with_content(copies: DataFrame) -> DataFrame:
     # A variant lists an object's fields in sorted order and spells text in one way.
     fields = value.try_cast("map<string, variant>")
     own_fields = F.map_filter(fields, lambda name, _: ~name.isin(*ENVELOPE))
-    parsed = with_parsed(copies, "_value", payload)
-    printed = with_computed(parsed, "_json", F.coalesce(F.to_json(own_fields), F.to_json(value)))
+    parsed = with_parsed(copies, "_valid", payload, "string")
+    exact = F.when(F.col("_valid").isNotNull(), F.try_parse_json(with_numbers_by_value(payload)))
     text = F.coalesce(
-        with_plain_numbers(F.col("_json")), F.when(is_json_null(payload), "null"), payload
+        F.to_json(own_fields), F.to_json(value), F.when(is_json_null(payload), "null"), payload
     )
-    return printed.select(*copies.columns, F.sha2(text, 256).alias("content"))
+    content = F.sha2(text, 256).alias("content")
+    return with_computed(parsed, "_value", exact).select(*copies.columns, content)

@@ -16,6 +16,7 @@ from mintmart.quality import (
     registry,
 )
 from mintmart.quality.checks import health_summary
+from mintmart.quality.trace import trace_events
 from mintmart.rehearsal import new_warehouse
 from mintmart.sources.tables import read_table
 
@@ -28,12 +29,12 @@ def data_test_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_values(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that fail a not-null test, with enough to trace them."""
-    return offenders.null_values(Models.from_folder(spark, folder))
+    return offenders.null_values(Models.from_folder(spark, folder).with_materialized())
 
 
 def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The values that fail a uniqueness test."""
-    return offenders.repeated_keys(Models.from_folder(spark, folder))
+    return offenders.repeated_keys(Models.from_folder(spark, folder).with_materialized())
 
 
 def unknown_statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,3 +158,9 @@ def incoming_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer, the declared fields that the waiting deliveries break."""
     deliveries = read_table(spark, folder, "broker_batches")
     return registry.incoming_violations(deliveries, read_table(spark, folder, "payload_fields"))
+
+
+def trace_events_across_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each event has come by 2024-07-03, and how long it has been waiting."""
+    layers = (read_table(spark, folder, name) for name in ("broker_batches", "bronze_files", RAW))
+    return trace_events(*layers, utc("2024-07-03"))

@@ -1,19 +1,20 @@
 """Payloads against the registry of declared fields: what has appeared, and what has broken."""
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
 from mintmart.functions.json_values import json_type, with_parsed
 from mintmart.ingest.messages import canonicalize
-from mintmart.operators.compare import union_all
 from mintmart.operators.lookup import Dimension
-from mintmart.session import checkpointed
 
 _FIELD = ["event_type", "field_path", "json_type"]
 _MEMBERS = "map<string, variant>"
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
 
 
 def fields_in_use(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -32,11 +33,11 @@ def fields_in_use(raw: DataFrame, registry: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("inserted_at").alias("first_seen"),
             F.max("inserted_at").alias("last_seen"),
-            F.any_value(value).alias("value"),
+            F.any_value("payload").alias("payload"),
         )
     )
-    # {"a.b": 1} and {"a": {"b": 1}} name one path, which a row holding both has only once.
-    paths = _all_paths(structures).drop("value").distinct()
+    walk = F.arrow_udf(_paths_of_each, "array<struct<field_path: string, json_type: string>>")
+    paths = structures.select("*", F.inline(walk("payload")))
     found = paths.groupBy(*_FIELD).agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_seen").alias("first_seen"),
@@ -96,24 +97,22 @@ def incoming_violations(deliveries: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
-def _all_paths(objects: DataFrame) -> DataFrame:
-    """Open the objects in column `value` level by level, until none is left."""
-    levels = []
-    objects = objects.withColumn("field_path", F.lit(None).cast("string"))
-    carried = [name for name in objects.columns if name not in ("field_path", "value")]
-    while not levels or not objects.isEmpty():
-        members = objects.select(*carried, "field_path", F.explode(F.col("value").cast(_MEMBERS)))
-        level = checkpointed(
-            members.select(
-                *carried,
-                F.concat_ws(".", "field_path", "key").alias("field_path"),
-                F.coalesce(json_type(F.col("value")), F.lit("null")).alias("json_type"),
-                "value",
-            )
-        )
-        levels.append(level)
-        objects = level.where(F.col("json_type") == "object")
-    return union_all(levels)
+def _paths_of_each(payloads: pa.Array) -> pa.Array:
+    fields = pa.struct({"field_path": pa.string(), "json_type": pa.string()})
+    return pa.array([_paths(payload.as_py()) for payload in payloads], pa.list_(fields))
+
+
+def _paths(payload: str) -> list[tuple[bytes, str]]:
+    """Each path in a JSON object with its type. {"a.b": 1} and {"a": {"b": 1}} name the same."""
+    found, pending = set(), [("", json.loads(payload, parse_int=float))]
+    while pending:
+        above, members = pending.pop()
+        for name, value in members.items():
+            path = above + name
+            found.add((path.encode(errors="replace"), _JSON_TYPES.get(type(value), "null")))
+            if isinstance(value, dict):
+                pending.append((f"{path}.", value))
+    return list(found)
 
 
 def _follow(members: Column, steps: Column, depth: int) -> Column:

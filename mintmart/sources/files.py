@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmart.session import configure, literal_rows
-from mintmart.sources.keys import key_of_file
+from mintmart.sources.keys import key_of_file, path_of_file
 from mintmart.sources.state import Folder
 from mintmart.sources.tables import file_stream
 
@@ -19,17 +19,37 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Saved broker deliveries, one per file: delivery_id, received_at and `document`."""
-    files = configure(spark).read.text(path, wholetext=True, recursiveFileLookup=True)
+    """Saved broker deliveries, one per file: delivery_id, received_at and `content`."""
+    return _as_documents(configure(spark).read.text(path, wholetext=True, recursiveFileLookup=True))
+
+
+def stream_documents(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `read_documents`, for the files that arrive below `inbox`."""
+    return _as_documents(file_stream(spark, files_per_batch).text(inbox, wholetext=True))
+
+
+def stream_listing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """path, object_key and bytes of the files that land below `folder`, none of which is opened.
+
+    An empty file starts a batch but gives no row.
+    """
+    uri = Folder(spark, folder).uri
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark, files_per_batch).load(uri, "binaryFile", schema)
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("delivery_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("document"),
+        path_of_file(uri).alias("path"),
+        key_of_file(uri).alias("object_key"),
+        F.col("length").alias("bytes"),
     )
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """object_key and content of the files that land below `folder`. Spark skips empty files."""
-    uri = Folder(spark, folder).uri
-    files = file_stream(spark, files_per_batch).text(uri, wholetext=True)
-    return files.select(key_of_file(uri).alias("object_key"), F.col("value").alias("content"))
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("delivery_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("content"),
+    )

@@ -1,7 +1,8 @@
 """Object keys: the paths of files below a folder, in which any character may occur.
 
 On storage, characters that file systems or Spark treat specially are percent-escaped, as in
-Spark's partition folders. So no key can name a hidden file, or one outside its folder.
+Spark's partition folders. So no key can name a hidden file, or one outside its folder. A name too
+long for a file system goes on in a subfolder.
 """
 
 import re
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 _NEEDS_ESCAPE = re.compile(r"""^[._]|[\x00-\x1f\x7f"#%'*:?\\\[\]^{}]""")
 _EMPTY_SEGMENT = "%"
 
+# A name may take 255 bytes, and a character up to four.
+_NAME_BYTES, _PIECE_CHARS = 255, 60
+_CONTINUED = "%+/+"
+
 
 def escape_key(key: str) -> str:
     """The path on storage for an object key."""
@@ -20,21 +25,33 @@ def escape_key(key: str) -> str:
         _NEEDS_ESCAPE.sub(lambda match: f"%{ord(match.group()):02X}", segment) or _EMPTY_SEGMENT
         for segment in key.split("/")
     )
-    return "/".join(segments)
+    return "/".join(map(_in_pieces, segments))
 
 
 def unescape_key(path: str) -> str:
     """The object key of a path on storage."""
-    return "/".join("" if part == _EMPTY_SEGMENT else unquote(part) for part in path.split("/"))
+    parts = path.replace(_CONTINUED, "").split("/")
+    return "/".join("" if part == _EMPTY_SEGMENT else unquote(part) for part in parts)
 
 
-def key_of_file(folder_uri: str) -> Column:
-    """The object key of the file from which one of Spark's file sources has read the row."""
+def path_of_file(folder_uri: str) -> Column:
+    """The path below a folder of the file from which one of Spark's sources has read the row."""
     below_folder = rf"^[^:]+:/*\Q{folder_uri.partition(':')[2].lstrip('/')}\E/"
-    path = F.regexp_replace(_unquoted(F.col("_metadata.file_path")), below_folder, "")
+    return F.regexp_replace(_unquoted(F.col("_metadata.file_path")), below_folder, "")
+
+
+def key_of_file(folder_uri: str) -> Column:
+    """The object key of `path_of_file`."""
+    path = F.replace(path_of_file(folder_uri), F.lit(_CONTINUED))
     return _unquoted(F.regexp_replace(path, rf"(?<![^/]){_EMPTY_SEGMENT}(?![^/])", ""))
 
 
+def _in_pieces(name: str) -> str:
+    if len(name.encode()) <= _NAME_BYTES:
+        return name
+    return _CONTINUED.join(name[at : at + _PIECE_CHARS] for at in range(0, len(name), _PIECE_CHARS))
+
+
 def _unquoted(text: Column) -> Column:
     """Percent-escapes resolved. Unlike in `url_decode`, a plus or a stray percent sign stays."""
     strict = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")

@@ -9,9 +9,13 @@ Names that start with '.' or '_' belong to work in progress and are not listed.
 
 import io
 import math
+import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mintmart.session import configure, literal_rows
+from mintmart.functions.text import non_empty
+from mintmart.session import Item, Result, checkpointed, configure, literal_rows
 from mintmart.sources.keys import escape_key, unescape_key
 from mintmart.sources.state import Folder
 
@@ -39,37 +44,68 @@ _PIECES = pa.schema({"object_key": pa.string(), "piece": pa.int32(), "content":
 
 # The usual prefix of two levels, source and type; then date and hour.
 _BRONZE_LEVELS = (4, 2)
+_DAY_FOLDER = re.compile(r"(?:^|/)dt=(\d{4}-\d\d-\d\d)\Z")
 _ROWS_PER_BATCH = 10_000
 _PIECE_BYTES = 1 << 20
+_FILES_PER_TASK, _BYTES_PER_TASK = 10_000, 128 << 20
 
+# Requests that a task has under way at once. On an object store, most of their time is waiting.
+_REQUESTS = 8
 
-def list_objects(
-    spark: SparkSession, folder: str, share_after: Sequence[int] = _BRONZE_LEVELS
-) -> DataFrame:
+
+def list_objects(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     """path, object_key, bytes and landed_at of every file below `folder`, which may not exist.
 
-    After each number of levels in `share_after`, the folders found are shared out anew, so a source
-    with most of the files is listed by many tasks.
+    The folders found are shared out anew on the way down, so a source with most of the files is
+    listed by many tasks. Folders `dt=<day>` of days before `since` are not opened.
     """
     uri, schema = Folder(configure(spark), folder).uri, from_arrow_schema(_LISTING)
     entries = literal_rows(spark, [("", "", True, None, None)], schema)
-    for levels in share_after:
-        entries = _spread(entries.mapInArrow(partial(_walk, uri, levels), schema), "path")
-    return entries.mapInArrow(partial(_walk, uri, math.inf), schema).drop("is_folder")
+    for levels in _BRONZE_LEVELS:
+        entries = _spread(entries.mapInArrow(partial(_walk, uri, levels, since), schema), "path")
+    return entries.mapInArrow(partial(_walk, uri, math.inf, since), schema).drop("is_folder")
+
+
+def list_folders(folders: DataFrame, root: str) -> DataFrame:
+    """`path` and `object_key` of the files in each folder; a row's key stands for its path."""
+    uri = Folder(folders.sparkSession, root).uri
+
+    def list_files(batches: Batches) -> Batches:
+        storage, top = _open(uri)
+        files = (
+            file | {"object_key": folder["object_key"]}
+            for folder in _rows(batches)
+            for file in _children(storage, top, folder["path"])
+        )
+        return _batched(files, _LISTING)
+
+    listed = _spread(folders, "path").mapInArrow(list_files, from_arrow_schema(_LISTING))
+    key = F.concat_ws("/", non_empty(F.col("object_key")), F.substring_index("path", "/", -1))
+    return listed.select("path", key.alias("object_key"))
 
 
 def read_objects(listing: DataFrame, folder: str) -> DataFrame:
     """object_key and content of the listed files.
 
-    A large file of JSON lines comes as many rows, cut between lines and spread over the tasks, so
-    that none has to hold or parse it whole. A file that is one JSON array comes as one row.
+    A small file stays in the task that fetched it. A large file of JSON lines comes as many rows,
+    cut between lines and spread over the tasks, so that none has to hold or parse it whole. A file
+    that is one JSON array comes as one row.
     """
-    uri = Folder(listing.sparkSession, folder).uri
-    fetched = _spread(listing.select("path", "object_key"), "path").mapInArrow(
-        lambda batches: _fetch(uri, batches), from_arrow_schema(_PIECES)
-    )
-    spread = _spread(fetched, "object_key", "piece")
-    return spread.select("object_key", F.col("content").cast("string"))
+    uri, schema = Folder(listing.sparkSession, folder).uri, from_arrow_schema(_PIECES)
+    listing = checkpointed(listing.select("path", "object_key", "bytes"))
+    is_large = F.col("bytes") > _PIECE_BYTES
+    totals = F.count("*"), F.zeroifnull(F.sum("bytes")), F.bool_or(is_large)
+    files, size, has_large = listing.agg(*totals).first()
+    tasks = max(files // _FILES_PER_TASK, size // _BYTES_PER_TASK)
+
+    def fetched(some: DataFrame, fetch: Callable[[str, Batches], Batches]) -> DataFrame:
+        return _spread(some, "path", tasks=tasks).mapInArrow(partial(fetch, uri), schema)
+
+    rows = fetched(listing.where(~is_large), _fetch_whole)
+    if has_large:
+        cut = fetched(listing.where(is_large), _fetch_in_pieces)
+        rows = rows.unionByName(_spread(cut, "object_key", "piece", tasks=tasks))
+    return rows.select("object_key", F.col("content").cast("string"))
 
 
 def write_objects(files: DataFrame, folder: str) -> int:
@@ -88,15 +124,15 @@ def write_objects(files: DataFrame, folder: str) -> int:
     return _for_each(_spread(rows, "object_key"), folder, put)
 
 
-def move_objects(moves: DataFrame, folder: str, below: str) -> int:
-    """Move files listed in the subfolder `below` to their row's `target_key` in `folder`.
+def move_objects(moves: DataFrame, folder: str) -> int:
+    """Move the file at each row's `path` in `folder` to the place of its `object_key`.
 
     A file that is no longer there was moved by an earlier attempt, so tasks can be repeated.
     """
 
     def move(storage: fs.FileSystem, root: str, row: dict) -> None:
-        origin = f"{root}/{below}/{row['path']}"
-        target = f"{root}/{escape_key(row['target_key'])}"
+        origin = f"{root}/{row['path']}"
+        target = f"{root}/{escape_key(row['object_key'])}"
         storage.create_dir(target.rpartition("/")[0])
         try:
             storage.move(origin, target)
@@ -104,7 +140,7 @@ def move_objects(moves: DataFrame, folder: str, below: str) -> int:
             if storage.get_file_info(origin).is_file or not storage.get_file_info(target).is_file:
                 raise
 
-    return _for_each(_spread(moves.select("path", "target_key"), "path"), folder, move)
+    return _for_each(_spread(moves.select("path", "object_key"), "path"), folder, move)
 
 
 def pieces(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
@@ -123,9 +159,16 @@ def pieces(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
     yield bytes(piece)
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows out over all cores: they are few or short, but each stands for much work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def _spread(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """Share rows out over all cores at least: they are short, but each stands for much work."""
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _overlapped(request: Callable[[Item], Result], items: Iterator[Item]) -> Iterator[Result]:
+    """`request` for each item, several at a time, with a bounded number of results held."""
+    with ThreadPoolExecutor(_REQUESTS) as pool:
+        while some := list(islice(items, 4 * _REQUESTS)):
+            yield from pool.map(request, some)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -158,21 +201,21 @@ def _for_each(
 
     def run(batches: Batches) -> Batches:
         storage, root = _open(uri)
-        done = 0
-        for row in _rows(batches):
-            action(storage, root, row)
-            done += 1
+        done = sum(1 for _ in _overlapped(partial(action, storage, root), _rows(batches)))
         yield pa.record_batch({"done": [done]})
 
     return rows.mapInArrow(run, "done bigint").agg(F.sum("done")).first()[0] or 0
 
 
-def _walk(uri: str, levels: float, batches: Batches) -> Batches:
+def _walk(uri: str, levels: float, since: date | None, batches: Batches) -> Batches:
     """Replace each folder by what it holds, down to `levels` below it."""
     storage, root = _open(uri)
 
     def opened(entries: Iterable[dict], levels_left: float) -> Iterator[dict]:
         for entry in entries:
+            day = since and entry["is_folder"] and _DAY_FOLDER.search(entry["path"])
+            if day and day[1] < since.isoformat():
+                continue
             if entry["is_folder"] and levels_left:
                 yield from opened(_children(storage, root, entry["path"]), levels_left - 1)
             else:
@@ -190,7 +233,17 @@ def _children(storage: fs.FileSystem, root: str, parent: str) -> Iterator[dict]:
             yield dict(zip(_LISTING.names, entry))
 
 
-def _fetch(uri: str, batches: Batches) -> Batches:
+def _fetch_whole(uri: str, batches: Batches) -> Batches:
+    storage, root = _open(uri)
+
+    def fetch(row: dict) -> dict:
+        with storage.open_input_stream(f"{root}/{row['path']}", compression=None) as stream:
+            return {"object_key": row["object_key"], "piece": 0, "content": stream.read()}
+
+    return _batched(_overlapped(fetch, _rows(batches)), _PIECES)
+
+
+def _fetch_in_pieces(uri: str, batches: Batches) -> Batches:
     storage, root = _open(uri)
 
     def fetched() -> Iterator[dict]:

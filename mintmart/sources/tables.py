@@ -18,6 +18,7 @@ SCHEMAS = {
     "broker_batches": (
         f"delivery_id bigint, received_at timestamp, messages {_MESSAGES}, records {_MESSAGES}"
     ),
+    "broker_documents": "delivery_id bigint, received_at timestamp, content string",
     "bronze_files": "object_key string, landed_at timestamp, content string",
     "event_journal": (
         "journal_id bigint, event_id string, event_type string, payload string, "
@@ -31,6 +32,10 @@ SCHEMAS = {
         "execution_date timestamp, try_number int, state string, log_url string, exception string"
     ),
     "payload_fields": "event_type string, field_path string, json_type string, is_required boolean",
+    "role_entitlements": (
+        "role_name string, mart string, column_name string, access string, "
+        "allowed_values array<string>"
+    ),
 }
 
 

@@ -4,28 +4,31 @@ Plain Parquet has no MERGE, and Spark's overwrite deletes a table before it writ
 a job writes into new folders only, and then saves a manifest that says which folders make up each
 table. Until then readers see the old tables, and a stopped job leaves no trace in them.
 
-    <root>/<table>/_version=<n>/_change=add/      rows
-    <root>/<table>/_version=<n>/_change=remove/   rows whose keys are void in earlier versions
-    <root>/_manifest/<n>.json                     the current folders of every table
+    <root>/<table>/_version=<n>/             rows that were appended
+    <root>/<table>/_version=<n>/_part=<p>/   one part of a table that is replaced part by part
+    <root>/_manifest/<n>.json                the current folders of every table
 
-A warehouse takes one writer at a time. Nothing is ever deleted.
+A read is a plain scan of those folders. A warehouse takes one writer at a time. Nothing is deleted.
 """
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mintmart.operators.compare import union_all
+from mintmart.functions.text import sql_literals
 from mintmart.session import configure, literal_rows
 from mintmart.sources.state import Folder, SavedState
 
-CHANGE, ADD, REMOVE = "_change", "add", "remove"
+PART = "_part"
 _VERSION = "_version"
+_ROWS_PER_FILE = 1_000_000
 
 
 class NoSuchTable(LookupError):
@@ -39,9 +42,10 @@ class _Table:
     schema: dict
     partition_by: list[str]
     sort_by: list[str]
-    keys: list[str] = field(default_factory=list)
-    versions: dict[str, list[str]] = field(default_factory=lambda: {ADD: [], REMOVE: []})
+    versions: list[str] = field(default_factory=list)
+    version_of_part: dict[str, str] = field(default_factory=dict)
     taken_up_to: dict[str, str] = field(default_factory=dict)
+    published_as: str | None = None
 
     @property
     def struct(self) -> StructType:
@@ -54,7 +58,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, manifest: dict | None) -> None:
         self.spark = spark
         self._root = root
-        self._tables = {name: _Table(**table) for name, table in (manifest or {}).items()}
+        self._tables = {name: _Table(**table) for name, table in deepcopy(manifest or {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -62,37 +66,57 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
-        table = self._table(name)
-        rows = self._scan(name, ADD, table.versions[ADD])
-        if table.versions[REMOVE]:
-            key = F.struct(*table.keys)
-            voided = self._scan(name, REMOVE, table.versions[REMOVE]).select(
-                key.alias("_void_key"), F.col(_VERSION).alias("_void_before")
-            )
-            is_void = (key == F.col("_void_key")) & (F.col(_VERSION) < F.col("_void_before"))
-            rows = rows.join(voided, is_void, "left_anti")
-        return rows.drop(_VERSION)
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table's current rows, or those in some of its parts."""
+        return self._scan(name, self._folders(name, parts))
+
+    def parts(self, name: str) -> set[str]:
+        """The parts in which the table has rows."""
+        return set(self._table(name).version_of_part)
 
     def folders(self) -> list[str]:
-        """The version folders in use. A clean-up may expire the others once nobody reads them."""
-        return [
-            self._folder(name, version)
-            for name, table in self._tables.items()
-            for version in sorted({*table.versions[ADD], *table.versions[REMOVE]})
-        ]
+        """The folders in use. A clean-up may expire the others once nobody reads them."""
+        return [folder for name in self for folder in self._folders(name)]
+
+    def published_views(self) -> dict[str, str]:
+        """For each lasting name, SQL that reads the table's current folders.
+
+        The names are views, because a session caches a catalog table's location and would go on
+        reading an old version.
+        """
+        named = {table.published_as: name for name, table in self._tables.items()}
+        return {view: self._statement(name) for view, name in named.items() if view}
+
+    def _statement(self, name: str) -> str:
+        table = self._table(name)
+        is_empty = not self.read(name).inputFiles()
+        columns = ", ".join(
+            f"CAST({'NULL' if is_empty else column} AS {kind}) AS {column}"
+            for column, kind in ((f"`{f.name}`", f.dataType.simpleString()) for f in table.struct)
+        )
+        if is_empty:
+            return f"SELECT {columns} WHERE false"
+        place = _VERSION if table.versions else f"concat({_VERSION}, '/', {PART})"
+        current = table.versions or [f"{v}/{part}" for part, v in table.version_of_part.items()]
+        files = f"parquet.`{self._root}/{name}`"
+        return f"SELECT {columns} FROM {files} WHERE {place} IN ({sql_literals(*current)})"
+
+    def _folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+        table = self._table(name)
+        stored = table.version_of_part
+        chosen = sorted(stored if parts is None else stored.keys() & parts)
+        appended = [self._folder(name, version) for version in table.versions]
+        return appended + [f"{self._folder(name, stored[part])}/{PART}={part}" for part in chosen]
 
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise NoSuchTable(f"no table {name} in {self._root}")
         return self._tables[name]
 
-    def _scan(self, name: str, change: str, versions: Sequence[str]) -> DataFrame:
-        schema = self._tables[name].struct.add(_VERSION, "string")
-        if not versions:
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._tables[name].struct
+        if not folders:
             return literal_rows(self.spark, [], schema)
-        folders = [f"{self._folder(name, version)}/{CHANGE}={change}" for version in versions]
         reader = self.spark.read.schema(schema).option("basePath", f"{self._root}/{name}")
         return reader.parquet(*folders).select(*schema.names)
 
@@ -105,6 +129,7 @@ class Update(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict | None, number: int) -> None:
         super().__init__(spark, root, manifest)
+        self.before = Snapshot(spark, root, manifest)
         self._version = f"{number:08d}-{uuid.uuid4().hex[:12]}"
 
     def replace(
@@ -115,7 +140,8 @@ class Update(Snapshot):
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make `rows` the whole table; return them as stored."""
-        self._tables.pop(name, None)
+        published_as = self._tables.pop(name).published_as if name in self else None
+        self._declare(name, rows, partition_by, sort_by).published_as = published_as
         return self.append(name, rows, partition_by, sort_by)
 
     def append(
@@ -127,25 +153,31 @@ class Update(Snapshot):
     ) -> DataFrame:
         """Add `rows` to the table; return them as stored. The first write sets the layout."""
         table = self._declare(name, rows, partition_by, sort_by)
-        _write(rows, f"{self._folder(name, self._version)}/{CHANGE}={ADD}", table)
-        return self._register(name, ADD)
-
-    def apply(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-        """Void the stored rows with the keys of the `REMOVE` rows, and add the `ADD` rows.
-
-        Column `CHANGE` tells them apart. Only the changes are written, however large the table is.
-        Returns them as stored, or None if there were none.
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        folder = self._folder(name, self._version)
+        rows.write.partitionBy(*table.partition_by).parquet(folder)
+        table.versions.append(self._version)
+        return self._scan(name, [folder])
+
+    def replace_parts(self, name: str, rows: DataFrame, parts: Iterable[str] = ()) -> None:
+        """Replace the parts that `rows` name in column `PART`, and empty any others in `parts`.
+
+        The rows are counted first and must not change in between. A part gets a file, and a task,
+        for about every million of them. Other parts are not touched.
         """
-        table = self._declare(name, changes.drop(CHANGE))
-        table.keys = list(keys)
-        folder = Folder(self.spark, self._folder(name, self._version))
-        _write(changes, folder.uri, table, CHANGE)
-        stored = [
-            self._register(name, change).withColumn(CHANGE, F.lit(change))
-            for change in (ADD, REMOVE)
-            if folder.has(f"{CHANGE}={change}")
-        ]
-        return union_all(stored) if stored else None
+        table = self._declare(name, rows.drop(PART))
+        sizes = dict(rows.groupBy(PART).count().collect())
+        if sizes:
+            files = {part: math.ceil(size / _ROWS_PER_FILE) for part, size in sizes.items()}
+            several = {part: count for part, count in files.items() if count > 1} or {"": 1}
+            count = F.map_from_arrays(F.lit([*several]), F.lit([*several.values()]))[F.col(PART)]
+            tasks = max(self.spark.sparkContext.defaultParallelism, sum(several.values()))
+            spread = rows.repartition(tasks, PART, F.pmod(F.xxhash64(*rows.columns), count))
+            spread.write.partitionBy(PART).parquet(self._folder(name, self._version))
+        for part in parts:
+            table.version_of_part.pop(part, None)
+        table.version_of_part |= dict.fromkeys(sizes, self._version)
 
     def take_new(self, name: str, reader: str) -> DataFrame:
         """The rows appended since `reader` last took any, in an update that was published.
@@ -154,18 +186,24 @@ class Update(Snapshot):
         """
         table = self._table(name)
         taken = table.taken_up_to.get(reader, "")
-        new = [version for version in table.versions[ADD] if version > taken]
+        new = [version for version in table.versions if version > taken]
         if new:
             table.taken_up_to[reader] = new[-1]
-        return self._scan(name, ADD, new).drop(_VERSION)
+        return self._scan(name, [self._folder(name, version) for version in new])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one version, so that reads open fewer files and join no removals."""
+        """Rewrite a table's appends as one version. A table in parts is always compact."""
         table, rows = self._table(name), self.read(name)
+        if not table.versions:
+            return
         # The hash lets rows that agree in all layout columns span several tasks.
         order = [*table.partition_by, *table.sort_by, F.xxhash64(*rows.columns)]
         self.replace(name, rows.repartitionByRange(*order), table.partition_by, table.sort_by)
 
+    def publish_as(self, name: str, catalog_name: str) -> None:
+        """Have the table appear in the catalog from this update on."""
+        self._table(name).published_as = catalog_name
+
     def drop(self, name: str) -> None:
         """Stop publishing a table. Its files stay."""
         del self._tables[name]
@@ -188,10 +226,6 @@ class Update(Snapshot):
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
         return table
 
-    def _register(self, name: str, change: str) -> DataFrame:
-        self._tables[name].versions[change].append(self._version)
-        return self._scan(name, change, [self._version]).drop(_VERSION)
-
 
 class Warehouse:
     """The tables below one folder."""
@@ -218,20 +252,23 @@ class Warehouse:
         yield update
         if update.manifest() != before:
             self._manifest.write(number, update.manifest())
+        for view, statement in update.published_views().items():
+            self.create_view(view, statement)
+
+    def publish(self, names: Mapping[str, str]) -> None:
+        """Give tables lasting names, such as 'gold.dim_card', which every update keeps current."""
+        with self.update() as update:
+            for table, name in names.items():
+                update.publish_as(table, name)
+
+    def create_view(self, name: str, statement: str) -> None:
+        """Create or replace `<database>.<view>` in the session's catalog."""
+        database = name.partition(".")[0]
+        location = sql_literals(f"{self.root}/_catalog/{database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
     def replace(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Publish `rows` as the whole table; return them as stored."""
         with self.update() as update:
             return update.replace(name, rows, sort_by=sort_by)
-
-
-def as_replacements(rows: DataFrame) -> DataFrame:
-    """Changes for `Update.apply` by which each row takes the place of those with its key."""
-    return rows.withColumn(CHANGE, F.explode(F.lit([ADD, REMOVE])))
-
-
-def _write(rows: DataFrame, folder: str, table: _Table, *outer_partitions: str) -> None:
-    partitions = [*outer_partitions, *table.partition_by]
-    if table.sort_by:
-        rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
-    rows.write.partitionBy(*partitions).parquet(folder)

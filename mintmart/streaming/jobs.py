@@ -13,12 +13,15 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from mintmart.incremental.maintained import by_day, parts_of, upsert
 from mintmart.incremental.tables import merge_events
 from mintmart.ingest.landing import DEFAULT_PREFIX
 from mintmart.ingest.live import ingest
-from mintmart.ingest.load import load_files
+from mintmart.ingest.load import load_arrivals, load_files
 from mintmart.monitoring import alarms
-from mintmart.sources.warehouse import Warehouse, as_replacements
+from mintmart.session import checkpointed
+from mintmart.sources.files import stream_listing
+from mintmart.sources.warehouse import Warehouse
 from mintmart.thresholds import DEFAULT_ALARMS, AlarmThresholds
 
 COUNT_ALARMS = "count_alarm_states"
@@ -32,7 +35,7 @@ def ingest_stream(
     prefix: str = DEFAULT_PREFIX,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Land broker deliveries in Bronze as they arrive."""
+    """Land broker deliveries in Bronze as they arrive, as lists of messages or JSON documents."""
 
     def land(batch: DataFrame, number: int) -> None:
         # The id is made with the checkpoint, so a new stream never takes over an old one's names.
@@ -51,6 +54,21 @@ def load_stream(
     return _start(files, lambda batch, _: load_files(batch, warehouse), checkpoint, every)
 
 
+def load_bronze_stream(
+    bronze: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Load the files of a Bronze folder as they land, reading them as the batch loader does."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_arrivals(batch, bronze, warehouse)
+
+    return _start(stream_listing(warehouse.spark, bronze, files_per_batch), load, checkpoint, every)
+
+
 def merge_stream(
     events: DataFrame,
     warehouse: Warehouse,
@@ -96,11 +114,12 @@ def _upsert_into(
 ) -> Callable[[DataFrame, int], None]:
     """A sink for updated aggregates. They are totals, not increments, so repeating is harmless."""
 
-    def upsert(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
+        rows, day = checkpointed(batch), by_day("window_start")()
         with warehouse.update() as update:
-            update.apply(table, as_replacements(batch), keys)
+            upsert(update, table, rows, keys, day, parts_of(rows, day))
 
-    return upsert
+    return store
 
 
 def _start(

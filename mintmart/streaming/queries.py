@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from mintmart.functions.json_values import with_fields
 from mintmart.incremental import tables
 from mintmart.incremental.maintained import Maintained
+from mintmart.ingest.live import quarantined_messages
 from mintmart.ingest.load import LOAD_HISTORY
+from mintmart.ingest.raw_table import EVENT_COLUMNS
 from mintmart.ingest.records import landed_records
 from mintmart.models.graph import RAW
+from mintmart.operators.compare import union_all
 from mintmart.rehearsal import new_warehouse, stream_with_restart
 from mintmart.session import scratch_folder
 from mintmart.sources.warehouse import Warehouse
@@ -30,10 +33,18 @@ def stream_ingest_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_ingest_broker_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the broker's JSON documents into Bronze; its lines and its quarantine's entries."""
+    bronze = scratch_folder(spark, "bronze")
+    stream_with_restart(spark, folder, "broker_documents", jobs.ingest_stream, bronze=bronze)
+    landed = landed_records(spark, bronze).select("directory", *EVENT_COLUMNS, "ingested_at")
+    return union_all([landed, quarantined_messages(spark, bronze)])
+
+
 def stream_load_bronze_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed files into a raw table; its load history."""
     warehouse = _streamed(spark, folder, "bronze_files", jobs.load_stream)
-    return warehouse.read(LOAD_HISTORY).drop("loaded_at")
+    return warehouse.read(LOAD_HISTORY).drop("loaded_at", "directory_day")
 
 
 def stream_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:

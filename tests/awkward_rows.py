@@ -169,3 +169,19 @@ AWKWARD_ROWS = {
         (-3, None, None, None, None, None, "Failed", None, "not alerted"),
     ],
 }
+
+# Made-up broker documents, some of them broken on purpose.
+_DOCUMENTS = [
+    '{"messages": null, "Records": [{}]}',
+    '{"messages": "[{}]"}',
+    '{"messages": 1, "MESSAGES": 2, "messages": [null, {"data": null}, {"headers": []}, {}]}',
+    '{"Records": [{"body": null}, {"body": {"id": 7.5}}, {"basicProperties": {"headers": 0}}]}',
+    '{"Records": [{"basicProperties": {"headers": {"source": "a"}}, "headers": {"source": 0.0}}]}',
+    '{"Records": [{"body": %s, "headers": {"event_id": true}}]}' % ('{"a":' * 30 + "1" + "}" * 30),
+    '{"messages": []} and more',
+    "[]",
+    "{}",
+]
+AWKWARD_ROWS["broker_documents"] = [
+    (-number, at("2024-07-01"), content) for number, content in enumerate(_DOCUMENTS, start=1)
+]

@@ -113,6 +113,43 @@ def canonical_events(deliveries):
             yield place | dict(zip(fields, values)) | {"reject_reason": None}
 
 
+def document_events(documents):
+    """Like `canonical_events`, for the broker's JSON documents."""
+    fields = "carried_id source event_type payload wrapped inserted_at ingested_at".split()
+
+    def listed(headers):
+        return [{"name": name, "value": value} for name, value in (headers or {}).items()]
+
+    def is_object_or_null(value):
+        return value is None or isinstance(value, dict)
+
+    def judged(document, sent):
+        properties = sent.get("basicProperties") if isinstance(sent, dict) else BROKEN
+        if not is_object_or_null(properties) or not isinstance(sent.get("data", ""), str):
+            return {"reject_reason": "bad_message"}
+        below, above = (properties or {}).get("headers"), sent.get("headers")
+        if not (is_object_or_null(below) and is_object_or_null(above)):
+            return {"reject_reason": "bad_message"}
+        body = sent.get("body", "")
+        message = {
+            "data": sent.get("data"),
+            "body": "null" if body is None else as_text(body),
+            "basic_properties": {"headers": listed(below)},
+            "headers": listed(above),
+        }
+        return next(canonical_events([document | {"messages": [message]}]))
+
+    for document in documents:
+        row = {"delivery_id": document["delivery_id"], "position": None} | dict.fromkeys(fields)
+        value = parse(document["content"])
+        sent = value.get("messages", value.get("Records", [])) if isinstance(value, dict) else None
+        if not isinstance(sent, list):
+            yield row | {"reject_reason": "bad_document"}
+            continue
+        for position, element in enumerate(sent):
+            yield row | judged(document, element) | {"position": position}
+
+
 def directory(record) -> str:
     return (
         f"source={segment(record['source'])}/type={segment(record['event_type'])}/"

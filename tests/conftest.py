@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample(request) -> str:
     """The folder of the sample tables as they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
 
 
@@ -92,9 +94,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
+def as_if_large(settings):
     """Makes small inputs take the paths of large ones: no broadcast, many partitions and files."""
-    monkeypatch.setattr("mintmart.operators.days._FEW_FILES_PER_CORE", 0)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

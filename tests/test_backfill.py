@@ -64,11 +64,30 @@ def test_the_watermark_follows_the_files_and_a_retry_adds_nothing(spark, tmp_pat
     assert landed_ids(tmp_path) == ["monday", "monday-too", "sunday"]
 
 
-def test_a_late_row_at_the_watermark_is_not_lost(spark, tmp_path, watermark):
+@pytest.mark.parametrize("job", [backfill, backfill_by_week])
+def test_a_late_row_at_the_watermark_lands_and_repeats_no_other(spark, tmp_path, watermark, job):
     watermark.store(at("2024-01-08"))
-    backfill(frame(spark, "event_journal", ROWS[:2]), watermark, str(tmp_path))
-    backfill(frame(spark, "event_journal", ROWS), watermark, str(tmp_path))
-    assert set(landed_ids(tmp_path)) == {"monday", "monday-too"}
+    for rows in (ROWS[:2], ROWS, ROWS):
+        job(frame(spark, "event_journal", rows), watermark, str(tmp_path))
+    assert landed_ids(tmp_path) == ["monday", "monday-too"]
+
+
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [
+        (backfill, STORE),
+        (backfill_by_week, STORE),
+        (backfill, "mintmart.ingest.landing.move_objects"),
+        (backfill_by_week, "mintmart.ingest.landing.in_parallel"),
+    ],
+)
+def test_a_row_added_inside_a_stopped_slice_doubles_nothing(spark, tmp_path, watermark, job, step):
+    first, middle, last = [(day, f"e{day}", "T", "{}", at(f"2024-01-0{day}")) for day in (1, 2, 3)]
+    with stopped_at(step):
+        job(frame(spark, "event_journal", [first, last]), watermark, str(tmp_path))
+    grown = frame(spark, "event_journal", [first, middle, last])
+    assert job(grown, watermark, str(tmp_path)) == at("2024-01-03")
+    assert landed_ids(tmp_path) == ["e1", "e2", "e3"]
 
 
 def test_weeks_land_once_across_a_stop_and_later_growth(spark, tmp_path, watermark):

@@ -1,4 +1,4 @@
-"""The commands, in the order in which a team would run them. The secret is made up for the test."""
+"""The commands, in the order in which a team would run them."""
 
 import json
 
@@ -8,7 +8,7 @@ from mintmart.cli import main
 from mintmart.cli.reports import REPORTS, ready_made_queries
 from mintmart.sources.warehouse import Warehouse
 from mintmart.streaming import jobs
-from tests.support import at, batch, card, column, frame, message, order
+from tests.support import at, batch, card, column, frame, lines_in, message, order
 
 TIME = "2024-01-01T00:00:00"
 
@@ -67,6 +67,9 @@ def test_a_delivery_can_be_a_json_file(run, tmp_path):
     sent = {"body": '{"event_id": "e1"}', "headers": {"source": "shop-web"}}
     (tmp_path / "delivery.json").write_text(json.dumps({"messages": [sent]}, indent=2))
     assert "record_count=1" in run("ingest", "--json", deliveries=tmp_path, bronze=tmp_path / "b")
+    places = {"bronze": tmp_path / "_bronze", "checkpoint": tmp_path / "_progress"}
+    run("stream-ingest", "--json", inbox=tmp_path, **places)
+    assert column(lines_in(places["bronze"]), "event_id") == ["e1"]
 
 
 def test_failing_tests_are_listed_and_exit_with_1(run, stored):
@@ -82,8 +85,7 @@ def test_later_jobs_read_the_stored_marts(run, stored, tmp_path):
     assert "Player One" in run("report", name="demand_by_player", **marts)
     assert "no_inserted_at" in run("quarantine", **marts)
     assert "2024-01-29" in run("forecast", cutoff="2024-01-08", **marts)
-    (tmp_path / "secret").write_text("made-up\n")
-    audit = run("serve-roles", target=tmp_path / "roles", secret_file=tmp_path / "secret", **marts)
+    audit = run("serve-roles", target=tmp_path / "roles", **marts)
     assert "marketing_fct_orders" in audit
 
 

@@ -21,6 +21,7 @@ ROWS_WITHOUT_INPUT = {
     "sources_to_marts": 3,
     "merge_dim_card_history": 0,
     "stream_ingest_to_bronze": 0,
+    "stream_ingest_broker_documents": 0,
     "stream_load_bronze_to_raw": 0,
     "stream_orders_with_cards": 0,
     "stream_alarm_errors": 0,

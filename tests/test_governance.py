@@ -1,15 +1,13 @@
-"""Role access and the catalog. The secrets here are made up for the tests."""
-
-import hashlib
-import hmac
+"""Role access and the catalog."""
 
 import pytest
 
 from mintmart.governance import queries
-from mintmart.governance.access import POLICY, Grant, pseudonym, serve
+from mintmart.governance.access import POLICY, Grant, policy_from, pseudonymized, serve
 from mintmart.models.graph import Models
 from mintmart.plain_sql import plain_sql
 from mintmart.session import literal_rows
+from mintmart.sources.tables import read_table
 from mintmart.sources.warehouse import Warehouse
 from tests.support import batch, card, column, dicts, frame, order
 
@@ -28,9 +26,7 @@ def models(spark):
 
 
 def test_each_role_sees_only_its_rows_and_columns(spark, models, tmp_path):
-    audit = {
-        (row["role"], row["mart"]): row for row in dicts(serve(models, str(tmp_path), "made-up"))
-    }
+    audit = {(row["role"], row["mart"]): row for row in dicts(serve(models, str(tmp_path)))}
     assert len(audit) == 3 * len(POLICY)
 
     assert "customer_id" not in spark.table("product_fct_orders").columns
@@ -40,33 +36,45 @@ def test_each_role_sees_only_its_rows_and_columns(spark, models, tmp_path):
     first, second = column(spark.table("marketing_fct_orders"), "customer_id")
     assert first == second != "customer-1"
     assert audit["marketing", "fct_orders"]["pseudonymized_columns"] == "order_id,customer_id"
+    assert spark.table("marketing_fct_orders").join(
+        spark.table("operations_fct_orders"), "order_ts"
+    ).isEmpty()
 
     stored = Warehouse(spark, str(tmp_path / "operations")).read("fct_orders")
     assert column(stored, "order_id") == ["order-paid"]
     assert not {"customer_id", "unit_price", "order_total"} & set(stored.columns)
 
 
-def test_pseudonyms_are_hmacs(spark):
-    ids = literal_rows(spark, [("é-1",), (None,)], "id string")
-    found = column(ids.select(pseudonym(ids.id, "made-up").alias("id")), "id")
-    key = hashlib.sha256(b"made-up").digest()
-    assert found == [hmac.new(key, "é-1".encode(), "sha256").hexdigest(), None]
+def test_pseudonyms_last_and_follow_from_nothing_but_their_table(spark, warehouse, tmp_path):
+    def tokens_of(values, table):
+        rows = literal_rows(spark, [(value, value) for value in values], "clear string, id string")
+        return dict(pseudonymized(rows, "id", table).collect())
+
+    first, later = tokens_of(["é-1", None], warehouse), tokens_of(["é-1", "new"], warehouse)
+    assert first[None] is None
+    assert first["é-1"] == later["é-1"] != later["new"]
+    assert tokens_of(["é-1"], Warehouse(spark, str(tmp_path / "other")))["é-1"] != first["é-1"]
+
+
+def test_entitlements_grant_only_what_they_say_exactly(spark, sample, models, tmp_path):
+    serve(models, str(tmp_path), policy_from(read_table(spark, sample, "role_entitlements")))
+    orders = spark.table("marketing_fct_orders")
+    assert (orders.count(), dict(orders.dtypes)["order_ts"]) == (2, "date")
+    assert "status" not in orders.columns
+    assert "print_run" not in spark.table("marketing_dim_card").columns
+    assert "unit_price" not in spark.table("product_fct_orders").columns
+    assert spark.table("marketing_fct_batch_performance").isEmpty()
 
 
 def test_a_withdrawn_grant_is_no_longer_served(spark, models, tmp_path):
     pseudonyms = Grant((), pseudonymized=("sku",))
-    serve(
-        models,
-        str(tmp_path),
-        "made-up",
-        {"a": {"dim_card": pseudonyms}, "b": {"dim_card": pseudonyms}},
-    )
+    serve(models, str(tmp_path), {"a": {"dim_card": pseudonyms}, "b": {"dim_card": pseudonyms}})
     assert column(spark.table("a_dim_card"), "sku") != column(spark.table("b_dim_card"), "sku")
-    serve(models, str(tmp_path), "made-up", {"a": {}})
+    serve(models, str(tmp_path), {"a": {}})
     assert not spark.catalog.tableExists("a_dim_card")
     assert list(Warehouse(spark, str(tmp_path / "a")).snapshot()) == []
     with pytest.raises(ValueError):
-        serve(models, str(tmp_path), secret="")
+        serve(models, str(tmp_path), {"_tokens": {}})
 
 
 def test_the_audit_accounts_for_every_order(spark, folder, duck):

@@ -1,13 +1,12 @@
 """Incremental tables equal a full build, however the rows are split, stopped or repeated."""
 
 import random
-from collections import Counter
 from pathlib import Path
 
 from mintmart.incremental import tables
 from mintmart.incremental.tables import TABLES, merge_events, merge_loaded
 from mintmart.ingest.raw_table import append_events
-from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
+from mintmart.sources.warehouse import Warehouse
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import assert_same_rows, card, column, dicts, frame, order, stopped_at
 
@@ -30,7 +29,7 @@ def test_a_stopped_run_can_be_repeated_and_a_repeated_run_publishes_nothing(spar
         frame(spark, "raw_events", [order("a", "2024-01-01T00:00:00")]), warehouse, [revenue]
     )
     correction = frame(spark, "raw_events", [order("a", "2024-01-02T00:00:00", sku="sku-2")])
-    with stopped_at("mintmart.incremental.maintained.row_differences"):
+    with stopped_at("mintmart.incremental.maintained.Derived.refresh"):
         merge_events(correction, warehouse, [revenue])
     assert column(warehouse.read(tables.FCT_ORDERS.name), "sku") == ["sku-1"]
 
@@ -52,12 +51,32 @@ def test_a_run_writes_only_what_it_changes(spark, warehouse):
     stored = [order(name, f"2024-01-0{day}T00:00:00") for day, name in enumerate("abcd", start=2)]
     merged([*stored, order(None, None)])
     older, newer = order("b", "2024-01-01T00:00:00"), order("c", "2024-02-01T00:00:00")
-    changes = dicts(
-        merged([stored[0], older, newer, order("e", None), order(None, None, quantity=2)])
-    )
-    assert Counter((row["event_id"], row[CHANGE]) for row in changes) == Counter(
-        [("c", ADD), ("c", REMOVE), ("e", ADD), (None, ADD), (None, REMOVE)]
-    )
+    days = merged([stored[0], older, newer, order("e", None), order(None, None, quantity=2)])
+    assert days == {"2024-01-04", "2024-02-01", "2024-03-05"}
+    found = dicts(warehouse.read(tables.FCT_ORDERS.name))
+    assert sorted((row["order_ts"].day, row["quantity"], row["event_id"]) for row in found) == [
+        (1, 1, "c"),
+        (2, 1, "a"),
+        (3, 1, "b"),
+        (5, 1, "d"),
+        (5, 1, "e"),
+        (5, 2, None),
+    ]
+
+
+def test_folders_and_jobs_do_not_grow_with_the_number_of_runs(spark, warehouse):
+    def run(*rows):
+        jobs_before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        merge_events(frame(spark, "raw_events", rows), warehouse, [tables.HOURLY_SKU_REVENUE.name])
+        jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - jobs_before
+        return jobs, set(warehouse.snapshot().folders())
+
+    _, first = run(*(order(f"o{day}", f"2024-01-0{day}T00:00:00") for day in (1, 2, 3)))
+    runs = [run(order("o3", f"2024-01-03T0{hour}:00:00")) for hour in range(1, 6)]
+    assert runs[-1][0] <= runs[0][0] + 1
+    for _, folders in runs:
+        assert len(folders) == len(first)
+        assert {folder.rpartition("=")[2] for folder in folders - first} == {"2024-01-03"}
 
 
 def test_stored_orders_follow_their_card(spark, warehouse):

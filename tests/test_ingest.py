@@ -8,9 +8,9 @@ from collections import Counter
 import pytest
 
 from mintmart.ingest import queries
-from mintmart.ingest.live import IngestReport, ingest, landing_plan
-from mintmart.ingest.messages import canonical_events, deliveries_from_json
-from mintmart.session import literal_rows
+from mintmart.ingest.live import IngestReport, dry_run, ingest, landing_plan
+from mintmart.ingest.messages import canonical_events
+from mintmart.sources.keys import unescape_key
 from tests import by_hand
 from tests.by_hand import with_frozen_payloads
 from tests.support import (
@@ -25,6 +25,10 @@ from tests.support import (
 )
 
 
+def directory_of(path: str) -> str:
+    return unescape_key(path).rpartition("/")[0]
+
+
 @pytest.fixture(scope="module")
 def expected_events(table):
     return list(by_hand.canonical_events(table("broker_batches")))
@@ -113,7 +117,7 @@ def test_the_landing_plan_foretells_the_bytes(deliveries, tmp_path):
     planned = {row["directory"]: row["bytes"] for row in dicts(landing_plan(deliveries))}
     ingest(deliveries, str(tmp_path), prefix="", write=True)
     files = files_in(tmp_path).items()
-    assert planned == {path.rpartition("/")[0]: len(text.encode()) for path, text in files}
+    assert planned == {directory_of(path): len(text.encode()) for path, text in files}
 
 
 def test_nothing_is_written_unless_asked(deliveries, tmp_path):
@@ -126,7 +130,7 @@ def test_nothing_is_written_unless_asked(deliveries, tmp_path):
 def test_records_keep_their_text_and_rejects_their_reason(deliveries, tmp_path):
     report = ingest(deliveries, str(tmp_path), "/zone/", write=True)
     assert report == IngestReport(2, 1, dry_run=False)
-    files = {path.rpartition("/")[0]: text for path, text in files_in(tmp_path).items()}
+    files = {directory_of(path): text for path, text in files_in(tmp_path).items()}
     assert all(path.endswith(".json") for path in files_in(tmp_path))
     assert json.loads(files["zone/source=a_b/type=T/dt=2024-07-01/hour=23"]) == {
         "event_id": "e1",
@@ -136,8 +140,8 @@ def test_records_keep_their_text_and_rejects_their_reason(deliveries, tmp_path):
         "ingested_at": "2024-07-01T23:30:00.000000Z",
         "payload": {"event_id": "e1", "source": " a/b ", "event_type": "T", "inserted_at": "?"},
     }
-    unnameable = files["zone/source=unknown/type=unknown/dt=2024-07-01/hour=23"]
-    assert "x" * 300 in unnameable and "1.10000000000000000000001" in unnameable
+    long_named = files[f"zone/source={'x' * 300}/type=unknown/dt=2024-07-01/hour=23"]
+    assert "x" * 300 in long_named and "1.10000000000000000000001" in long_named
     (rejected,) = lines_in(tmp_path / "_quarantine")
     assert (rejected["reject_reason"], rejected["message"]["data"]) == ("bad_base64", "bad")
 
@@ -168,7 +172,43 @@ def test_deliveries_can_come_as_json_documents(spark):
     }
     documents = [{"messages": [sent]}, {"Records": [sent]}, {"messages": [], "Records": [sent]}, {}]
     rows = [(n, at("2024-07-01"), json.dumps(document)) for n, document in enumerate(documents)]
-    schema = "delivery_id bigint, received_at timestamp, document string"
-    events = dicts(canonical_events(deliveries_from_json(literal_rows(spark, rows, schema))))
+    events = dicts(canonical_events(frame(spark, "broker_documents", rows)))
     found = Counter((row["delivery_id"], row["event_id"], row["source"]) for row in events)
     assert found == {(0, "e1", "top"): 1, (1, "e1", "top"): 1}
+
+
+def test_awkward_sources_keep_their_directories(spark, tmp_path):
+    sources = ["a" + "+" * 82, "nul\x00", "%" * 400, "y" * 5000]
+    sent = [message(body={}, source=source) for source in sources]
+    deliveries = frame(spark, "broker_batches", [(1, at("2024-07-01"), sent, None)])
+    ingest(deliveries, str(tmp_path), prefix="", write=True)
+    found = sorted(directory_of(path).split("/")[0] for path in files_in(tmp_path))
+    assert found[:3] == sorted(f"source={source}" for source in sources[:3])
+    assert found[3].startswith(f"source={'y' * 100}~")
+
+
+def test_numeric_ids_keep_their_spelling(spark):
+    ids = ["7", "7.0", "1e400", "12345678901234567890123456789012345678901", "0.00"]
+    sent = [message(body=f'{{"event_id": {text}}}') for text in ids]
+    events = canonical_events(frame(spark, "broker_batches", [(1, at("2024-07-01"), sent, None)]))
+    assert [row["carried_id"] for row in dicts(events)] == [*ids[:-1], None]
+
+
+def test_every_document_and_message_is_accounted_for(spark, folder, table):
+    expected = [
+        {"directory": None if row["reject_reason"] else by_hand.directory(row)} | row
+        for row in by_hand.document_events(table("broker_documents"))
+    ]
+    assert {"bad_document", "bad_message"} <= {row["reject_reason"] for row in expected}
+    found = dicts(queries.dry_run_broker_documents(spark, folder).select(*expected[0]))
+    assert_same_rows(with_frozen_payloads(found), with_frozen_payloads(expected))
+
+
+def test_bad_documents_and_elements_are_quarantined_with_their_text(spark, tmp_path):
+    contents = ['{"messages": [{"body": "{}"}, 7, {"body": "{}"}]}', '{"messages": [{"bo']
+    documents = frame(spark, "broker_documents", [(1, at("2024-07-01"), text) for text in contents])
+    assert dry_run(documents).count() == 4
+    assert ingest(documents, str(tmp_path), write=True) == IngestReport(2, 2, dry_run=False)
+    entries = lines_in(tmp_path / "_quarantine")
+    rejected = {(entry["reject_reason"], entry["content"]) for entry in entries}
+    assert rejected == {("bad_message", "7"), ("bad_document", contents[1])}

@@ -3,6 +3,7 @@
 import re
 import time
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,31 @@ def test_compaction_changes_no_record_and_a_rerun_adds_none(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="other contents"):
         upkeep.compact(rows.where("object_key = 'a/1.json'"), str(tmp_path))
+
+
+def test_compaction_takes_long_directories_and_never_adds_files(spark, tmp_path):
+    long = f"source={'s' * 100}/type={'t' * 300}"
+    files = [(f"{long}/only.json", "{}\n" * 200_001), *((f"b/{n}", "{}\n" * 9) for n in range(5))]
+    rows = literal_rows(spark, files, "object_key string, content string")
+    report = {row.directory: row for row in upkeep.compact(rows, str(tmp_path), 20_000).collect()}
+    assert (report[long].files_after, report[long].records) == (1, 200_001)
+    assert (report["b"].files_after, report["b"].records) == (1, 45)
+
+
+def test_a_deep_payload_changes_neither_itself_nor_its_neighbours(spark):
+    numbers = '{"n":1.2345678901234567890123e5, "big":1e400}'
+    deep = '{"a": [' * 50 + numbers + "]}" * 50
+    records = [f'{{"event_id":"first","payload":{p},"EVENT_ID":"last"}}' for p in (numbers, deep)]
+    files = [(f"[{', '.join(records)}]",), ("\n".join(records),)]
+    found = parse_records(literal_rows(spark, files, "content string")).collect()
+    loaded = Counter((row.event_id, row.payload) for row in found)
+    assert loaded == {("last", numbers): 2, ("last", deep): 2}
+
+
+def test_a_load_of_recent_days_leaves_older_files_to_a_full_one(tmp_path, warehouse):
+    bronze = tmp_path / "bronze"
+    for directory in ("dt=2024-06-30", "dt=2024-07-01", "elsewhere"):
+        (bronze / directory).mkdir(parents=True)
+        (bronze / directory / "file.json").write_text("{}")
+    starts = [date(2024, 7, 1), date(2024, 7, 1), None]
+    assert [load_bronze(str(bronze), warehouse, day).rows_loaded for day in starts] == [2, 0, 1]

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from mintmart.functions.protobuf import try_decode
 from mintmart.models import orders, queries
 from mintmart.models.graph import Models
 from mintmart.models.marts import MARTS
@@ -13,6 +12,7 @@ from mintmart.models.staging import ORDERS
 from mintmart.plain_sql import plain_sql
 from tests import by_hand
 from tests.awkward_rows import AWKWARD_ROWS
+from tests.protobuf_by_hand import try_decode
 from tests.support import assert_same_rows, at, dicts, event, frame, order
 
 

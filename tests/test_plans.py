@@ -4,16 +4,29 @@ from collections import Counter
 
 import pytest
 
-from mintmart.ingest.raw_table import read_events
+from mintmart.ingest.raw_table import append_events, read_events
 from mintmart.models.marts import MARTS
+from mintmart.models.staging import STAGING_MODELS
 from mintmart.plain_sql import plain_sql
 from mintmart.plans import queries
 from mintmart.plans.build import build_marts
 from mintmart.plans.end_to_end import sources_to_marts
+from mintmart.plans.publish import publish_models
 from mintmart.plans.transform import STEP_RESULTS, TEST_RESULTS, StepFailed, transform
 from mintmart.thresholds import HealthThresholds
 from tests import by_hand
-from tests.support import at, batch, card, column, dicts, frame, message, order, stopped_at
+from tests.support import (
+    assert_same_rows,
+    at,
+    batch,
+    card,
+    column,
+    dicts,
+    frame,
+    message,
+    order,
+    stopped_at,
+)
 
 TIME = "2024-01-01T00:00:00"
 CLEAN = [order("o1", TIME), order("o2", TIME, sku=None), card("c", TIME), batch("b", TIME)]
@@ -119,3 +132,31 @@ def test_a_new_run_takes_the_journal_from_the_watermark(spark, warehouse, tmp_pa
         sources_to_marts(*sources, str(tmp_path / "bronze"), warehouse, run)
     loaded = Counter(column(read_events(warehouse.snapshot()), "event_id"))
     assert (loaded["day-1"], warehouse.read("fct_orders").count()) == (1, 3)
+
+
+def test_views_follow_a_load_and_marts_a_rebuild(spark, folder, duck):
+    figures = dicts(queries.publish_models_by_name(spark, folder))
+    rows = {(row["stage"], row["model"]): row["row_count"] for row in figures}
+    assert len(rows) == 18
+    analyst = spark.newSession()
+    for layer, models in (("silver", STAGING_MODELS), ("gold", MARTS)):
+        for name in models:
+            expected = duck(plain_sql(name))
+            assert rows["built", name] < rows["rebuilt", name] == len(expected)
+            assert rows["loaded", name] == rows["rebuilt" if layer == "silver" else "built", name]
+            assert_same_rows(analyst.sql(f"SELECT * FROM {layer}.{name}"), expected)
+
+
+def test_names_published_before_any_row_follow_ordinary_jobs(spark, warehouse):
+    def load(rows):
+        with warehouse.update() as update:
+            append_events(update, frame(spark, "raw_events", rows))
+
+    load([])
+    publish_models(warehouse, warehouse)
+    analyst, names = spark.newSession(), ("silver.stg_order_created", "gold.fct_orders")
+    assert [analyst.table(name).count() for name in names] == [0, 0]
+    load(CLEAN)
+    assert [analyst.table(name).count() for name in names] == [2, 0]
+    build_marts(read_events(warehouse.snapshot()), warehouse)
+    assert [analyst.table(name).count() for name in names] == [2, 2]

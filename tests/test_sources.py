@@ -7,23 +7,24 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from mintmart import session
-from mintmart.operators.lookup import KeyFilter
 from mintmart.session import literal_rows
 from mintmart.sources import objects
 from mintmart.sources.files import read_lines
 from mintmart.sources.journal import read_journal
 from mintmart.sources.state import ConcurrentWriteError, SavedState
 from mintmart.sources.tables import read_table
-from mintmart.sources.warehouse import ADD, CHANGE, REMOVE, Warehouse
+from mintmart.sources.warehouse import PART, Warehouse
 from tests.support import column, dicts, files_in
 
+LONG_KEYS = [f"{'x' * 300}/file", "🎁%_." * 70, "looks%+/+continued"]
+
 
 def pairs(spark, *rows):
     return literal_rows(spark, rows, "key string, value int")
 
 
-def changes(spark, *rows):
-    return literal_rows(spark, rows, f"key string, value int, {CHANGE} string")
+def parted(spark, *rows):
+    return literal_rows(spark, rows, f"key string, value int, {PART} string")
 
 
 def contents(table) -> dict:
@@ -46,28 +47,31 @@ def test_tables_change_together_or_not_at_all(spark, warehouse):
     assert contents(reopened.read("a")) == {"x": 1}
 
 
-def test_changes_void_only_earlier_rows_and_survive_compaction(spark, warehouse):
-    warehouse.replace("t", pairs(spark, ("kept", 1), ("gone", 1), ("back", 1), (None, 1)))
-    first = warehouse.snapshot()
-    steps = [
-        [("gone", 1, REMOVE), ("back", 1, REMOVE), (None, 1, REMOVE), (None, 2, ADD)],
-        [],
-        [("back", 3, ADD)],
-    ]
-    for step in steps:
+def test_parts_are_replaced_singly_and_read_by_a_plain_scan(spark, warehouse):
+    def replace(rows, emptied=()):
         with warehouse.update() as update:
-            stored = update.apply("t", changes(spark, *step), keys=["key"])
-            assert (0 if stored is None else stored.count()) == len(step)
-    expected = {"kept": 1, None: 2, "back": 3}
-    assert contents(warehouse.read("t")) == expected
-    wanted = KeyFilter(literal_rows(spark, [(None,), ("gone",), ("back",)], "key string"), ["key"])
-    assert contents(wanted.narrow(warehouse.read("t"))) == {None: 2, "back": 3}
+            update.replace_parts("t", parted(spark, *rows), emptied)
+        return warehouse.snapshot()
+
+    first = replace([("kept", 1, "a"), ("gone", 1, "b"), ("back", 1, "c"), (None, 1, "c")])
+    replace([(None, 2, "c")], emptied=["b"])
+    replace([])
+    last = replace([("back", 3, "d")])
+    assert contents(last.read("t")) == {"kept": 1, None: 2, "back": 3}
+    assert contents(last.read("t", ["b", "c"])) == {None: 2}
+    assert set(first.folders()) & set(last.folders()) == {first.folders()[0]}
+    assert "Join" not in last.read("t")._jdf.queryExecution().toString()
+    assert len(contents(first.read("t"))) == 4
 
+
+def test_a_large_part_is_written_by_several_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("mintmart.sources.warehouse._ROWS_PER_FILE", 10)
+    rows = [(str(number), number, "busy" if number > 5 else "quiet") for number in range(100)]
     with warehouse.update() as update:
-        update.compact("t")
-    assert contents(warehouse.read("t")) == expected
-    assert "Join" not in warehouse.read("t")._jdf.queryExecution().toString()
-    assert len(contents(first.read("t"))) == 4
+        update.replace_parts("t", parted(spark, *rows))
+        busy, quiet = (len(update.read("t", [part]).inputFiles()) for part in ("busy", "quiet"))
+    assert busy > quiet == 1
+    assert len(contents(warehouse.read("t"))) == 100
 
 
 def test_a_reader_takes_appended_rows_once_its_update_is_published(spark, warehouse):
@@ -106,6 +110,7 @@ def test_the_last_saved_state_counts(spark, tmp_path):
 
 def test_any_object_key_makes_a_round_trip_inside_the_folder(spark, tmp_path):
     keys = ["plain/file.json", "../out", "/lead", "a//b", "_x/.y", "50%:ñ\n", "log.gz", "a%41"]
+    keys += LONG_KEYS
     files = {key: f"content of {key}" for key in keys} | {"empty": ""}
     files |= {f"many/{n}/{n}/file": "" for n in range(300)}
     folder = tmp_path / "objects"
@@ -134,6 +139,7 @@ def test_one_busy_source_is_listed_by_many_tasks(spark, tmp_path):
 
 def test_the_text_source_gives_the_same_keys(spark, tmp_path):
     keys = ["plain/file.json", "../out", "/lead", "a//b", "_x/.y", "50%:ñ\n", "a%41", "a+b c=d"]
+    keys += LONG_KEYS
     rows = literal_rows(spark, [(key, "{}") for key in keys], "object_key string, content string")
     folder = str(tmp_path / "the objects")
     objects.write_objects(rows, folder)

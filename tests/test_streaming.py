@@ -1,10 +1,11 @@
 """The streams that SQL can't state, and what a batch that Spark repeats does to each sink."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.errors import StreamingQueryException
 
+from mintmart.ingest.load import LOAD_HISTORY
 from mintmart.sources.tables import stream_input
 from mintmart.streaming import jobs, queries
 from tests import by_hand
@@ -101,3 +102,32 @@ def test_a_repeated_batch_counts_no_sample_twice(spark, tmp_path, warehouse):
         (row["window_start"], row["total"]) for row in dicts(warehouse.read(jobs.COUNT_ALARMS))
     )
     assert totals == [(at("2024-01-01"), 2.0), (at("2024-06-01"), 1.0)]
+
+
+def test_streamed_documents_land_or_are_quarantined_once(spark, folder, table):
+    def entry(row, directory):
+        if row["reject_reason"]:
+            return row["delivery_id"], row["position"], row["reject_reason"]
+        payload = by_hand.frozen(by_hand.parse(row["payload"]))
+        return directory(row), row["source"], row["event_type"], payload, row["inserted_at"]
+
+    found = dicts(queries.stream_ingest_broker_documents(spark, folder))
+    assert Counter(entry(row, lambda row: row["directory"]) for row in found) == Counter(
+        entry(row, by_hand.directory) for row in by_hand.document_events(table("broker_documents"))
+    )
+
+
+def test_real_files_load_whether_large_empty_or_late(tmp_path, warehouse):
+    arrivals = [
+        {"dt=2024-07-01/large.json": f'{{"event_id": "{"x" * 100}"}}\n' * 30_000},
+        {"dt=2020-01-01/late.json": "{}", "dt=2024-07-01/empty.json": ""},
+        {"dt=2024-07-02/alone.json": ""},
+    ]
+    bronze, checkpoint = tmp_path / "bronze", str(tmp_path / "checkpoint")
+    for files in arrivals:
+        for key, content in files.items():
+            (bronze / key).parent.mkdir(parents=True, exist_ok=True)
+            (bronze / key).write_text(content)
+        jobs.load_bronze_stream(str(bronze), warehouse, checkpoint).awaitTermination()
+    history = warehouse.read(LOAD_HISTORY).select("rows_loaded", "status").collect()
+    assert sorted(history) == [(0, "empty"), (0, "empty"), (1, "loaded"), (30_000, "loaded")]
