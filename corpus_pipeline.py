@@ -5,22 +5,25 @@ tables. The first three return rows of their input unchanged, with whatever colu
 them read whole texts of any length, and pass an empty table on as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmart.llm import quality, queries
 from mintmart.llm.decontamination import drop_contaminated
 from mintmart.llm.documents import read_corpus_table
 from mintmart.llm.simhash import drop_near_duplicates
-from mintmart.session import materialized
+from mintmart.session import build_session, materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learnt from the table `labels` rejects.
+    """Drop what a classifier learnt from the tables `documents` and `labels` rejects.
 
     Null and empty texts go. Only the text decides, so ids may be null and repeated rows stay or go
-    together. If the labels lack good or bad examples among `docs`, every other text stays.
+    together. If the labels lack good or bad examples, every other text stays.
     """
-    return quality.drop_low_quality(docs, queries.quality_model(quality.measure(docs), sf_dir))
+    measured = quality.measure(read_corpus_table(spark, sf_dir, "documents"))
+    return quality.drop_low_quality(docs, queries.quality_model(measured, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
