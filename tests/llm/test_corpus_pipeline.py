@@ -2,8 +2,6 @@
 
 import hashlib
 
-import pytest
-
 import corpus_pipeline
 from mintmart.llm import queries
 from mintmart.session import materialized
@@ -27,12 +25,31 @@ def test_the_sample(spark, sample, sample_rows):
     )
 
 
-@pytest.mark.parametrize("rows", [[], [*ODD_DOCUMENTS, (1, prose(100_000, 1))]], ids=len)
-def test_odd_and_empty_tables_pass_through_all_stages(spark, sample, rows):
-    docs = documents(spark, rows)
+def test_an_empty_table_passes_through_all_stages(spark, sample):
+    docs = documents(spark, [])
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = materialized(stage(spark, docs, sample), name)
-    expected = [None, -7, 1, 9005, 9005, 9006] if rows else []
+    assert docs.collect() == []
+
+
+def test_quality_goes_by_the_text_whatever_the_id(spark, sample, sample_rows):
+    texts = dict(sample_rows("documents", "doc_id", "text"))
+    labelled = sample_rows("labels", "doc_id", "quality")
+    bad, good = (max((texts[i] for i, mark in labelled if mark == q), key=len) for q in (0, 1))
+    kept = [(None, good), (1, good), (1, good)]
+    docs = documents(spark, [*kept, (1, bad), (2, bad * 100), (3, None), (4, ""), (None, None)])
+    found = corpus_pipeline.filter_quality(spark, docs, sample)
+    assert found.columns == docs.columns
+    assert bag(found.select("doc_id", "text")) == bag(kept)
+
+
+def test_odd_rows_pass_through_the_later_stages(spark, sample):
+    docs = documents(spark, [*ODD_DOCUMENTS, (1, prose(100_000, 1))])
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        assert docs.columns == columns
+        docs = materialized(stage(spark, docs, sample), name)
+    expected = [None, -7, 1, 9001, 9005, 9005, 9006]
     assert bag(docs.select("doc_id")) == bag((doc_id,) for doc_id in expected)
