@@ -24,6 +24,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # How many pre-tokens a task remembers the ids of, and up to which length.
 _CACHED_PIECES, _CACHED_CHARS = 1 << 18, 64
 
+# Spark's default lets a whole partition of ids reach Python as one batch, in several copies.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -57,7 +60,8 @@ def encode(
     are pre-tokenised in different tasks. One that starts inside a pre-token splits wrongly at
     first, but is right from the first boundary that it shares with the chunk before; there the two
     are stitched. The pre-tokens between two seams are then merged by rank. A text of a single chunk
-    has no seam, and so needs no shuffle. Special tokens are ordinary text.
+    has no seam, and so needs no shuffle. Special tokens are ordinary text. Unless the session has
+    its own limit on the bytes of an Arrow batch, it is given one.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Of equal ranks the
     leftmost merges first. Each input row gives one row, also where ids are null or rows repeat; an
@@ -65,6 +69,8 @@ def encode(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be from 1 to chunk_chars")
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
     rows = texts(docs)
     has_seams = F.length("text") > chunk_chars + overlap_chars
 
