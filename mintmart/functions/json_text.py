@@ -48,8 +48,7 @@ def with_marked_numbers(text: Column) -> Column:
 
 def as_written(text: Column) -> Column:
     """The text of a value from `with_marked_numbers`, with its numbers as they were sent."""
-    unmarked = F.regexp_replace(text, *UNMARK_NUMBERS)
-    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+    return F.regexp_replace(text, *UNMARK_NUMBERS)
 
 
 def with_numbers_by_value(text: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
-from mintmart.functions.json_text import as_written, with_marked_numbers
-from mintmart.functions.text import encode_base64
+from mintmart.functions.json_text import UNMARK_NUMBERS, as_written, with_marked_numbers
+from mintmart.functions.text import encode_base64, sql_literals
 
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -23,6 +23,9 @@ FRAME_MARK = f"m{secrets.token_hex(8)}"
 # JSON values that producers send where they mean "none".
 _PLACEHOLDER = r'^(null|false|-?0(\.0+)?([eE].*)?|""|\[\]|\{\})\z'
 
+# A line that starts like a fraction, a container or an infinity as the parser prints them.
+_MAYBE_RESPELLED = r'\n(-?\d+\.|[\[{]|"?-?Infinity)'
+
 # Spark's names for the JSON types; all its other names stand for numbers.
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -60,30 +63,29 @@ def with_fields(rows: DataFrame, name: str, text: Column, paths: Iterable[str])
     """
     paths = list(dict.fromkeys(paths))
     top_names = [path.partition(".")[0] for path in paths]
-    quick = {path: F.col(f"_fitting.{path}") for path in paths}
-    is_doubtful = F.col("_fitting").isNull()
-    for value in quick.values():
-        has_fraction = value.contains(".") & value.rlike(r"^(-?\d+\.|[\[{])")
-        is_doubtful |= has_fraction | value.contains("Infinity")
-
-    def careful(path: str) -> Column:
-        if "." in path:
-            return F.try_variant_get(F.try_parse_json("_marked"), f"$.{path}", "string")
-        return F.col("_members")[path]
+    quick = ", ".join(f"_fitting.{path} AS `{path}`" for path in paths)
+    listed = ", ".join(f"_fitting.{path}" for path in paths)
+    is_respelled = F.expr(f"concat_ws('\\n', '', {listed})").rlike(_MAYBE_RESPELLED)
+    is_doubtful = F.expr("_fitting IS NULL") | is_respelled
+    careful = ", ".join(f"{written_field(p, '_members', '_marked')} AS `{p}`" for p in paths)
 
     rows = with_parsed(rows, "_fitting", text, _struct_type(paths))
     rows = with_computed(rows, "_marked", F.when(is_doubtful, with_marked_numbers(text)))
     rows = with_parsed(rows, "_members", F.col("_marked"), _struct_type(top_names))
-    fields = F.when(
-        F.col("_members").isNotNull(),
-        F.struct(*(as_written(careful(path)).alias(path) for path in paths)),
-    ).when(
-        F.col("_fitting").isNotNull(),
-        F.struct(*(value.alias(path) for path, value in quick.items())),
+    fields = F.expr(
+        f"CASE WHEN _members IS NOT NULL THEN struct({careful}) "
+        f"WHEN _fitting IS NOT NULL THEN struct({quick}) END"
     )
     return with_computed(rows, name, fields).drop("_fitting", "_marked", "_members")
 
 
+def written_field(path: str, members: str, marked: str) -> str:
+    """SQL for a field's text, given an object's top-level `members` and its `marked` text."""
+    nested = f"try_variant_get(try_parse_json({marked}), '$.{path}', 'string')"
+    found = nested if "." in path else f"{members}.`{path}`"
+    return f"regexp_replace({found}, {sql_literals(*UNMARK_NUMBERS)})"
+
+
 def present_text(value: Column) -> Column:
     """A variant with marked numbers as text; null for null, false, 0 and what is empty."""
     is_placeholder = as_written(F.to_json(value)).rlike(_PLACEHOLDER)

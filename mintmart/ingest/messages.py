@@ -76,16 +76,17 @@ def canonicalize(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     payload, body = F.col("_payload"), F.col("body")
     text = body.cast("string")
-    messages = decode(deliveries, keep_empty)
-    marked = F.when(F.is_valid_utf8(body), with_marked_numbers(text))
-    messages = with_parsed(messages, "_payload", marked)
     header = {name: non_empty(F.col(f"header_{name}")) for name in HEADERS}
+    lacks_header = F.concat(*header.values()).isNull()
+    # How a number was written matters only where the payload has to stand in for a header.
+    exact = F.when(lacks_header, with_marked_numbers(text)).otherwise(text)
+    messages = decode(deliveries, keep_empty)
+    messages = with_parsed(messages, "_payload", F.when(F.is_valid_utf8(body), exact))
 
     def sent(name: str, fallback: Column) -> Column:
         return F.coalesce(header[name], _payload_field(payload, name), fallback)
 
     # Only an object can make up for a missing header.
-    lacks_header = F.concat(*header.values()).isNull()
     reason = F.when(body.isNull(), "bad_base64").when(
         lacks_header & (json_type(payload) != "object"), "not_object"
     )

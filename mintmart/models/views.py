@@ -1,8 +1,8 @@
 """The staging models as Spark SQL, which is the only form in which a catalog can keep a view."""
 
 from mintmart.functions import typed
-from mintmart.functions.json_text import MARK_NUMBERS, UNMARK_NUMBERS
-from mintmart.functions.json_values import FRAME_MARK, STANDARD_JSON
+from mintmart.functions.json_text import MARK_NUMBERS
+from mintmart.functions.json_values import FRAME_MARK, STANDARD_JSON, written_field
 from mintmart.functions.text import sql_literals
 from mintmart.models.staging import ENVELOPE, Amount, Field, StagingModel
 
@@ -33,7 +33,10 @@ def staging_sql(model: StagingModel, raw: str) -> str:
     members = ", ".join(f"`{name}`: string" for name in top_names)
     schema = f"{FRAME_MARK} map<string, struct<{members}>>, broken string"
     options = sql_literals(*(item for pair in STANDARD_JSON.items() for item in pair))
-    texts = ", ".join(f"{_text(field)} AS {name}" for name, field in model.fields.items())
+    texts = ", ".join(
+        f"{written_field(field.path, 'members', 'payload')} AS {name}"
+        for name, field in model.fields.items()
+    )
     values = ", ".join(
         f"{_READERS[field.read].format(name, **_PATTERNS)} AS {name}"
         for name, field in model.fields.items()
@@ -58,11 +61,10 @@ def staging_sql(model: StagingModel, raw: str) -> str:
                 {sql_literals(schema)}, map({options})) AS frame
             FROM marked
         ), parsed AS (
-            SELECT {envelope},
+            SELECT {envelope}, payload,
                 if(frame.broken IS NULL
                     AND map_keys(frame.{FRAME_MARK}) = array('text', '{FRAME_MARK}'),
-                    frame.{FRAME_MARK}['text'], NULL) AS members,
-                if(members IS NULL, NULL, try_parse_json(payload)) AS whole
+                    frame.{FRAME_MARK}['text'], NULL) AS members
             FROM framed
         ), texts AS (SELECT {envelope}, {texts} FROM parsed),
         typed AS (SELECT {envelope}, {values} FROM texts)
@@ -70,12 +72,6 @@ def staging_sql(model: StagingModel, raw: str) -> str:
     """
 
 
-def _text(field: Field) -> str:
-    nested = f"try_variant_get(whole, '$.{field.path}', 'string')"
-    found = nested if "." in field.path else f"members.`{field.path}`"
-    return f"regexp_replace({found}, {sql_literals(*UNMARK_NUMBERS)})"
-
-
 def _amount(amount: Amount) -> str:
     units, scale = amount.units, amount.scale
     power = f"pow(10, abs(double({scale})))"
