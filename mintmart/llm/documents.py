@@ -23,10 +23,10 @@ def identity() -> Column:
     """A join key that also tells documents apart whose ids are null or repeated.
 
     It is a struct, in which nulls compare equal. Rows equal in id and text share their identity.
+    Its fields are nullable, as stored ones are: a cast in a join would cost a second shuffle.
     """
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    fields = F.struct("doc_id", F.xxhash64(whole_text()))
+    return fields.cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

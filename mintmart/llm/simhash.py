@@ -86,8 +86,7 @@ def drop_near_duplicates(
     key = unused_name(docs, "document")
     first = F.min(F.struct(F.isnull("doc_id"), "document"))["document"]
     kept = materialized(groups.groupBy("root").agg(first.alias(key)).drop("root"), "kept")
-    keyed = docs.withColumn(key, identity())
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return docs.withColumn(key, identity()).join(kept, key).dropDuplicates([key]).drop(key)
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 
 from mintmart.llm import queries, simhash
 from mintmart.session import literal_rows
-from tests.llm.support import ODD_DOCUMENTS, bag, documents, groups_by_hand, least, prose
+from tests.llm.support import ODD_DOCUMENTS, bag, documents, groups_by_hand, least, plan_of, prose
 
 
 def signed(bits):
@@ -73,11 +73,12 @@ def test_odd_rows(spark, corpus):
     )
 
 
-def test_one_row_of_each_group_stays(spark, corpus):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_each_side(spark, corpus, as_if_large):
     docs = documents(spark, corpus)
     kept = simhash.drop_near_duplicates(docs)
     groups = set(map(frozenset, groups_within([bits for _, bits, _ in by_hand(corpus)], 2)))
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange") == 2
     assert bag(kept.select("doc_id")) == bag(
         (least(corpus[member][0] for member in group),) for group in groups
     )
