@@ -32,6 +32,8 @@ def bounded(
     for batch in batches:
         for part in text_slices(batch[column], limit):
             yield batch[part]
+        # Workers are reused, and would otherwise keep the peak of every job that they have run.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
