@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 
 from mintmart.session import materialized
 
+_ROWS_PER_FILE = 1_000_000
+
+
+def stored(rows: DataFrame, label: str, about: int) -> DataFrame:
+    """`materialized` for `about` so many narrow rows: a file per core, or per million if more."""
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, about // _ROWS_PER_FILE)
+    return materialized(rows.coalesce(files), label)
+
 
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of the links `a[i]`-`b[i]`, each with the smallest node that it reaches.
@@ -24,17 +32,18 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[root]
 
 
-def roots(links: DataFrame) -> DataFrame:
+def roots(links: DataFrame, n_nodes: int = 0) -> DataFrame:
     """From links (`node`, `other`), each `node` that reaches a smaller one, with that `root`.
 
     Links point from the larger node to the smaller. In each round a node keeps only its lowest
     link and hands the others to that link's end, and every link skips one step ahead. Their number
     never grows, and chains halve. Both sides of each join are stored tables, which lets Spark split
     the partition of a large component's root, and lets a round be redone if an executor is lost.
+    `n_nodes` only sets how many files those tables have.
     """
-    edges = _stored_edges(links, F.col("node"), F.col("other"), F.lit(True))
+    edges = _stored_edges(links, F.col("node"), F.col("other"), F.lit(True), n_nodes)
     while not edges.where("moved").isEmpty():
-        lowest = materialized(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest")
+        lowest = stored(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest", n_nodes)
         joined = edges.join(lowest, "node").join(lowest.toDF("root", "ahead"), "root", "left")
         is_kept = F.col("root") == F.col("lowest")
         edges = _stored_edges(
@@ -42,6 +51,7 @@ def roots(links: DataFrame) -> DataFrame:
             F.when(is_kept, F.col("node")).otherwise(F.col("lowest")),
             F.coalesce("ahead", "root"),
             ~is_kept | F.col("ahead").isNotNull(),
+            n_nodes,
         )
     return edges.drop("moved")
 
@@ -51,13 +61,14 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `nodes` has one row per `node`. One without links is a component of its own.
     """
-    rooted = nodes.join(roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = materialized(rooted, "rooted")
+    n_nodes = nodes.count()
+    rooted = nodes.join(roots(links, n_nodes), "node", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")), "rooted", n_nodes)
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(materialized(ids, "components"), "root")
+    return rooted.join(stored(ids, "components", n_nodes), "root")
 
 
-def _stored_edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
+def _stored_edges(rows: DataFrame, a: Column, b: Column, moved: Column, about: int) -> DataFrame:
     ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
     edges = rows.where(a != b).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
-    return materialized(edges, "edges")
+    return stored(edges, "edges", about)

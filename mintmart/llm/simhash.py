@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.llm.block_tree import Bound, block_pairs
-from mintmart.llm.components import local_roots, with_components
+from mintmart.llm.components import local_roots, stored, with_components
 from mintmart.llm.documents import identity, texts, unused_name
 from mintmart.operators.lookup import Dimension
 from mintmart.session import materialized
@@ -63,7 +63,7 @@ def near_duplicates(
     hashed = fingerprint(F.col("text"), shingle_words).alias("node")
     rows = materialized(texts(docs).select(identity().alias("document"), hashed), "fingerprints")
     nodes = rows.groupBy("node").agg(F.min("document.doc_id").alias("first_id"))
-    nodes = materialized(nodes, "distinct-fingerprints")
+    nodes = stored(nodes, "distinct-fingerprints", rows.count())
     components = with_components(nodes, hamming_links(nodes, max_distance, block_rows))
     return (
         Dimension(components.drop("first_id"), ["node"])
