@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from mintmart.llm.documents import identity, texts
 # Pre-tokens: a contraction, a run of letters, digits or signs with its leading space, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# A private-use character, which is no letter, digit or space in any version of Unicode.
+_SIGN = "\ue000"
+
 # How many pre-tokens a task remembers the ids of, and up to which length.
 _CACHED_PIECES, _CACHED_CHARS = 1 << 18, 64
 
@@ -32,11 +37,13 @@ _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that finds pre-tokens.
 
-    The pattern may not capture, look behind, or look ahead further than the next pre-token.
+    The pattern may not capture, look behind, or look ahead further than the next pre-token. It
+    takes the characters in `unassigned` for signs, whatever the installed Unicode tables say.
     """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
+    unassigned: str = ""
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -46,9 +53,13 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | os.PathLike, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a rank file, whose lines hold a token in base64 and its rank."""
+        """Read a rank file, whose lines hold a token in base64 and its rank.
+
+        Texts will be split as the installed tiktoken splits them, by its version of Unicode.
+        """
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls(ranks, pattern, _unknown_to_tiktoken())
 
 
 def encode(
@@ -71,14 +82,15 @@ def encode(
         raise ValueError("overlap_chars must be from 1 to chunk_chars")
     settings = docs.sparkSession.conf
     settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
-    rows = texts(docs)
+    rows, ranks = texts(docs), vocabulary.ranks
+    split = _Splitter(vocabulary.pattern, vocabulary.unassigned)
     has_seams = F.length("text") > chunk_chars + overlap_chars
 
     single = rows.where(~has_seams).withColumns({"begin": F.lit(0), "end": F.length("text")})
     chunks = _chunks(rows.where(has_seams), chunk_chars, overlap_chars)
-    seams = _seams(chunks, vocabulary.pattern, chunk_chars, overlap_chars)
+    seams = _seams(chunks, split, chunk_chars, overlap_chars)
     stretches = _stretches(chunks, seams, overlap_chars)
-    return _encoded(single, vocabulary).unionByName(_rejoined(_encoded(stretches, vocabulary)))
+    return _encoded(single, split, ranks).unionByName(_rejoined(_encoded(stretches, split, ranks)))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -133,6 +145,45 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _unknown_to_tiktoken() -> str:
+    """The letters and digits that `regex` knows from a later version of Unicode than tiktoken's."""
+    every_character = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    signs = tiktoken.Encoding(
+        "signs", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    return signs.decode(signs.encode_ordinary(regex.sub(r"[^\p{L}\p{N}]+", "", every_character)))
+
+
+class _Splitter:
+    """Finds the pre-tokens of a pattern, with a sign standing in for each unassigned character."""
+
+    def __init__(self, pattern: str, unassigned: str) -> None:
+        self._pattern = regex.compile(pattern)
+        self._stand_ins = dict.fromkeys(map(ord, unassigned), _SIGN)
+        # One range is far quicker to look for than the scattered characters within it.
+        lowest = min(unassigned, default=_SIGN)
+        self._suspect = re.compile(f"[{re.escape(lowest)}-\U0010ffff]+")
+
+    def starts(self, text: str) -> list[int]:
+        return [match.start() for match in self._pattern.finditer(self._masked(text))]
+
+    def pieces(self, text: str, begin: int, end: int) -> list[str]:
+        """The pre-tokens between two boundaries. The pattern may look at the text beyond."""
+        masked = self._masked(text)
+        if masked == text:
+            pieces = self._pattern.findall(text, begin)
+        else:
+            pieces = [text[slice(*match.span())] for match in self._pattern.finditer(masked, begin)]
+        del pieces[len(pieces) - len(self._pattern.findall(masked, end)) :]
+        return pieces
+
+    def _masked(self, text: str) -> str:
+        if text.isascii():
+            return text
+        return self._suspect.sub(lambda run: run[0].translate(self._stand_ins), text)
+
+
 class _PackedIds(dict):
     """Maps a pre-token to its ids as 32-bit integers, and remembers a bounded number of them."""
 
@@ -170,7 +221,7 @@ def _chunks(rows: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     )
 
 
-def _seams(chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int) -> DataFrame:
+def _seams(chunks: DataFrame, split: _Splitter, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """For each chunk the `stretch` that it belongs to, and the seams that `begin` and `end` it.
 
     A pre-token that covers a whole overlap leaves no shared boundary. Nothing then vouches for the
@@ -179,10 +230,10 @@ def _seams(chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int
 
     @F.arrow_udf("array<long>")
     def boundaries_in_overlaps(chunk_texts: pa.Array) -> pa.Array:
-        split, found = regex.compile(pattern), []
+        found = []
         for text in chunk_texts:
             # The last boundary may be due to the chunk's end alone.
-            starts = [match.start() for match in split.finditer(text.as_py())][:-1]
+            starts = split.starts(text.as_py())[:-1]
             found.append([at for at in starts if not overlap_chars <= at < chunk_chars])
         return pa.array(found, pa.list_(pa.int64()))
 
@@ -221,19 +272,16 @@ def _stretches(chunks: DataFrame, seams: DataFrame, overlap_chars: int) -> DataF
     return stretches.withColumn("end", F.coalesce("end", F.length("text")))
 
 
-def _encoded(stretches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encoded(stretches: DataFrame, split: _Splitter, ranks: dict[bytes, int]) -> DataFrame:
     """Replaces `text`, `begin` and `end` by the `token_ids` of the pre-tokens between the two."""
     span = ["text", "begin", "end"]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(vocabulary.pattern).findall
-        ids_of = _PackedIds(vocabulary.ranks).__getitem__
+        ids_of = _PackedIds(ranks).__getitem__
         for batch in bounded(batches):
             packed = []
             for text, begin, end in zip(*(batch[name].to_pylist() for name in span)):
-                # The text beyond the end stays in view, since the pattern looks ahead.
-                pieces = split(text, begin)
-                del pieces[len(pieces) - len(split(text, end)) :]
+                pieces = split.pieces(text, begin, end)
                 packed.append(np.frombuffer(b"".join(map(ids_of, pieces)), np.int32))
             token_ids = lists(np.concatenate(packed), [len(ids) for ids in packed])
             yield batch.drop_columns(span).append_column("token_ids", token_ids)

@@ -51,6 +51,16 @@ def test_seams_change_nothing(spark, vocabulary, chunk_chars, overlap_chars):
     assert bag(encoded) == bag((doc_id, whole(text or "")) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("chunk_chars", [50, 32_768])
+def test_letters_of_any_unicode_version_split_as_in_the_library(spark, vocabulary, chunk_chars):
+    # A contraction is a pre-token after a letter or digit, but loses its apostrophe to a sign.
+    points = [*range(0x500, 0xD800, 7), *range(0x10000, 0x40000, 23)]
+    rows = [(n, "".join(f"{chr(point)}'s " for point in points[n::40])) for n in range(40)]
+    encoded = bpe.encode(documents(spark, rows), vocabulary, chunk_chars, 20)
+    whole = library(vocabulary)
+    assert bag(encoded) == bag((doc_id, whole(text)) for doc_id, text in rows)
+
+
 def test_chunks_that_agree_only_with_each_other_are_not_trusted(spark, vocabulary):
     in_threes = bpe.Vocabulary(vocabulary.ranks, r"\p{N}{1,3}|\P{N}+")
     text = "x" + "1234567890" * 20
