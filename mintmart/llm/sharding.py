@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from mintmart.llm.documents import unused_name
 from mintmart.session import materialized
 
 # The most blocks on either side of the matrix, which bounds its size and its broadcast.
 _MAX_BLOCKS = 1024
 
+# Copies of a row are counted off within runs of 2 ** _RUN_BITS consecutive rows of one task.
+_RUN_BITS = 20
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id", "text")
@@ -31,29 +33,32 @@ def shuffle_into_shards(
     join their places at the end, so they are shuffled once. A shard is made of many target blocks,
     so none has to fit in a task.
 
-    Nulls, empty and very long texts are rows like any other. Rows with equal keys are numbered in
-    one task and each get a place of their own; equal texts under different ids are not tied. With
-    fewer rows than shards some stay empty, and an empty table gives no rows. Input columns named
-    `shard` or `slot` are replaced; all others are kept.
+    Nulls, empty and very long texts are rows like any other. Rows with equal keys, however many,
+    each get a place of their own, which their other columns help to decide. Equal texts under
+    different ids are not tied. With fewer rows than shards some stay empty, and an empty table
+    gives no rows. Input columns named `shard` or `slot` are replaced; all others are kept.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    ticket, copy, places = (unused_name(rows, name) for name in ("ticket", "copy", "places"))
-    keyed = rows.withColumn(ticket, F.xxhash64(F.lit(seed), *key))
-    tickets = materialized(keyed.groupBy(F.col(ticket).alias("ticket")).count(), "tickets")
-    tickets = tickets.select("ticket", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-
-    placed, total = _permuted(tickets, shards, seed)
-    by_ticket = placed.groupBy("ticket").agg(F.sort_array(F.collect_list("place")))
-    among_equals = Window.partitionBy(ticket).orderBy(ticket, *_sortable_columns(rows))
-    joined = keyed.withColumn(copy, F.row_number().over(among_equals)).join(
-        by_ticket.toDF(ticket, places), ticket
-    )
-
-    place = F.element_at(places, F.col(copy))
-    shard = _quotient((place + 1) * shards - 1, max(total, 1))
-    slot = place - _quotient(shard * total, shards)
-    return joined.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(ticket, copy, places)
+    keyed = rows.select(F.xxhash64(F.lit(seed), *key).alias("ticket"), F.struct("*").alias("row"))
+    counts = materialized(keyed.groupBy("ticket").count(), "tickets")
+    tickets = counts.where(F.col("count") == 1).select("ticket", F.lit(0).alias("copy"))
+    repeated = counts.where(F.col("count") > 1).select("ticket")
+
+    if repeated.isEmpty():
+        places, total = _permuted(tickets, shards, seed)
+        placed = keyed.join(places, "ticket")
+    else:
+        copies = _counted_off(keyed.join(repeated, "ticket"))
+        places, total = _permuted(tickets.unionByName(copies.drop("row")), shards, seed)
+        places = materialized(places, "places")
+        placed = keyed.join(places.where(F.col("copy") == 0), "ticket")
+        placed = placed.unionByName(copies.join(places, ["ticket", "copy"]))
+
+    shard = _quotient((F.col("place") + 1) * shards - 1, max(total, 1))
+    slot = F.col("place") - _quotient(shard * total, shards)
+    row = F.col("row").withField("shard", shard.cast("int")).withField("slot", slot)
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -89,8 +94,30 @@ def _draw(urn: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarr
     return taken + _draw(urn - taken, -surplus, random)
 
 
+def _counted_off(repeats: DataFrame) -> DataFrame:
+    """Each `row` with a `ticket` and a `copy` from 1 that together are its own.
+
+    The ticket now covers all plain columns, and the rows that still share one are counted off run
+    by run. Only the sizes of its runs meet in one task.
+    """
+    plain = [
+        F.col("row")[field.name]
+        for field in repeats.schema["row"].dataType
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    marks = {"ticket": F.xxhash64("ticket", *plain), "serial": F.monotonically_increasing_id()}
+    marked = materialized(repeats.withColumns(marks), "repeats")
+    marked = marked.withColumn("run", F.shiftright("serial", _RUN_BITS))
+
+    run = ["ticket", "run"]
+    earlier = F.sum("count").over(Window.partitionBy("ticket").orderBy("run")) - F.col("count")
+    starts = marked.groupBy(run).count().select(*run, earlier.alias("earlier"))
+    copy = F.col("earlier") + F.row_number().over(Window.partitionBy(run).orderBy("serial"))
+    return marked.join(starts, run).select("ticket", copy.alias("copy"), "row")
+
+
 def _permuted(tickets: DataFrame, shards: int, seed: int) -> tuple[DataFrame, int]:
-    """Each `ticket` with its `place` in a uniform permutation, and the number of places."""
+    """Each `ticket` and `copy` with its `place` in a uniform permutation, and their number."""
 
     def lot(purpose: str) -> Column:
         return F.xxhash64(F.lit(purpose), "ticket", "copy")
@@ -120,7 +147,7 @@ def _permuted(tickets: DataFrame, shards: int, seed: int) -> tuple[DataFrame, in
         .withColumn("target", F.last("target", ignorenulls=True).over(by_rank))
         .withColumn("place", first_place + F.row_number().over(shuffled("target")) - 1)
     )
-    return placed.select("ticket", "place"), total
+    return placed.select("ticket", "copy", "place"), total
 
 
 def _runs(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
@@ -143,11 +170,3 @@ def _runs(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
 
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
-
-
-def _sortable_columns(rows: DataFrame) -> list[Column]:
-    return [
-        F.col("`{}`".format(field.name.replace("`", "``")))
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]

@@ -61,6 +61,22 @@ def test_odd_rows_keep_all_their_columns(spark, shards):
     assert bag(row[:-2] for row in rows) == bag(docs)
 
 
+def test_a_third_of_all_rows_may_be_the_same_row(spark, as_if_large):
+    number = F.col("id")
+    docs = spark.range(30_000, numPartitions=6).select(
+        F.when(number % 3 > 0, number).alias("doc_id"),
+        F.lit("same").alias("text"),
+        F.when(number < 60, number).alias("note"),
+    )
+    sharded = shuffle_into_shards(docs, 5).withColumn("task", F.spark_partition_id())
+    rows = sharded.collect()
+    assert_even_and_gapless(rows, 5)
+    copies = [row for row in rows if row.doc_id is None]
+    for name in ("shard", "task"):
+        assert max(Counter(row[name] for row in copies).values()) < len(copies) / 4
+    assert bag(shuffle_into_shards(docs.repartition(4), 5)) == bag(row[:-1] for row in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert shuffle_into_shards(documents(spark, []), 4).collect() == []
 
