@@ -29,6 +29,17 @@ def identity() -> Column:
     return fields.cast("struct<doc_id: long, text_hash: long>")
 
 
+def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """One of `rows` for each `key` in the stored table `wanted`, which also counts its `copies`.
+
+    Where there are copies, each task drops its own before the shuffle, so they make no hot key.
+    Where there are none this is a plain join, whose large partitions Spark can split.
+    """
+    if not wanted.where(F.col("copies") > 1).isEmpty():
+        rows = rows.dropDuplicates([key])
+    return rows.join(wanted.select(key), key)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until it is no column of `rows`."""
     taken = {column.lower() for column in rows.columns}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mintmart.llm.block_tree import Bound, block_pairs
 from mintmart.llm.components import local_roots, stored, with_components
-from mintmart.llm.documents import identity, texts, unused_name
+from mintmart.llm.documents import identity, one_row_each, texts, unused_name
 from mintmart.operators.lookup import Dimension
 from mintmart.session import materialized
 
@@ -84,9 +84,11 @@ def drop_near_duplicates(
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     key = unused_name(docs, "document")
-    first = F.min(F.struct(F.isnull("doc_id"), "document"))["document"]
-    kept = materialized(groups.groupBy("root").agg(first.alias(key)).drop("root"), "kept")
-    return docs.withColumn(key, identity()).join(kept, key).dropDuplicates([key]).drop(key)
+    members = groups.groupBy("root", "document").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.isnull("document.doc_id"), "document", "copies")).alias("first")
+    kept = members.groupBy("root").agg(first).select("first.document", "first.copies")
+    kept = materialized(kept.toDF(key, "copies"), "kept")
+    return one_row_each(docs.withColumn(key, identity()), kept, key).drop(key)
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintmart.llm.batches import bounded
-from mintmart.llm.documents import texts
+from mintmart.llm.documents import one_row_each, texts
 from mintmart.operators.lookup import Dimension
 from mintmart.session import literal_rows, materialized
 from mintmart.sources.state import Folder
@@ -91,18 +91,19 @@ def count_tokens(
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     rows = materialized(digested.select("doc_id", "digest", n_bytes), "digests")
 
-    distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    holders = rows.groupBy("digest", "doc_id").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct("doc_id", "copies")).alias("first")
+    distinct = holders.groupBy("digest").agg(first).select("digest", "first.*")
     looked_up = distinct.join(cached_counts(spark, cache, version), "digest", "left")
     looked_up = materialized(looked_up, "lookups")
     is_hit = F.col("n_tokens").isNotNull()
     counts = looked_up.where(is_hit).select("digest", "n_tokens", is_hit.alias("was_cached"))
 
     key = F.struct("digest", "doc_id").alias("key")
-    misses = looked_up.where(~is_hit).select(key)
+    misses = looked_up.where(~is_hit).select(key, "copies")
     if not misses.isEmpty():
-        unseen = digested.select(key, "text").join(materialized(misses, "misses"), "key", "semi")
-        unseen = unseen.dropDuplicates(["key"]).select("key.digest", "text")
-        fresh = materialized(_counted(unseen, tokenizer), "counts")
+        unseen = one_row_each(digested.select(key, "text"), materialized(misses, "misses"), "key")
+        fresh = materialized(_counted(unseen.select("key.digest", "text"), tokenizer), "counts")
         fresh.write.mode("append").parquet(f"{cache}/tokenizer={version}")
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
 
