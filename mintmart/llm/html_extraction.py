@@ -71,7 +71,7 @@ def extract_main_text(
     """
     if min(adjacency, kinship) < 0:
         raise ValueError("adjacency and kinship may not be negative")
-    rows = with_computed(_segmented(pages), "mark", _believed_mark(F.col("blocks")))
+    rows = _segmented(pages, "page_id", F.col("url").cast("string"))
 
     def node(block: Column) -> Column:
         features = _features(block, F.col("mark"))
@@ -87,7 +87,25 @@ def extract_main_text(
     )
 
 
-def _segmented(pages: DataFrame) -> DataFrame:
+def labelled_blocks(pages: DataFrame) -> DataFrame:
+    """The features of each block of `html`, and `is_content`: whether it is a line of `text`.
+
+    Pages whose `text` is null have no labels and give no rows.
+    """
+    rows = _segmented(pages.where(F.col("text").isNotNull()), whole_text().alias("text"))
+    # Blocks are labelled before they become rows, so that no row carries its whole page.
+    rows = with_computed(rows, "lines", F.array_distinct(F.split("text", "\n")))
+
+    def labelled(block: Column) -> Column:
+        features = _features(block, F.col("mark")).items()
+        is_content = F.array_contains("lines", block["text"]).alias("is_content")
+        return F.struct(*(value.cast("double").alias(name) for name, value in features), is_content)
+
+    return rows.select(F.inline(F.transform("blocks", labelled)))
+
+
+def _segmented(pages: DataFrame, *kept: Column | str) -> DataFrame:
+    """The `kept` columns, the `blocks` of each page, and the `mark` that is believed on it."""
     blocks_type = ArrayType(StructType.fromDDL(BLOCK_SCHEMA))
     arrow_type = to_arrow_type(blocks_type)
 
@@ -96,9 +114,9 @@ def _segmented(pages: DataFrame) -> DataFrame:
             blocks = [blocks_of(page.removeprefix(_BOM)) for page in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, arrow_type))
 
-    rows = pages.select("page_id", F.col("url").cast("string"), whole_text("html").alias("html"))
+    rows = pages.select(*kept, whole_text("html").alias("html"))
     schema = rows.drop("html").withColumn("blocks", F.lit(None).cast(blocks_type)).schema
-    return rows.mapInArrow(segment, schema)
+    return with_computed(rows.mapInArrow(segment, schema), "mark", _believed_mark(F.col("blocks")))
 
 
 def _believed_mark(blocks: Column) -> Column:
