@@ -3,10 +3,8 @@
 import base64
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintmart.llm.batches import BATCH_BYTES, bounded, lists, slices
+from mintmart.llm.bpe_merges import Merger, tokens_by_id
 from mintmart.llm.documents import identity, texts
 
 # Pre-tokens: a contraction, a run of letters, digits or signs with its leading space, white space.
@@ -26,9 +25,6 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # A private-use character, which is no letter, digit or space in any version of Unicode.
 _SIGN = "\ue000"
 
-# How many pre-tokens a task remembers the ids of, and up to which length.
-_CACHED_PIECES, _CACHED_CHARS = 1 << 18, 64
-
 # Spark's default lets a whole partition of ids reach Python as one batch, in several copies.
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
@@ -82,15 +78,15 @@ def encode(
         raise ValueError("overlap_chars must be from 1 to chunk_chars")
     settings = docs.sparkSession.conf
     settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
-    rows, ranks = texts(docs), vocabulary.ranks
+    rows, merger = texts(docs), Merger(vocabulary.ranks)
     split = _Splitter(vocabulary.pattern, vocabulary.unassigned)
     has_seams = F.length("text") > chunk_chars + overlap_chars
 
     single = rows.where(~has_seams).withColumns({"begin": F.lit(0), "end": F.length("text")})
     chunks = _chunks(rows.where(has_seams), chunk_chars, overlap_chars)
     seams = _seams(chunks, split, chunk_chars, overlap_chars)
-    stretches = _stretches(chunks, seams, overlap_chars)
-    return _encoded(single, split, ranks).unionByName(_rejoined(_encoded(stretches, split, ranks)))
+    stretches = _encoded(_stretches(chunks, seams, overlap_chars), split, merger)
+    return _encoded(single, split, merger).unionByName(_rejoined(stretches))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -98,10 +94,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     No ids give no bytes. A null list, a null id or an id outside the vocabulary gives null.
     """
-    tokens = [None] * (max(vocabulary.ranks.values()) + 2)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = token
-    table = pa.array(tokens, pa.binary())
+    table = tokens_by_id(vocabulary.ranks)
 
     @F.arrow_udf("binary")
     def concatenate(rows: pa.Array) -> pa.Array:
@@ -116,35 +109,6 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return concatenate(token_ids)
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: neighbouring parts are joined, lowest rank first, while any can be.
-
-    A heap keeps this near linear for pre-tokens of any length.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # A part is known by its first byte. Its end is set to 0 once the part before has absorbed it.
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    heap = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = ends[start]
-        if not 0 < middle < size or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heappush(heap, (rank, previous[start], end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heappush(heap, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
 def _unknown_to_tiktoken() -> str:
     """The letters and digits that `regex` knows from a later version of Unicode than tiktoken's."""
     every_character = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
@@ -172,7 +136,7 @@ class _Splitter:
         """The pre-tokens between two boundaries. The pattern may look at the text beyond."""
         masked = self._masked(text)
         if masked == text:
-            pieces = self._pattern.findall(text, begin)
+            pieces = self._pattern.findall(text, begin, concurrent=False)
         else:
             pieces = [text[slice(*match.span())] for match in self._pattern.finditer(masked, begin)]
         del pieces[len(pieces) - len(self._pattern.findall(masked, end)) :]
@@ -184,21 +148,6 @@ class _Splitter:
         return self._suspect.sub(lambda run: run[0].translate(self._stand_ins), text)
 
 
-class _PackedIds(dict):
-    """Maps a pre-token to its ids as 32-bit integers, and remembers a bounded number of them."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge(piece.encode(), self._ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_CHARS:
-            self[piece] = packed
-        return packed
-
-
 def _chunks(rows: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """The chunks by `document` and `start`, spread over the cluster; repeated rows are `copies`."""
     documents = rows.select(identity().alias("document"), "text")
@@ -272,18 +221,14 @@ def _stretches(chunks: DataFrame, seams: DataFrame, overlap_chars: int) -> DataF
     return stretches.withColumn("end", F.coalesce("end", F.length("text")))
 
 
-def _encoded(stretches: DataFrame, split: _Splitter, ranks: dict[bytes, int]) -> DataFrame:
+def _encoded(stretches: DataFrame, split: _Splitter, merger: Merger) -> DataFrame:
     """Replaces `text`, `begin` and `end` by the `token_ids` of the pre-tokens between the two."""
     span = ["text", "begin", "end"]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _PackedIds(ranks).__getitem__
         for batch in bounded(batches):
-            packed = []
-            for text, begin, end in zip(*(batch[name].to_pylist() for name in span)):
-                pieces = split.pieces(text, begin, end)
-                packed.append(np.frombuffer(b"".join(map(ids_of, pieces)), np.int32))
-            token_ids = lists(np.concatenate(packed), [len(ids) for ids in packed])
+            pieces = list(map(split.pieces, *(batch[name].to_pylist() for name in span)))
+            token_ids = merger.encode(pa.array(pieces, pa.list_(pa.string())))
             yield batch.drop_columns(span).append_column("token_ids", token_ids)
 
     schema = stretches.drop(*span).withColumn("token_ids", F.lit(None).cast("array<int>")).schema

@@ -3,14 +3,18 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 
 from mintmart.llm import bpe, queries
+from mintmart.llm.bpe_merges import Merger, merge
 from mintmart.session import literal_rows
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
 
+PIECES = strategies.text(min_size=1) | strategies.text("ab .=", min_size=1, max_size=200)
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -22,6 +26,11 @@ def unsplit(vocabulary):
     return library(bpe.Vocabulary(vocabulary.ranks, r"(?s).+"))
 
 
+@pytest.fixture(scope="module")
+def merger(vocabulary):
+    return Merger(vocabulary.ranks)
+
+
 def library(vocabulary):
     encoding = tiktoken.Encoding(
         "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
@@ -39,9 +48,23 @@ def tricky_texts(count):
 
 
 @settings(deadline=None)
-@given(piece=strategies.text(min_size=1) | strategies.text("ab .=", min_size=1, max_size=200))
+@given(piece=PIECES)
 def test_merging_equals_the_library(vocabulary, unsplit, piece):
-    assert bpe.merge(piece.encode(), vocabulary.ranks) == unsplit(piece)
+    assert merge(piece.encode(), vocabulary.ranks) == unsplit(piece)
+
+
+@settings(deadline=None)
+@given(rows=strategies.lists(strategies.lists(PIECES)))
+@example(rows=[[sign * size for size in range(1, 140)] for sign in "-a0é "])
+def test_merging_many_pieces_at_once_equals_the_library(merger, unsplit, rows):
+    encoded = merger.encode(pa.array(rows, pa.list_(pa.string()))).to_pylist()
+    assert encoded == [[token for piece in row for token in unsplit(piece)] for row in rows]
+
+
+def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    encoded = Merger(ranks).encode(pa.array([["abc", "abcd"]]))
+    assert encoded.to_pylist() == [[256, *b"abcd"]]
 
 
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(3, 3), (16, 9), (40, 32)])
