@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?0*\d{1,3})?\z"
+DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 ISO_8601 = (
     r"^(?!0000)\d{4}-\d\d-\d\d"
     r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
@@ -18,8 +18,10 @@ def whole_number(text: Column) -> Column:
     """A decimal number rounded half away from zero; null for anything else or beyond 64 bits."""
     # Spark takes it that a decimal of up to 20 digits always fits a bigint, and would drop later
     # checks for null, so the decimal is wider than it needs to be.
-    rounded = text.try_cast("decimal(38,0)")
-    return F.when(text.rlike(DECIMAL_NUMBER), rounded.try_cast("bigint"))
+    rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
+    # As a decimal, a number with a huge exponent would have all of its zeros written out.
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), F.when(size < 0.1, 0).when(size < 1e19, rounded))
 
 
 def whole_sum(numbers: Column | str) -> Column:

@@ -14,7 +14,9 @@ _INSTANT = (
 _READERS = {
     None: "{0}",
     typed.whole_number: (
-        "if({0} RLIKE {number}, try_cast(try_cast({0} AS decimal(38,0)) AS bigint), NULL)"
+        "if({0} RLIKE {number}, CASE WHEN abs(try_cast({0} AS double)) < 0.1 THEN 0 "
+        "WHEN abs(try_cast({0} AS double)) < 1e19 "
+        "THEN try_cast(try_cast({0} AS decimal(38,0)) AS bigint) END, NULL)"
     ),
     typed.instant: _INSTANT,
     typed.written_date: f"if({_INSTANT} IS NULL, NULL, try_cast({{0}} AS date))",
