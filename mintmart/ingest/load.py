@@ -44,10 +44,11 @@ def load_bronze(bronze: str, warehouse: Warehouse, since: date | None = None) ->
 
 
 def load_arrivals(listing: DataFrame, bronze: str, warehouse: Warehouse) -> LoadReport:
-    """Like `load_bronze`, for a batch of `stream_listing` and the empty files it leaves out."""
-    empty = list_objects(warehouse.spark, bronze).where("bytes = 0").select(*listing.columns)
+    """Like `load_bronze`, for a batch of `stream_listing` and the files that it leaves out."""
+    is_left_out = (F.col("bytes") == 0) | F.col("path").rlike(r"(^|/)[._]")
+    left_out = list_objects(warehouse.spark, bronze).where(is_left_out).select(*listing.columns)
     with warehouse.update() as update:
-        arrived = checkpointed(empty.unionByName(listing.where("bytes > 0")))
+        arrived = checkpointed(left_out.unionByName(listing.where(~is_left_out)))
         return _load(read_objects(_not_loaded(arrived, update), bronze), update)
 
 

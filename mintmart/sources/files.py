@@ -35,7 +35,7 @@ def stream_listing(
 ) -> DataFrame:
     """path, object_key and bytes of the files that land below `folder`, none of which is opened.
 
-    An empty file starts a batch but gives no row.
+    An empty file starts a batch but gives no row. A name that starts with '.' or '_' is ignored.
     """
     uri = Folder(spark, folder).uri
     schema = "path string, modificationTime timestamp, length bigint, content binary"

@@ -4,7 +4,8 @@ Bronze holds up to one file per event. Spark's file source keeps its whole listi
 leaves out empty files, and can't be told by a join which files to open. Here the listing is a
 DataFrame like any other, so a loader can subtract its history before it reads a byte.
 
-Names that start with '.' or '_' belong to work in progress and are not listed.
+Names that start with '.' or '_' belong to markers, checksums and work in progress. They are not
+listed, except for files that end in '.json': other producers may name their data as they like.
 """
 
 import io
@@ -227,7 +228,8 @@ def _walk(uri: str, levels: float, since: date | None, batches: Batches) -> Batc
 def _children(storage: fs.FileSystem, root: str, parent: str) -> Iterator[dict]:
     selector = fs.FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True)
     for info in storage.get_file_info(selector):
-        if not info.base_name.startswith((".", "_")):
+        is_data = info.is_file and info.base_name.endswith(".json")
+        if is_data or not info.base_name.startswith((".", "_")):
             path = f"{parent}/{info.base_name}".lstrip("/")
             entry = (path, unescape_key(path), not info.is_file, info.size, info.mtime)
             yield dict(zip(_LISTING.names, entry))

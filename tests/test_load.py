@@ -34,6 +34,16 @@ def test_every_good_record_loads_once(spark, folder, table):
     )
 
 
+def test_data_files_load_under_any_name_but_work_in_progress_does_not(tmp_path, warehouse):
+    data = [".dotted.json", "dt=2024-07-01/_underscored.json", "plain.json"]
+    others = ["_SUCCESS", ".plain.json.crc", ".next.json.tmp", "_staging/batch/part.json"]
+    for key in data + others:
+        (tmp_path / "bronze" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "bronze" / key).write_text("{}")
+    assert load_bronze(str(tmp_path / "bronze"), warehouse) == LoadReport(3, 0)
+    assert sorted(column(warehouse.read(LOAD_HISTORY), "object_key")) == data
+
+
 def test_a_stopped_or_repeated_load_adds_nothing(tmp_path, warehouse):
     bronze = tmp_path / "bronze"
     bronze.mkdir()

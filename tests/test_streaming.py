@@ -131,3 +131,14 @@ def test_real_files_load_whether_large_empty_or_late(tmp_path, warehouse):
         jobs.load_bronze_stream(str(bronze), warehouse, checkpoint).awaitTermination()
     history = warehouse.read(LOAD_HISTORY).select("rows_loaded", "status").collect()
     assert sorted(history) == [(0, "empty"), (0, "empty"), (1, "loaded"), (30_000, "loaded")]
+
+
+def test_a_file_that_spark_takes_for_hidden_loads_once_with_the_next_batch(tmp_path, warehouse):
+    bronze, checkpoint = tmp_path / "bronze", str(tmp_path / "checkpoint")
+    bronze.mkdir()
+    (bronze / "_a.json").write_text("{}")
+    for name in ("b.json", "c.json"):
+        (bronze / name).write_text("{}")
+        jobs.load_bronze_stream(str(bronze), warehouse, checkpoint).awaitTermination()
+    history = warehouse.read(LOAD_HISTORY).select("object_key", "rows_loaded").collect()
+    assert sorted(history) == [("_a.json", 1), ("b.json", 1), ("c.json", 1)]
