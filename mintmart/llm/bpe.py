@@ -25,6 +25,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # A private-use character, which is no letter, digit or space in any version of Unicode.
 _SIGN = "\ue000"
 
+# Text that is encoded at once. Its pre-tokens and their parts take some fifty times as much.
+_ENCODED_BYTES = 512 << 10
+
 # Spark's default lets a whole partition of ids reach Python as one batch, in several copies.
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
@@ -226,9 +229,10 @@ def _encoded(stretches: DataFrame, split: _Splitter, merger: Merger) -> DataFram
     span = ["text", "begin", "end"]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            pieces = list(map(split.pieces, *(batch[name].to_pylist() for name in span)))
-            token_ids = merger.encode(pa.array(pieces, pa.list_(pa.string())))
+        for batch in bounded(batches, limit=_ENCODED_BYTES):
+            pieces = map(split.pieces, *(batch[name].to_pylist() for name in span))
+            rows = [pa.array([some], pa.list_(pa.string())) for some in pieces]
+            token_ids = merger.encode(pa.concat_arrays(rows))
             yield batch.drop_columns(span).append_column("token_ids", token_ids)
 
     schema = stretches.drop(*span).withColumn("token_ids", F.lit(None).cast("array<int>")).schema
