@@ -36,7 +36,7 @@ class OrdersWithCards:
             days = update.parts(self.orders.name)
         orders = update.read(self.orders.name, days)
         orders = orders.select(*_ORDER_COLUMNS, self.orders.layout().alias(PART))
-        enriched = Dimension(self._cards(update), ["sku"]).enrich(orders)
+        enriched = Dimension(self._cards(update), ["sku"]).enrich(orders, stored=True)
         update.replace_parts(self.name, enriched.fillna({"has_card": False}), days)
         return days
 

@@ -86,7 +86,8 @@ class Watermark:
         reader = self._spark.read.option("recursiveFileLookup", True)
         ids = self.from_here(reader.parquet(*(f"{self._folder}/ids/{name}" for name in landed)))
         last = max(datetime.fromisoformat(begun[name]) for name in landed)
-        return Dimension(ids.select("journal_id"), ["journal_id"]).orphans(pending), last
+        known = Dimension(ids.select("journal_id"), ["journal_id"])
+        return known.orphans(pending, stored=True), last
 
     def from_here(self, rows: DataFrame) -> DataFrame:
         """The rows at or after the stored value."""

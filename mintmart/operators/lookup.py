@@ -20,6 +20,9 @@ class Dimension:
     A dimension within `spark.sql.autoBroadcastJoinThreshold` is broadcast. A larger one is
     shuffled, with the facts of each hot key spread over as many tasks as their share calls for.
     Null keys match nothing, unless `match_nulls` is set.
+
+    Finding the hot keys takes a pass of its own, so the facts are checkpointed for it. Facts that
+    come straight from a table can be marked as `stored`; then only their keys are read twice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> None:
@@ -31,19 +34,19 @@ class Dimension:
         is_bare = len(keys) == 1 and self._fits_broadcast and not match_nulls
         self._key = F.col(keys[0]) if is_bare else F.struct(*keys)
 
-    def enrich(self, facts: DataFrame) -> DataFrame:
+    def enrich(self, facts: DataFrame, stored: bool = False) -> DataFrame:
         """Every fact once, with the dimension's other columns; null where it lacks the key."""
-        return self._join(facts, "left")
+        return self._join(facts, "left", stored)
 
     def matching(self, facts: DataFrame, stored: bool = False) -> DataFrame:
-        """The facts whose key the dimension has. `stored` facts are cheap to read twice."""
+        """The facts whose key the dimension has."""
         return self._join(facts, "left_semi", stored)
 
-    def orphans(self, facts: DataFrame) -> DataFrame:
+    def orphans(self, facts: DataFrame, stored: bool = False) -> DataFrame:
         """The facts whose key the dimension lacks."""
-        return self._join(facts, "left_anti")
+        return self._join(facts, "left_anti", stored)
 
-    def _join(self, facts: DataFrame, how: str, stored: bool = False) -> DataFrame:
+    def _join(self, facts: DataFrame, how: str, stored: bool) -> DataFrame:
         rows = self.rows.withColumn(_KEY, self._key).drop(*self._keys)
         if self._fits_broadcast:
             return facts.withColumn(_KEY, self._key).join(F.broadcast(rows), _KEY, how).drop(_KEY)
