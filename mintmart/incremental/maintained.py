@@ -22,6 +22,9 @@ RANKING_COLUMNS = ("event_type", "event_id", "source", "payload", "inserted_at")
 # Stored tables depend on this number; after changing it, they must be built anew.
 _BUCKETS = 32
 
+# A generation of remembered keys takes no more once it has this many, which is about a gigabyte.
+_GENERATION_KEYS = 100_000_000
+
 Layout = Callable[[], Column]
 
 
@@ -67,6 +70,9 @@ class Upserted:
     `shape` makes the table's rows from raw rows, and keeps the columns that it is given. A copy
     may belong in another part than the one it beats, so the narrow table `<name>_keys` remembers,
     by a hash of each event's key, the parts in which it has been stored.
+
+    That table grows in generations, each with a part per bucket. New keys are random and touch
+    every bucket, so they join the last generation only: earlier ones are never written again.
     """
 
     name: str
@@ -105,7 +111,9 @@ class Upserted:
     def _superseding(self, update: Update, copies: DataFrame) -> DataFrame:
         """The copies that are new or beat the stored one, with that one's part as `_vacated`."""
         hashes = copies.select(F.xxhash64(*EVENT_KEY).alias("key_hash"))
-        places = update.read(self._keys, parts_of(hashes, by_bucket("key_hash")()))
+        buckets = parts_of(hashes, by_bucket("key_hash")())
+        wanted = {part for part in update.parts(self._keys) if str(int(part) % _BUCKETS) in buckets}
+        places = update.read(self._keys, wanted)
         rival_parts = parts_of(places.join(hashes, "key_hash", "left_semi"), F.col("part"))
         key, rank = F.struct(*EVENT_KEY), COPY_ORDER.rank()
         rivals = update.read(self.name, rival_parts).select(
@@ -120,11 +128,21 @@ class Upserted:
     def _remember(self, update: Update, rows: DataFrame) -> None:
         moved = rows.where(~self.layout().eqNullSafe(F.col("_vacated")))
         places = moved.select(F.xxhash64(*EVENT_KEY).alias("key_hash"), self.layout().alias("part"))
-        bucket = by_bucket("key_hash")()
-        buckets = parts_of(places, bucket)
+        first = self._open_generation(update) * _BUCKETS
+        part = (by_bucket("key_hash")().cast("int") + first).cast("string")
+        parts = parts_of(places, part)
         if self._keys in update:
-            places = update.read(self._keys, buckets).unionByName(places)
-        update.replace_parts(self._keys, places.withColumn(PART, bucket), buckets)
+            places = update.read(self._keys, parts).unionByName(places)
+        update.replace_parts(self._keys, places.withColumn(PART, part), parts)
+
+    def _open_generation(self, update: Update) -> int:
+        """The generation that takes new keys: the last one, or the next if that is full."""
+        if self._keys not in update:
+            return 0
+        generations = {part: int(part) // _BUCKETS for part in update.parts(self._keys)}
+        last = max(generations.values(), default=0)
+        keys = update.read(self._keys, [part for part in generations if generations[part] == last])
+        return last if keys.count() < _GENERATION_KEYS else last + 1
 
 
 @dataclass(frozen=True)

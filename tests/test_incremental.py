@@ -3,7 +3,7 @@
 import random
 from pathlib import Path
 
-from mintmart.incremental import tables
+from mintmart.incremental import maintained, tables
 from mintmart.incremental.tables import TABLES, merge_events, merge_loaded
 from mintmart.ingest.raw_table import append_events
 from mintmart.sources.warehouse import Warehouse
@@ -79,6 +79,20 @@ def test_folders_and_jobs_do_not_grow_with_the_number_of_runs(spark, warehouse):
         assert {folder.rpartition("=")[2] for folder in folders - first} == {"2024-01-03"}
 
 
+def test_a_full_generation_of_keys_is_read_but_never_rewritten(spark, warehouse, monkeypatch):
+    def key_folders_after(rows):
+        merge_events(frame(spark, "raw_events", rows), warehouse, [tables.FCT_ORDERS.name])
+        return {folder for folder in warehouse.snapshot().folders() if "_keys/" in folder}
+
+    monkeypatch.setattr(maintained, "_GENERATION_KEYS", 20)
+    full = key_folders_after([order(f"a{n}", "2024-01-01T00:00:00") for n in range(20)])
+    assert full < key_folders_after([order(f"b{n}", "2024-01-02T00:00:00") for n in range(20)])
+    assert full < key_folders_after([order(name, "2024-01-03T00:00:00") for name in ("a0", "b0")])
+    assert full < key_folders_after([order("a0", "2024-01-04T00:00:00")])
+    days = [time.day for time in column(warehouse.read(tables.FCT_ORDERS.name), "order_ts")]
+    assert sorted(days) == [1] * 19 + [2] * 19 + [3, 4]
+
+
 def test_stored_orders_follow_their_card(spark, warehouse):
     enriched = tables.ORDERS_WITH_CARDS.name
     runs = [
