@@ -71,7 +71,7 @@ def near_duplicates(
     results = nodes.join(components.join(degrees, "node", "left"), "node")
     results = results.select("group", "embedding", n_links, "component_id")
 
-    linked = Dimension(results, ["group", "embedding"]).enrich(usable)
+    linked = Dimension(results, ["group", "embedding"]).enrich(usable, stored=True)
     alone = rows.where(F.col("group").isNull()).select("vec_id", F.lit(0), "vec_id")
     return (
         linked.select("vec_id", "n_links", "component_id")

@@ -67,7 +67,7 @@ def near_duplicates(
     components = with_components(nodes, hamming_links(nodes, max_distance, block_rows))
     return (
         Dimension(components.drop("first_id"), ["node"])
-        .enrich(rows)
+        .enrich(rows, stored=True)
         .withColumnRenamed("node", "fingerprint")
         .select("document.doc_id", "document", "fingerprint", "root", "component_id")
     )

@@ -107,7 +107,7 @@ def count_tokens(
         fresh.write.mode("append").parquet(f"{cache}/tokenizer={version}")
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
 
-    counted = Dimension(counts, ["digest"]).enrich(rows)
+    counted = Dimension(counts, ["digest"]).enrich(rows, stored=True)
     return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
