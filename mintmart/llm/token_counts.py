@@ -3,18 +3,19 @@
 import hashlib
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmart.llm.batches import bounded
+from mintmart.llm.batches import bounded, offsets, text_bytes
 from mintmart.llm.documents import one_row_each, texts
 from mintmart.operators.lookup import Dimension
 from mintmart.session import literal_rows, materialized
@@ -22,11 +23,13 @@ from mintmart.sources.state import Folder
 
 _ENTRY_SCHEMA = "digest binary, n_tokens long"
 
-# The byte-level split pattern always starts a new pre-token at a space after a visible character.
-_SAFE_CUT = re.compile(r"(?<=\S) ")
+# For each byte, whether a character that ends in it can't be white space. The last is U+3000.
+_ENDS_VISIBLE = ~np.isin(
+    np.arange(256), [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]
+)
 
-# A long text is counted in parts of about this many characters where that is known to be exact.
-_PART_CHARS = 1 << 16
+# A task remembers the counts of this many words, of at most this many characters each.
+_REMEMBERED_WORDS, _REMEMBERED_CHARS = 1 << 18, 32
 
 
 @dataclass(frozen=True)
@@ -50,22 +53,19 @@ class TokenizerFile:
         release = f"{library.__name__} {library.__version__}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[str], int]:
-        """Counts a text's tokens, without added special tokens, truncation or padding."""
+    def counter(self) -> Callable[[pa.Array], np.ndarray]:
+        """Counts each text's tokens, without added special tokens, truncation or padding."""
         if self.is_sentencepiece:
             model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda text: len(model.encode(text))
+            return _text_by_text(lambda text: len(model.encode(text)))
 
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        may_cut = _is_plain_byte_level(json.loads(self.content))
-        return lambda text: sum(
-            len(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0])
-            for part in (_parts(text) if may_cut else [text])
-        )
+        way = _word_by_word if _is_plain_byte_level(json.loads(self.content)) else _text_by_text
+        return way(lambda text: len(tokenizer.encode(text, add_special_tokens=False)))
 
 
 def count_tokens(
@@ -124,7 +124,7 @@ def _counted(unseen: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         count = None
         for batch in bounded(batches):
             count = count or tokenizer.counter()
-            n_tokens = pa.array(map(count, batch["text"].to_pylist()), pa.int64())
+            n_tokens = count(batch["text"])
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": n_tokens})
 
     return unseen.mapInArrow(count_batches, _ENTRY_SCHEMA)
@@ -141,9 +141,30 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    while cut := _SAFE_CUT.search(text, start + _PART_CHARS):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+def _text_by_text(count: Callable[[str], int]) -> Callable[[pa.Array], np.ndarray]:
+    return lambda batch: np.fromiter(map(count, batch.to_pylist()), np.int64)
+
+
+def _word_by_word(count: Callable[[str], int]) -> Callable[[pa.Array], np.ndarray]:
+    """Adds up the counts of each text's words, so that a recurring word is encoded once.
+
+    The byte-level split pattern always starts a new pre-token at a space after a visible character,
+    and no merge crosses pre-tokens. Cutting only there keeps the sums exact.
+    """
+    recall = lru_cache(_REMEMBERED_WORDS)(count)
+    count_words = _text_by_text(
+        lambda word: recall(word) if len(word) <= _REMEMBERED_CHARS else count(word)
+    )
+
+    def count_texts(batch: pa.Array) -> np.ndarray:
+        data, lengths = text_bytes(batch)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & _ENDS_VISIBLE[data[:-1]]
+        is_cut[offsets(lengths)] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        running = offsets(count_words(words.dictionary)[words.indices.to_numpy()])
+        return np.diff(running[np.searchsorted(cuts, offsets(lengths))])
+
+    return count_texts

@@ -1,11 +1,14 @@
 """Counts equal the tokenizer libraries', and the cache spares all repeated work."""
 
+import random
+
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from mintmart.llm import queries, token_counts
+from mintmart.llm import queries
 from mintmart.llm.queries import tokenizer_path
 from mintmart.llm.token_counts import TokenizerFile, count_tokens
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
@@ -35,10 +38,16 @@ def test_odd_and_long_texts(spark, tmp_path, name):
     assert spark.read.parquet(str(tmp_path)).count() == len({text or "" for _, text in rows})
 
 
-def test_counting_in_parts_is_exact(monkeypatch):
-    monkeypatch.setattr(token_counts, "_PART_CHARS", 1)
+def test_counting_word_by_word_is_exact():
     text = "it 's  two\n \n lines  <|endoftext|> ! 12 \x1c  é "
-    assert load(BYTE_LEVEL).counter()(text) == by_library(BYTE_LEVEL, [(1, text)])[0][2]
+    spaces = [char for char in map(chr, range(0x110000)) if char.isspace()]
+    pieces = [*spaces, *" " * 20, *"ast'1.é日🙂\x00\u180e\u200b", "'ll", "the", "<|endoftext|>"]
+    choose = random.Random(0)
+    mixed = ["".join(choose.choices(pieces, k=choose.randrange(14))) for _ in range(20_000)]
+    count = load(BYTE_LEVEL).counter()
+    for texts in ([text, "", "x" * 500 + " y", *mixed], [""], [" "], []):
+        expected = [row[2] for row in by_library(BYTE_LEVEL, list(enumerate(texts)))]
+        assert count(pa.array(["skipped", *texts])[1:]).tolist() == expected
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, as_if_large):
