@@ -152,16 +152,23 @@ class _Splitter:
 
 
 def _chunks(rows: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """The chunks by `document` and `start`, spread over the cluster; repeated rows are `copies`."""
+    """The chunks by `document` and `start`, spread over the cluster; repeated rows are `copies`.
+
+    A task sends each document's text once. For its repeats it sends empty chunks, which are only
+    counted, so the text of a much repeated row does not pile up in the tasks that get its chunks.
+    """
     documents = rows.select(identity().alias("document"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in bounded(batches):
-            cuts = [
-                (row, text[start : start + chunk_chars + overlap_chars], start)
-                for row, text in enumerate(batch["text"].to_pylist())
-                for start in range(0, len(text) - overlap_chars, chunk_chars)
-            ]
+            cuts = []
+            for row, values in enumerate(batch.to_pylist()):
+                key, text = tuple(values["document"].values()), values["text"]
+                size = 0 if key in sent else chunk_chars + overlap_chars
+                starts = range(0, len(text) - overlap_chars, chunk_chars)
+                cuts += [(row, text[start : start + size], start) for start in starts]
+                sent.add(key)
             row, text, start = map(pa.array, zip(*cuts))
             document = batch["document"].take(row)
             yield pa.record_batch({"document": document, "text": text, "start": start})
@@ -169,7 +176,7 @@ def _chunks(rows: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     schema = documents.withColumn("start", F.lit(0).cast("long")).schema
     spread = documents.mapInArrow(cut, schema).repartition("document", "start")
     return spread.groupBy("document", "start").agg(
-        F.first("text").alias("text"), F.count("*").alias("copies")
+        F.max("text").alias("text"), F.count("*").alias("copies")
     )
 
 

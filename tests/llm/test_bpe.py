@@ -99,6 +99,13 @@ def test_very_long_texts_survive_the_round_trip(spark, vocabulary):
         assert row.decoded == rows[row.doc_id].encode()
 
 
+def test_a_repeated_long_row_is_encoded_whole_for_each_repeat(spark, vocabulary):
+    rows = [(None, prose(400, 1))] * 60 + [(None, prose(400, 2)), (1, prose(400, 1))]
+    encoded = bpe.encode(documents(spark, rows).coalesce(2), vocabulary, 500, 50)
+    encode = library(vocabulary)
+    assert bag(encoded) == bag((doc_id, encode(text)) for doc_id, text in rows)
+
+
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, vocabulary):
     half_a_letter = vocabulary.ranks[b"\xc3"]
     lists = [[half_a_letter], [], None, [half_a_letter, None], [-1], [10**6]]
