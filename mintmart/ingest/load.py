@@ -43,13 +43,18 @@ def load_bronze(bronze: str, warehouse: Warehouse, since: date | None = None) ->
         return _load(read_objects(listing, bronze), update)
 
 
-def load_arrivals(listing: DataFrame, bronze: str, warehouse: Warehouse) -> LoadReport:
-    """Like `load_bronze`, for a batch of `stream_listing` and the files that it leaves out."""
+def load_arrivals(listing: DataFrame, bronze: str, warehouse: Warehouse, sweep: bool) -> LoadReport:
+    """Like `load_bronze`, for a batch of `stream_listing`.
+
+    With `sweep`, all of Bronze is listed as well, for the files that the stream leaves out.
+    """
     is_left_out = (F.col("bytes") == 0) | F.col("path").rlike(r"(^|/)[._]")
-    left_out = list_objects(warehouse.spark, bronze).where(is_left_out).select(*listing.columns)
+    arrived = listing.where(~is_left_out)
+    if sweep:
+        left_out = list_objects(warehouse.spark, bronze).where(is_left_out)
+        arrived = left_out.select(*listing.columns).unionByName(arrived)
     with warehouse.update() as update:
-        arrived = checkpointed(left_out.unionByName(listing.where(~is_left_out)))
-        return _load(read_objects(_not_loaded(arrived, update), bronze), update)
+        return _load(read_objects(_not_loaded(checkpointed(arrived), update), bronze), update)
 
 
 def load_files(files: DataFrame, warehouse: Warehouse) -> LoadReport:

@@ -8,6 +8,7 @@ With `every`, such as "1 minute", a job keeps running. Without, it works off wha
 stops, which suits a scheduler.
 """
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -60,11 +61,21 @@ def load_bronze_stream(
     checkpoint: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    sweep_seconds: float = 3600,
 ) -> StreamingQuery:
-    """Load the files of a Bronze folder as they land, reading them as the batch loader does."""
+    """Load the files of a Bronze folder as they land, reading them as the batch loader does.
+
+    Spark's source leaves out empty files and names that start with '.' or '_'. Finding those takes
+    a listing of all Bronze, so only a run's first batch does it, and then one per `sweep_seconds`.
+    """
+    next_sweep = time.monotonic()
 
     def load(batch: DataFrame, _: int) -> None:
-        load_arrivals(batch, bronze, warehouse)
+        nonlocal next_sweep
+        sweep = time.monotonic() >= next_sweep
+        load_arrivals(batch, bronze, warehouse, sweep)
+        if sweep:
+            next_sweep = time.monotonic() + sweep_seconds
 
     return _start(stream_listing(warehouse.spark, bronze, files_per_batch), load, checkpoint, every)
 

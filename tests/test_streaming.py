@@ -2,10 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest import mock
 
+import pytest
 from pyspark.errors import StreamingQueryException
 
 from mintmart.ingest.load import LOAD_HISTORY
+from mintmart.sources.objects import list_objects
 from mintmart.sources.tables import stream_input
 from mintmart.streaming import jobs, queries
 from tests import by_hand
@@ -133,6 +136,21 @@ def test_real_files_load_whether_large_empty_or_late(tmp_path, warehouse):
     assert sorted(history) == [(0, "empty"), (0, "empty"), (1, "loaded"), (30_000, "loaded")]
 
 
+@pytest.mark.parametrize("sweep_seconds, listings", [(3600, 1), (0, 3)])
+def test_bronze_is_swept_once_per_interval(tmp_path, warehouse, sweep_seconds, listings):
+    bronze, checkpoint = tmp_path / "bronze", str(tmp_path / "checkpoint")
+    bronze.mkdir()
+    for name, content in {"a.json": "{}", "b.json": "{}", "c.json": ""}.items():
+        (bronze / name).write_text(content)
+    with mock.patch("mintmart.ingest.load.list_objects", wraps=list_objects) as listed:
+        jobs.load_bronze_stream(
+            str(bronze), warehouse, checkpoint, files_per_batch=1, sweep_seconds=sweep_seconds
+        ).awaitTermination()
+    assert listed.call_count == listings
+    history = warehouse.read(LOAD_HISTORY).select("object_key", "status").collect()
+    assert sorted(history) == [("a.json", "loaded"), ("b.json", "loaded"), ("c.json", "empty")]
+
+
 def test_a_file_that_spark_takes_for_hidden_loads_once_with_the_next_batch(tmp_path, warehouse):
     bronze, checkpoint = tmp_path / "bronze", str(tmp_path / "checkpoint")
     bronze.mkdir()
