@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.llm import maxent
-from mintmart.llm.batches import BATCH_BYTES, bounded, lists, offsets
+from mintmart.llm.batches import BATCH_BYTES, bounded, lists, offsets, text_bytes
 from mintmart.llm.documents import texts
 from mintmart.session import materialized
 
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in words.
 _HEAD_WORD_BYTES = 64
 
+# Packed ranks that a task works on at once: about as many tokens as a batch of text has.
+_RANK_BYTES = BATCH_BYTES // 2
+
 # About the most tokens that one training task takes, so that losing it costs minutes at worst.
 _TASK_TOKENS = 200_000_000
 
@@ -33,9 +36,13 @@ _SLICE_SCHEMA = "slice int, counts binary"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `count` of every training `word` as a table, and the parts of bounded size."""
+    """The `count` of every training `word` as a table, and the parts of bounded size.
+
+    `rare_words` has the `rank` of each `word` that `classes` does not spell out.
+    """
 
     vocabulary: DataFrame
+    rare_words: DataFrame
     train_tokens: int
     classes: maxent.Classes
     weights: np.ndarray
@@ -51,11 +58,11 @@ def train(
 ) -> LanguageModel:
     """Count all tokens of `docs`, then learn from all of them in `steps` gradient updates.
 
-    There are `width` classes of `width` words, and `hash_rows` rows of weights for each template.
-    Each step takes its own share of the documents. Tasks compute that share's exact gradient and
-    Spark adds it up, so the model does not depend on the partitioning beyond rounding. `penalty`
-    holds the weights of rare features near zero. At most `head_words` words are broadcast; the
-    counts of all others stay in a table, and as contexts they are one and the same word.
+    Every word is reached by softmaxes of `width` outcomes, with `hash_rows` weight rows for each
+    template. Each step takes its own share of the documents. Tasks compute that share's exact
+    gradient and Spark adds it up, so the model does not depend on the partitioning beyond rounding.
+    `penalty` holds the weights of rare features near zero. At most `head_words` words are
+    broadcast; all others are looked up by a join, and are predicted and serve as contexts alike.
 
     A null or empty text is one end token. Long texts count whole, and repeated rows each time. An
     empty table gives a model that knows only the unknown token. Other columns are ignored.
@@ -64,14 +71,18 @@ def train(
         raise ValueError("width must be at least 2, and hash_rows, steps and penalty positive")
     rows, context = texts(docs), docs.sparkSession.sparkContext
     vocabulary = _vocabulary(rows)
-    train_tokens, classes = _classes(vocabulary, head_words, width)
+    train_tokens, classes, rare_words = _classes(vocabulary, head_words, width)
     weights = np.zeros((len(maxent.TEMPLATES), hash_rows, width), np.float32)
     precision = np.full_like(weights, penalty)
 
+    dealt = rows.select(F.pmod(F.xxhash64("doc_id", "text"), steps).alias("step"), "text")
+    common, rare = _ranked(dealt, "step", classes, rare_words, partitioned=True)
+    rare = materialized(rare, "rare_ranks")
     shared_classes = context.broadcast(vars(classes))
     tasks = _training_tasks(train_tokens / steps, weights.size, context.defaultParallelism)
     for step in range(steps if train_tokens else 0):
-        share = rows.where(F.pmod(F.xxhash64("doc_id", "text"), steps) == step).coalesce(tasks)
+        is_due = F.col("step") == step
+        share = _together(common.where(is_due), rare.where(is_due)).coalesce(tasks)
         shared_weights = context.broadcast(weights)
         observed, expected = _feature_counts(share, shared_classes, shared_weights)
         shared_weights.destroy()
@@ -81,14 +92,14 @@ def train(
         weights += (observed - expected) / (precision + len(maxent.TEMPLATES) * curvature)
         precision += curvature
     shared_classes.destroy()
-    return LanguageModel(vocabulary, train_tokens, classes, weights)
+    return LanguageModel(vocabulary, rare_words, train_tokens, classes, weights)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of each text: `score` by the model, `base_score` by unigrams alone.
 
     Also returns `doc_id`, `n_tokens` and `n_known`, the tokens that occurred in training. Tasks
-    score the contexts and the common words; the rare words' exact counts come from a join.
+    know the common words; the rare words' ranks, and so their exact counts, come from a join.
 
     A null or empty text is one end token. Long texts are scored whole. Equal texts get equal
     scores up to rounding. Each input row gives one row, also where ids are null or rows repeat; an
@@ -98,28 +109,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields, weights = shared.value
-        for batch in bounded(batches):
+        for batch in bounded(batches, "ranks", _RANK_BYTES):
             yield _scored(batch, maxent.Classes(**fields), weights)
 
-    schema = "doc_id long, n_tokens long, log_counts double, lift double, rare array<string>"
-    partial = texts(docs).mapInArrow(score_batches, schema)
-    numbered = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
-    partial = materialized(partial.withColumns(numbered), "scores")
-    known = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("found"))
-    )
-    n_tokens = F.col("n_tokens")
-    base = F.col("log_counts") + F.zeroifnull("found") - n_tokens * math.log10(model.classes.total)
-    return partial.join(known, "row", "left").select(
-        "doc_id",
-        n_tokens,
-        (n_tokens - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("lift")).alias("score"),
-    )
+    ranked = _together(*_ranked(texts(docs), "doc_id", model.classes, model.rare_words))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return ranked.mapInArrow(score_batches, schema)
 
 
 def _vocabulary(rows: DataFrame) -> DataFrame:
@@ -132,8 +127,13 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
     return materialized(partial.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
 
 
-def _classes(vocabulary: DataFrame, head_words: int, width: int) -> tuple[int, maxent.Classes]:
-    """The number of tokens, and the words of as many of the highest count bands as fit the head."""
+def _classes(
+    vocabulary: DataFrame, head_words: int, width: int
+) -> tuple[int, maxent.Classes, DataFrame]:
+    """The number of tokens, their classes, and the `rank` of each `word` outside the head.
+
+    The head has the words of as many of the highest count bands as fit it.
+    """
     band = F.floor(16 * F.log2("count"))
     is_short = F.octet_length("word") <= _HEAD_WORD_BYTES
     bands = vocabulary.groupBy(band).agg(F.count_if(is_short), F.count("*"), F.sum("count"))
@@ -141,11 +141,78 @@ def _classes(vocabulary: DataFrame, head_words: int, width: int) -> tuple[int, m
     levels, short_words, words, tokens = bands.T
     too_low = int(levels[short_words.cumsum() > head_words].max(initial=-1))
 
-    head = vocabulary.where(is_short & (band > too_low)).toArrow()
+    in_head = is_short & (band > too_low)
+    head, rest = vocabulary.where(in_head).toArrow(), vocabulary.where(~in_head)
     head = head.sort_by([("count", "descending"), ("word", "ascending")])
+    # Among n tokens there are fewer than sqrt(2 n) different counts.
+    rare = sorted(map(tuple, rest.groupBy("count").agg(F.count("*")).collect()), reverse=True)
     total = int(tokens.sum() + words.sum() + 1)
-    classes = maxent.Classes(head["word"].combine_chunks(), head["count"].to_numpy(), total, width)
-    return int(tokens.sum()), classes
+    spellings, counts = head["word"].combine_chunks(), head["count"].to_numpy()
+    classes = maxent.Classes(spellings, counts, total, width, rare)
+    return int(tokens.sum()), classes, _numbered(rest, len(head))
+
+
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Each `word` with its `rank` from `first` on, by falling count and then by spelling."""
+    ordered = words.orderBy(F.desc("count"), "word")
+    ordered = materialized(ordered.withColumn("id", F.monotonically_increasing_id()), "rare_words")
+    # Such an id is the partition's number, followed by 33 bits that count its rows.
+    part, place = F.shiftright("id", 33).cast("int"), F.col("id") % (1 << 33)
+    sizes = dict(ordered.groupBy(part).count().collect())
+    starts = first + offsets([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    return ordered.select("word", (F.lit(starts.tolist())[part] + place).alias("rank"))
+
+
+def _ranked(
+    rows: DataFrame,
+    label: str,
+    classes: maxent.Classes,
+    rare_words: DataFrame,
+    partitioned: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables by `row` and `label`: each text's packed `ranks` in the head, and `rare_ranks`.
+
+    The latter belong, in order, to the tokens that the head lacks; texts without any have no row.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(vars(classes))
+
+    def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = maxent.Classes(**shared.value)
+        for batch in bounded(batches, limit=2 * BATCH_BYTES):
+            tokens = maxent.Tokens.of(batch["text"])
+            ranks, bounds = head.ranks(tokens).astype("<i4"), offsets(tokens.lengths)
+            buffers = [None, pa.py_buffer(bounds * ranks.itemsize), pa.py_buffer(ranks)]
+            packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary())
+            is_rare = ranks == len(head.words)
+            n_rare = np.diff(offsets(is_rare)[bounds])
+            rare = lists(tokens.spellings.take(tokens.numbers[is_rare]), n_rare)
+            yield pa.record_batch({label: batch[label], "ranks": packed, "rare": rare})
+
+    stored = rows.mapInArrow(rank_batches, f"{label} long, ranks binary, rare array<string>")
+    stored = stored.withColumn("row", F.monotonically_increasing_id())
+    stored = materialized(stored, "ranks", [label] if partitioned else [])
+    shared.destroy()
+    found = F.struct("place", F.coalesce("rank", F.lit(classes.unknown)).alias("rank"))
+    rare_ranks = (
+        stored.select("row", label, F.posexplode("rare").alias("place", "word"))
+        .join(rare_words, "word", "left")
+        .groupBy("row", label)
+        .agg(F.sort_array(F.collect_list(found))["rank"].alias("rare_ranks"))
+    )
+    return stored.drop("rare"), rare_ranks
+
+
+def _together(common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Both tables of `_ranked` as one. Lists outgrow their stored size, so none is broadcast."""
+    return common.join(rare.hint("merge"), rare.columns[:-1], "left")
+
+
+def _all_ranks(batch: pa.RecordBatch, classes: maxent.Classes) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all tokens in a batch of `_together`, and how many each text has."""
+    packed, sizes = text_bytes(batch["ranks"])
+    ranks = packed.view("<i4").astype(np.int64)
+    ranks[ranks == len(classes.words)] = batch["rare_ranks"].flatten().to_numpy()
+    return ranks, sizes // 4
 
 
 def _training_tasks(tokens: float, n_weights: int, cores: int) -> int:
@@ -164,10 +231,8 @@ def _feature_counts(share: DataFrame, class_fields: Broadcast, weights: Broadcas
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, counts = maxent.Classes(**class_fields.value), np.zeros(shape)
-        for batch in bounded(batches):
-            tokens = maxent.Tokens.of(batch["text"])
-            ranks = classes.ranks(tokens)
-            for step in maxent.choices(classes, weights.value, ranks, tokens.lengths):
+        for batch in bounded(batches, "ranks", _RANK_BYTES):
+            for step in maxent.choices(classes, weights.value, *_all_ranks(batch, classes)):
                 maxent.add_counts(step, *counts)
         for number, part in enumerate(np.array_split(counts.reshape(-1), _GRADIENT_SLICES)):
             yield _slice_row(number, part)
@@ -177,7 +242,7 @@ def _feature_counts(share: DataFrame, class_fields: Broadcast, weights: Broadcas
         total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in parts)
         yield _slice_row(key[0].as_py(), total)
 
-    partial = share.select("text").mapInArrow(count_features, _SLICE_SCHEMA)
+    partial = share.select("ranks", "rare_ranks").mapInArrow(count_features, _SLICE_SCHEMA)
     totals = partial.groupBy("slice").applyInArrow(add_up, _SLICE_SCHEMA).collect()
     counts = np.frombuffer(b"".join(part for _, part in sorted(totals)), np.float32)
     return (counts.reshape(shape) if totals else np.zeros(shape, np.float32)).swapaxes(-1, -2)
@@ -189,20 +254,18 @@ def _slice_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _scored(batch: pa.RecordBatch, classes: maxent.Classes, weights: np.ndarray) -> pa.RecordBatch:
-    """Per text: the sums over its contexts and common words, and the rare words still to count."""
-    tokens = maxent.Tokens.of(batch["text"])
-    ranks = classes.ranks(tokens)
-    is_rare = ranks == len(classes.words)
+    ranks, lengths = _all_ranks(batch, classes)
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets(tokens.lengths)[:-1])
+        return np.add.reduceat(values, offsets(lengths)[:-1])
 
+    base = per_text(classes.log_unigrams(ranks))
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_tokens": tokens.lengths,
-            "log_counts": per_text(np.log10(np.append(classes.counts, 0) + 1)[ranks]),
-            "lift": per_text(maxent.log_lifts(classes, weights, ranks, tokens.lengths)),
-            "rare": lists(tokens.spellings.take(tokens.numbers[is_rare]), per_text(is_rare)),
+            "n_tokens": lengths,
+            "n_known": per_text(ranks < classes.unknown),
+            "base_score": base,
+            "score": base + per_text(maxent.log_lifts(classes, weights, ranks, lengths)),
         }
     )

@@ -1,12 +1,14 @@
 """The arithmetic of the maximum-entropy language model, on one batch of texts.
 
-A token is predicted in two steps, its class and then its place in the class. Each step is a softmax
-whose logits are the log of a unigram prior plus one row of weights per context feature. Rows are
-found by hashing, so the model's size is fixed however many contexts there are.
+A token is predicted in steps: its class, then ever smaller parts of that class, down to the word
+itself. Each step is a softmax whose logits are the log of a unigram prior plus one row of weights
+per context feature. Rows are found by hashing, so the model's size is fixed however many contexts
+there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Tokens whose softmax is computed at once.
 _STRIDE = 1 << 16
 
+# Tokens whose chances fit the processor's cache.
+_BLOCK = 1 << 10
+
 
 class Tokens(NamedTuple):
     """The tokens of some texts in a row, as `numbers` into their distinct `spellings`."""
@@ -58,59 +63,95 @@ class Choices(NamedTuple):
 class Classes:
     """The commonest `words` in order of their `counts`, and what all counts add up to.
 
-    `total` includes one more for each distinct token and one for the unknown. The first classes
-    hold `width` words each, by rank. The last class holds every other token; there, chances are in
-    proportion to count plus one.
+    The other words take the next ranks. Of them, `rare` lists only each count and how many words
+    have it, in the order of their ranks. The last rank is the unknown token's. `total` includes one
+    more for each distinct token and one for the unknown.
+
+    The ranks are cut into `width` classes of similar frequency, and each class into `width` parts
+    again and again, until every word stands alone.
     """
 
     words: pa.Array
     counts: np.ndarray
     total: int
     width: int
+    rare: Sequence[tuple[int, int]] = ()
+
+    @property
+    def unknown(self) -> int:
+        """The rank of the tokens that did not occur in training."""
+        return len(self.words) + sum(n_words for _, n_words in self.rare)
 
     def ranks(self, tokens: Tokens) -> np.ndarray:
         """Each token's place in `words`, or their number if it has none."""
         found = pc.index_in(tokens.spellings, self.words).fill_null(len(self.words))
         return found.to_numpy().astype(np.int64)[tokens.numbers]
 
-    def grid(self) -> np.ndarray:
-        """The unigram probability of each class and place. The last class is a single cell."""
-        own = self.counts[: (self.width - 1) * self.width] + 1
-        grid = np.zeros((self.width, self.width))
-        grid.flat[: len(own)] = own
-        grid[-1, 0] = self.total - own.sum()
-        return grid / self.total
-
-    def cells(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class and the place in `grid` for each rank."""
-        rest = (self.width - 1) * self.width
-        return np.divmod(np.where(ranks < min(rest, len(self.words)), ranks, rest), self.width)
+    def cumulative(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from a rank to the part of `total` that all lower ranks have."""
+        starts = np.flatnonzero(np.diff(self.counts, prepend=-1))
+        rare_counts, rare_sizes = np.array(self.rare, np.int64).reshape(-1, 2).T
+        sizes = np.append(np.diff(starts, append=len(self.counts)), rare_sizes)
+        sums = offsets(sizes * (np.append(self.counts[starts], rare_counts) + 1))
+        return partial(np.interp, xp=offsets(np.append(sizes, 1)), fp=np.append(sums, self.total))
+
+    def log_unigrams(self, ranks: np.ndarray) -> np.ndarray:
+        """log10 of the add-one unigram probability of each rank."""
+        below = self.cumulative()
+        shares = np.append(self.counts + 1.0, 0).take(ranks, mode="clip")
+        beyond = np.flatnonzero(shares == 0)
+        shares[beyond] = below(ranks[beyond] + 1) - below(ranks[beyond])
+        return np.log10(shares / self.total)
+
+    def layout(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks that bound the classes, and the power of `width` that each class fits in."""
+        below, end, powers = self.cumulative(), self.unknown + 1, np.array([1])
+        while powers[-1] < end:
+            powers = np.append(powers, powers[-1] * self.width)
+        bounds, start = np.full(self.width + 1, end), 0
+        for number in range(self.width):
+            if start >= end:
+                break
+            bounds[number] = start
+            fair = (self.total - below(start)) / (self.width - number)
+            start += powers[np.abs(np.log((below(start + powers) - below(start)) / fair)).argmin()]
+        return bounds, powers[np.searchsorted(powers, np.diff(bounds))]
 
 
 def choices(
     classes: Classes, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray
 ) -> Iterator[Choices]:
-    """Both softmax steps for all tokens. `weights` has the axes template, row and outcome."""
-    grid = classes.grid().astype(np.float32)
-    word_class, place = classes.cells(ranks)
-    contexts = _contexts(ranks, lengths)
+    """All softmax steps for all tokens. `weights` has the axes template, row and outcome."""
+    below, (bounds, capacities) = classes.cumulative(), classes.layout()
+    class_priors = np.diff(below(bounds)).astype(np.float32)[None]
+    # In the order of rank, the tokens of a part are neighbours and can share its priors.
+    contexts, order = _contexts(ranks, lengths), np.argsort(ranks)
     for start in range(0, len(ranks), _STRIDE):
-        tokens = np.arange(start, min(start + _STRIDE, len(ranks)))
-        rows, chances = _softmax(weights, [keys[tokens] for keys in contexts], grid.sum(axis=1))
-        yield Choices(tokens, rows, chances, word_class[tokens])
-
-        tokens = tokens[word_class[tokens] < classes.width - 1]
-        salt = word_class[tokens].astype(np.uint64) + np.uint64(1)
-        priors = grid.take(word_class[tokens], axis=0)
-        rows, chances = _softmax(weights, [keys[tokens] + salt for keys in contexts], priors)
-        yield Choices(tokens, rows, chances, place[tokens])
+        tokens = order[start : start + _STRIDE]
+        word_class = np.searchsorted(bounds, ranks[tokens], "right") - 1
+        keys = [some[tokens] for some in contexts]
+        rows, chances = _softmax(weights, keys, class_priors, np.zeros_like(tokens))
+        yield Choices(tokens, rows, chances, word_class)
+
+        first, size = bounds[word_class], capacities[word_class]
+        while (is_open := size > 1).any():
+            tokens, first, size = tokens[is_open], first[is_open], size[is_open] // classes.width
+            is_new = np.diff(first, prepend=-1) > 0
+            cuts = first[is_new, None] + size[is_new, None] * np.arange(classes.width + 1)
+            priors = np.diff(below(cuts)).astype(np.float32)
+            salt = first.astype(np.uint64) * _MIXER + size.astype(np.uint64)
+            keys = [some[tokens] + salt for some in contexts]
+            rows, chances = _softmax(weights, keys, priors, is_new.cumsum() - 1)
+            place = (ranks[tokens] - first) // size
+            yield Choices(tokens, rows, chances, place)
+            first += place * size
 
 
 def log_lifts(
     classes: Classes, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """For each token, log10 of its probability in context over its unigram probability."""
-    lifts = -np.log10(classes.grid()[classes.cells(ranks)])
+    lifts = -classes.log_unigrams(ranks)
     for step in choices(classes, weights, ranks, lengths):
         lifts[step.tokens] += np.log10(step.chances[np.arange(len(step.tokens)), step.outcomes])
     return lifts
@@ -125,7 +166,11 @@ def add_counts(step: Choices, observed: np.ndarray, expected: np.ndarray) -> Non
     n_rows = observed.shape[-1]
     for template, rows in enumerate(step.rows):
         np.add.at(observed[template].reshape(-1), step.outcomes * n_rows + rows, 1.0)
-    for outcome, chances in enumerate(np.ascontiguousarray(step.chances.T, np.float64)):
+    by_outcome = np.empty(step.chances.shape[::-1], np.float32)
+    for start in range(0, len(step.tokens), _BLOCK):
+        by_outcome[:, start : start + _BLOCK] = step.chances[start : start + _BLOCK].T
+    for outcome, chances in enumerate(by_outcome):
+        chances = chances.astype(expected.dtype)
         for template, rows in enumerate(step.rows):
             np.add.at(expected[template, outcome], rows, chances)
 
@@ -144,14 +189,18 @@ def _contexts(ranks: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
 
 
 def _softmax(
-    weights: np.ndarray, contexts: list[np.ndarray], priors: np.ndarray
+    weights: np.ndarray, contexts: list[np.ndarray], priors: np.ndarray, parts: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray]:
+    """The weight rows and chances of some tokens; `parts` names each one's row of `priors`."""
     half, n_rows = np.uint64(32), np.uint64(weights.shape[1])
     rows = [(((keys * _MIXER) >> half) * n_rows >> half).view(np.int64) for keys in contexts]
-    chances = weights[0].take(rows[0], axis=0)
-    for table, some in zip(weights[1:], rows[1:]):
-        chances += table.take(some, axis=0)
-    np.exp(chances, out=chances)
-    chances *= priors
-    chances /= np.einsum("ij->i", chances)[:, None]
+    chances = priors.take(parts, axis=0)
+    for start in range(0, len(parts), _BLOCK):
+        block = slice(start, start + _BLOCK)
+        odds = weights[0].take(rows[0][block], axis=0)
+        for table, some in zip(weights[1:], rows[1:]):
+            odds += table.take(some[block], axis=0)
+        np.exp(odds, out=odds)
+        odds *= chances[block]
+        np.divide(odds, np.einsum("ij->i", odds)[:, None], out=chances[block])
     return rows, chances

@@ -49,6 +49,31 @@ def test_the_chances_of_all_next_tokens_add_up_to_one():
     assert unigram @ 10 ** np.array(lifts) == pytest.approx(1, abs=1e-6)
 
 
+def test_every_rare_word_has_a_chance_of_its_own():
+    rare = [(2, 10), (1, 90)]
+    classes = maxent.Classes(CLASSES.words, CLASSES.counts, 250, 3, rare)
+    unigram = np.array([*CLASSES.counts + 1, *[3] * 10, *[2] * 90, 1]) / 250
+    weights = np.random.default_rng(0).normal(size=(len(maxent.TEMPLATES), 999, 3))
+    ranks = np.array([[2, 50, 0, rank] for rank in range(len(unigram))])
+    lengths = np.full(len(ranks), 4)
+    lifts = maxent.log_lifts(classes, weights.astype(np.float32), ranks.ravel(), lengths)[3::4]
+    assert len(set(lifts)) == len(unigram)
+    assert unigram @ 10**lifts == pytest.approx(1, abs=1e-6)
+
+
+@pytest.mark.parametrize("head_words", [0, 1 << 18])
+def test_context_decides_between_equally_rare_words(spark, head_words):
+    common = " ".join(f"common{number}" for number in range(1100))
+    pairs = [f"key{number} value{number}" for number in range(20)]
+    training = documents(spark, enumerate([common] * 40 + pairs * 30))
+    model = language_model.train(training, steps=2, head_words=head_words)
+    unseen = documents(spark, enumerate(["key3 value3", "key3 value4", "key4 value3"]))
+    fitting, *wrong = sorted(language_model.score(unseen, model).collect())
+    for other in wrong:
+        assert fitting.base_score == pytest.approx(other.base_score)
+        assert fitting.score > other.score + 0.3
+
+
 def test_observed_less_expected_is_the_gradient():
     tokens = maxent.Tokens.of(pa.array(["a b c a rare f e", "", "d d b"]))
     text, weights = (CLASSES.ranks(tokens), tokens.lengths), random_weights()
