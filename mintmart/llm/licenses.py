@@ -1,9 +1,10 @@
 """Find licences by the Dice coefficient over word bigrams, with DataFrame operations only."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
@@ -22,6 +23,9 @@ _SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 # Keeps rounding from moving a size bound past a whole number that it equals.
 _TOLERANCE = 1e-9
 
+# Windows meet their rivals in blocks of this many bigrams, not across the whole document.
+_BLOCK = 256
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, min_dice: float = 0.8
@@ -34,6 +38,10 @@ def scan_licenses(
     passage is only joined to the templates whose size admits `min_dice`. Each passage names its
     best template.
 
+    Each template is also compared with every window of its length, so no single word has to be
+    intact. Licences resemble each other, so a window yields to any better-fitting one that covers
+    over half of it.
+
     Returns `doc_id` and `licenses`: each `license` found, with its `dice` and its `shared` bigrams,
     most shared first. The first one's are repeated as `license` and `dice`. Ties go to the greater
     coefficient, then to the first name.
@@ -46,12 +54,13 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     known = _prepared(docs.sparkSession, default_templates() if templates is None else templates)
     rows = texts(docs).select(identity().alias("document"), "text")
+    readings = with_computed(rows, "text", _normalised(F.col("text")))
 
     size, ratio = F.size("wanted"), min_dice / (2 - min_dice)
     admitted = F.sequence(F.ceil(size * ratio - _TOLERANCE), F.floor(size / ratio + _TOLERANCE))
     sizes = known.select("template", F.explode(admitted).alias("size"))
     candidates = (
-        _passages(rows, known)
+        _passages(readings, known)
         .join(F.broadcast(sizes), "size")
         .join(F.broadcast(known.select("template", "license", "wanted")), "template")
     )
@@ -61,10 +70,13 @@ def scan_licenses(
     match = F.struct("license", "dice", "shared").alias("match")
     by_fit = F.struct(-F.col("dice"), -F.col("shared"), match)
     by_evidence = F.struct(-F.col("match.shared"), -F.col("match.dice"), "match")
+    windows = _unbeaten(_windows(_regions(readings, known, ratio), known, min_dice))
     found = (
         compared.where(F.col("dice") >= min_dice)
         .groupBy("document", "passage", "start")
         .agg(F.min(by_fit)["match"].alias("match"))
+        .select("document", "match")
+        .unionByName(windows.select("document", match))
         .groupBy("document", "match.license")
         .agg(F.min(by_evidence).alias("ranked"))
         .groupBy("document")
@@ -133,7 +145,6 @@ def _passages(rows: DataFrame, known: DataFrame) -> DataFrame:
         spans = F.transform(lengths_after[bigram], lambda length: span(at + 1, length))
         return F.when(bigram.isin(*lengths), spans)
 
-    rows = with_computed(rows, "text", _normalised(F.col("text")))
     pieces = F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", "\n"))
     rows = rows.select("document", F.posexplode(F.array_distinct(pieces)).alias("passage", "text"))
     whole = F.array(span(F.lit(1), F.size("bigrams")))
@@ -145,3 +156,109 @@ def _passages(rows: DataFrame, known: DataFrame) -> DataFrame:
     return with_computed(rows, "found", found).select(
         "document", "passage", "start", "found", F.size("found").cast("long").alias("size")
     )
+
+
+def _regions(rows: DataFrame, known: DataFrame, ratio: float) -> DataFrame:
+    """The stretches of `bigrams`, each from an `origin`, that hold all matches of a `template`.
+
+    A match shares at least `ratio` of the template's bigrams. The template's anchors are its rarest
+    bigrams, one more than a match can lack, so every matching window holds an anchor.
+    """
+    wanted = dict(known.select("template", "wanted").collect())
+    uses, anchors = Counter(bigram for some in wanted.values() for bigram in some), []
+    for template in range(max(wanted, default=0) + 1):
+        some = sorted(wanted.get(template, [0]), key=lambda bigram: (uses[bigram], bigram))
+        anchors.append(some[: len(some) - math.ceil(len(some) * ratio - _TOLERANCE) + 1])
+
+    # Thousands of literals are far quicker to parse than to build one by one.
+    def listed(bigrams: Iterable[int]) -> str:
+        return ", ".join(f"{bigram}L" for bigram in sorted(bigrams))
+
+    anchors_of = F.array(*(F.expr(f"array({listed(some)})") for some in anchors))
+    marked = f"if(bigram in ({listed(set().union(*anchors))}), place, null)"
+    marks = F.array_compact(F.expr(f"transform(bigrams, (bigram, place) -> {marked})"))
+    bigrams, hits, length = F.col("bigrams"), F.col("hits"), F.col("length")
+    rows = with_computed(_with_bigrams(rows), "marks", marks).where(F.size("marks") > 0)
+    present = F.array_distinct(F.transform("marks", lambda at: bigrams[at]))
+    hinted = F.transform(anchors_of, lambda some, n: F.when(F.arrays_overlap("present", some), n))
+    rows = with_computed(with_computed(rows, "present", present), "hinted", F.array_compact(hinted))
+    rows = rows.select("document", "bigrams", "marks", F.explode("hinted").alias("template"))
+    known = known.withColumn("anchors", anchors_of[F.col("template")])
+    rows = rows.join(F.broadcast(known), "template")
+    own = F.filter("marks", lambda at: F.array_contains("anchors", bigrams[at]))
+
+    def apart(way: int) -> Column:
+        def is_apart(at: Column, number: Column) -> Column:
+            return F.coalesce(F.abs(F.get(hits, number + way) - at) >= length, F.lit(True))
+
+        return F.filter(hits, is_apart)
+
+    def region(first: Column, last: Column) -> Column:
+        origin = F.greatest(first - length + 1, F.lit(0))
+        stretch = F.slice(bigrams, origin + 1, last + length - origin)
+        return F.struct(origin.alias("origin"), stretch.alias("bigrams"))
+
+    def can_match(some: Column) -> Column:
+        shared = F.size(F.array_intersect(some["bigrams"], "wanted"))
+        return shared >= F.size("wanted") * ratio - _TOLERANCE
+
+    regions = F.filter(F.zip_with(apart(-1), apart(1), region), can_match)
+    rows = with_computed(with_computed(rows, "hits", own), "regions", regions)
+    length = F.least(length, F.size(bigrams)).alias("length")
+    return rows.select("document", "template", length, F.inline("regions"))
+
+
+def _windows(regions: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """The `start` and `length` of each window that matches its region's template.
+
+    A bigram counts in the windows that hold it but not its previous occurrence. Their starts are
+    consecutive, so running sums give the size and the shared bigrams of all windows at once.
+    """
+    region = ["document", "template", "length", "origin", "last"]
+    at, length, change = F.col("at"), F.col("length"), F.col("change")
+    wanted = known.select("template", F.explode("wanted").alias("bigram"), F.lit(1).alias("hit"))
+    previous = F.lag(at, 1, -1).over(Window.partitionBy(*region, "bigram").orderBy(at))
+    enters = F.greatest(F.col("previous"), at - length) + 1
+    changes = F.stack(F.lit(2), enters, F.lit(1), at + 1, F.lit(-1)).alias("start", "change")
+    so_far = Window.partitionBy(*region).orderBy("start")
+    counted = (
+        regions.withColumn("last", F.size("bigrams") - length)
+        .groupBy(*region)
+        .agg(F.first("bigrams").alias("bigrams"))
+        .select(*region, F.posexplode("bigrams").alias("at", "bigram"))
+        .withColumn("previous", previous)
+        .join(F.broadcast(wanted), ["template", "bigram"], "left")
+        .select(*region, "hit", changes)
+        .where(F.col("start") <= F.col("last"))
+        .groupBy(*region, "start")
+        .agg(F.sum(change).alias("size"), F.sum(change * F.zeroifnull("hit")).alias("shared"))
+        .withColumns({name: F.sum(name).over(so_far).cast("int") for name in ("size", "shared")})
+    )
+    sizes = known.select("template", "license", F.size("wanted").alias("n_wanted"))
+    dice = (2 * F.col("shared") / (F.col("size") + F.col("n_wanted"))).alias("dice")
+    start = (F.col("origin") + F.col("start")).alias("start")
+    return (
+        counted.join(F.broadcast(sizes), "template")
+        .select("document", start, length, "license", dice, "shared")
+        .where(F.col("dice") >= min_dice)
+    )
+
+
+def _unbeaten(windows: DataFrame) -> DataFrame:
+    """The windows of which no better one covers over half. Such a one would hold their middle."""
+    start, length = F.col("start"), F.col("length")
+    fit = F.struct(
+        (-F.col("dice")).alias("dice"), (-F.col("shared")).alias("shared"), "license", start
+    )
+    windows = materialized(windows, "windows").withColumns({"end": start + length, "fit": fit})
+    blocks = F.explode(F.sequence(F.floor(start / _BLOCK), F.floor(F.col("end") / _BLOCK)))
+    rival = F.struct("start", "end", "fit").alias("rival")
+    rivals = windows.select("document", rival, blocks.alias("block")).alias("rivals")
+    windows = windows.withColumn("middle", F.floor((start + length / 2) / _BLOCK)).alias("own")
+    beaten = [
+        F.col("own.document") == F.col("rivals.document"),
+        F.col("middle") == F.col("block"),
+        F.col("rival.fit") < F.col("fit"),
+        2 * (F.least("end", "rival.end") - F.greatest("start", "rival.start")) > length,
+    ]
+    return windows.join(rivals, beaten, "left_anti")

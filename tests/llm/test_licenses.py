@@ -17,6 +17,30 @@ def full_text(name):
     return max((text for known, text in default_templates() if known == name), key=len)
 
 
+def by_brute_force(words, templates, min_dice):
+    """The licences of one line without any template's opening, from the line and all windows."""
+    bigrams, whole, windows = list(pairwise(words)), [], []
+    for name, wording in templates:
+        wanted = list(pairwise(re.findall(r"\w+", wording.lower())))
+        length = min(len(wanted), len(bigrams))
+        slid = [(windows, start, start + length) for start in range(len(bigrams) - length + 1)]
+        for matches, start, end in [(whole, 0, len(bigrams)), *slid]:
+            found = set(bigrams[start:end])
+            shared = len(found.intersection(wanted))
+            if (dice := 2 * shared / (len(found) + len(set(wanted)))) >= min_dice:
+                matches.append((-dice, -shared, name, start, end))
+
+    def beats(rival, own):
+        covered = min(rival[4], own[4]) - max(rival[3], own[3])
+        return rival[:4] < own[:4] and 2 * covered > own[4] - own[3]
+
+    kept = [own for own in windows if not any(beats(rival, own) for rival in windows)]
+    best = {}
+    for dice, shared, name, *_ in sorted(sorted(whole)[:1] + kept, key=lambda m: (m[1], m)):
+        best.setdefault(name, (name, -dice, -shared))
+    return list(best.values())
+
+
 def test_every_template_names_its_own_licence(spark):
     templates = default_templates()
     scan = scan_licenses(documents(spark, enumerate(text for _, text in templates)))
@@ -56,17 +80,12 @@ def test_size_bounds_lose_no_match(spark, min_dice):
         for body in bodies.values()
         for _ in range(12)
     ]
-    # No text has a template's first word, so each one is a single passage.
+    # No text has a template's first word, so each one is a single passage with its windows.
     templates = [Template(name, " ".join(["opening", *body])) for name, body in bodies.items()]
 
     def best(text):
-        found, matches = set(pairwise(text)), []
-        for name, wording in templates:
-            wanted = set(pairwise(wording.split()))
-            shared = len(found & wanted)
-            matches.append((-2 * shared / (len(found) + len(wanted)), -shared, name))
-        dice, _, name = min(matches)
-        return (name, -dice) if -dice >= min_dice else (None, None)
+        matches = by_brute_force(text, templates, min_dice)
+        return matches[0][:2] if matches else (None, None)
 
     scan = scan_licenses(documents(spark, enumerate(map(" ".join, texts))), templates, min_dice)
     expected = [(number, *best(text)) for number, text in enumerate(texts)]
@@ -74,6 +93,38 @@ def test_size_bounds_lose_no_match(spark, min_dice):
     assert bag(scan.select("doc_id", "license", "dice")) == bag(expected)
 
 
+def test_an_embedded_licence_is_found_without_its_opening(spark):
+    # The project's name is made up.
+    headers = [one for one in default_templates() if re.match("This .* is free", one.text)]
+    header = dict(headers)["GPL-3.0"].replace("This program", "Foobar")
+    text = f"{prose(50, 1)}\n\n{header}\n{prose(300, 2)}"
+    expected = by_brute_force(re.findall(r"\w+", text.lower()), headers, 0.8)
+    assert [name for name, _, _ in expected] == ["GPL-3.0"]
+    assert scan_licenses(documents(spark, [(1, text)])).first().licenses == expected
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8])
+def test_anchors_lose_no_window(spark, min_dice):
+    choose = random.Random(7)
+
+    def words(count):
+        return [f"w{choose.randrange(12)}" for _ in range(count)]
+
+    def edited(body):
+        kept = [[word] if choose.random() < 0.93 else words(choose.randrange(3)) for word in body]
+        return sum(kept, words(choose.randrange(90)))
+
+    bodies = [words(3 + 4 * number) for number in range(8)]
+    templates = [Template(f"L{n}", " ".join(["opening", *body])) for n, body in enumerate(bodies)]
+    texts = [sum(map(edited, choose.choices(bodies, k=1 + n % 6)), []) for n in range(40)]
+    rows = [*enumerate(texts), (5, texts[5])]
+    docs = documents(spark, [(number, " ".join(text)) for number, text in rows])
+    expected = [(number, by_brute_force(text, templates, min_dice)) for number, text in rows]
+    assert sum(len(found) for _, found in expected) > 40
+    scan = scan_licenses(docs, templates, min_dice)
+    assert bag(scan.select("doc_id", "licenses")) == bag(expected)
+
+
 def test_odd_rows_and_ties(spark):
     templates = [Template(name, "this row is there twice") for name in ("B", "A")]
     scan = scan_licenses(documents(spark, ODD_DOCUMENTS), templates)
