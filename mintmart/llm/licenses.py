@@ -20,6 +20,9 @@ _COPYRIGHT = r"(?m)(?:copyright *(?:\(c\)|©|\d{4})|© *\d{4}).{0,100}?(?=all ri
 _WORD = r"[\p{L}\p{N}]+"
 _SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 
+# The columns that tell one reading of a document from all others.
+_READING = ("document", "reading")
+
 # Keeps rounding from moving a size bound past a whole number that it equals.
 _TOLERANCE = 1e-9
 
@@ -36,7 +39,7 @@ def scan_licenses(
     words occur, the excerpt of that template's length. Case, punctuation, line breaks and copyright
     statements don't count. Sets of `a` and `b` bigrams reach `2 min(a, b) / (a + b)` at most, so a
     passage is only joined to the templates whose size admits `min_dice`. Each passage names its
-    best template.
+    best template. A text with copyright lines is scanned both without and with them.
 
     Each template is also compared with every window of its length, so no single word has to be
     intact. Licences resemble each other, so a window yields to any better-fitting one that covers
@@ -54,7 +57,7 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     known = _prepared(docs.sparkSession, default_templates() if templates is None else templates)
     rows = texts(docs).select(identity().alias("document"), "text")
-    readings = with_computed(rows, "text", _normalised(F.col("text")))
+    readings = _readings(rows)
 
     size, ratio = F.size("wanted"), min_dice / (2 - min_dice)
     admitted = F.sequence(F.ceil(size * ratio - _TOLERANCE), F.floor(size / ratio + _TOLERANCE))
@@ -73,7 +76,7 @@ def scan_licenses(
     windows = _unbeaten(_windows(_regions(readings, known, ratio), known, min_dice))
     found = (
         compared.where(F.col("dice") >= min_dice)
-        .groupBy("document", "passage", "start")
+        .groupBy(*_READING, "passage", "start")
         .agg(F.min(by_fit)["match"].alias("match"))
         .select("document", "match")
         .unionByName(windows.select("document", match))
@@ -91,11 +94,19 @@ def scan_licenses(
     )
 
 
-def _normalised(text: Column) -> Column:
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT, "")
+def _readings(rows: DataFrame) -> DataFrame:
+    """Each normalised `text` without its copyright lines, and as a second `reading` with them.
+
+    Nothing marks the end of a copyright statement, and a licence may follow on the same line.
+    """
+    rows = with_computed(rows, "text", F.lower("text"))
+    both = F.array_distinct(F.array(F.regexp_replace("text", _COPYRIGHT, ""), "text"))
+    others = [name for name in rows.columns if name != "text"]
+    rows = with_computed(rows, "text", both)
+    rows, text = rows.select(*others, F.posexplode("text").alias("reading", "text")), F.col("text")
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return text
+    return with_computed(rows, "text", text)
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
@@ -114,9 +125,9 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     names, wordings = (F.lit(list(column)) for column in zip(*templates))
     listed = F.arrays_zip(names.alias("license"), wordings.alias("text"))
     rows = spark.range(1).select(F.posexplode(listed).alias("template", "entry"))
-    rows = rows.select("template", "entry.license", _normalised(F.col("entry.text")).alias("text"))
+    rows = _readings(rows.select("template", "entry.license", "entry.text"))
     prepared = _with_bigrams(rows).select(
-        "template",
+        (F.col("template") + len(templates) * F.col("reading")).alias("template"),
         "license",
         F.array_distinct("bigrams").alias("wanted"),
         F.col("bigrams")[0].alias("opening"),
@@ -146,15 +157,15 @@ def _passages(rows: DataFrame, known: DataFrame) -> DataFrame:
         return F.when(bigram.isin(*lengths), spans)
 
     pieces = F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", "\n"))
-    rows = rows.select("document", F.posexplode(F.array_distinct(pieces)).alias("passage", "text"))
+    rows = rows.select(*_READING, F.posexplode(F.array_distinct(pieces)).alias("passage", "text"))
     whole = F.array(span(F.lit(1), F.size("bigrams")))
     quoted = F.flatten(F.array_compact(F.transform("bigrams", excerpts)))
     spans = F.when(F.col("passage") == 0, F.concat(whole, quoted)).otherwise(whole)
     rows = with_computed(_with_bigrams(rows), "spans", spans)
-    rows = rows.select("document", "passage", "bigrams", F.inline("spans"))
+    rows = rows.select(*_READING, "passage", "bigrams", F.inline("spans"))
     found = F.array_distinct(F.slice("bigrams", F.col("start"), F.col("length")))
     return with_computed(rows, "found", found).select(
-        "document", "passage", "start", "found", F.size("found").cast("long").alias("size")
+        *_READING, "passage", "start", "found", F.size("found").cast("long").alias("size")
     )
 
 
@@ -182,7 +193,7 @@ def _regions(rows: DataFrame, known: DataFrame, ratio: float) -> DataFrame:
     present = F.array_distinct(F.transform("marks", lambda at: bigrams[at]))
     hinted = F.transform(anchors_of, lambda some, n: F.when(F.arrays_overlap("present", some), n))
     rows = with_computed(with_computed(rows, "present", present), "hinted", F.array_compact(hinted))
-    rows = rows.select("document", "bigrams", "marks", F.explode("hinted").alias("template"))
+    rows = rows.select(*_READING, "bigrams", "marks", F.explode("hinted").alias("template"))
     known = known.withColumn("anchors", anchors_of[F.col("template")])
     rows = rows.join(F.broadcast(known), "template")
     own = F.filter("marks", lambda at: F.array_contains("anchors", bigrams[at]))
@@ -205,7 +216,7 @@ def _regions(rows: DataFrame, known: DataFrame, ratio: float) -> DataFrame:
     regions = F.filter(F.zip_with(apart(-1), apart(1), region), can_match)
     rows = with_computed(with_computed(rows, "hits", own), "regions", regions)
     length = F.least(length, F.size(bigrams)).alias("length")
-    return rows.select("document", "template", length, F.inline("regions"))
+    return rows.select(*_READING, "template", length, F.inline("regions"))
 
 
 def _windows(regions: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
@@ -214,7 +225,7 @@ def _windows(regions: DataFrame, known: DataFrame, min_dice: float) -> DataFrame
     A bigram counts in the windows that hold it but not its previous occurrence. Their starts are
     consecutive, so running sums give the size and the shared bigrams of all windows at once.
     """
-    region = ["document", "template", "length", "origin", "last"]
+    region = [*_READING, "template", "length", "origin", "last"]
     at, length, change = F.col("at"), F.col("length"), F.col("change")
     wanted = known.select("template", F.explode("wanted").alias("bigram"), F.lit(1).alias("hit"))
     previous = F.lag(at, 1, -1).over(Window.partitionBy(*region, "bigram").orderBy(at))
@@ -239,7 +250,7 @@ def _windows(regions: DataFrame, known: DataFrame, min_dice: float) -> DataFrame
     start = (F.col("origin") + F.col("start")).alias("start")
     return (
         counted.join(F.broadcast(sizes), "template")
-        .select("document", start, length, "license", dice, "shared")
+        .select(*_READING, start, length, "license", dice, "shared")
         .where(F.col("dice") >= min_dice)
     )
 
@@ -253,10 +264,10 @@ def _unbeaten(windows: DataFrame) -> DataFrame:
     windows = materialized(windows, "windows").withColumns({"end": start + length, "fit": fit})
     blocks = F.explode(F.sequence(F.floor(start / _BLOCK), F.floor(F.col("end") / _BLOCK)))
     rival = F.struct("start", "end", "fit").alias("rival")
-    rivals = windows.select("document", rival, blocks.alias("block")).alias("rivals")
+    rivals = windows.select(*_READING, rival, blocks.alias("block")).alias("rivals")
     windows = windows.withColumn("middle", F.floor((start + length / 2) / _BLOCK)).alias("own")
     beaten = [
-        F.col("own.document") == F.col("rivals.document"),
+        *(F.col(f"own.{name}") == F.col(f"rivals.{name}") for name in _READING),
         F.col("middle") == F.col("block"),
         F.col("rival.fit") < F.col("fit"),
         2 * (F.least("end", "rival.end") - F.greatest("start", "rival.start")) > length,

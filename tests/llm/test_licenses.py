@@ -125,6 +125,23 @@ def test_anchors_lose_no_window(spark, min_dice):
     assert bag(scan.select("doc_id", "licenses")) == bag(expected)
 
 
+def test_a_notice_on_the_copyright_line_is_found(spark):
+    # The copyright holders are made up.
+    cases = [
+        ("Copyright (c) 2021 Example Ltd. Licensed under the MIT License.", ["MIT"]),
+        ("© 2020 Example. This work is licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        (
+            "© 2020 Example. Released under the ISC License. All rights reserved.",
+            ["ISC", "All-Rights-Reserved"],
+        ),
+        ("Copyright (c) 2021 Example Ltd.", []),
+    ]
+    scan = scan_licenses(documents(spark, enumerate(text for text, _ in cases))).collect()
+    assert {row.doc_id: [match[:2] for match in row.licenses] for row in scan} == {
+        number: [(name, 1.0) for name in names] for number, (_, names) in enumerate(cases)
+    }
+
+
 def test_odd_rows_and_ties(spark):
     templates = [Template(name, "this row is there twice") for name in ("B", "A")]
     scan = scan_licenses(documents(spark, ODD_DOCUMENTS), templates)
