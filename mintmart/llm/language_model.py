@@ -23,14 +23,18 @@ from mintmart.session import materialized
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in words.
 _HEAD_WORD_BYTES = 64
 
+# The fewest weights that a template gets by default, and the most. At the most, the model takes
+# 32 MiB and the gradient in each training task 128 MiB.
+_MIN_WEIGHTS, _MAX_WEIGHTS = 1 << 19, 1 << 21
+
 # Packed ranks that a task works on at once: about as many tokens as a batch of text has.
 _RANK_BYTES = BATCH_BYTES // 2
 
 # About the most tokens that one training task takes, so that losing it costs minutes at worst.
 _TASK_TOKENS = 200_000_000
 
-# The gradient is added up in this many slices, each by a task of its own.
-_GRADIENT_SLICES = 64
+# The gradient is added up in this many slices, and fetched in portions rather than all at once.
+_GRADIENT_SLICES, _GRADIENT_FETCHES = 64, 8
 _SLICE_SCHEMA = "slice int, counts binary"
 
 
@@ -51,7 +55,7 @@ class LanguageModel:
 def train(
     docs: DataFrame,
     width: int = 32,
-    hash_rows: int = 1 << 14,
+    hash_rows: int | None = None,
     steps: int = 6,
     penalty: float = 8.0,
     head_words: int = 1 << 18,
@@ -63,17 +67,21 @@ def train(
     gradient and Spark adds it up, so the model does not depend on the partitioning beyond rounding.
     `penalty` holds the weights of rare features near zero. At most `head_words` words are
     broadcast; all others are looked up by a join, and are predicted and serve as contexts alike.
+    By default a template has a weight per training token, from `_MIN_WEIGHTS` to `_MAX_WEIGHTS`.
 
     A null or empty text is one end token. Long texts count whole, and repeated rows each time. An
     empty table gives a model that knows only the unknown token. Other columns are ignored.
     """
-    if width < 2 or min(hash_rows, steps, penalty) <= 0:
+    if width < 2 or min(steps, penalty) <= 0 or (hash_rows is not None and hash_rows <= 0):
         raise ValueError("width must be at least 2, and hash_rows, steps and penalty positive")
     rows, context = texts(docs), docs.sparkSession.sparkContext
     vocabulary = _vocabulary(rows)
     train_tokens, classes, rare_words = _classes(vocabulary, head_words, width)
+    if hash_rows is None:
+        hash_rows = math.ceil(min(max(train_tokens, _MIN_WEIGHTS), _MAX_WEIGHTS) / width)
     weights = np.zeros((len(maxent.TEMPLATES), hash_rows, width), np.float32)
     precision = np.full_like(weights, penalty)
+    shape = (2, len(maxent.TEMPLATES), width, hash_rows)
 
     dealt = rows.select(F.pmod(F.xxhash64("doc_id", "text"), steps).alias("step"), "text")
     common, rare = _ranked(dealt, "step", classes, rare_words, partitioned=True)
@@ -84,13 +92,8 @@ def train(
         is_due = F.col("step") == step
         share = _together(common.where(is_due), rare.where(is_due)).coalesce(tasks)
         shared_weights = context.broadcast(weights)
-        observed, expected = _feature_counts(share, shared_classes, shared_weights)
+        _update(weights, precision, _feature_counts(share, shared_classes, shared_weights, shape))
         shared_weights.destroy()
-        # Each weight's step is scaled by the curvature seen so far. This step's counts once per
-        # template, because every template may be making the same correction.
-        curvature = (observed + expected) / 2
-        weights += (observed - expected) / (precision + len(maxent.TEMPLATES) * curvature)
-        precision += curvature
     shared_classes.destroy()
     return LanguageModel(vocabulary, rare_words, train_tokens, classes, weights)
 
@@ -224,10 +227,20 @@ def _training_tasks(tokens: float, n_weights: int, cores: int) -> int:
     return math.ceil(max(min(tokens / n_weights, cores), tokens / _TASK_TOKENS))
 
 
-def _feature_counts(share: DataFrame, class_fields: Broadcast, weights: Broadcast) -> np.ndarray:
+def _update(weights: np.ndarray, precision: np.ndarray, counts: np.ndarray) -> None:
+    """One gradient step in place, a template at a time to keep the working arrays small."""
+    for table, seen, observed, expected in zip(weights, precision, *counts):
+        # Each weight's step is scaled by the curvature seen so far. This step's counts once per
+        # template, because every template may be making the same correction.
+        curvature = (observed + expected) / 2
+        table += (observed - expected) / (seen + len(maxent.TEMPLATES) * curvature)
+        seen += curvature
+
+
+def _feature_counts(
+    share: DataFrame, class_fields: Broadcast, weights: Broadcast, shape: tuple[int, ...]
+) -> np.ndarray:
     """The observed and the expected count of each weight's feature in `share`."""
-    templates, hash_rows, width = weights.value.shape
-    shape = (2, templates, width, hash_rows)
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, counts = maxent.Classes(**class_fields.value), np.zeros(shape)
@@ -243,9 +256,12 @@ def _feature_counts(share: DataFrame, class_fields: Broadcast, weights: Broadcas
         yield _slice_row(key[0].as_py(), total)
 
     partial = share.select("ranks", "rare_ranks").mapInArrow(count_features, _SLICE_SCHEMA)
-    totals = partial.groupBy("slice").applyInArrow(add_up, _SLICE_SCHEMA).collect()
-    counts = np.frombuffer(b"".join(part for _, part in sorted(totals)), np.float32)
-    return (counts.reshape(shape) if totals else np.zeros(shape, np.float32)).swapaxes(-1, -2)
+    totals = partial.repartition(_GRADIENT_FETCHES, "slice").groupBy("slice")
+    counts = np.zeros(shape, np.float32)
+    slices = np.array_split(counts.reshape(-1), _GRADIENT_SLICES)
+    for number, part in totals.applyInArrow(add_up, _SLICE_SCHEMA).toLocalIterator(True):
+        slices[number][:] = np.frombuffer(part, np.float32)
+    return counts.swapaxes(-1, -2)
 
 
 def _slice_row(number: int, counts: np.ndarray) -> pa.RecordBatch:

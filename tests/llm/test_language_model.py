@@ -115,6 +115,12 @@ def test_counts_are_exact_beyond_the_broadcast_words(spark, head_words):
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+@pytest.mark.parametrize(("n_texts", "hash_rows"), [(800, 25_000), (2200, 1 << 16)])
+def test_the_weights_grow_with_the_corpus_up_to_their_bound(spark, n_texts, hash_rows):
+    docs = spark.range(n_texts).selectExpr("id as doc_id", "repeat('a b c ', 333) as text")
+    assert language_model.train(docs, steps=1).weights.shape[1] == hash_rows
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert language_model.score(documents(spark, []), model).collect() == []
