@@ -52,7 +52,7 @@ def read_templates(folder: str | Path) -> list[Template]:
 
 
 def default_templates() -> list[Template]:
-    """The texts or standard headers in `license_texts`, and the usual one-line notices."""
+    """The texts and standard headers in `license_texts`, and the usual one-line notices."""
     names = dict(_NAMES)
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
@@ -60,7 +60,8 @@ def default_templates() -> list[Template]:
             full_name = f"a Creative Commons {spelled} {version} {scope} License"
             names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", full_name]
 
-    templates = read_templates(Path(__file__).parent / "license_texts")
+    folder = Path(__file__).parent / "license_texts"
+    templates = read_templates(folder) + read_templates(folder / "full")
     for license_id, wordings in names.items():
         notices = [phrasing.format(name) for name in wordings for phrasing in _PHRASINGS]
         notices.append(f"SPDX-License-Identifier: {license_id}")

@@ -142,6 +142,14 @@ def test_a_notice_on_the_copyright_line_is_found(spark):
     }
 
 
+def test_full_texts_are_found_without_their_headers(spark):
+    terms, end, _ = full_text("Apache-2.0").partition("END OF TERMS AND CONDITIONS")
+    assert end and min(len(full_text("LGPL-3.0")), len(full_text("CC0-1.0"))) > 5000
+    texts = [terms, f"{prose(2000, 1)}\n{full_text('LGPL-3.0')}", full_text("CC0-1.0")]
+    scan = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "license")
+    assert bag(scan) == bag(enumerate(["Apache-2.0", "LGPL-3.0", "CC0-1.0"]))
+
+
 def test_odd_rows_and_ties(spark):
     templates = [Template(name, "this row is there twice") for name in ("B", "A")]
     scan = scan_licenses(documents(spark, ODD_DOCUMENTS), templates)
