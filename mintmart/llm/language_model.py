@@ -207,7 +207,7 @@ def _ranked(
 
 def _together(common: DataFrame, rare: DataFrame) -> DataFrame:
     """Both tables of `_ranked` as one. Lists outgrow their stored size, so none is broadcast."""
-    return common.join(rare.hint("merge"), rare.columns[:-1], "left")
+    return common.join(rare.select("row", "rare_ranks").hint("merge"), "row", "left")
 
 
 def _all_ranks(batch: pa.RecordBatch, classes: maxent.Classes) -> tuple[np.ndarray, np.ndarray]:
