@@ -1,6 +1,6 @@
 """Find and remove the training documents that quote a benchmark."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintmart.functions.computed import with_computed
@@ -27,23 +27,32 @@ def contamination(
     not listed. An empty benchmark hits nothing. Other columns are ignored.
     """
     windows = materialized(_windows(benchmark, window_words), "windows")
-    matches = index.search(windows, slop).join(windows.drop("terms"), "phrase_id")
+    matches = index.search(windows, slop).join(windows.select("phrase_id", "owners"), "phrase_id")
 
     in_order = Window.partitionBy(_ROW).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    item_ids = F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids")
+    owners = F.collect_set("owners").alias("owners")
     passages = (
         matches.withColumn("is_apart", F.col("start") > reach)
         .withColumn("passage", F.count_if("is_apart").over(in_order))
         .groupBy(*_ROW, "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), item_ids)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), owners)
     )
     hits = passages.groupBy(_ROW).agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.collect_list(F.struct("start", "end")).alias("passages"),
-        item_ids,
+        _united("owners"),
     )
-    report = index.documents().join(hits, _ROW, "left")
+    hits = materialized(hits, "hits")
+    # Lists outgrow their stored size, so they are not broadcast.
+    id_lists = windows.select("owners", "item_ids").dropDuplicates(["owners"]).hint("merge")
+    items = (
+        hits.select(*_ROW, F.explode("owners").alias("owners"))
+        .join(id_lists, "owners")
+        .groupBy(_ROW)
+        .agg(_united("item_ids"))
+    )
+    report = index.documents().join(hits, _ROW, "left").join(items, _ROW, "left")
     return report.select(
         "document.doc_id",
         "document",
@@ -68,8 +77,16 @@ def drop_contaminated(
     return docs.withColumn(key, identity()).join(hit, key, "left_anti").drop(key)
 
 
+def _united(lists: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists))).alias(lists)
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window as a phrase, with the items that have it."""
+    """Each distinct window as a phrase, with the items that have it.
+
+    `owners` is a digest of their ids. Matches carry it in place of the list, which may be long and
+    is mostly the same for all windows of a passage.
+    """
     if window_words < 1:
         raise ValueError("window_words must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), "text")
@@ -80,5 +97,6 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         items.select("item_id", F.explode(windows).alias("terms"))
         .groupBy("terms")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
         .withColumn("phrase_id", F.monotonically_increasing_id())
     )

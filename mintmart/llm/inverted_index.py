@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mintmart.llm.batches import bounded, lists, offsets, owners, places, slices, split_words
 from mintmart.llm.documents import identity, texts
+from mintmart.operators.sieve import Sieve, passing
 from mintmart.session import materialized
 
 # A word is a run of ASCII letters and digits, and of any characters beyond ASCII.
@@ -32,10 +33,20 @@ _INDEX_SCHEMA = (
     "documents array<struct<document: struct<doc_id: long, text_hash: long>, n_words: long>>"
 )
 _MATCH_COLUMNS = ("segment", "row", "doc_id", "phrase_id", "start", "end")
+_GROUP = ["segment", "block"]
 
 # A task gets about this many phrases at a time, and checks about this many places at once.
 _BLOCK_PHRASES, _CANDIDATES = 200_000, 500_000
 
+# A phrase's signature mixes the hashes of its first terms, turning by some bits after each.
+_SIGNED_TERMS, _TURN = 16, 7
+
+# Word positions whose signatures fit the processor's cache.
+_STRIDE = 1 << 14
+
+# Every word position is tried on the sieve of signatures, so it is roomy: up to 32 MiB.
+_SIEVE_BITS, _SIEVE_WORDS = 256, 1 << 22
+
 # The phrases' distinct terms are broadcast up to this size, and joined by a shuffle beyond it.
 _BROADCAST_BYTES, _BYTES_PER_TERM = 32 << 20, 48
 
@@ -84,10 +95,44 @@ class PositionalIndex:
         with a null or empty one, occurs nowhere. Returns `segment`, `row`, `doc_id`, `phrase_id`,
         and the word positions `start` and `end`, which count from 0 and exclude the end.
 
-        A phrase goes only to the segments that hold its rarest term.
+        An exact phrase goes only to the segments in which its terms seem to follow each other, so
+        the work grows with the index plus the phrases plus the matches. With `slop`, a phrase goes
+        to every segment that holds its rarest term.
+        """
+        has_terms = (F.size("terms") > 0) & F.forall("terms", lambda term: F.length(term) > 0)
+        phrases = phrases.select(F.col("phrase_id").cast("long"), "terms").where(has_terms)
+        probes, postings = self._by_rarest_term(phrases) if slop else self._by_signature(phrases)
+
+        def intersect(wanted: pa.Table, found: pa.Table) -> pa.Table:
+            return _matches(wanted, found, slop)
+
+        wanted = probes.select(*(F.col(key).alias(key) for key in _GROUP), "phrase_id", "terms")
+        both = wanted.groupBy(_GROUP).cogroup(postings.groupBy(_GROUP))
+        return both.applyInArrow(intersect, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
+
+    def _by_signature(self, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each phrase with the segments that hold its signature, and the lists of all terms.
+
+        Most words occur in most segments, so a single term would rule out few of them. What gets
+        to a segment here all but certainly occurs in it, so one block takes all phrases.
         """
-        is_term = F.forall("terms", lambda term: F.length(term) > 0)
-        phrases = phrases.select(F.col("phrase_id").cast("long"), "terms").where(is_term)
+        signed = phrases.select("*", F.lit(0).alias("block"), _signature().alias("signature"))
+        signed = materialized(signed, "phrases")
+        lengths = signed.agg(F.collect_set(F.size(F.slice("terms", 1, _SIGNED_TERMS)))).first()[0]
+        sieve = Sieve(signed, F.col("signature"), _SIEVE_BITS, _SIEVE_WORDS)
+        words = phrases.sparkSession.sparkContext.broadcast(sieve.words())
+
+        def sift(found: pa.Table) -> pa.Table:
+            return _signatures(found, lengths, words.value)
+
+        # Sifting and intersecting read the same shuffle.
+        postings = self._postings_for(signed).withColumn("hash", F.xxhash64("term"))
+        postings = postings.repartition(*_GROUP)
+        present = postings.groupBy(_GROUP).applyInArrow(sift, "segment long, signature long")
+        return present.join(signed.hint("merge"), "signature"), postings
+
+    def _by_rarest_term(self, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each phrase with the segments that hold its rarest term, and each block's lists."""
         blocks = max(1, math.ceil(phrases.count() / _BLOCK_PHRASES))
         phrases = phrases.withColumn("block", F.pmod(F.xxhash64("terms"), F.lit(blocks)))
         uses = phrases.withColumn("term", F.explode("terms"))
@@ -102,14 +147,7 @@ class PositionalIndex:
         probes = postings.select("block", "term", "segment").join(
             materialized(anchored, "anchors"), ["block", "term"]
         )
-
-        def intersect(wanted: pa.Table, found: pa.Table) -> pa.Table:
-            return _matches(wanted, found, slop)
-
-        keys = ["segment", "block"]
-        wanted = probes.select(*(F.col(key).alias(key) for key in keys), "phrase_id", "terms")
-        both = wanted.groupBy(keys).cogroup(postings.groupBy(keys))
-        return both.applyInArrow(intersect, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
+        return probes, postings
 
     def _postings_for(self, phrases: DataFrame) -> DataFrame:
         """For each `block` of phrases, the lists of its terms and the segments' directories."""
@@ -165,6 +203,37 @@ class _PostingLists:
         return self._keys[np.searchsorted(self._keys, keys)] - keys
 
 
+def _signature() -> Column:
+    """The signature of the phrase in `terms`."""
+
+    def extended(mixed: Column, term: Column) -> Column:
+        turned = F.shiftleft(mixed, _TURN).bitwiseOR(F.shiftrightunsigned(mixed, 64 - _TURN))
+        return turned.bitwiseXOR(F.xxhash64(term))
+
+    return F.aggregate(F.slice("terms", 1, _SIGNED_TERMS), F.lit(0).cast("long"), extended)
+
+
+def _signatures(postings: pa.Table, lengths: list[int], sieve: np.ndarray) -> pa.Table:
+    """The signatures that pass the sieve, of a segment's runs of terms with one of `lengths`."""
+    posting_lists = _PostingLists(postings)
+    positions = posting_lists.positions(np.arange(len(postings)))
+    hashes = np.zeros(positions.max(initial=-1) + 1, np.uint64)
+    term_hashes = postings["hash"].to_numpy().view(np.uint64)
+    hashes[positions] = np.repeat(term_hashes, posting_lists.frequencies)
+
+    found, longest = [hashes[:0]], max(lengths, default=0)
+    for start in range(0, len(hashes), _STRIDE):
+        runs = np.zeros(_STRIDE, np.uint64)
+        for offset in range(longest):
+            terms = hashes[start + offset :][:_STRIDE]
+            runs = (runs << _TURN | runs >> 64 - _TURN)[: len(terms)] ^ terms
+            if offset + 1 in lengths:
+                found.append(passing(runs, sieve))
+    signatures = np.unique(np.concatenate(found)).view(np.int64)
+    segment = np.full(len(signatures), postings["segment"][0].as_py())
+    return pa.table({"segment": segment, "signature": signatures})
+
+
 def _matches(phrases: pa.Table, postings: pa.Table, slop: int) -> pa.Table:
     """The matches of some phrases in one segment, given the lists of their terms."""
     if not len(phrases):

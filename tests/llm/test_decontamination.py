@@ -92,6 +92,31 @@ def test_phrase_and_proximity_search(spark, tmp_path, monkeypatch, as_if_large,
     )
 
 
+def test_exact_phrases_go_only_to_segments_that_have_them(spark, tmp_path, monkeypatch):
+    probes, matches = spark.sparkContext.accumulator(0), inverted_index._matches
+
+    def counted(phrases, postings, slop):
+        probes.add(len(phrases))
+        return matches(phrases, postings, slop)
+
+    monkeypatch.setattr(inverted_index, "_matches", counted)
+    texts = [random.Random(seed).sample("abcdefghijklmnopqrst", 20) for seed in range(30)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    index = PositionalIndex.build(docs, str(tmp_path / "index"), segment_bytes=1)
+    asked = [(number, words[number % 11 :]) for number, words in enumerate(texts)]
+    found = index.search(literal_rows(spark, asked, "phrase_id long, terms array<string>"))
+    assert bag(found.select("doc_id", "phrase_id", "end")) == bag((n, n, 20) for n in range(30))
+    assert probes.value == 30
+
+
+def test_every_place_of_a_long_text_is_searched(spark, tmp_path):
+    docs = documents(spark, [(1, "a b c " * 20_000)])
+    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+    asked = enumerate(map(list, ["abca", "bcab", "cabc"]))
+    found = index.search(literal_rows(spark, asked, "phrase_id long, terms array<string>"))
+    assert sorted(found.toArrow()["start"].to_pylist()) == list(range(60_000 - 3))
+
+
 def test_hits_items_and_passages(spark, tmp_path, corpus):
     PositionalIndex.build(documents(spark, corpus).coalesce(1), str(tmp_path / "index"))
     reopened = PositionalIndex(spark, str(tmp_path / "index"))
