@@ -29,7 +29,11 @@ _PATTERNS = {
 
 
 def staging_sql(model: StagingModel, raw: str) -> str:
-    """A statement that gives the rows of `model.build` over the table or view named `raw`."""
+    """A statement that gives the rows of `model.build` over the table or view named `raw`.
+
+    The winner's time is an aggregate of its own, so a query for ids and times reads no payloads.
+    """
+    event_type = sql_literals(model.event_type)
     envelope = ", ".join(ENVELOPE)
     top_names = dict.fromkeys(field.path.partition(".")[0] for field in model.fields.values())
     members = ", ".join(f"`{name}`: string" for name in top_names)
@@ -49,12 +53,13 @@ def staging_sql(model: StagingModel, raw: str) -> str:
     )
     return f"""
         WITH winners AS (
-            SELECT event_id, event_type,
+            SELECT event_id,
+                if(bool_or(inserted_at IS NULL), NULL, max(inserted_at)) AS latest_at,
                 max(struct(inserted_at IS NULL, inserted_at, payload, source)) AS latest
-            FROM {raw} WHERE event_type = {sql_literals(model.event_type)}
-            GROUP BY event_id, event_type
+            FROM {raw} WHERE event_type = {event_type}
+            GROUP BY event_id
         ), marked AS (
-            SELECT event_id, latest.source, event_type, latest.inserted_at,
+            SELECT event_id, latest.source, {event_type} AS event_type, latest_at AS inserted_at,
                 regexp_replace(latest.payload, {sql_literals(*MARK_NUMBERS)}) AS payload
             FROM winners
         ), framed AS (
