@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mintmart.models.staging import COPY_ORDER, EVENT_KEY
 from mintmart.operators.latest import latest_per_key
+from mintmart.operators.sieve import Sieve
 from mintmart.session import checkpointed, in_parallel
 from mintmart.sources.warehouse import PART, Update
 
@@ -44,13 +45,24 @@ def parts_of(rows: DataFrame, part: Column) -> set[str]:
 
 
 def upsert(
-    update: Update, name: str, rows: DataFrame, keys: Sequence[str], part: Column, parts: set[str]
+    update: Update,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    part: Column,
+    parts: set[str],
+    replacing: DataFrame | None = None,
 ) -> None:
-    """Put `rows` in the place of the stored rows with their `keys`. Both lie within `parts`."""
+    """Put `rows` in the place of the stored rows with their `keys`. Both lie within `parts`.
+
+    `replacing` names those of `rows` whose keys are stored, if the caller knows them.
+    """
     if name in update:
-        newer = rows.select(F.struct(*keys).alias("_newer"))
-        kept = update.read(name, parts).join(newer, F.struct(*keys) == F.col("_newer"), "left_anti")
-        rows = kept.unionByName(rows)
+        newer, key_hash = rows if replacing is None else replacing, F.xxhash64(*keys)
+        doubtful, kept = Sieve(newer, key_hash).split(update.read(name, parts), key_hash)
+        newer = newer.select(F.struct(*keys).alias("_newer"))
+        spared = doubtful.join(newer, F.struct(*keys) == F.col("_newer"), "left_anti")
+        rows = kept.unionByName(spared).unionByName(rows)
     update.replace_parts(name, rows.withColumn(PART, part), parts)
 
 
@@ -96,9 +108,9 @@ class Upserted:
         found = rows.agg(F.collect_set(self.layout()), F.collect_set("_vacated")).first()
         parts = {*found[0], *found[1]}
         if parts or self.name not in update:
-            stored = rows.drop("_vacated")
+            stored, beating = rows.drop("_vacated"), rows.dropna(subset="_vacated")
             writes = [
-                lambda: upsert(update, self.name, stored, EVENT_KEY, self.layout(), parts),
+                lambda: upsert(update, self.name, stored, EVENT_KEY, self.layout(), parts, beating),
                 lambda: self._remember(update, rows),
             ]
             in_parallel(update.spark, lambda write: write(), writes)
@@ -109,20 +121,28 @@ class Upserted:
         return f"{self.name}_keys"
 
     def _superseding(self, update: Update, copies: DataFrame) -> DataFrame:
-        """The copies that are new or beat the stored one, with that one's part as `_vacated`."""
-        hashes = copies.select(F.xxhash64(*EVENT_KEY).alias("key_hash"))
+        """The copies that are new or beat the stored one, with that one's part as `_vacated`.
+
+        Only events that may be on both sides are joined, so the others' payloads stay in place.
+        """
+        key_hash = F.xxhash64(*EVENT_KEY)
+        hashes = copies.select(key_hash.alias("key_hash"))
         buckets = parts_of(hashes, by_bucket("key_hash")())
         wanted = {part for part in update.parts(self._keys) if str(int(part) % _BUCKETS) in buckets}
         places = update.read(self._keys, wanted)
-        rival_parts = parts_of(places.join(hashes, "key_hash", "left_semi"), F.col("part"))
+        known = checkpointed(places.join(hashes, "key_hash", "left_semi"))
+        sieve = Sieve(known, F.col("key_hash"))
+        stored, _ = sieve.split(update.read(self.name, parts_of(known, F.col("part"))), key_hash)
+        contested, new = sieve.split(copies, key_hash)
         key, rank = F.struct(*EVENT_KEY), COPY_ORDER.rank()
-        rivals = update.read(self.name, rival_parts).select(
+        rivals = stored.select(
             key.alias("_key"), rank.alias("_rank"), self.layout().alias("_vacated")
         )
         return (
-            copies.join(rivals, key == F.col("_key"), "left")
+            contested.join(rivals, key == F.col("_key"), "left")
             .where(F.col("_rank").isNull() | (rank > F.col("_rank")))
             .drop("_key", "_rank")
+            .unionByName(new, allowMissingColumns=True)
         )
 
     def _remember(self, update: Update, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mintmart.session import checkpointed
 
-_SLOT, _WORD = "_slot", "_word"
+_HASH, _SLOT, _WORD = "_hash", "_slot", "_word"
 
 # Four runs of six bits in a hash each pick a bit of a word; the bits above them pick the word.
 _BIT_SHIFTS, _SLOT_SHIFT = (0, 6, 12, 18), 24
@@ -26,6 +26,13 @@ class Sieve:
         slots = rows.groupBy(self._slot(hashes).alias(_SLOT))
         self._words = checkpointed(slots.agg(F.bit_or(_bits(hashes)).alias(_WORD)))
 
+    def split(self, rows: DataFrame, hashes: Column) -> tuple[DataFrame, DataFrame]:
+        """The stored `rows` whose `hashes` pass, and all others. Neither are shuffled."""
+        is_slot, bits = self._slot(F.col(_HASH)) == F.col(_SLOT), _bits(F.col(_HASH))
+        joined = rows.withColumn(_HASH, hashes).join(F.broadcast(self._words), is_slot, "left")
+        passes = F.zeroifnull(_WORD).bitwiseAND(bits) == bits
+        return joined.where(passes).select(rows.columns), joined.where(~passes).select(rows.columns)
+
     def words(self) -> np.ndarray:
         """The filter as an array, for `passing`."""
         filled, words = self._words.toArrow(), np.zeros(self._size, np.int64)

@@ -146,3 +146,10 @@ def stopped_at(target: str, error: type[Exception] = InterruptedError):
     """Expect the block to be stopped where it first calls `target`, a dotted name."""
     with mock.patch(target, side_effect=InterruptedError("stopped")), pytest.raises(error):
         yield
+
+
+def shuffled_bytes(spark) -> int:
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -8,7 +8,27 @@ from mintmart.incremental.tables import TABLES, merge_events, merge_loaded
 from mintmart.ingest.raw_table import append_events
 from mintmart.sources.warehouse import Warehouse
 from tests.awkward_rows import AWKWARD_ROWS
-from tests.support import assert_same_rows, card, column, dicts, frame, order, stopped_at
+from tests.support import (
+    assert_same_rows,
+    card,
+    column,
+    dicts,
+    frame,
+    order,
+    shuffled_bytes,
+    stopped_at,
+)
+
+NOTE_BYTES = 40_000
+
+
+def payloads_shuffled(spark, warehouse, table, ids, time) -> float:
+    """Merge orders with a long note of made-up noise; how many notes' worth was shuffled."""
+    notes = {n: random.Random(n).randbytes(NOTE_BYTES // 2).hex() for n in ids}
+    rows = [order(f"o{n}", time, note=note) for n, note in notes.items()]
+    before = shuffled_bytes(spark)
+    merge_events(frame(spark, "raw_events", rows), warehouse, [table.name])
+    return (shuffled_bytes(spark) - before) / NOTE_BYTES
 
 
 def test_any_split_gives_the_tables_of_one_run(spark, warehouse, tmp_path):
@@ -93,6 +113,14 @@ def test_a_full_generation_of_keys_is_read_but_never_rewritten(spark, warehouse,
     assert sorted(days) == [1] * 19 + [2] * 19 + [3, 4]
 
 
+def test_events_without_a_rival_are_not_joined(spark, warehouse, as_if_large):
+    table = tables.DAILY_SKU_REVENUE
+    payloads_shuffled(spark, warehouse, table, range(100), "2024-01-01T00:00:00")
+    # The new rows are shuffled to find their latest copies, and all rows to be written.
+    assert payloads_shuffled(spark, warehouse, table, range(99, 199), "2024-01-01T01:00:00") < 350
+    assert column(warehouse.read(table.name), "orders") == [199]
+
+
 def test_stored_orders_follow_their_card(spark, warehouse):
     enriched = tables.ORDERS_WITH_CARDS.name
     runs = [

@@ -21,6 +21,7 @@ from mintmart.operators.ordered import (
 )
 from mintmart.operators.percentile import exact_percentile
 from mintmart.operators.rolling import with_rolling_deviation
+from mintmart.operators.sieve import Sieve, passing
 from mintmart.session import literal_rows
 from tests.support import assert_same_rows, column, dicts
 
@@ -181,3 +182,14 @@ def test_row_differences_count_repeats_and_match_nulls(spark):
     new = literal_rows(spark, [(None,), ("same",), ("fewer",), ("new",), ("new",)], "v string")
     found = {row["v"]: row[SURPLUS] for row in dicts(row_differences(old, new))}
     assert found == {"fewer": -1, "gone": -1, "new": 2}
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1, 20_000), (1 << 19, 1300)])
+def test_a_sieve_of_any_size_passes_all_its_hashes(spark, max_words, most):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    sieve = Sieve(rows.where("id < 1000"), F.col("hash"), max_words=max_words)
+    passed, others = (dict(side.collect()) for side in sieve.split(rows, F.col("hash")))
+    assert sorted([*passed, *others]) == list(range(20_000))
+    assert passed.keys() >= set(range(1000)) and len(passed) <= most
+    hashes = rows.toArrow()["hash"].to_numpy().view(np.uint64)
+    assert set(passing(hashes, sieve.words()).view(np.int64)) == set(passed.values())
