@@ -57,13 +57,14 @@ def upsert(
 
     `replacing` names those of `rows` whose keys are stored, if the caller knows them.
     """
+    kept = None
     if name in update:
         newer, key_hash = rows if replacing is None else replacing, F.xxhash64(*keys)
         doubtful, kept = Sieve(newer, key_hash).split(update.read(name, parts), key_hash)
         newer = newer.select(F.struct(*keys).alias("_newer"))
         spared = doubtful.join(newer, F.struct(*keys) == F.col("_newer"), "left_anti")
-        rows = kept.unionByName(spared).unionByName(rows)
-    update.replace_parts(name, rows.withColumn(PART, part), parts)
+        rows, kept = spared.unionByName(rows), kept.withColumn(PART, part)
+    update.replace_parts(name, rows.withColumn(PART, part), parts, kept)
 
 
 class Maintained(Protocol):

@@ -13,6 +13,7 @@ A read is a plain scan of those folders. A warehouse takes one writer at a time.
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -30,6 +31,12 @@ PART = "_part"
 _VERSION = "_version"
 _ROWS_PER_FILE = 1_000_000
 
+# A file's rows divided by this are a light load for one task.
+_SHARES_PER_FILE = 4
+
+# Parts are shuffled into few files again once they have this many times the files they need.
+_SPARE_FILES = 4
+
 
 class NoSuchTable(LookupError):
     """The warehouse has no table of that name."""
@@ -160,21 +167,27 @@ class Update(Snapshot):
         table.versions.append(self._version)
         return self._scan(name, [folder])
 
-    def replace_parts(self, name: str, rows: DataFrame, parts: Iterable[str] = ()) -> None:
+    def replace_parts(
+        self, name: str, rows: DataFrame, parts: Iterable[str] = (), kept: DataFrame | None = None
+    ) -> None:
         """Replace the parts that `rows` name in column `PART`, and empty any others in `parts`.
 
         The rows are counted first and must not change in between. A part gets a file, and a task,
         for about every million of them. Other parts are not touched.
+
+        `kept` are more such rows, read from the table's own files. Where they are many, they are
+        copied without a shuffle, until their parts have gathered too many files.
         """
         table = self._declare(name, rows.drop(PART))
-        sizes = dict(rows.groupBy(PART).count().collect())
+        sizes, kept_sizes = _sizes(rows), Counter() if kept is None else _sizes(kept)
+        if kept_sizes.total() > _ROWS_PER_FILE / _SHARES_PER_FILE and _is_compact(kept, kept_sizes):
+            spread = _spread(rows, sizes).unionByName(kept)
+        else:
+            spread = _spread(rows.unionByName(kept) if kept_sizes else rows, sizes + kept_sizes)
+        sizes += kept_sizes
         if sizes:
-            files = {part: math.ceil(size / _ROWS_PER_FILE) for part, size in sizes.items()}
-            several = {part: count for part, count in files.items() if count > 1} or {"": 1}
-            count = F.map_from_arrays(F.lit([*several]), F.lit([*several.values()]))[F.col(PART)]
-            tasks = max(self.spark.sparkContext.defaultParallelism, sum(several.values()))
-            spread = rows.repartition(tasks, PART, F.pmod(F.xxhash64(*rows.columns), count))
-            spread.write.partitionBy(PART).parquet(self._folder(name, self._version))
+            folder = self._folder(name, self._version)
+            spread.write.partitionBy(PART).parquet(folder, compression="zstd")
         for part in parts:
             table.version_of_part.pop(part, None)
         table.version_of_part |= dict.fromkeys(sizes, self._version)
@@ -192,7 +205,7 @@ class Update(Snapshot):
         return self._scan(name, [self._folder(name, version) for version in new])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table's appends as one version. A table in parts is always compact."""
+        """Rewrite a table's appends as one version. A table in parts compacts itself."""
         table, rows = self._table(name), self.read(name)
         if not table.versions:
             return
@@ -272,3 +285,23 @@ class Warehouse:
         """Publish `rows` as the whole table; return them as stored."""
         with self.update() as update:
             return update.replace(name, rows, sort_by=sort_by)
+
+
+def _sizes(rows: DataFrame) -> Counter[str]:
+    return Counter(dict(rows.groupBy(PART).count().collect()))
+
+
+def _files_needed(sizes: Counter[str]) -> dict[str, int]:
+    return {part: math.ceil(size / _ROWS_PER_FILE) for part, size in sizes.items()}
+
+
+def _is_compact(stored: DataFrame, sizes: Counter[str]) -> bool:
+    return len(stored.inputFiles()) < _SPARE_FILES * sum(_files_needed(sizes).values())
+
+
+def _spread(rows: DataFrame, sizes: Counter[str]) -> DataFrame:
+    """The rows of each file to be written in one task, given how many rows each part has."""
+    several = {part: count for part, count in _files_needed(sizes).items() if count > 1} or {"": 1}
+    count = F.map_from_arrays(F.lit([*several]), F.lit([*several.values()]))[F.col(PART)]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(several.values()))
+    return rows.repartition(tasks, PART, F.pmod(F.xxhash64(*rows.columns), count))

@@ -121,6 +121,19 @@ def test_events_without_a_rival_are_not_joined(spark, warehouse, as_if_large):
     assert column(warehouse.read(table.name), "orders") == [199]
 
 
+def test_many_kept_rows_are_shuffled_only_to_compact_their_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("mintmart.sources.warehouse._ROWS_PER_FILE", 200)
+    table, shuffled, files = tables.FCT_ORDERS, [], []
+    payloads_shuffled(spark, warehouse, table, range(100), "2024-01-01T00:00:00")
+    for run in range(1, 5):
+        time = f"2024-01-01T0{run}:00:00"
+        shuffled.append(payloads_shuffled(spark, warehouse, table, [run, 99 + run], time))
+        files.append(len(warehouse.read(table.name).inputFiles()))
+    assert max(shuffled[:3]) < 50 and max(files) <= 4
+    hours = [time.hour for time in column(warehouse.read(table.name), "order_ts")]
+    assert sorted(hours) == [0] * 96 + [1, 1, 2, 2, 3, 3, 4, 4]
+
+
 def test_stored_orders_follow_their_card(spark, warehouse):
     enriched = tables.ORDERS_WITH_CARDS.name
     runs = [
