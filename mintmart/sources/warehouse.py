@@ -300,8 +300,12 @@ def _is_compact(stored: DataFrame, sizes: Counter[str]) -> bool:
 
 
 def _spread(rows: DataFrame, sizes: Counter[str]) -> DataFrame:
-    """The rows of each file to be written in one task, given how many rows each part has."""
+    """The rows of each file to be written in one task, given how many rows each part has.
+
+    The tasks grow in number with all rows, so that few files meet in one, also of small parts.
+    """
     several = {part: count for part, count in _files_needed(sizes).items() if count > 1} or {"": 1}
     count = F.map_from_arrays(F.lit([*several]), F.lit([*several.values()]))[F.col(PART)]
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(several.values()))
+    shares = math.ceil(sizes.total() / _ROWS_PER_FILE * _SHARES_PER_FILE)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shares)
     return rows.repartition(tasks, PART, F.pmod(F.xxhash64(*rows.columns), count))

@@ -153,3 +153,9 @@ def shuffled_bytes(spark) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def most_rows_written_by_a_task(stored: DataFrame) -> int:
+    """The files that one task writes have the same name in every folder."""
+    names = stored.selectExpr("substring_index(input_file_name(), '/', -1) AS name")
+    return max(column(names.groupBy("name").count(), "count"))

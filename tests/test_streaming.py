@@ -12,7 +12,17 @@ from mintmart.sources.objects import list_objects
 from mintmart.sources.tables import stream_input
 from mintmart.streaming import jobs, queries
 from tests import by_hand
-from tests.support import assert_same_rows, at, dicts, frame, lines_in, message, stopped_at
+from tests.support import (
+    assert_same_rows,
+    at,
+    dicts,
+    frame,
+    lines_in,
+    message,
+    most_rows_written_by_a_task,
+    order,
+    stopped_at,
+)
 
 
 def forget_last_commit(checkpoint) -> None:
@@ -69,6 +79,22 @@ def test_streamed_percentiles_are_within_one_percent_of_rank(spark, folder, tabl
         assert row["state"] == ("ALARM" if row["p95_ms"] > 25_000 else "OK")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_dedupe_latest,
+    ],
+)
+def test_many_small_days_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr("mintmart.sources.warehouse._ROWS_PER_FILE", 4)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    rows = [order(f"o{day}", f"2024-01-{day:02}T00:00:00") for day in range(1, 25)]
+    frame(spark, "raw_events", rows).write.parquet(str(tmp_path / "raw_events.parquet"))
+    stored = query(spark, str(tmp_path))
+    assert stored.count() == 24
+    assert most_rows_written_by_a_task(stored) <= 5
+
+
 def test_a_repeated_batch_adds_no_lines(spark, tmp_path):
     inbox, bronze, checkpoint = (tmp_path / name for name in ("inbox", "bronze", "checkpoint"))
     delivery = (1, at("2024-07-01"), [message(body={"no": "id"})], None)
