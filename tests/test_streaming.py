@@ -84,6 +84,7 @@ def test_streamed_percentiles_are_within_one_percent_of_rank(spark, folder, tabl
     [
         queries.stream_dedupe_latest,
         queries.stream_orders_with_cards,
+        queries.stream_revenue_windows,
     ],
 )
 def test_many_small_days_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch, query):
