@@ -85,7 +85,7 @@ def train(
 
     dealt = rows.select(F.pmod(F.xxhash64("doc_id", "text"), steps).alias("step"), "text")
     common, rare = _ranked(dealt, "step", classes, rare_words, partitioned=True)
-    rare = materialized(rare, "rare_ranks")
+    rare = materialized(rare, "rare_ranks", compression="zstd")
     shared_classes = context.broadcast(vars(classes))
     tasks = _training_tasks(train_tokens / steps, weights.size, context.defaultParallelism)
     for step in range(steps if train_tokens else 0):
@@ -183,9 +183,8 @@ def _ranked(
         head = maxent.Classes(**shared.value)
         for batch in bounded(batches, limit=2 * BATCH_BYTES):
             tokens = maxent.Tokens.of(batch["text"])
-            ranks, bounds = head.ranks(tokens).astype("<i4"), offsets(tokens.lengths)
-            buffers = [None, pa.py_buffer(bounds * ranks.itemsize), pa.py_buffer(ranks)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary())
+            ranks, bounds = head.ranks(tokens), offsets(tokens.lengths)
+            packed = _packed_ranks(ranks, bounds)
             is_rare = ranks == len(head.words)
             n_rare = np.diff(offsets(is_rare)[bounds])
             rare = lists(tokens.spellings.take(tokens.numbers[is_rare]), n_rare)
@@ -193,7 +192,7 @@ def _ranked(
 
     stored = rows.mapInArrow(rank_batches, f"{label} long, ranks binary, rare array<string>")
     stored = stored.withColumn("row", F.monotonically_increasing_id())
-    stored = materialized(stored, "ranks", [label] if partitioned else [])
+    stored = materialized(stored, "ranks", [label] if partitioned else [], "zstd")
     shared.destroy()
     found = F.struct("place", F.coalesce("rank", F.lit(classes.unknown)).alias("rank"))
     rare_ranks = (
@@ -212,10 +211,36 @@ def _together(common: DataFrame, rare: DataFrame) -> DataFrame:
 
 def _all_ranks(batch: pa.RecordBatch, classes: maxent.Classes) -> tuple[np.ndarray, np.ndarray]:
     """The ranks of all tokens in a batch of `_together`, and how many each text has."""
-    packed, sizes = text_bytes(batch["ranks"])
-    ranks = packed.view("<i4").astype(np.int64)
+    ranks, lengths = _unpacked_ranks(batch["ranks"])
     ranks[ranks == len(classes.words)] = batch["rare_ranks"].flatten().to_numpy()
-    return ranks, sizes // 4
+    return ranks, lengths
+
+
+def _packed_ranks(ranks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ranks between each two `bounds` as varints, in which common words take a byte or two."""
+    sizes = np.ones(len(ranks), np.int8)
+    for bits in range(7, int(ranks.max(initial=0)).bit_length(), 7):
+        sizes += ranks >= 1 << bits
+    starts = offsets(sizes)
+    packed, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(ranks):
+        goes_on = ranks > 127
+        packed[at] = ranks.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        ranks, at = ranks[longer] >> 7, at[longer] + 1
+    buffers = [None, pa.py_buffer(starts[bounds]), pa.py_buffer(packed)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _unpacked_ranks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of `_packed_ranks` in a row, and how many each text has."""
+    packed, sizes = text_bytes(column)
+    lasts = np.flatnonzero(packed < 128)
+    ranks, widths = packed[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        longer = np.flatnonzero(widths > back)
+        ranks[longer] = ranks[longer] << 7 | packed[lasts[longer] - back] & 127
+    return ranks, np.diff(np.searchsorted(lasts, offsets(sizes)))
 
 
 def _training_tasks(tokens: float, n_weights: int, cores: int) -> int:
@@ -252,23 +277,33 @@ def _feature_counts(
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part.as_py() for batch in batches for part in batch["counts"])
-        total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in parts)
+        total = sum(_slice_counts(part).astype(np.float64) for part in parts)
         yield _slice_row(key[0].as_py(), total)
 
     partial = share.select("ranks", "rare_ranks").mapInArrow(count_features, _SLICE_SCHEMA)
     totals = partial.repartition(_GRADIENT_FETCHES, "slice").groupBy("slice")
     counts = np.zeros(shape, np.float32)
     slices = np.array_split(counts.reshape(-1), _GRADIENT_SLICES)
-    for number, part in totals.applyInArrow(add_up, _SLICE_SCHEMA).toLocalIterator(True):
-        slices[number][:] = np.frombuffer(part, np.float32)
+    summed = totals.applyInArrow(add_up, _SLICE_SCHEMA).rdd
+    for number, part in summed.toLocalIterator(True):
+        slices[number][:] = _slice_counts(part)
+    # Otherwise the shuffle files of all steps would stay until a garbage collection finds them.
+    summed.cleanShuffleDependencies(blocking=True)
     return counts.swapaxes(-1, -2)
 
 
 def _slice_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
-    packed = counts.astype(np.float32).tobytes()
+    """A slice as compressed floats. Their first bytes come first, and so on, being much alike."""
+    planes = counts.astype("<f4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    packed = len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
     return pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [packed]})
 
 
+def _slice_counts(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view("<f4").ravel()
+
+
 def _scored(batch: pa.RecordBatch, classes: maxent.Classes, weights: np.ndarray) -> pa.RecordBatch:
     ranks, lengths = _all_ranks(batch, classes)
 

@@ -86,10 +86,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialized(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Like `checkpointed`, but as Parquet: for rows whose readers each want only a part."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,35 @@ def test_the_weights_grow_with_the_corpus_up_to_their_bound(spark, n_texts, hash
     assert language_model.train(docs, steps=1).weights.shape[1] == hash_rows
 
 
+def test_ranks_and_gradients_are_packed_without_loss():
+    ranks = np.array([0, 127, 128, 16_383, 16_384, 1 << 18, (1 << 31) - 1, 5])
+    packed = language_model._packed_ranks(ranks, np.array([0, 2, 4, 8]))
+    assert [len(text) for text in packed.to_pylist()] == [2, 4, 12]
+    found, lengths = language_model._unpacked_ranks(packed[1:])
+    assert (found.tolist(), lengths.tolist()) == (ranks[2:].tolist(), [2, 4])
+    for counts in (random_weights().ravel(), np.zeros(0)):
+        part = language_model._slice_row(0, counts)["counts"][0].as_py()
+        assert language_model._slice_counts(part).tolist() == counts.tolist()
+
+
+def test_a_finished_step_leaves_no_shuffle_files(spark, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    feature_counts, left = language_model._feature_counts, []
+
+    def files():
+        return {file for folder in folders for file in Path(str(folder)).glob("*/shuffle*.data")}
+
+    def watched(*arguments):
+        before = files()
+        counts = feature_counts(*arguments)
+        left.append(files() - before)
+        return counts
+
+    monkeypatch.setattr(language_model, "_feature_counts", watched)
+    language_model.train(documents(spark, [(n, prose(50, n)) for n in range(20)]), 4, 64, steps=2)
+    assert left == [set(), set()]
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert language_model.score(documents(spark, []), model).collect() == []
