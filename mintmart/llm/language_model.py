@@ -6,7 +6,7 @@ The n-gram and skip features of `maxent` then learn how a context moves those pr
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +42,8 @@ _SLICE_SCHEMA = "slice int, counts binary"
 class LanguageModel:
     """The `count` of every training `word` as a table, and the parts of bounded size.
 
-    `rare_words` has the `rank` of each `word` that `classes` does not spell out.
+    `rare_words` has the `rank` of each `word` that `classes` does not spell out. `training_texts`
+    has the stored ranks of the texts that the model learnt from.
     """
 
     vocabulary: DataFrame
@@ -50,6 +51,7 @@ class LanguageModel:
     train_tokens: int
     classes: maxent.Classes
     weights: np.ndarray
+    training_texts: DataFrame
 
 
 def train(
@@ -83,8 +85,8 @@ def train(
     precision = np.full_like(weights, penalty)
     shape = (2, len(maxent.TEMPLATES), width, hash_rows)
 
-    dealt = rows.select(F.pmod(F.xxhash64("doc_id", "text"), steps).alias("step"), "text")
-    common, rare = _ranked(dealt, "step", classes, rare_words, partitioned=True)
+    dealt = rows.withColumn("step", F.pmod(F.xxhash64("doc_id", "text"), steps))
+    common, rare = _ranked(dealt, classes, rare_words, partition_by=["step"])
     rare = materialized(rare, "rare_ranks", compression="zstd")
     shared_classes = context.broadcast(vars(classes))
     tasks = _training_tasks(train_tokens / steps, weights.size, context.defaultParallelism)
@@ -95,14 +97,16 @@ def train(
         _update(weights, precision, _feature_counts(share, shared_classes, shared_weights, shape))
         shared_weights.destroy()
     shared_classes.destroy()
-    return LanguageModel(vocabulary, rare_words, train_tokens, classes, weights)
+    training_texts = _together(common, rare).drop("step")
+    return LanguageModel(vocabulary, rare_words, train_tokens, classes, weights, training_texts)
 
 
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, with_training: bool = False) -> DataFrame:
     """The log10 probability of each text: `score` by the model, `base_score` by unigrams alone.
 
     Also returns `doc_id`, `n_tokens` and `n_known`, the tokens that occurred in training. Tasks
     know the common words; the rare words' ranks, and so their exact counts, come from a join.
+    `with_training` scores the model's training texts as well, without looking up their words again.
 
     A null or empty text is one end token. Long texts are scored whole. Equal texts get equal
     scores up to rounding. Each input row gives one row, also where ids are null or rows repeat; an
@@ -112,10 +116,13 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields, weights = shared.value
+        classes, weights = maxent.Classes(**fields), maxent.aligned(weights)
         for batch in bounded(batches, "ranks", _RANK_BYTES):
-            yield _scored(batch, maxent.Classes(**fields), weights)
+            yield _scored(batch, classes, weights)
 
-    ranked = _together(*_ranked(texts(docs), "doc_id", model.classes, model.rare_words))
+    ranked = _together(*_ranked(texts(docs), model.classes, model.rare_words))
+    if with_training:
+        ranked = model.training_texts.unionByName(ranked)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return ranked.mapInArrow(score_batches, schema)
 
@@ -168,38 +175,43 @@ def _numbered(words: DataFrame, first: int) -> DataFrame:
 
 def _ranked(
     rows: DataFrame,
-    label: str,
     classes: maxent.Classes,
     rare_words: DataFrame,
-    partitioned: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Two tables by `row` and `label`: each text's packed `ranks` in the head, and `rare_ranks`.
+    """Two tables by `row`: each text's `doc_id` and packed `ranks` in the head, and `rare_ranks`.
 
     The latter belong, in order, to the tokens that the head lacks; texts without any have no row.
+    Both keep the columns `partition_by`.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vars(classes))
+    labels = ["doc_id", *partition_by]
 
     def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = maxent.Classes(**shared.value)
-        for batch in bounded(batches, limit=2 * BATCH_BYTES):
+        for batch in bounded(batches, limit=4 * BATCH_BYTES):
             tokens = maxent.Tokens.of(batch["text"])
             ranks, bounds = head.ranks(tokens), offsets(tokens.lengths)
             packed = _packed_ranks(ranks, bounds)
             is_rare = ranks == len(head.words)
             n_rare = np.diff(offsets(is_rare)[bounds])
             rare = lists(tokens.spellings.take(tokens.numbers[is_rare]), n_rare)
-            yield pa.record_batch({label: batch[label], "ranks": packed, "rare": rare})
+            yield batch.select(labels).append_column("ranks", packed).append_column("rare", rare)
 
-    stored = rows.mapInArrow(rank_batches, f"{label} long, ranks binary, rare array<string>")
+    schema = f"{rows.select(labels).schema.toDDL()}, ranks binary, rare array<string>"
+    stored = rows.mapInArrow(rank_batches, schema)
     stored = stored.withColumn("row", F.monotonically_increasing_id())
-    stored = materialized(stored, "ranks", [label] if partitioned else [], "zstd")
+    stored = materialized(stored, "ranks", partition_by, "zstd")
     shared.destroy()
-    found = F.struct("place", F.coalesce("rank", F.lit(classes.unknown)).alias("rank"))
+    # Place and rank as one number are much cheaper to collect and sort than as a struct.
+    n_ranks = F.lit(classes.unknown + 1).cast("long")
+    found = F.col("place") * n_ranks + F.coalesce("rank", F.lit(classes.unknown))
+    in_order = F.transform(F.sort_array(F.collect_list(found)), lambda both: both % n_ranks)
     rare_ranks = (
-        stored.select("row", label, F.posexplode("rare").alias("place", "word"))
+        stored.select("row", *partition_by, F.posexplode("rare").alias("place", "word"))
         .join(rare_words, "word", "left")
-        .groupBy("row", label)
-        .agg(F.sort_array(F.collect_list(found))["rank"].alias("rare_ranks"))
+        .groupBy("row", *partition_by)
+        .agg(in_order.alias("rare_ranks"))
     )
     return stored.drop("rare"), rare_ranks
 
@@ -268,9 +280,10 @@ def _feature_counts(
     """The observed and the expected count of each weight's feature in `share`."""
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts = maxent.Classes(**class_fields.value), np.zeros(shape)
+        classes, table = maxent.Classes(**class_fields.value), maxent.aligned(weights.value)
+        counts = np.zeros(shape)
         for batch in bounded(batches, "ranks", _RANK_BYTES):
-            for step in maxent.choices(classes, weights.value, *_all_ranks(batch, classes)):
+            for step in maxent.choices(classes, table, *_all_ranks(batch, classes)):
                 maxent.add_counts(step, *counts)
         for number, part in enumerate(np.array_split(counts.reshape(-1), _GRADIENT_SLICES)):
             yield _slice_row(number, part)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mintmart.llm.batches import offsets, places, split_words
+from mintmart.llm.batches import offsets, split_words
 
 # The token that ends each text. No word is empty.
 END = ""
@@ -32,6 +32,9 @@ _STRIDE = 1 << 16
 # Tokens whose chances fit the processor's cache.
 _BLOCK = 1 << 10
 
+# Bytes that a processor fetches from memory together: a pair of cache lines.
+_ALIGNMENT = 128
+
 
 class Tokens(NamedTuple):
     """The tokens of some texts in a row, as `numbers` into their distinct `spellings`."""
@@ -51,12 +54,37 @@ class Tokens(NamedTuple):
 
 
 class Choices(NamedTuple):
-    """One softmax for each of some `tokens`: its weight `rows`, `chances` and actual `outcomes`."""
+    """Some softmaxes: the weight `rows`, actual `outcomes` and number of `repeats` of each.
+
+    `chances` has the axes outcome and softmax.
+    """
 
-    tokens: np.ndarray
     rows: list[np.ndarray]
     chances: np.ndarray
     outcomes: np.ndarray
+    repeats: np.ndarray
+
+
+class _Grams(NamedTuple):
+    """Words in their `contexts`, by rising `ranks`, and the `repeats` of each in some texts.
+
+    `tokens` lists the places of the first one's repeats, then those of the second, and so on.
+    """
+
+    ranks: np.ndarray
+    contexts: list[np.ndarray]
+    repeats: np.ndarray
+    tokens: np.ndarray
+
+
+class _Step(NamedTuple):
+    """One softmax for each of some `grams`; `parts` names each one's row of `priors`."""
+
+    grams: np.ndarray
+    rows: list[np.ndarray]
+    priors: np.ndarray
+    parts: np.ndarray
+    outcomes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -118,43 +146,43 @@ class Classes:
         return bounds, powers[np.searchsorted(powers, np.diff(bounds))]
 
 
+def aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows span the fewest cache lines, since they are read at random."""
+    memory = np.empty(weights.nbytes + _ALIGNMENT, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, memory, -memory.ctypes.data % _ALIGNMENT)
+    copy[...] = weights
+    return copy
+
+
 def choices(
     classes: Classes, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray
 ) -> Iterator[Choices]:
     """All softmax steps for all tokens. `weights` has the axes template, row and outcome."""
-    below, (bounds, capacities) = classes.cumulative(), classes.layout()
-    class_priors = np.diff(below(bounds)).astype(np.float32)[None]
-    # In the order of rank, the tokens of a part are neighbours and can share its priors.
-    contexts, order = _contexts(ranks, lengths), np.argsort(ranks)
-    for start in range(0, len(ranks), _STRIDE):
-        tokens = order[start : start + _STRIDE]
-        word_class = np.searchsorted(bounds, ranks[tokens], "right") - 1
-        keys = [some[tokens] for some in contexts]
-        rows, chances = _softmax(weights, keys, class_priors, np.zeros_like(tokens))
-        yield Choices(tokens, rows, chances, word_class)
-
-        first, size = bounds[word_class], capacities[word_class]
-        while (is_open := size > 1).any():
-            tokens, first, size = tokens[is_open], first[is_open], size[is_open] // classes.width
-            is_new = np.diff(first, prepend=-1) > 0
-            cuts = first[is_new, None] + size[is_new, None] * np.arange(classes.width + 1)
-            priors = np.diff(below(cuts)).astype(np.float32)
-            salt = first.astype(np.uint64) * _MIXER + size.astype(np.uint64)
-            keys = [some[tokens] + salt for some in contexts]
-            rows, chances = _softmax(weights, keys, priors, is_new.cumsum() - 1)
-            place = (ranks[tokens] - first) // size
-            yield Choices(tokens, rows, chances, place)
-            first += place * size
+    grams, group = _grams(ranks, lengths), []
+    for step in _steps(classes, weights.shape[1], grams):
+        group.append(step)
+        # Counting costs a pass over all weights, so short steps are handed on together.
+        if sum(len(some.grams) for some in group) >= _STRIDE:
+            yield _softmaxes(weights, group, grams.repeats)
+            group = []
+    if group:
+        yield _softmaxes(weights, group, grams.repeats)
 
 
 def log_lifts(
     classes: Classes, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """For each token, log10 of its probability in context over its unigram probability."""
-    lifts = -classes.log_unigrams(ranks)
-    for step in choices(classes, weights, ranks, lengths):
-        lifts[step.tokens] += np.log10(step.chances[np.arange(len(step.tokens)), step.outcomes])
-    return lifts
+    grams, starts = _grams(ranks, lengths), np.arange(_BLOCK) * classes.width
+    lifts, by_token = -classes.log_unigrams(grams.ranks), np.empty(len(ranks))
+    for step in _steps(classes, weights.shape[1], grams):
+        chances = [
+            odds.take(starts[: len(odds)] + step.outcomes[block]) / totals
+            for block, odds, totals in _odds(weights, step)
+        ]
+        lifts[step.grams] += np.log10(np.concatenate(chances))
+    by_token[grams.tokens] = lifts.repeat(grams.repeats)
+    return by_token
 
 
 def add_counts(step: Choices, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -163,44 +191,112 @@ def add_counts(step: Choices, observed: np.ndarray, expected: np.ndarray) -> Non
     The difference is the gradient of the log-likelihood. Both arrays have the axes template,
     outcome and row.
     """
-    n_rows = observed.shape[-1]
+    n_rows, repeats = observed.shape[-1], step.repeats.astype(np.float64)
     for template, rows in enumerate(step.rows):
-        np.add.at(observed[template].reshape(-1), step.outcomes * n_rows + rows, 1.0)
-    by_outcome = np.empty(step.chances.shape[::-1], np.float32)
-    for start in range(0, len(step.tokens), _BLOCK):
-        by_outcome[:, start : start + _BLOCK] = step.chances[start : start + _BLOCK].T
-    for outcome, chances in enumerate(by_outcome):
-        chances = chances.astype(expected.dtype)
+        np.add.at(observed[template].reshape(-1), step.outcomes * n_rows + rows, repeats)
+    weighted = np.empty_like(repeats)
+    for outcome, chances in enumerate(step.chances):
+        np.multiply(chances, repeats, out=weighted)
         for template, rows in enumerate(step.rows):
-            np.add.at(expected[template, outcome], rows, chances)
+            expected[template, outcome] += np.bincount(rows, weighted, n_rows)
+
+
+def _grams(ranks: np.ndarray, lengths: np.ndarray) -> _Grams:
+    """Tokens that agree in word and context have the same chances, and are worked out once."""
+    contexts, place_bits = _contexts(ranks, lengths), len(ranks).bit_length()
+    # Sorting rank, context and place as the bits of one number is much faster than `lexsort`.
+    rank_bits = int(ranks.max(initial=1)).bit_length()
+    tagged = (sum(contexts) >> (rank_bits + place_bits)) << place_bits
+    tagged |= ranks.astype(np.uint64) << (64 - rank_bits)
+    tagged |= np.arange(len(ranks), dtype=np.uint64)
+    tagged.sort()
+    tokens = tagged.view(np.int64) & ((1 << place_bits) - 1)
+
+    columns, is_new = [some.take(tokens) for some in (ranks, *contexts)], np.ones(len(ranks), bool)
+    is_new[1:] = np.any([some[1:] != some[:-1] for some in columns], axis=0)
+    starts = np.flatnonzero(is_new)
+    ranks, *contexts = (some[starts] for some in columns)
+    return _Grams(ranks, contexts, np.diff(starts, append=len(tokens)), tokens)
+
+
+def _steps(classes: Classes, n_rows: int, all_grams: _Grams) -> Iterator[_Step]:
+    """The way from the classes down to the words, a stride and a level at a time."""
+    below, (bounds, capacities) = classes.cumulative(), classes.layout()
+    class_priors = np.diff(below(bounds)).astype(np.float32)[None]
+    for start in range(0, len(all_grams.ranks), _STRIDE):
+        ranks = all_grams.ranks[start : start + _STRIDE]
+        grams = np.arange(start, start + len(ranks))
+        keys = [some[start : start + _STRIDE] * _MIXER for some in all_grams.contexts]
+        # In the order of rank, the grams of a word share its way, and a part's words its priors.
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1) > 0)
+        words, counts = ranks[starts], np.diff(starts, append=len(ranks))
+        word_class = np.searchsorted(bounds, words, "right") - 1
+        rows = _hashed_rows(keys, np.uint64(0), n_rows)
+        yield _Step(grams, rows, class_priors, np.zeros_like(grams), word_class.repeat(counts))
+
+        first, size = bounds[word_class], capacities[word_class]
+        while (is_open := size > 1).any():
+            if not is_open.all():
+                goes_on = is_open.repeat(counts)
+                grams, *keys = (some[goes_on] for some in (grams, *keys))
+                words, counts = words[is_open], counts[is_open]
+            first, size = first[is_open], size[is_open] // classes.width
+            is_new = np.diff(first, prepend=-1) > 0
+            cuts = first[is_new, None] + size[is_new, None] * np.arange(classes.width + 1)
+            priors, parts = np.diff(below(cuts)).astype(np.float32), is_new.cumsum() - 1
+            salt = (first.astype(np.uint64) * _MIXER + size.astype(np.uint64)) * _MIXER
+            rows, place = _hashed_rows(keys, salt.repeat(counts), n_rows), (words - first) // size
+            yield _Step(grams, rows, priors, parts.repeat(counts), place.repeat(counts))
+            first += place * size
+
+
+def _softmaxes(weights: np.ndarray, steps: list[_Step], repeats: np.ndarray) -> Choices:
+    """The chances in all `steps`, given the `repeats` of every gram."""
+    grams, outcomes, *rows = map(
+        np.concatenate, zip(*((step.grams, step.outcomes, *step.rows) for step in steps))
+    )
+    chances, start = np.empty((weights.shape[-1], len(grams)), np.float32), 0
+    for step in steps:
+        for _, odds, totals in _odds(weights, step):
+            np.divide(odds.T, totals, out=chances[:, start : start + len(odds)])
+            start += len(odds)
+    return Choices(rows, chances, outcomes, repeats[grams])
 
 
 def _contexts(ranks: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """For each template, a hash of the tokens at its distances; 0 stands before a text's start."""
-    position, codes = places(lengths), ranks.astype(np.uint64) + np.uint64(1)
+    earlier, starts = [ranks.astype(np.uint64) + np.uint64(1)], offsets(lengths[lengths > 0])[:-1]
+    for _ in range(max(map(max, TEMPLATES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][starts] = 0
     contexts = []
     for distances in TEMPLATES:
         keys = np.zeros(len(ranks), np.uint64)
         for distance in distances:
-            keys = (keys + np.roll(codes, distance) * (position >= distance)) * _MIXER
+            keys += earlier[distance]
+            keys *= _MIXER
             keys ^= keys >> np.uint64(29)
         contexts.append(keys)
     return contexts
 
 
-def _softmax(
-    weights: np.ndarray, contexts: list[np.ndarray], priors: np.ndarray, parts: np.ndarray
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The weight rows and chances of some tokens; `parts` names each one's row of `priors`."""
-    half, n_rows = np.uint64(32), np.uint64(weights.shape[1])
-    rows = [(((keys * _MIXER) >> half) * n_rows >> half).view(np.int64) for keys in contexts]
-    chances = priors.take(parts, axis=0)
-    for start in range(0, len(parts), _BLOCK):
+def _hashed_rows(keys: list[np.ndarray], salt: np.ndarray, n_rows: int) -> list[np.ndarray]:
+    """For each template, the weight rows that the upper halves of its salted `keys` pick."""
+    salted = [some + salt for some in keys]
+    for some in salted:
+        some >>= np.uint64(32)
+        some *= np.uint64(n_rows)
+        some >>= np.uint64(32)
+    return [some.view(np.int64) for some in salted]
+
+
+def _odds(weights: np.ndarray, step: _Step) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Blocks of a step's tokens, with the odds of all outcomes and each token's total of them."""
+    for start in range(0, len(step.grams), _BLOCK):
         block = slice(start, start + _BLOCK)
-        odds = weights[0].take(rows[0][block], axis=0)
-        for table, some in zip(weights[1:], rows[1:]):
-            odds += table.take(some[block], axis=0)
+        odds = weights[0].take(step.rows[0][block], axis=0)
+        for table, rows in zip(weights[1:], step.rows[1:]):
+            odds += table.take(rows[block], axis=0)
         np.exp(odds, out=odds)
-        odds *= chances[block]
-        np.divide(odds, np.einsum("ij->i", odds)[:, None], out=chances[block])
-    return rows, chances
+        odds *= step.priors.take(step.parts[block], axis=0)
+        yield block, odds, np.einsum("ij->i", odds)

@@ -146,7 +146,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     held_out = in_fold(*LANGUAGE_MODEL_HOLDOUT)
     model = language_model.train(docs.where(~held_out))
-    return language_model.score(docs, model).select(
+    return language_model.score(docs.where(held_out), model, with_training=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

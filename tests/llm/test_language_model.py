@@ -89,6 +89,45 @@ def test_observed_less_expected_is_the_gradient():
         assert (above - below).sum() * math.log(10) / 0.02 == pytest.approx(slope, abs=1e-3)
 
 
+def test_a_repeated_word_in_context_is_worked_out_once_and_counted_each_time():
+    def counted(texts):
+        tokens = maxent.Tokens.of(pa.array(texts))
+        arguments = (CLASSES, random_weights(), CLASSES.ranks(tokens), tokens.lengths)
+        counts, softmaxes = np.zeros((2, len(maxent.TEMPLATES), 3, 5)), 0
+        for step in maxent.choices(*arguments):
+            maxent.add_counts(step, *counts)
+            softmaxes += len(step.outcomes)
+        return counts, maxent.log_lifts(*arguments), softmaxes
+
+    texts = ["a b c a rare f e", "", "d a b c a"]
+    counts, lifts, softmaxes = counted(texts * 50)
+    single_counts, single_lifts, _ = zip(*(counted([text]) for text in texts))
+    np.testing.assert_allclose(counts, 50 * sum(single_counts))
+    np.testing.assert_allclose(lifts, np.concatenate(single_lifts * 50))
+    assert softmaxes == counted(texts)[2]
+
+
+def test_texts_are_ranked_once_for_training_and_scoring(spark, tmp_path, monkeypatch):
+    ranked, train, n_ranked, models = language_model._ranked, language_model.train, [], []
+
+    def watched(rows, *arguments, **options):
+        n_ranked.append(rows.count())
+        return ranked(rows, *arguments, **options)
+
+    def small_model(docs):
+        models.append(train(docs, 4, 64, steps=2, head_words=20))
+        return models[-1]
+
+    monkeypatch.setattr(language_model, "_ranked", watched)
+    monkeypatch.setattr(language_model, "train", small_model)
+    docs = documents(spark, [*ODD_DOCUMENTS, *((n, prose(50, n)) for n in range(30))])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    assert sum(n_ranked) == docs.count()
+    afresh = language_model.score(docs, models[0])
+    assert Counter(scores.select(afresh.columns).collect()) == Counter(afresh.collect())
+
+
 def test_skip_features_see_past_a_random_word(spark):
     def text(seed, shift):
         choose = random.Random(seed)
