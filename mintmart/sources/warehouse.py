@@ -11,6 +11,7 @@ table. Until then readers see the old tables, and a stopped job leaves no trace
 A read is a plain scan of those folders. A warehouse takes one writer at a time. Nothing is deleted.
 """
 
+import heapq
 import math
 import uuid
 from collections import Counter
@@ -29,6 +30,7 @@ from mintmart.sources.state import Folder, SavedState
 
 PART = "_part"
 _VERSION = "_version"
+_TASKS = "_tasks"
 _ROWS_PER_FILE = 1_000_000
 
 # A file's rows divided by this are a light load for one task.
@@ -302,10 +304,27 @@ def _is_compact(stored: DataFrame, sizes: Counter[str]) -> bool:
 def _spread(rows: DataFrame, sizes: Counter[str]) -> DataFrame:
     """The rows of each file to be written in one task, given how many rows each part has.
 
-    The tasks grow in number with all rows, so that few files meet in one, also of small parts.
+    The tasks grow in number with all rows, so none gets much more than the rows of a full file.
     """
-    several = {part: count for part, count in _files_needed(sizes).items() if count > 1} or {"": 1}
-    count = F.map_from_arrays(F.lit([*several]), F.lit([*several.values()]))[F.col(PART)]
+    spark = rows.sparkSession
     shares = math.ceil(sizes.total() / _ROWS_PER_FILE * _SHARES_PER_FILE)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shares)
-    return rows.repartition(tasks, PART, F.pmod(F.xxhash64(*rows.columns), count))
+    tasks = max(spark.sparkContext.defaultParallelism, shares)
+    dealt = literal_rows(spark, _dealt(sizes, tasks).items(), f"{PART} string, {_TASKS} array<int>")
+    file = F.pmod(F.xxhash64(*rows.columns), F.size(_TASKS)).cast("int")
+    placed = rows.join(F.broadcast(dealt), PART, "left")
+    return placed.repartitionById(tasks, F.get(_TASKS, file)).select(rows.columns)
+
+
+def _dealt(sizes: Counter[str], tasks: int) -> dict[str, list[int]]:
+    """The task for each file of each part: largest first, each to the task with the fewest rows.
+
+    A hash would let several large files meet in one task while others stay empty.
+    """
+    files, loads = _files_needed(sizes), [(0.0, task) for task in range(tasks)]
+    dealt = {part: [] for part in files}
+    for part in sorted(files, key=lambda part: sizes[part] / files[part], reverse=True):
+        for _ in range(files[part]):
+            load, task = loads[0]
+            heapq.heapreplace(loads, (load + sizes[part] / files[part], task))
+            dealt[part].append(task)
+    return dealt

@@ -97,6 +97,22 @@ def test_many_small_days_do_not_pile_up_in_a_task(spark, tmp_path, monkeypatch,
     assert most_rows_written_by_a_task(stored) <= 5
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_orders_with_cards,
+    ],
+)
+def test_busy_days_never_meet_in_a_task(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr("mintmart.sources.warehouse._ROWS_PER_FILE", 12)
+    times = [f"2024-01-{day:02}T0{hour}:00:00" for day in range(1, 17) for hour in range(3)]
+    rows = [order(f"o{number}", time) for number, time in enumerate(times)]
+    frame(spark, "raw_events", rows).write.parquet(str(tmp_path / "raw_events.parquet"))
+    stored = query(spark, str(tmp_path))
+    assert stored.count() == 48
+    assert most_rows_written_by_a_task(stored) == 3
+
+
 def test_a_repeated_batch_adds_no_lines(spark, tmp_path):
     inbox, bronze, checkpoint = (tmp_path / name for name in ("inbox", "bronze", "checkpoint"))
     delivery = (1, at("2024-07-01"), [message(body={"no": "id"})], None)
