@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmart.models.staging import COPY_ORDER, EVENT_KEY
-from mintmart.operators.latest import latest_per_key
+from mintmart.operators.latest import latest_per_key_in_shares
 from mintmart.operators.sieve import Sieve
 from mintmart.session import checkpointed, in_parallel
 from mintmart.sources.warehouse import PART, Update
@@ -99,7 +99,7 @@ class Upserted:
         copies = events.select(*EVENT_KEY, *COPY_ORDER.columns)
         if self.event_type:
             copies = copies.where(F.col("event_type") == self.event_type)
-        winners = latest_per_key(copies, EVENT_KEY, COPY_ORDER)
+        winners = latest_per_key_in_shares(copies, EVENT_KEY, COPY_ORDER)
         if self.name in update:
             winners = self._superseding(update, checkpointed(winners))
         else:

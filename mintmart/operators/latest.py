@@ -1,11 +1,20 @@
 """Keep the latest row of each key."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintmart.operators.compare import union_all
+from mintmart.session import checkpointed, shuffle_partitions
+
+_ROWS_PER_TASK = 250_000
+
+# Rows are counted in slots of key hashes, fine enough that few other keys share a hot key's slot.
+_SLOTS_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class Recency:
@@ -40,3 +49,21 @@ def latest_per_key(
     winners = rows.groupBy(*keys).agg(F.max(recency.rank(*carried)).alias("_latest"), *counts)
     columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
     return winners.select(*columns, *([count_as] if count_as else []))
+
+
+def latest_per_key_in_shares(rows: DataFrame, keys: Sequence[str], recency: Recency) -> DataFrame:
+    """Like `latest_per_key`, with more tasks than the session's where the rows call for them.
+
+    The rows are counted first and must not change in between. A shuffle with its own number of
+    tasks moves every copy, so hot keys stay out of it and still shrink before theirs. A hot slot
+    has over a quarter of a task's rows, so there are fewer than four per task to broadcast.
+    """
+    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    if tasks <= shuffle_partitions(rows.sparkSession):
+        return latest_per_key(rows, keys, recency)
+    slot = F.pmod(F.xxhash64(*keys), tasks * _SLOTS_PER_TASK)
+    sizes = rows.groupBy(slot.alias("_slot")).count()
+    hot_slots = F.broadcast(checkpointed(sizes.where(F.col("count") > _ROWS_PER_TASK / 4)))
+    hot = rows.join(hot_slots, slot == F.col("_slot"), "left_semi")
+    others = rows.join(hot_slots, slot == F.col("_slot"), "left_anti").repartition(tasks, *keys)
+    return union_all(latest_per_key(part, keys, recency) for part in (others, hot))

@@ -155,6 +155,11 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    tasks = Counter(column(rows.selectExpr("spark_partition_id() AS task"), "task"))
+    return max(tasks.values(), default=0)
+
+
 def most_rows_written_by_a_task(stored: DataFrame) -> int:
     """The files that one task writes have the same name in every folder."""
     names = stored.selectExpr("substring_index(input_file_name(), '/', -1) AS name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mintmart.operators.as_of import with_nearest_marks
 from mintmart.operators.compare import SURPLUS, row_differences
-from mintmart.operators.latest import Recency, latest_per_key
+from mintmart.operators.latest import Recency, latest_per_key, latest_per_key_in_shares
 from mintmart.operators.lookup import Dimension
 from mintmart.operators.ordered import (
     SLICE,
@@ -22,8 +22,8 @@ from mintmart.operators.ordered import (
 from mintmart.operators.percentile import exact_percentile
 from mintmart.operators.rolling import with_rolling_deviation
 from mintmart.operators.sieve import Sieve, passing
-from mintmart.session import literal_rows
-from tests.support import assert_same_rows, column, dicts
+from mintmart.session import checkpointed, literal_rows
+from tests.support import assert_same_rows, column, dicts, most_rows_in_a_task, shuffled_bytes
 
 
 def skewed_keys(count: int, seed: int) -> list:
@@ -52,6 +52,21 @@ def test_latest_prefers_undated_then_later_then_greater(spark):
     assert found == {"undated": (2, 2), "later": (4, 2), None: (5, 3)}
 
 
+def test_latest_in_shares_spreads_rare_keys_and_shrinks_hot_ones(spark, monkeypatch):
+    monkeypatch.setattr("mintmart.operators.latest._ROWS_PER_TASK", 40)
+    keys = [*skewed_keys(3000, seed=4), *(f"rare-{n % 600}" for n in range(800))]
+    # The ties are made-up noise, which a shuffle can't compress.
+    rows = [(key, n % 7 or None, random.Random(n).randbytes(2000)) for n, key in enumerate(keys)]
+    frame = literal_rows(spark, rows, "key string, time int, tie binary")
+    before = shuffled_bytes(spark)
+    latest = checkpointed(latest_per_key_in_shares(frame, ["key"], Recency("time", ("tie",))))
+    assert shuffled_bytes(spark) - before < len(rows) * 2000 / 2
+    assert most_rows_in_a_task(latest) <= 40
+    ranked = sorted(rows, key=lambda row: (row[1] is None, row[1], row[2]))
+    expected = {row[0]: dict(zip(frame.columns, row)) for row in ranked}
+    assert_same_rows(latest, expected.values())
+
+
 @pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_lookup_keeps_every_fact_once(spark, settings, limit, match_nulls):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mintmart.ingest.load import LOAD_HISTORY
+from mintmart.session import checkpointed
 from mintmart.sources.objects import list_objects
 from mintmart.sources.tables import stream_input
 from mintmart.streaming import jobs, queries
@@ -19,6 +20,7 @@ from tests.support import (
     frame,
     lines_in,
     message,
+    most_rows_in_a_task,
     most_rows_written_by_a_task,
     order,
     stopped_at,
@@ -114,6 +116,29 @@ def test_busy_days_never_meet_in_a_task(spark, tmp_path, monkeypatch, query):
     assert most_rows_written_by_a_task(stored) == 3
 
 
+@pytest.mark.parametrize("orders", [400, 1200])
+def test_a_larger_batch_gives_no_task_more_payloads(spark, tmp_path, monkeypatch, settings, orders):
+    loads = []
+
+    def measured(rows):
+        saved = checkpointed(rows)
+        if "payload" in saved.columns:
+            loads.append(most_rows_in_a_task(saved))
+        return saved
+
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("mintmart.operators.latest._ROWS_PER_TASK", 50)
+    monkeypatch.setattr("mintmart.incremental.maintained.checkpointed", measured)
+    rows = [order(f"o{number}", "2024-01-01T00:00:00") for number in range(orders)]
+    rows += [order(f"o{number}", "2024-01-02T00:00:00") for number in range(20)]
+    rows += [order(None, f"2024-01-03T00:{minute:02}:00", quantity=minute) for minute in range(60)]
+    frame(spark, "raw_events", rows).write.parquet(str(tmp_path / "raw_events.parquet"))
+    stored = dicts(queries.stream_revenue_windows(spark, str(tmp_path)))
+    found = sorted((row["window_start"].day, row["orders"], row["units"]) for row in stored)
+    assert found == [(1, orders - 20, orders - 20), (2, 20, 20), (3, 1, 59)]
+    assert max(loads) <= 75
+
+
 def test_a_repeated_batch_adds_no_lines(spark, tmp_path):
     inbox, bronze, checkpoint = (tmp_path / name for name in ("inbox", "bronze", "checkpoint"))
     delivery = (1, at("2024-07-01"), [message(body={"no": "id"})], None)
